@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
-from servicelens.operators import allocation, audits, budgets, dims, entries, marts
+from servicelens.operators import allocation, audits, budgets, dims, entries, forecast, marts, period, variance
+from servicelens.plans import pnl
 from servicelens.plans import people as plan_people_ops
 from servicelens.plans import workbook
 from servicelens.sources import ledgers
@@ -311,3 +312,186 @@ class Model:
             self.stale_budgets,
             self.overbudget_full,
         )
+
+    # ---- period analytics -------------------------------------------------
+    @cached_property
+    def person_period(self) -> DataFrame:
+        return period.person_period(self.person_revenue, self.budget_people, self.blended_targets, self.settings)
+
+    @cached_property
+    def people_trend(self) -> DataFrame:
+        return period.people_trend(self.person_revenue, self.blended_targets, self.plan_people_targets, self.settings)
+
+    @cached_property
+    def people_matrix(self) -> DataFrame:
+        return period.people_matrix(self.person_revenue, self.settings)
+
+    @cached_property
+    def trajectory_points(self) -> DataFrame:
+        return period.trajectory_points(self.person_revenue, self.settings)
+
+    @cached_property
+    def trajectory(self) -> DataFrame:
+        return period.trajectory(self.trajectory_points)
+
+    @cached_property
+    def trajectory_density(self) -> DataFrame:
+        return period.trajectory_density(self.trajectory_points)
+
+    @cached_property
+    def efficiency_frontier(self) -> DataFrame:
+        return period.efficiency_frontier(self.person_period)
+
+    @cached_property
+    def service_period(self) -> DataFrame:
+        return period.service_period(self.service_type_monthly, self.settings)
+
+    @cached_property
+    def service_trend(self) -> DataFrame:
+        return period.service_trend(self.service_type_monthly, self.settings)
+
+    @cached_property
+    def service_matrix(self) -> DataFrame:
+        return period.service_matrix(self.service_type_monthly, self.settings)
+
+    @cached_property
+    def overspend_impact(self) -> DataFrame:
+        return period.overspend_impact(self.overbudget_full, self.deal_monthly, self.service_period, self.settings)
+
+    @cached_property
+    def client_period(self) -> DataFrame:
+        return period.client_period(self.client_monthly, self.settings)
+
+    @cached_property
+    def time_sinks(self) -> DataFrame:
+        return period.time_sinks(self.client_period)
+
+    @cached_property
+    def client_deal_health(self) -> DataFrame:
+        return period.client_deal_health(self.client_period, self.overbudget_full)
+
+    @cached_property
+    def revenue_pareto(self) -> DataFrame:
+        return period.revenue_pareto(self.client_period)
+
+    @cached_property
+    def revenue_leaks(self) -> DataFrame:
+        return period.revenue_leaks(self.client_period, self.blended_targets, self.settings)
+
+    @cached_property
+    def loss_making_clients(self) -> DataFrame:
+        return period.loss_making_clients(self.client_totals, self.settings)
+
+    @cached_property
+    def quadrants(self) -> DataFrame:
+        return period.quadrants(self.client_period, self.service_period)
+
+    @cached_property
+    def billability_vs_target(self) -> DataFrame:
+        return period.billability_vs_target(self.billability_entries, self.te, self.budget_people)
+
+    @cached_property
+    def nonbillable_drilldown(self) -> DataFrame:
+        return period.nonbillable_drilldown(self.billability_entries)
+
+    @cached_property
+    def margin_drivers(self) -> DataFrame:
+        return period.margin_drivers(self.financial_monthly, self.settings)
+
+    @cached_property
+    def driver_scores(self) -> DataFrame:
+        return period.driver_scores(self.financial_monthly, self.settings)
+
+    @cached_property
+    def top_contributors(self) -> DataFrame:
+        return period.top_contributors(self.service_type_monthly, self.client_monthly, self.settings)
+
+    # ---- forecasts --------------------------------------------------------
+    @cached_property
+    def yoy_to_date(self) -> DataFrame:
+        return forecast.yoy_to_date(self.financial_monthly, self.settings)
+
+    @cached_property
+    def yoy_monthly(self) -> DataFrame:
+        return forecast.yoy_monthly(self.financial_monthly, self.settings)
+
+    @cached_property
+    def seasonal_forecast(self) -> DataFrame:
+        return forecast.seasonal_forecast(self.financial_monthly, self.settings)
+
+    @cached_property
+    def run_rate_forecast(self) -> DataFrame:
+        return forecast.run_rate_forecast(self.financial_monthly, self.settings)
+
+    @cached_property
+    def forecast_path(self) -> DataFrame:
+        return forecast.forecast_path(self.financial_monthly, self.run_rate_forecast, self.plan_budget_monthly, self.settings)
+
+    @cached_property
+    def driver_scenarios(self) -> DataFrame:
+        return forecast.driver_scenarios(self.run_rate_forecast, self.settings)
+
+    @cached_property
+    def scenario_defaults(self) -> DataFrame:
+        return forecast.scenario_defaults(self.financial_monthly, self.settings)
+
+    # ---- variance and bridges ---------------------------------------------
+    @cached_property
+    def financial_vs_plan_monthly(self) -> DataFrame:
+        return variance.financial_vs_plan_monthly(self.financial_monthly, self.plan_budget_monthly)
+
+    @cached_property
+    def plan_vs_actual(self) -> DataFrame:
+        return variance.plan_vs_actual(self.financial_monthly, self.plan_budget_monthly, self.settings)
+
+    @cached_property
+    def variance_service_mix(self) -> DataFrame:
+        return variance.variance_service_mix(self.service_type_monthly, self.settings)
+
+    @cached_property
+    def variance_utilisation(self) -> DataFrame:
+        return variance.variance_utilisation(self.person_revenue, self.budget_people, self.settings)
+
+    @cached_property
+    def variance_bridge(self) -> DataFrame:
+        return variance.variance_bridge(
+            self.plan_budget_monthly, self.service_type_monthly, self.variance_service_mix,
+            self.variance_utilisation, self.settings,
+        )
+
+    @cached_property
+    def margin_bridge(self) -> DataFrame:
+        return variance.margin_bridge(self.financial_monthly)
+
+    @cached_property
+    def bridge_by_service(self) -> DataFrame:
+        return variance.bridge_by_service(self.financial_monthly, self.service_type_monthly)
+
+    @cached_property
+    def bridge_by_person(self) -> DataFrame:
+        return variance.bridge_by_person(self.financial_monthly, self.people_monthly)
+
+    @cached_property
+    def bridge_rate_by_person(self) -> DataFrame:
+        return variance.bridge_rate_by_person(self.financial_monthly, self.person_revenue)
+
+    @cached_property
+    def bridge_mix_shifts(self) -> DataFrame:
+        return variance.bridge_mix_shifts(self.financial_monthly, self.person_service_monthly)
+
+    # ---- P&L ----------------------------------------------------------------
+    @cached_property
+    def pnl_forecast(self) -> DataFrame:
+        return pnl.pnl_forecast(self.tables.pnl_entries, self.settings)
+
+    @cached_property
+    def pnl_statement(self) -> DataFrame:
+        return pnl.pnl_statement(self.tables.pnl_entries, self.settings)
+
+    @cached_property
+    def pnl_kpis(self) -> DataFrame:
+        return pnl.pnl_kpis(self.pnl_statement)
+
+    @cached_property
+    def pnl_scenarios(self) -> DataFrame:
+        return pnl.pnl_scenarios(self.tables.pnl_entries, self.settings)
