@@ -23,7 +23,7 @@ from servicelens.sql import views
 
 
 def _model(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Model:
-    return Model(spark, root, settings)
+    return Model.shared(spark, root, settings)
 
 
 # ---- sources and dimensions ---------------------------------------------------

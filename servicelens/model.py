@@ -21,14 +21,38 @@ from servicelens.plans import pnl
 from servicelens.plans import people as plan_people_ops
 from servicelens.plans import workbook
 from servicelens.sources import ledgers
+from servicelens.session import run_dir
 from servicelens.sources.tables import Tables
 
 
 class Model:
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT):
+    _shared: dict = {}
+
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str, settings: Settings = DEFAULT) -> "Model":
+        """One model per session, input folder and settings, so jobs run in the same
+        process share plan objects (never data: every action reads the tables again)."""
+        key = (id(spark), root.rstrip("/"), repr(settings))
+        m = cls._shared.get(key)
+        if m is None or m.spark is not spark:
+            m = cls._shared[key] = cls(spark, root, settings, store_entries=True)
+        return m
+
+    @classmethod
+    def forget(cls) -> None:
+        """Drop shared models, e.g. after input files were replaced in place."""
+        cls._shared.clear()
+
+    def __init__(
+        self, spark: SparkSession, root: str, settings: Settings = DEFAULT, store_entries: bool = False
+    ):
+        """``store_entries``: write the enriched entries once (to a fresh folder under the
+        shared folder) on first use and read every mart from that table, instead of
+        re-deriving them in each branch of each plan."""
         self.spark = spark
         self.tables = Tables(spark, root)
         self.settings = settings
+        self.store_entries = store_entries
         self._te_override: DataFrame | None = None
 
     # ---- dimensions -------------------------------------------------------
@@ -77,7 +101,19 @@ class Model:
         if self._te_override is not None:
             return self._te_override
         t = self.tables
-        return entries.enrich_entries(t.time_entries, self.service_dim, t.people, t.teams, t.flat_costs)
+        te = entries.enrich_entries(t.time_entries, self.service_dim, t.people, t.teams, t.flat_costs)
+        if not self.store_entries:
+            return te
+        # Sorted by month within each file, so month-range filters skip row groups.
+        return self._stored("enriched_entries", te.sortWithinPartitions("month"))
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        """With stored marts on, write ``df`` once to a fresh folder and read it back."""
+        if not self.store_entries:
+            return df
+        path = run_dir(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @property
     def te(self) -> DataFrame:
@@ -102,7 +138,7 @@ class Model:
     # ---- base marts -------------------------------------------------------
     @cached_property
     def financial_monthly(self) -> DataFrame:
-        return marts.financial_monthly(self.te, self.ledger_by_month)
+        return self._stored("financial_monthly", marts.financial_monthly(self.te, self.ledger_by_month))
 
     @cached_property
     def financial_totals(self) -> DataFrame:
@@ -118,7 +154,7 @@ class Model:
 
     @cached_property
     def people_monthly(self) -> DataFrame:
-        return marts.people_monthly(self.te)
+        return self._stored("people_monthly", marts.people_monthly(self.te))
 
     @cached_property
     def service_type_rates(self) -> DataFrame:
@@ -126,9 +162,9 @@ class Model:
 
     @cached_property
     def service_type_monthly(self) -> DataFrame:
-        return marts.service_type_monthly(
+        return self._stored("service_type_monthly", marts.service_type_monthly(
             self.te, self.ledger_by_service_type, self.ledger_by_budget, self.dominant_service_type
-        )
+        ))
 
     @cached_property
     def client_report(self) -> DataFrame:
@@ -136,15 +172,15 @@ class Model:
 
     @cached_property
     def client_monthly(self) -> DataFrame:
-        return marts.client_monthly(self.te, self.ledger_by_budget)
+        return self._stored("client_monthly", marts.client_monthly(self.te, self.ledger_by_budget))
 
     @cached_property
     def deal_monthly(self) -> DataFrame:
-        return marts.deal_monthly(self.te)
+        return self._stored("deal_monthly", marts.deal_monthly(self.te))
 
     @cached_property
     def person_service_monthly(self) -> DataFrame:
-        return marts.person_service_monthly(self.te)
+        return self._stored("person_service_monthly", marts.person_service_monthly(self.te))
 
     @cached_property
     def billability_entries(self) -> DataFrame:
@@ -173,7 +209,7 @@ class Model:
 
     @cached_property
     def budget_people(self) -> DataFrame:
-        return plan_people_ops.budget_people(self.plan_people_targets, self.te)
+        return self._stored("budget_people", plan_people_ops.budget_people(self.plan_people_targets, self.te))
 
     @cached_property
     def blended_targets(self) -> DataFrame:
@@ -187,7 +223,9 @@ class Model:
     @cached_property
     def person_revenue(self) -> DataFrame:
         alloc = allocation.allocate_person_revenue(self.te, self.ledger_by_budget)
-        return allocation.person_revenue(self.people_monthly, alloc, self.financial_monthly)
+        return self._stored(
+            "person_revenue", allocation.person_revenue(self.people_monthly, alloc, self.financial_monthly)
+        )
 
     @cached_property
     def client_totals(self) -> DataFrame:
@@ -196,9 +234,9 @@ class Model:
     # ---- budgets ----------------------------------------------------------
     @cached_property
     def overbudget_full(self) -> DataFrame:
-        return budgets.overbudget(
+        return self._stored("overbudget", budgets.overbudget(
             self.current_deals, self.dominant_service_type, self.prepaid_balances, self.settings
-        )
+        ))
 
     @cached_property
     def overbudget(self) -> DataFrame:

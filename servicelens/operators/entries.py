@@ -87,19 +87,15 @@ def entry_revenue(billing_type_id, billable_minutes, price_cents):
     ).otherwise(F.lit(0.0))
 
 
-def flat_cost_override(entries: DataFrame, flat_costs: DataFrame) -> DataFrame:
-    """Flat-paid people: cost = work_cost = monthly amount × entry hours / their hours that month.
+def flat_month_hours(clean: DataFrame, flat_costs: DataFrame) -> DataFrame:
+    """(person, month) hours and monthly amount of flat-paid people, from the cleaned entries.
 
-    The person-month hours come from a grouped aggregate over just those people
-    joined back on (person, month), instead of a window over the fact table, so
-    a person with a very large share of entries is still combined map-side.
-    A month total of 0 counts as 1.
+    A grouped aggregate over just those people: it combines map-side, so a
+    person with a very large share of entries never lands whole in one task.
     """
-    flat = flat_costs.where(F.col("monthly_cents").isNotNull()).select(
-        "person_id", "monthly_cents"
-    )
-    totals = (
-        entries.join(flat, "person_id", "left_semi")
+    flat = flat_costs.where(F.col("monthly_cents").isNotNull()).select("person_id", "monthly_cents")
+    return (
+        clean.join(flat, "person_id", "left_semi")
         .groupBy("person_id", "month")
         .agg(F.sum("minutes").alias("_month_minutes"))
         .join(flat, "person_id", "inner")
@@ -110,6 +106,15 @@ def flat_cost_override(entries: DataFrame, flat_costs: DataFrame) -> DataFrame:
             (F.col("_month_minutes") / F.lit(60.0)).alias("_month_hours"),
         )
     )
+
+
+def flat_cost_override(entries: DataFrame, totals: DataFrame) -> DataFrame:
+    """Flat-paid people: cost = work_cost = monthly amount × entry hours / their hours that month.
+
+    ``totals`` comes from :func:`flat_month_hours`; it is joined back on
+    (person, month) instead of using a window over the fact table. A month
+    total of 0 counts as 1.
+    """
     joined = entries.join(
         totals,
         (F.col("person_id") == F.col("_fp")) & F.col("month").eqNullSafe(F.col("_fm")),
@@ -139,6 +144,7 @@ def enrich_entries(
     columns for the review lists and audits that use them.
     """
     e = clean_time_entries(raw)
+    totals = flat_month_hours(e, flat_costs)
     svc = service_dim.select(
         F.col("service_id").alias("_sid"),
         "deal_id",
@@ -165,5 +171,5 @@ def enrich_entries(
         }
     )
     e = e.withColumn("entry_revenue", entry_revenue("billing_type_id", "billable_minutes", "price_cents"))
-    e = flat_cost_override(e, flat_costs)
+    e = flat_cost_override(e, totals)
     return e.select(*ENRICHED_COLUMNS, "note", "created_at", "service_name")

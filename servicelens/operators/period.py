@@ -249,10 +249,10 @@ def trajectory_density(points: DataFrame, grid: int = 41, keep_above: float = 0.
         ),
     )
     cells = cells.withColumn("density", density)
-    peak = cells.groupBy("person_id").agg(F.max("density").alias("_peak"))
+    # A person's grid is a fixed 41 × 41 cells, so the per-person peak is a bounded window.
+    cells = cells.withColumn("_peak", F.max("density").over(Window.partitionBy("person_id")))
     return (
-        cells.join(peak, "person_id", "inner")
-        .where(F.col("density") > F.lit(keep_above) * F.col("_peak"))
+        cells.where(F.col("density") > F.lit(keep_above) * F.col("_peak"))
         .select("person_id", F.col("ix").cast("int"), F.col("iy").cast("int"), "util", "eff", "density")
     )
 
