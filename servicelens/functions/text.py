@@ -35,8 +35,9 @@ def norm_name(c) -> Column:
 
 
 def display_name(first, last) -> Column:
-    """Trimmed first and last name joined by a space, nulls skipped."""
-    return F.trim(F.concat_ws(" ", F.trim(_col(first)), F.trim(_col(last))))
+    """Trimmed first and last name joined by a space, nulls skipped; null when there is no name."""
+    joined = F.trim(F.concat_ws(" ", F.trim(_col(first)), F.trim(_col(last))))
+    return F.when(joined != "", joined)
 
 
 def parse_amount(c) -> Column:

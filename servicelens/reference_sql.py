@@ -1,3 +1,503 @@
-"""Reference SQL: independent DuckDB statements of what some jobs return, used by the tests."""
+"""Reference SQL: independent DuckDB statements of what the core jobs return.
 
-REFERENCE_SQL: dict[str, str] = {}
+Each statement runs over the input tables registered as views under their own
+names. They restate the jobs' definitions in plain SQL and serve as test
+oracles; the same fixed-point summing and half-up rounding are used, so both
+sides produce the same numbers.
+"""
+
+from __future__ import annotations
+
+
+def _r(expr: str, d: int) -> str:
+    """Round half up to ``d`` decimals."""
+    s = 10**d
+    return f"(floor(({expr}) * {s}.0 + 0.5) / {s}.0)"
+
+
+def _fsum(expr: str) -> str:
+    """Order-independent sum of a fractional expression (millionths in an integer)."""
+    return f"(sum(floor(({expr}) * 1000000.0 + 0.5)::BIGINT)::DOUBLE / 1000000.0)"
+
+
+def _hours(col: str = "minutes") -> str:
+    return f"(sum({col})::BIGINT::DOUBLE / 60.0)"
+
+
+# Unicode white space, as Java's (?U)\s sees it: RE2 \s plus separators, VT and NEL.
+_NON_SPACE = r"[^\s\pZ\x{0B}\x{85}]"
+
+# The newest deal snapshot, one row per deal (lowest pos), and its client.
+CURRENT_DEALS_CTE = """
+cur AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT d.*, row_number() OVER (
+            PARTITION BY deal_id ORDER BY pos, revenue NULLS LAST, name NULLS LAST) AS rn
+        FROM deals d
+        WHERE snapshot_date = (SELECT max(snapshot_date) FROM deals)
+    ) WHERE rn = 1
+),
+deal_client AS (
+    SELECT c.deal_id, c.name AS deal_name,
+           CASE WHEN co.company_id IS NOT NULL THEN c.company_id END AS client_id,
+           co.name AS client_name
+    FROM cur c LEFT JOIN companies co ON co.company_id = c.company_id
+)"""
+
+SERVICE_CTE = """
+svc AS (
+    SELECT s.*, st.name AS service_type, dc.deal_id AS cur_deal_id, dc.deal_name, dc.client_id, dc.client_name
+    FROM services s
+    LEFT JOIN service_types st ON st.service_type_id = s.service_type_id
+    LEFT JOIN deal_client dc ON dc.deal_id = s.deal_id
+)"""
+
+ENRICHED_CTE = f"""
+team_of AS (
+    SELECT person_id, team FROM (
+        SELECT m.person_id, coalesce(t.name, 'Unknown') AS team,
+               row_number() OVER (PARTITION BY m.person_id ORDER BY t.pos DESC, t.team_id DESC) AS rn
+        FROM teams t, unnest(t.members) AS m(person_id)
+        WHERE m.person_id IS NOT NULL
+    ) WHERE rn = 1
+),
+e0 AS (
+    SELECT entry_id, person_id, service_id, entry_date,
+           strftime(entry_date, '%Y-%m') AS month,
+           coalesce("time", 0) AS minutes,
+           coalesce(billable_time, 0) AS billable_minutes,
+           coalesce(regexp_matches(note, '{_NON_SPACE}'), false) AS has_note,
+           note, approved,
+           cost::DOUBLE / 100.0 AS cost,
+           work_cost::DOUBLE / 100.0 AS work_cost,
+           overhead_cost::DOUBLE / 100.0 AS overhead_cost
+    FROM time_entries
+),
+flat AS (
+    SELECT e0.person_id, e0.month, sum(e0.minutes)::BIGINT::DOUBLE / 60.0 AS month_hours, f.monthly_cents
+    FROM e0 JOIN flat_costs f ON f.person_id = e0.person_id
+    WHERE f.monthly_cents IS NOT NULL
+    GROUP BY e0.person_id, e0.month, f.monthly_cents
+),
+te AS (
+    SELECT e0.entry_id, e0.person_id,
+           nullif(trim(concat_ws(' ', trim(p.first_name), trim(p.last_name))), '') AS person_name,
+           coalesce(tm.team, 'Unassigned') AS team,
+           e0.service_id, s.cur_deal_id AS deal_id, s.deal_name, s.client_id, s.client_name,
+           s.service_type, s.billing_type_id, coalesce(s.price, 0) AS price_cents,
+           e0.entry_date, e0.month, e0.minutes, e0.billable_minutes,
+           e0.minutes / 60.0 AS hours, e0.billable_minutes / 60.0 AS billable_hours,
+           e0.billable_minutes > 0 AS is_billable, e0.has_note, e0.approved,
+           CASE WHEN fl.person_id IS NOT NULL THEN
+                (fl.monthly_cents::DOUBLE / 100.0) * (e0.minutes / 60.0)
+                / (CASE WHEN fl.month_hours = 0 THEN 1.0 ELSE fl.month_hours END)
+                ELSE e0.cost END AS cost,
+           CASE WHEN fl.person_id IS NOT NULL THEN
+                (fl.monthly_cents::DOUBLE / 100.0) * (e0.minutes / 60.0)
+                / (CASE WHEN fl.month_hours = 0 THEN 1.0 ELSE fl.month_hours END)
+                ELSE e0.work_cost END AS work_cost,
+           e0.overhead_cost,
+           CASE WHEN s.billing_type_id = 2
+                THEN (e0.billable_minutes * coalesce(s.price, 0))::DOUBLE / 6000.0 ELSE 0.0 END AS entry_revenue,
+           e0.note, s.name AS service_name
+    FROM e0
+    LEFT JOIN svc s ON s.service_id = e0.service_id
+    LEFT JOIN people p ON p.person_id = e0.person_id
+    LEFT JOIN team_of tm ON tm.person_id = e0.person_id
+    LEFT JOIN flat fl ON fl.person_id = e0.person_id AND fl.month IS NOT DISTINCT FROM e0.month
+)"""
+
+WITH_TE = f"WITH {CURRENT_DEALS_CTE},{SERVICE_CTE},{ENRICHED_CTE}"
+
+LEDGER_MONTH_CTE = """
+ledger_month AS (
+    SELECT replace(date_period, '/M', '-') AS month,
+           sum(coalesce(total_recognized_revenue, 0))::BIGINT::DOUBLE / 100.0 AS revenue,
+           sum(coalesce(total_invoiced, 0))::BIGINT::DOUBLE / 100.0 AS invoiced,
+           sum(coalesce(total_cost, 0))::BIGINT::DOUBLE / 100.0 AS cost,
+           sum(coalesce(total_recognized_profit, 0))::BIGINT::DOUBLE / 100.0 AS profit
+    FROM revenue_reports
+    WHERE report = 'by_month' AND contains(date_period, '/M')
+    GROUP BY 1
+)"""
+
+LEDGER_BUDGET_CTE = """
+ledger_budget_raw AS (
+    SELECT TRY_CAST(regexp_extract(record_id, 'budget-(\\d+)', 1) AS BIGINT) AS budget_id,
+           replace(date_period, '/M', '-') AS month,
+           sum(coalesce(total_recognized_revenue, 0))::BIGINT::DOUBLE / 100.0 AS revenue,
+           sum(coalesce(total_invoiced, 0))::BIGINT::DOUBLE / 100.0 AS invoiced
+    FROM revenue_reports
+    WHERE report = 'by_budget' AND contains(date_period, '/M')
+      AND regexp_extract(record_id, 'budget-(\\d+)', 1) <> ''
+    GROUP BY 1, 2
+),
+ledger_budget AS (
+    SELECT l.*, dc.deal_name, dc.client_id, dc.client_name
+    FROM ledger_budget_raw l LEFT JOIN deal_client dc ON dc.deal_id = l.budget_id
+)"""
+
+_EFFORT = f"""{_hours('minutes')} AS hours, {_hours('billable_minutes')} AS billable_hours,
+           coalesce({_fsum('work_cost')}, 0.0) AS cost"""
+_EFFORT_E = _EFFORT + f", coalesce({_fsum('entry_revenue')}, 0.0) AS entry_revenue"
+
+
+def _pct0(n: str, d: str) -> str:
+    """n / d × 100, 0 when d is 0."""
+    return f"(CASE WHEN ({d}) = 0 THEN 0.0 ELSE ({n}) / ({d}) * 100.0 END)"
+
+
+def _pctn(n: str, d: str) -> str:
+    """n / d × 100, null when d is 0."""
+    return f"(CASE WHEN ({d}) = 0 THEN NULL ELSE ({n}) / ({d}) * 100.0 END)"
+
+
+def _div(n: str, d: str) -> str:
+    return f"(CASE WHEN ({d}) = 0 THEN NULL ELSE ({n}) / ({d}) END)"
+
+
+ENRICHED_ENTRIES_SQL = WITH_TE + """
+SELECT entry_id, person_id, person_name, team, service_id, deal_id, deal_name, client_id, client_name,
+       service_type, billing_type_id, price_cents, entry_date, month, minutes, billable_minutes, hours,
+       billable_hours, is_billable, has_note, approved, cost, work_cost, overhead_cost, entry_revenue
+FROM te"""
+
+CURRENT_DEALS_SQL = f"WITH {CURRENT_DEALS_CTE}" + """
+SELECT c.deal_id, c.snapshot_date, c.name, c.company_id, c.project_id, c.budget, c.deal_type_id,
+       c.budget_total / 100.0 AS budget_total, c.revenue / 100.0 AS revenue, c.cost / 100.0 AS cost,
+       c.invoiced / 100.0 AS invoiced, c.budgeted_time / 60.0 AS budgeted_hours,
+       c.worked_time / 60.0 AS worked_hours, c.days_since_last_activity, c.delivered_on,
+       CAST(c.closed_at AS DATE) AS closed_date,
+       coalesce(c.budget AND c.deal_type_id = 2, false) AS is_client_budget,
+       c.closed_at IS NULL AND c.delivered_on IS NULL AS is_open,
+       coalesce(contains(lower(c.name), 'ongoing') OR contains(lower(c.name), 'contingent'), false) AS is_retainer,
+       coalesce(contains(lower(c.name), 'pso'), false) AS is_pso,
+       coalesce(lower(trim(co.name)) = 'our own agency', false) AS is_own
+FROM cur c LEFT JOIN companies co ON co.company_id = c.company_id"""
+
+SERVICE_DIMENSION_SQL = f"WITH {CURRENT_DEALS_CTE},{SERVICE_CTE}" + """
+SELECT service_id, pos, name, cur_deal_id AS deal_id, deal_name, client_id, client_name, service_type,
+       billing_type_id, unit_id, billable, budget_cap_enabled, coalesce(price, 0) AS price_cents,
+       coalesce(revenue, 0) AS revenue_cents, coalesce(billable_time, 0) AS billable_minutes,
+       worked_time AS worked_minutes, quantity, deleted_at IS NULL AS is_live,
+       coalesce(contains(lower(name), 'overspend') OR contains(lower(name), 'overspent'), false) AS is_overspend_line
+FROM svc"""
+
+DOMINANT_SERVICE_TYPE_SQL = """
+WITH c AS (
+    SELECT s.deal_id, st.name AS service_type, count(*) AS n_services, min(s.pos) AS first_pos
+    FROM services s JOIN service_types st ON st.service_type_id = s.service_type_id
+    WHERE s.deal_id IS NOT NULL AND st.name IS NOT NULL AND st.name <> ''
+    GROUP BY 1, 2
+)
+SELECT deal_id, service_type, n_services FROM (
+    SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY n_services DESC, first_pos, service_type) AS rn FROM c
+) WHERE rn = 1"""
+
+LEDGER_BY_MONTH_SQL = f"WITH {LEDGER_MONTH_CTE} SELECT month, revenue, invoiced, cost, profit FROM ledger_month"
+
+LEDGER_BY_BUDGET_SQL = f"WITH {CURRENT_DEALS_CTE},{LEDGER_BUDGET_CTE}" + """
+SELECT budget_id, month, revenue, invoiced, deal_name, client_id, client_name FROM ledger_budget"""
+
+LEDGER_BY_SERVICE_TYPE_SQL = """
+SELECT CASE WHEN r.service_type_id IS NULL THEN '(no type)'
+            WHEN st.name IS NULL THEN 'id:' || r.service_type_id::VARCHAR
+            ELSE st.name END AS service_type,
+       replace(r.date_period, '/M', '-') AS month,
+       sum(coalesce(r.total_recognized_revenue, 0))::BIGINT::DOUBLE / 100.0 AS revenue,
+       sum(coalesce(r.total_cost, 0))::BIGINT::DOUBLE / 100.0 AS cost
+FROM revenue_reports r LEFT JOIN service_types st ON st.service_type_id = r.service_type_id
+WHERE r.report = 'by_service_type' AND contains(r.date_period, '/M')
+GROUP BY 1, 2"""
+
+CLEAN_BOOKINGS_SQL = """
+WITH newest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT d.*, row_number() OVER (
+            PARTITION BY deal_id ORDER BY pos, revenue NULLS LAST, name NULLS LAST) AS rn
+        FROM deals d WHERE snapshot_date = (SELECT max(snapshot_date) FROM deals)
+    ) WHERE rn = 1
+),
+proj AS (
+    SELECT project_id, company_id FROM (
+        SELECT project_id, company_id, row_number() OVER (PARTITION BY project_id ORDER BY pos, deal_id) AS rn
+        FROM newest WHERE project_id IS NOT NULL
+    ) WHERE rn = 1
+)
+SELECT b.booking_id, b.person_id, b.service_id, b.project_id, b.started_on, b.ended_on,
+       coalesce(b."time", 0) / 60.0 AS booking_hours, coalesce(b.total_time, 0) / 60.0 AS total_hours,
+       co.company_id AS client_id, co.name AS client_name
+FROM bookings b LEFT JOIN proj p ON p.project_id = b.project_id
+LEFT JOIN companies co ON co.company_id = p.company_id"""
+
+FINANCIAL_MONTHLY_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE}" + f"""
+, m AS (SELECT month, {_EFFORT} FROM te WHERE month IS NOT NULL GROUP BY month)
+, j AS (SELECT m.*, coalesce(l.revenue, 0.0) AS revenue, coalesce(l.invoiced, 0.0) AS invoiced
+        FROM m LEFT JOIN ledger_month l ON l.month = m.month)
+SELECT month, hours, billable_hours, cost, revenue, invoiced,
+       revenue - cost AS gross_margin, {_r(_pct0('revenue - cost', 'revenue'), 1)} AS gm_pct,
+       invoiced - cost AS invoiced_margin, {_r(_pct0('invoiced - cost', 'invoiced'), 1)} AS invoiced_margin_pct,
+       {_r(_pct0('billable_hours', 'hours'), 1)} AS util
+FROM j"""
+
+PEOPLE_SUMMARY_SQL = WITH_TE + f"""
+, g AS (SELECT person_id, team, max(person_name) AS person_name, {_EFFORT}, count(*) AS entries
+        FROM te WHERE person_id IS NOT NULL GROUP BY person_id, team)
+SELECT person_id, person_name, team, hours, billable_hours, cost, entries,
+       {_r(_pctn('billable_hours', 'hours'), 1)} AS util, {_r(_div('cost', 'hours'), 2)} AS acph,
+       hours - billable_hours AS nonbillable_hours
+FROM g"""
+
+TEAM_SUMMARY_SQL = WITH_TE + f"""
+, g AS (SELECT team, count(DISTINCT person_id) AS people, {_EFFORT} FROM te GROUP BY team)
+SELECT team, people, hours, billable_hours, cost,
+       {_r(_pctn('billable_hours', 'hours'), 1)} AS util, {_r(_div('cost', 'hours'), 2)} AS acph
+FROM g"""
+
+PEOPLE_MONTHLY_SQL = WITH_TE + f"""
+, g AS (SELECT person_id, team, month, max(person_name) AS person_name, {_EFFORT_E}
+        FROM te WHERE person_id IS NOT NULL AND month IS NOT NULL GROUP BY person_id, team, month)
+SELECT person_id, person_name, team, month, hours, billable_hours, cost, entry_revenue,
+       {_r(_pct0('billable_hours', 'hours'), 1)} AS util
+FROM g"""
+
+SERVICE_TYPE_RATES_SQL = WITH_TE + f"""
+, g AS (SELECT service_type, {_EFFORT_E} FROM te WHERE service_type IS NOT NULL GROUP BY service_type)
+SELECT service_type, hours, billable_hours, cost, entry_revenue AS revenue,
+       {_r(_div('cost', 'hours'), 2)} AS acph, {_r(_div('entry_revenue', 'billable_hours'), 2)} AS arph,
+       {_r(_div('entry_revenue', 'billable_hours'), 2)} - {_r(_div('cost', 'hours'), 2)} AS margin_per_hour
+FROM g"""
+
+CLIENT_MONTHLY_SQL = f"{WITH_TE},{LEDGER_BUDGET_CTE}" + f"""
+, g AS (SELECT client_id, month, max(client_name) AS client_name, {_EFFORT_E}
+        FROM te WHERE client_id IS NOT NULL AND month IS NOT NULL GROUP BY client_id, month)
+, rec AS (SELECT client_id, month, {_fsum('revenue')} AS recognized
+          FROM ledger_budget WHERE client_id IS NOT NULL GROUP BY client_id, month)
+SELECT g.client_id, g.client_name, g.month, g.hours, g.billable_hours, g.cost, g.entry_revenue, rec.recognized,
+       CASE WHEN rec.recognized > 0 THEN rec.recognized ELSE g.entry_revenue END AS revenue
+FROM g LEFT JOIN rec ON rec.client_id = g.client_id AND rec.month = g.month"""
+
+DEAL_MONTHLY_SQL = WITH_TE + """
+, g AS (SELECT deal_id, month, max(deal_name) AS deal_name, sum(minutes)::BIGINT::DOUBLE / 60.0 AS hours
+        FROM te WHERE deal_id IS NOT NULL AND month IS NOT NULL AND deal_name IS NOT NULL GROUP BY deal_id, month)
+SELECT deal_id, deal_name, month, hours,
+       min(month) OVER (PARTITION BY deal_id) AS first_month, max(month) OVER (PARTITION BY deal_id) AS last_month
+FROM g"""
+
+PERSON_SERVICE_MONTHLY_SQL = WITH_TE + f"""
+, g AS (SELECT person_id, service_type, month, {_hours('minutes')} AS hours, {_hours('billable_minutes')} AS billable_hours
+        FROM te WHERE person_id IS NOT NULL AND service_type IS NOT NULL AND service_type <> '' AND month IS NOT NULL
+        GROUP BY 1, 2, 3)
+SELECT person_id, service_type, month, hours, billable_hours, {_r('hours - billable_hours', 2)} AS nonbillable_hours
+FROM g"""
+
+BILLABILITY_ENTRIES_SQL = WITH_TE + f"""
+SELECT entry_id, person_id, person_name, team, entry_date, month, {_r('hours', 2)} AS hours,
+       coalesce(deal_name, '(no deal)') AS deal_name, coalesce(client_name, '(no client)') AS client_name,
+       coalesce(service_type, '(no type)') AS service_type, coalesce(note, '') AS note
+FROM te WHERE billable_minutes = 0 AND hours > 0"""
+
+ENTRY_HYGIENE_SQL = WITH_TE + f"""
+, g AS (SELECT count(*) AS entries, count(*) FILTER (WHERE NOT has_note) AS no_note,
+               count(*) FILTER (WHERE hours = 0) AS zero_hours,
+               count(*) FILTER (WHERE NOT coalesce(approved, false)) AS unapproved,
+               count(*) FILTER (WHERE service_type IS NULL) AS no_type FROM te)
+SELECT entries, no_note, {_r(_pct0('no_note', 'entries'), 1)} AS no_note_pct,
+       zero_hours, {_r(_pct0('zero_hours', 'entries'), 1)} AS zero_hours_pct,
+       unapproved, {_r(_pct0('unapproved', 'entries'), 1)} AS unapproved_pct,
+       no_type, {_r(_pct0('no_type', 'entries'), 1)} AS no_type_pct
+FROM g"""
+
+HYGIENE_MONTHLY_SQL = WITH_TE + f"""
+, g AS (SELECT month, count(*) AS entries, count(*) FILTER (WHERE has_note) AS with_note,
+               count(*) FILTER (WHERE hours > 0) AS entries_nonzero,
+               count(*) FILTER (WHERE hours > 0 AND has_note) AS with_note_nonzero
+        FROM te WHERE month IS NOT NULL GROUP BY month)
+SELECT month, entries, with_note, {_r(_pct0('with_note', 'entries'), 1)} AS note_pct,
+       entries_nonzero, with_note_nonzero, {_r(_pct0('with_note_nonzero', 'entries_nonzero'), 1)} AS note_pct_nonzero
+FROM g"""
+
+HYGIENE_PERSON_SQL = WITH_TE + f"""
+, g AS (SELECT person_id, team, max(person_name) AS person_name, count(*) AS entries,
+               count(*) FILTER (WHERE NOT has_note) AS missing_notes,
+               count(*) FILTER (WHERE hours = 0) AS zero_hours,
+               count(*) FILTER (WHERE NOT coalesce(approved, false)) AS unapproved
+        FROM te WHERE person_id IS NOT NULL GROUP BY person_id, team)
+SELECT person_id, person_name, team, entries, missing_notes,
+       {_r(_pct0('entries - missing_notes', 'entries'), 1)} AS note_pct, zero_hours, unapproved
+FROM g"""
+
+MISSING_SERVICE_TYPE_SQL = WITH_TE + f"""
+SELECT deal_id, max(deal_name) AS deal_name, count(*) AS entries, {_r(_hours('minutes'), 1)} AS hours
+FROM te WHERE service_type IS NULL AND deal_id IS NOT NULL GROUP BY deal_id"""
+
+_CUR_DEALS = f"WITH {CURRENT_DEALS_CTE}, cd AS ({CURRENT_DEALS_SQL.split(CURRENT_DEALS_CTE, 1)[1]})"
+
+BUDGET_AUDIT_SQL = _CUR_DEALS + """
+, b AS (SELECT deal_id, name AS deal_name, company_id, is_retainer,
+               coalesce(budgeted_hours, 0.0) AS bh, coalesce(budget_total, 0.0) AS bt, coalesce(worked_hours, 0.0) AS wh
+        FROM cd WHERE is_client_budget AND is_open)
+SELECT * FROM (
+    SELECT deal_id, deal_name, company_id,
+           CASE WHEN bh = 0 AND bt = 0 AND NOT is_retainer THEN 'no_budget'
+                WHEN bh > 0 AND bh <= 2 AND wh > 10 THEN 'placeholder' END AS issue,
+           bh AS budgeted_hours, wh AS worked_hours
+    FROM b
+) WHERE issue IS NOT NULL"""
+
+STALE_BUDGETS_SQL = _CUR_DEALS + f"""
+, s AS (SELECT deal_id, name AS deal_name, company_id, days_since_last_activity AS days_inactive, worked_hours,
+               CASE WHEN coalesce(budgeted_hours, 0.0) = 0 THEN 0.0
+                    ELSE {_r('worked_hours / budgeted_hours * 100.0', 1)} END AS burn
+        FROM cd WHERE is_client_budget AND is_open AND NOT is_retainer AND NOT is_own
+          AND worked_hours > 0 AND days_since_last_activity > 30)
+SELECT deal_id, deal_name, company_id, days_inactive, worked_hours, burn,
+       CASE WHEN burn > 90 AND days_inactive > 60 THEN 'critical'
+            WHEN burn > 70 OR days_inactive > 90 THEN 'warning' ELSE 'info' END AS severity
+FROM s"""
+
+_LIVE_OPEN_SERVICES = f"""WITH {CURRENT_DEALS_CTE},{SERVICE_CTE}, cd AS ({CURRENT_DEALS_SQL.split(CURRENT_DEALS_CTE, 1)[1]}),
+ls AS (SELECT * FROM svc WHERE deleted_at IS NULL
+       AND cur_deal_id IN (SELECT deal_id FROM cd WHERE is_client_budget AND is_open))"""
+
+WRONG_UNIT_SERVICES_SQL = _LIVE_OPEN_SERVICES + """
+SELECT service_id, name AS service_name, cur_deal_id AS deal_id, deal_name, coalesce(price, 0) AS price_cents
+FROM ls WHERE billing_type_id = 2 AND unit_id = 2"""
+
+WRONG_BILLING_SERVICES_SQL = _LIVE_OPEN_SERVICES + """
+SELECT service_id, name AS service_name, cur_deal_id AS deal_id, deal_name,
+       CASE WHEN billing_type_id = 1 THEN 'fixed' WHEN billing_type_id = 2 THEN 'T&M' ELSE 'unknown' END AS billing
+FROM ls
+WHERE NOT coalesce(billing_type_id = 3, false)
+  AND (contains(lower(name), 'overspend') OR contains(lower(name), 'overspent') OR contains(lower(name), 'over spend')
+       OR contains(lower(name), 'out of scope') OR contains(lower(name), 'out-of-scope') OR contains(lower(name), 'oos'))"""
+
+CLOSED_WITH_ACTIVITY_SQL = f"{WITH_TE}, cd AS ({CURRENT_DEALS_SQL.split(CURRENT_DEALS_CTE, 1)[1]})" + f"""
+SELECT te.deal_id, max(cd.name) AS deal_name, max(cd.closed_date) AS closed_date,
+       {_r(_hours('te.minutes'), 1)} AS hours, count(*) AS entries,
+       {_r(f"coalesce({_fsum('te.entry_revenue')}, 0.0)", 0)} AS revenue, max(te.entry_date) AS last_date
+FROM te JOIN cd ON cd.deal_id = te.deal_id
+WHERE cd.is_client_budget AND cd.closed_date IS NOT NULL AND te.entry_date > cd.closed_date
+GROUP BY te.deal_id"""
+
+CLIENT_REPORT_SQL = f"{WITH_TE}, cd AS ({CURRENT_DEALS_SQL.split(CURRENT_DEALS_CTE, 1)[1]})" + f"""
+, eff AS (SELECT client_id, max(client_name) AS client_name, {_EFFORT}, count(DISTINCT person_id) AS people
+          FROM te WHERE client_id IS NOT NULL GROUP BY client_id)
+, bud AS (SELECT company_id AS client_id, {_fsum('revenue')} AS rev, {_fsum('cost')} AS dcost, count(*) AS deals,
+                 {_fsum('budgeted_hours')} AS bh, {_fsum('worked_hours')} AS wh,
+                 count(*) FILTER (WHERE coalesce({_div('worked_hours', 'budgeted_hours')} > 0.7, false)
+                                     OR coalesce({_div('cost', 'budget_total')} > 0.7, false)) AS burning
+          FROM cd WHERE is_client_budget GROUP BY company_id)
+, j AS (SELECT eff.*, coalesce(bud.rev, 0.0) AS revenue, coalesce(bud.dcost, 0.0) AS deal_cost,
+               coalesce(bud.deals, 0) AS deals, coalesce(bud.bh, 0.0) AS budgeted_hours,
+               coalesce(bud.wh, 0.0) AS worked_hours, coalesce(bud.burning, 0) AS burning
+        FROM eff LEFT JOIN bud ON bud.client_id = eff.client_id)
+SELECT client_id, client_name, hours, billable_hours, cost, people, revenue, deal_cost, deals, budgeted_hours,
+       worked_hours, revenue - cost AS gross_margin, {_r(_pctn('revenue - cost', 'revenue'), 1)} AS gm_pct,
+       {_r(_div('cost', 'hours'), 2)} AS acph, {_r(_div('revenue', 'billable_hours'), 2)} AS arph, burning
+FROM j"""
+
+RATE_CARD_ACTIONS_SQL = f"WITH {CURRENT_DEALS_CTE},{SERVICE_CTE}" + f"""
+, r AS (SELECT price / 100.0 AS price, worked_time
+        FROM svc WHERE coalesce(billable, false) AND billing_type_id = 2
+          AND NOT coalesce(contains(lower(deal_name), 'pso'), false)
+          AND worked_time > 0 AND price / 100.0 > 0 AND price / 100.0 < 125)
+, g AS (SELECT price, count(*) AS services, sum(worked_time)::BIGINT::DOUBLE / 60.0 AS hours FROM r GROUP BY price)
+SELECT {_r('price', 0)} AS price, services, {_r('hours', 0)} AS hours, {_r('(125 - price) * hours', 0)} AS uplift
+FROM g"""
+
+FILTER_DOMAINS_SQL = WITH_TE + """
+SELECT DISTINCT 'team' AS kind, team AS value FROM te
+UNION ALL
+SELECT 'latest_month' AS kind, max(month) AS value FROM te HAVING max(month) IS NOT NULL"""
+
+STREAMING_MONTHLY_EFFORT_SQL = """
+SELECT strftime(entry_date, '%Y-%m') AS month, count(*) AS entries,
+       sum(coalesce("time", 0))::BIGINT::DOUBLE / 60.0 AS hours,
+       sum(coalesce(billable_time, 0))::BIGINT::DOUBLE / 60.0 AS billable_hours,
+       sum(work_cost)::BIGINT::DOUBLE / 100.0 AS work_cost
+FROM time_entries GROUP BY 1"""
+
+
+TABLE_VALIDATION_SQL = """
+SELECT 'time_entries' AS table_name, count(*) AS row_count, count(*) - count(DISTINCT entry_id) AS duplicate_ids,
+       count(*) FILTER (WHERE coalesce("time" < 0, false) OR coalesce(billable_time < 0, false)) AS negative_times,
+       count(*) = 0 AS is_empty FROM time_entries
+UNION ALL
+SELECT 'services', count(*), count(*) - count(DISTINCT service_id),
+       count(*) FILTER (WHERE coalesce(billable_time < 0, false) OR coalesce(worked_time < 0, false)), count(*) = 0
+FROM services
+UNION ALL
+SELECT 'deals', count(*), count(*) - count(DISTINCT deal_id),
+       count(*) FILTER (WHERE coalesce(budgeted_time < 0, false) OR coalesce(worked_time < 0, false)), count(*) = 0
+FROM deals WHERE snapshot_date = (SELECT max(snapshot_date) FROM deals)
+UNION ALL
+SELECT 'bookings', count(*), count(*) - count(DISTINCT booking_id),
+       count(*) FILTER (WHERE coalesce("time" < 0, false) OR coalesce(total_time < 0, false)), count(*) = 0
+FROM bookings
+UNION ALL
+SELECT 'people', count(*), count(*) - count(DISTINCT person_id), 0, count(*) = 0 FROM people
+UNION ALL
+SELECT 'teams', count(*), count(*) - count(DISTINCT team_id), 0, count(*) = 0 FROM teams
+UNION ALL
+SELECT 'companies', count(*), count(*) - count(DISTINCT company_id), 0, count(*) = 0 FROM companies
+UNION ALL
+SELECT 'revenue_reports', count(*), count(*) - count(DISTINCT record_id), 0, count(*) = 0 FROM revenue_reports"""
+
+V_MONTHLY_FINANCIAL_SQL = WITH_TE + f"""
+SELECT month, {_r(_hours('minutes'), 1)} AS total_hours, {_r(_hours('billable_minutes'), 1)} AS billable_hours,
+       {_r(_fsum('work_cost'), 2)} AS staff_cost,
+       {_r(_pctn(_hours('billable_minutes'), _hours('minutes')), 1)} AS util_pct
+FROM te GROUP BY month"""
+
+V_HYGIENE_SQL = WITH_TE + f"""
+SELECT person_name, team, month, count(*) AS total_entries, count(*) FILTER (WHERE has_note) AS with_note,
+       count(*) FILTER (WHERE NOT has_note) AS missing_notes, count(*) FILTER (WHERE minutes = 0) AS zero_hours,
+       {_r(_pctn('count(*) FILTER (WHERE has_note)', 'count(*)'), 1)} AS note_pct
+FROM te GROUP BY person_name, team, month"""
+
+V_CLIENT_PROFITABILITY_SQL = WITH_TE + f"""
+, g AS (SELECT client_name, {_hours('minutes')} AS h, {_hours('billable_minutes')} AS b,
+               {_fsum('work_cost')} AS c, {_fsum('entry_revenue')} AS e
+        FROM te WHERE client_name IS NOT NULL GROUP BY client_name)
+SELECT client_name, {_r('h', 1)} AS total_hours, {_r('b', 1)} AS billable_hours, {_r('c', 2)} AS staff_cost,
+       {_r('e', 2)} AS revenue, {_r('e - c', 2)} AS gross_margin, {_r(_pctn('e - c', 'e'), 1)} AS margin_pct,
+       {_r(_div('c', 'h'), 2)} AS acph, {_r(_div('e', 'b'), 2)} AS arph
+FROM g"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "enriched_entries": ENRICHED_ENTRIES_SQL,
+    "current_deals": CURRENT_DEALS_SQL,
+    "service_dimension": SERVICE_DIMENSION_SQL,
+    "dominant_service_type": DOMINANT_SERVICE_TYPE_SQL,
+    "ledger_by_month": LEDGER_BY_MONTH_SQL,
+    "ledger_by_budget": LEDGER_BY_BUDGET_SQL,
+    "ledger_by_service_type": LEDGER_BY_SERVICE_TYPE_SQL,
+    "clean_bookings": CLEAN_BOOKINGS_SQL,
+    "financial_monthly": FINANCIAL_MONTHLY_SQL,
+    "people_summary": PEOPLE_SUMMARY_SQL,
+    "team_summary": TEAM_SUMMARY_SQL,
+    "people_monthly": PEOPLE_MONTHLY_SQL,
+    "service_type_rates": SERVICE_TYPE_RATES_SQL,
+    "client_monthly": CLIENT_MONTHLY_SQL,
+    "deal_monthly": DEAL_MONTHLY_SQL,
+    "person_service_monthly": PERSON_SERVICE_MONTHLY_SQL,
+    "billability_entries": BILLABILITY_ENTRIES_SQL,
+    "entry_hygiene": ENTRY_HYGIENE_SQL,
+    "hygiene_monthly": HYGIENE_MONTHLY_SQL,
+    "hygiene_person": HYGIENE_PERSON_SQL,
+    "missing_service_type": MISSING_SERVICE_TYPE_SQL,
+    "budget_audit": BUDGET_AUDIT_SQL,
+    "stale_budgets": STALE_BUDGETS_SQL,
+    "wrong_unit_services": WRONG_UNIT_SERVICES_SQL,
+    "wrong_billing_services": WRONG_BILLING_SERVICES_SQL,
+    "closed_with_activity": CLOSED_WITH_ACTIVITY_SQL,
+    "client_report": CLIENT_REPORT_SQL,
+    "rate_card_actions": RATE_CARD_ACTIONS_SQL,
+    "filter_domains": FILTER_DOMAINS_SQL,
+    "streaming_monthly_effort": STREAMING_MONTHLY_EFFORT_SQL,
+    "table_validation": TABLE_VALIDATION_SQL,
+    "v_monthly_financial": V_MONTHLY_FINANCIAL_SQL,
+    "v_hygiene": V_HYGIENE_SQL,
+    "v_client_profitability": V_CLIENT_PROFITABILITY_SQL,
+}
