@@ -66,3 +66,21 @@ def ordered_scan(
         r = r.withColumn("prior_max", F.greatest(F.col("_off_m"), F.col("_lmax")))
         drop += ["_lmax", "_off_m"]
     return r.drop(*drop)
+
+
+def ranked_page(df: DataFrame, order: list[Column], size: int, page: int = 1, by: list[str] | None = None) -> DataFrame:
+    """Page ``page`` (from 1) of ``size`` rows in ``order``, with a 1-based ``rank``.
+
+    Without ``by`` this is a global ordered slice; Spark plans the small case as
+    a top-k and the rows never pass through one task. With ``by`` the ranking
+    restarts per key, and Spark limits each key's rows before the shuffle.
+    ``order`` must end with a unique tie-breaker so pages do not overlap.
+    """
+    lo, hi = (page - 1) * size, page * size
+    if by:
+        w = Window.partitionBy(*by).orderBy(*order)
+        ranked = df.withColumn("rank", F.row_number().over(w))
+        return ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi)).withColumn("rank", F.col("rank").cast("int"))
+    top = df.orderBy(*order).limit(hi)
+    ranked = ordered_scan(top, order, partitions=1)
+    return ranked.where(F.col("rank") > lo)
