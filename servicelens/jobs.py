@@ -590,10 +590,14 @@ DASHBOARD_MARTS = (
 
 
 def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Daily refresh: build the enriched entries once, then store every dashboard dataset from it."""
-    m = _model(spark, root)
+    """Daily refresh: build the enriched entries once, then store every dashboard dataset from it.
+
+    The run writes into a folder of its own (``out_dir`` or a fresh folder under
+    the shared folder): ``enriched_entries`` first, then one folder per mart.
+    """
+    m = Model(spark, root)
     target = out_dir or run_dir(spark, "dashboard")
-    m.materialize_entries(f"{target}/_enriched_entries")
+    m.materialize_entries(f"{target}/enriched_entries")
     marts = {name: getattr(m, name) for name in DASHBOARD_MARTS}
     return store.publish_marts(marts, target)
 

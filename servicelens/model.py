@@ -129,7 +129,7 @@ class Model:
         A written table survives executor loss and cuts the lineage, unlike a
         cache; the caller chooses a folder on shared storage.
         """
-        self.te_full.write.mode("overwrite").parquet(path)
+        self.te_full.write.mode("errorifexists").parquet(path)
         self._te_override = self.spark.read.parquet(path)
         self.__dict__.pop("te_full", None)
         self.__dict__.pop("enriched_entries", None)
