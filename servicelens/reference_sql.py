@@ -465,6 +465,225 @@ SELECT client_name, {_r('h', 1)} AS total_hours, {_r('b', 1)} AS billable_hours,
        {_r(_div('c', 'h'), 2)} AS acph, {_r(_div('e', 'b'), 2)} AS arph
 FROM g"""
 
+
+_CD_BODY = CURRENT_DEALS_SQL.split(CURRENT_DEALS_CTE, 1)[1]
+
+# Prepaid balances: row-2 headers from column 3 (not a four-digit year), the balance on the first
+# 'Remaining' row among rows 3-6, matched to the longest contained company name.
+PREPAID_CTE = """
+pp_cells AS (
+    SELECT DISTINCT ON (row, col) row, col, text, number FROM plan_cells
+    WHERE file = 'prepaid_balances.xlsx' AND sheet = '2030'
+),
+pp_headers AS (
+    SELECT col, text AS header FROM pp_cells
+    WHERE row = 2 AND col >= 3 AND regexp_matches(text, '[^\\s\\pZ\\x{0B}\\x{85}]')
+      AND NOT regexp_matches(trim(text), '^\\d{4}$')
+),
+pp_row AS (SELECT min(row) AS r FROM pp_cells WHERE col = 2 AND row BETWEEN 3 AND 6 AND trim(text) = 'Remaining'),
+pp_bal AS (
+    SELECT h.col, h.header, coalesce(c.number, 0.0) AS remaining
+    FROM pp_headers h LEFT JOIN pp_cells c ON c.col = h.col AND c.row = (SELECT r FROM pp_row)
+),
+pp_match AS (
+    SELECT col, remaining, company_id, company_name FROM (
+        SELECT b.col, b.remaining, co.company_id, co.name AS company_name,
+               row_number() OVER (PARTITION BY b.col ORDER BY length(lower(trim(co.name))) DESC, co.company_id) AS rn
+        FROM pp_bal b JOIN companies co
+          ON lower(trim(co.name)) <> '' AND contains(lower(b.header), lower(trim(co.name)))
+    ) WHERE rn = 1
+),
+prepaid AS (
+    SELECT company_id, max(company_name) AS company_name, sum(remaining) AS remaining
+    FROM pp_match GROUP BY company_id
+)"""
+
+PREPAID_BALANCES_SQL = f"WITH {PREPAID_CTE} SELECT company_id, company_name, remaining FROM prepaid"
+
+DOMINANT_CTE = """
+dom AS (
+    SELECT deal_id, service_type FROM (
+        SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY n DESC, first_pos, service_type) AS rn FROM (
+            SELECT s.deal_id, st.name AS service_type, count(*) AS n, min(s.pos) AS first_pos
+            FROM services s JOIN service_types st ON st.service_type_id = s.service_type_id
+            WHERE s.deal_id IS NOT NULL AND st.name IS NOT NULL AND st.name <> ''
+            GROUP BY 1, 2)
+    ) WHERE rn = 1
+)"""
+
+OVERBUDGET_CTE = f"""
+cd AS ({_CD_BODY}),
+{PREPAID_CTE},
+{DOMINANT_CTE},
+ob AS (
+    SELECT cd.deal_id, cd.name AS deal_name, cd.company_id, cd.budgeted_hours, cd.worked_hours, cd.budget_total,
+           cd.cost, cd.revenue,
+           {_div('cd.worked_hours', 'cd.budgeted_hours')} * 100.0 AS hb,
+           {_div('cd.cost', 'cd.budget_total')} * 100.0 AS cb,
+           coalesce(dom.service_type, '(no type)') AS service_type,
+           cd.company_id IN (SELECT company_id FROM prepaid) AS is_contingent,
+           cd.is_open, cd.is_pso, cd.delivered_on
+    FROM cd LEFT JOIN dom ON dom.deal_id = cd.deal_id
+    WHERE cd.is_client_budget AND (cd.budgeted_hours > 0 OR cd.budget_total > 0)
+),
+obf AS (
+    SELECT *, {_r('hb', 1)} AS hours_burn, {_r('cb', 1)} AS cost_burn,
+           CASE WHEN coalesce(hb > 100, false) OR coalesce(cb > 100, false) THEN 'RED'
+                WHEN coalesce(hb > 70, false) OR coalesce(cb > 70, false) THEN 'AMBER' ELSE 'GREEN' END AS flag,
+           CASE WHEN cost - budget_total IS NOT NULL THEN {_r('greatest(cost - budget_total, 0.0)', 0)} END
+               AS overspend_cost,
+           CASE WHEN worked_hours - budgeted_hours IS NOT NULL
+                THEN {_r('greatest(worked_hours - budgeted_hours, 0.0)', 1)} END AS overspend_hours
+    FROM ob
+)"""
+
+OVERBUDGET_SQL = f"WITH {CURRENT_DEALS_CTE},{OVERBUDGET_CTE}" + """
+SELECT deal_id, deal_name, company_id, budgeted_hours, worked_hours, budget_total, cost, revenue, hours_burn,
+       cost_burn, flag, overspend_cost, overspend_hours, service_type, coalesce(is_contingent, false) AS is_contingent,
+       is_open, is_pso
+FROM obf"""
+
+FLAG_DISTRIBUTION_SQL = f"WITH {CURRENT_DEALS_CTE},{OVERBUDGET_CTE}" + """
+SELECT f.flag, count(obf.deal_id) AS budgets
+FROM (VALUES ('GREEN'), ('AMBER'), ('RED')) f(flag) LEFT JOIN obf ON obf.flag = f.flag
+GROUP BY f.flag"""
+
+WORST_OVERRUNS_SQL = f"WITH {CURRENT_DEALS_CTE},{OVERBUDGET_CTE}" + """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY hb DESC NULLS LAST, deal_id)::INTEGER AS rank, deal_id, deal_name,
+           hours_burn, cost_burn, overspend_hours, overspend_cost
+    FROM obf WHERE flag = 'RED'
+) WHERE rank <= 15"""
+
+SERVICE_TYPE_OVERBUDGET_SQL = f"WITH {CURRENT_DEALS_CTE},{OVERBUDGET_CTE}" + f"""
+, g AS (SELECT service_type, count(*) AS deals, count(*) FILTER (WHERE flag = 'RED') AS red,
+               count(*) FILTER (WHERE flag = 'AMBER') AS amber,
+               coalesce({_fsum('overspend_cost')}, 0.0) AS overspend_cost,
+               coalesce({_fsum('overspend_hours')}, 0.0) AS overspend_hours,
+               {_fsum('hours_burn')} / count(hours_burn) AS mean_hours_burn,
+               coalesce({_fsum('revenue')}, 0.0) AS revenue
+        FROM obf WHERE NOT coalesce(is_contingent, false) AND budgeted_hours > 2 GROUP BY service_type)
+SELECT *, {_r('red / deals * 100.0', 1)} AS pct_red, {_r('(red + amber) / deals * 100.0', 1)} AS pct_red_amber FROM g"""
+
+NEAR_BUDGET_ALERTS_SQL = f"WITH {CURRENT_DEALS_CTE},{OVERBUDGET_CTE}" + """
+, q AS (SELECT * FROM obf WHERE delivered_on IS NULL AND NOT is_pso AND budgeted_hours > 2 AND worked_hours > 0
+        AND hb >= 85 AND hb < 95)
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY hb DESC, deal_id)::INTEGER AS rank, deal_id, deal_name, hours_burn,
+           budgeted_hours, worked_hours, greatest((SELECT count(*) FROM q) - 15, 0) AS rest
+    FROM q
+) WHERE rank <= 15"""
+
+MISSING_OVERSPEND_SQL = f"WITH {CURRENT_DEALS_CTE},{SERVICE_CTE}, cd AS ({_CD_BODY})" + """
+, f AS (SELECT cur_deal_id AS deal_id,
+               count(*) FILTER (WHERE deleted_at IS NULL) AS live_services,
+               bool_or(coalesce(contains(lower(name), 'overspend') OR contains(lower(name), 'overspent'), false)) AS has_ovs,
+               bool_or(coalesce(contains(lower(name), 'overspend') OR contains(lower(name), 'overspent'), false)
+                       AND billing_type_id = 3) AS has_nb_ovs,
+               bool_or(coalesce(billable, false) AND billing_type_id = 2) AS has_tm
+        FROM svc WHERE cur_deal_id IS NOT NULL GROUP BY 1)
+SELECT cd.deal_id, cd.name AS deal_name, cd.company_id,
+       CASE WHEN f.has_ovs THEN 'overspend_billable' ELSE 'missing' END AS issue, f.live_services
+FROM cd JOIN f ON f.deal_id = cd.deal_id
+WHERE cd.is_client_budget AND cd.is_open AND NOT cd.is_pso AND NOT cd.is_retainer AND NOT cd.is_own
+  AND f.has_tm AND NOT coalesce(f.has_nb_ovs, false)"""
+
+FINANCIAL_TOTALS_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE}, cd AS ({_CD_BODY})" + f"""
+, fm AS (SELECT m.month, m.hours, m.billable_hours, m.cost, coalesce(l.revenue, 0.0) AS revenue
+         FROM (SELECT month, {_EFFORT} FROM te WHERE month IS NOT NULL GROUP BY month) m
+         LEFT JOIN ledger_month l ON l.month = m.month)
+, t AS (SELECT coalesce({_fsum('revenue')}, 0.0) AS all_revenue, coalesce({_fsum('cost')}, 0.0) AS all_cost,
+               coalesce({_fsum("CASE WHEN month LIKE '2030-%' THEN revenue END")}, 0.0) AS year_revenue,
+               coalesce({_fsum("CASE WHEN month LIKE '2030-%' THEN cost END")}, 0.0) AS year_cost,
+               coalesce({_fsum("CASE WHEN month LIKE '2030-%' THEN hours END")}, 0.0) AS year_hours,
+               coalesce({_fsum("CASE WHEN month LIKE '2030-%' THEN billable_hours END")}, 0.0) AS year_billable_hours
+        FROM fm)
+, b AS (SELECT count(*) AS budgets, count(*) FILTER (WHERE delivered_on IS NOT NULL) AS budgets_delivered
+        FROM cd WHERE is_client_budget)
+SELECT all_revenue, all_cost, all_revenue - all_cost AS all_margin,
+       {_r(_pct0('all_revenue - all_cost', 'all_revenue'), 1)} AS all_margin_pct,
+       year_revenue, year_cost, year_revenue - year_cost AS year_margin, year_hours, year_billable_hours,
+       {_r(_pct0('year_billable_hours', 'year_hours'), 1)} AS year_util,
+       budgets, budgets_delivered, budgets - budgets_delivered AS budgets_undelivered
+FROM t, b"""
+
+DEALS_SUMMARY_SQL = f"{WITH_TE},{LEDGER_BUDGET_CTE}" + f"""
+, g AS (SELECT deal_id, service_type, max(deal_name) AS deal_name, {_EFFORT_E}, sum(billable_minutes) AS bm
+        FROM te WHERE deal_name IS NOT NULL AND service_type IS NOT NULL GROUP BY deal_id, service_type)
+, d AS (SELECT deal_id, sum(bm) AS dbm, count(*) AS types FROM g GROUP BY deal_id)
+, l AS (SELECT budget_id AS deal_id, {_fsum('revenue')} AS drev, {_fsum('invoiced')} AS dinv
+        FROM ledger_budget GROUP BY budget_id)
+, j AS (SELECT g.*, CASE WHEN d.dbm = 0 THEN 1.0 / d.types ELSE g.bm / d.dbm END AS share,
+               coalesce(l.drev, 0.0) AS drev, coalesce(l.dinv, 0.0) AS dinv
+        FROM g JOIN d ON d.deal_id = g.deal_id LEFT JOIN l ON l.deal_id = g.deal_id)
+SELECT deal_id, deal_name, service_type, hours, billable_hours, cost, entry_revenue,
+       {_r('drev * share', 2)} AS revenue_share, {_r('dinv * share', 2)} AS invoiced_share,
+       CASE WHEN {_r('drev * share', 2)} > 0 THEN {_r('drev * share', 2)} ELSE entry_revenue END AS revenue
+FROM j"""
+
+PERSON_REVENUE_SQL = f"{WITH_TE},{LEDGER_BUDGET_CTE},{LEDGER_MONTH_CTE}" + f"""
+, pm AS (SELECT person_id, team, month, {_EFFORT_E}
+         FROM te WHERE person_id IS NOT NULL AND month IS NOT NULL GROUP BY person_id, team, month)
+, pdm AS (SELECT deal_id, month, person_id, sum(billable_minutes) AS bm FROM te
+          WHERE deal_id IS NOT NULL AND person_id IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2, 3)
+, dm AS (SELECT deal_id, month, sum(bm) AS dbm FROM pdm GROUP BY 1, 2)
+, al AS (SELECT pdm.person_id, pdm.month, {_fsum('l.revenue * (pdm.bm / dm.dbm)')} AS allocated
+         FROM pdm JOIN dm ON dm.deal_id = pdm.deal_id AND dm.month = pdm.month AND dm.dbm <> 0
+         JOIN ledger_budget l ON l.budget_id = pdm.deal_id AND l.month = pdm.month
+         GROUP BY 1, 2)
+, fm AS (SELECT m.month, coalesce(l.revenue, 0.0) AS revenue
+         FROM (SELECT DISTINCT month FROM te WHERE month IS NOT NULL) m LEFT JOIN ledger_month l ON l.month = m.month)
+, r AS (SELECT pm.*, coalesce(al.allocated, 0.0) AS allocated,
+               CASE WHEN coalesce(al.allocated, 0.0) > 0 THEN al.allocated ELSE pm.entry_revenue END AS revenue_allocated
+        FROM pm LEFT JOIN al ON al.person_id = pm.person_id AND al.month = pm.month)
+, mt AS (SELECT month, {_fsum('revenue_allocated')} AS alloc_total, {_fsum('hours')} AS month_hours FROM r GROUP BY month)
+SELECT r.person_id, r.team, r.month, r.hours, r.billable_hours, r.entry_revenue, r.allocated, r.revenue_allocated,
+       CASE WHEN abs(coalesce(fm.revenue, 0.0) - mt.alloc_total) > 1 AND mt.month_hours > 0
+            THEN r.revenue_allocated + (coalesce(fm.revenue, 0.0) - mt.alloc_total) * r.hours / mt.month_hours
+            ELSE r.revenue_allocated END AS revenue
+FROM r JOIN mt ON mt.month = r.month LEFT JOIN fm ON fm.month = r.month"""
+
+SERVICE_TYPE_MONTHLY_SQL = f"{WITH_TE},{LEDGER_BUDGET_CTE},{DOMINANT_CTE}" + f"""
+, g AS (SELECT service_type, month, {_EFFORT_E} FROM te
+        WHERE service_type IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2)
+, lt AS (SELECT CASE WHEN r.service_type_id IS NULL THEN '(no type)'
+                     WHEN st.name IS NULL THEN 'id:' || r.service_type_id::VARCHAR ELSE st.name END AS service_type,
+                replace(r.date_period, '/M', '-') AS month,
+                sum(coalesce(r.total_recognized_revenue, 0))::BIGINT::DOUBLE / 100.0 AS revenue
+         FROM revenue_reports r LEFT JOIN service_types st ON st.service_type_id = r.service_type_id
+         WHERE r.report = 'by_service_type' AND contains(r.date_period, '/M') GROUP BY 1, 2)
+, lb AS (SELECT dom.service_type, l.month, {_fsum('l.revenue')} AS revenue
+         FROM ledger_budget l JOIN dom ON dom.deal_id = l.budget_id GROUP BY 1, 2)
+, j AS (SELECT g.*, CASE WHEN (SELECT count(*) FROM lt) > 0 THEN lt.revenue ELSE lb.revenue END AS ledger_revenue
+        FROM g LEFT JOIN lt ON lt.service_type = g.service_type AND lt.month = g.month
+        LEFT JOIN lb ON lb.service_type = g.service_type AND lb.month = g.month)
+SELECT service_type, month, hours, billable_hours, cost, entry_revenue, ledger_revenue,
+       CASE WHEN ledger_revenue > 0 THEN ledger_revenue ELSE entry_revenue END AS revenue
+FROM j"""
+
+YOY_MONTHLY_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE}" + f"""
+, fm AS (SELECT m.month, m.cost, coalesce(l.revenue, 0.0) AS revenue
+         FROM (SELECT month, {_EFFORT} FROM te WHERE month IS NOT NULL GROUP BY month) m
+         LEFT JOIN ledger_month l ON l.month = m.month)
+SELECT CAST(substr(month, 6, 2) AS INTEGER) AS month_no,
+       max(revenue) FILTER (WHERE month LIKE '2030-%') AS revenue_cur,
+       max(cost) FILTER (WHERE month LIKE '2030-%') AS cost_cur,
+       max(revenue) FILTER (WHERE month LIKE '2029-%') AS revenue_prev,
+       max(cost) FILTER (WHERE month LIKE '2029-%') AS cost_prev
+FROM fm WHERE month LIKE '2030-%' OR month LIKE '2029-%' GROUP BY 1"""
+
+V_DEAL_BUDGET_SQL = f"WITH {CURRENT_DEALS_CTE}, cd AS ({_CD_BODY})" + f"""
+SELECT cd.deal_id, cd.name AS deal_name, co.name AS client_name, cd.worked_hours, cd.budgeted_hours, cd.cost,
+       cd.budget_total, cd.revenue,
+       {_r(_div('cd.worked_hours', 'cd.budgeted_hours') + ' * 100.0', 1)} AS hours_burn_pct,
+       {_r(_div('cd.cost', 'cd.budget_total') + ' * 100.0', 1)} AS cost_burn_pct,
+       CASE WHEN coalesce({_div('cd.worked_hours', 'cd.budgeted_hours')} > 1, false)
+              OR coalesce({_div('cd.cost', 'cd.budget_total')} > 1, false) THEN 'RED'
+            WHEN coalesce({_div('cd.worked_hours', 'cd.budgeted_hours')} > 0.7, false)
+              OR coalesce({_div('cd.cost', 'cd.budget_total')} > 0.7, false) THEN 'AMBER' ELSE 'GREEN' END AS flag
+FROM cd LEFT JOIN companies co ON co.company_id = cd.company_id
+WHERE cd.is_client_budget AND (cd.budgeted_hours > 0 OR cd.budget_total > 0)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "enriched_entries": ENRICHED_ENTRIES_SQL,
     "current_deals": CURRENT_DEALS_SQL,
@@ -500,4 +719,17 @@ REFERENCE_SQL: dict[str, str] = {
     "v_monthly_financial": V_MONTHLY_FINANCIAL_SQL,
     "v_hygiene": V_HYGIENE_SQL,
     "v_client_profitability": V_CLIENT_PROFITABILITY_SQL,
+    "prepaid_balances": PREPAID_BALANCES_SQL,
+    "overbudget": OVERBUDGET_SQL,
+    "flag_distribution": FLAG_DISTRIBUTION_SQL,
+    "worst_overruns": WORST_OVERRUNS_SQL,
+    "service_type_overbudget": SERVICE_TYPE_OVERBUDGET_SQL,
+    "near_budget_alerts": NEAR_BUDGET_ALERTS_SQL,
+    "missing_overspend": MISSING_OVERSPEND_SQL,
+    "financial_totals": FINANCIAL_TOTALS_SQL,
+    "deals_summary": DEALS_SUMMARY_SQL,
+    "person_revenue": PERSON_REVENUE_SQL,
+    "service_type_monthly": SERVICE_TYPE_MONTHLY_SQL,
+    "yoy_monthly": YOY_MONTHLY_SQL,
+    "v_deal_budget": V_DEAL_BUDGET_SQL,
 }
