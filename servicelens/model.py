@@ -63,7 +63,7 @@ class Model:
 
     @cached_property
     def deal_client(self) -> DataFrame:
-        return dims._deal_client(self.current_deals, self.tables.companies)
+        return dims.deal_client(self.current_deals, self.tables.companies)
 
     @cached_property
     def service_dim(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.functions import contains_any, fsum, ratio, round_half_up
-from servicelens.operators.budgets import _top
+from servicelens.operators.ranking import top_k
 
 log = logging.getLogger(__name__)
 
@@ -206,7 +206,7 @@ def overspend_entries(te: DataFrame, k: int = 10) -> DataFrame:
         F.max("deal_name").alias("deal_name"), *measures
     )
     order = [F.col("hours").desc(), F.col("deal_id").asc()]
-    top = _top(per_deal, k, *order).select(
+    top = top_k(per_deal, k, *order).select(
         F.lit("deal").alias("scope"),
         F.col("rank").cast("int"),
         "deal_id",

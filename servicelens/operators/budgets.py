@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
 from servicelens.functions import fsum, ratio, round_half_up
+from servicelens.operators.ranking import top_k
 
 FLAGS = ("GREEN", "AMBER", "RED")
 
@@ -113,15 +114,9 @@ def service_type_overbudget(ob: DataFrame) -> DataFrame:
     )
 
 
-def _top(df: DataFrame, k: int, *order) -> DataFrame:
-    """First ``k`` rows in ``order`` with a 1-based rank; a bounded top-k, not a global sort."""
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-
-
 def worst_overruns(ob: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` RED budgets with the highest hours burn (nulls last)."""
-    top = _top(ob.where(F.col("flag") == "RED"), k, F.col("hours_burn_raw").desc_nulls_last(), F.col("deal_id").asc())
+    top = top_k(ob.where(F.col("flag") == "RED"), k, F.col("hours_burn_raw").desc_nulls_last(), F.col("deal_id").asc())
     return top.select(
         F.col("rank").cast("int"), "deal_id", "deal_name", "hours_burn", "cost_burn", "overspend_hours", "overspend_cost"
     )
@@ -138,7 +133,7 @@ def near_budget_alerts(ob: DataFrame, k: int = 15) -> DataFrame:
         & (F.col("hours_burn_raw") < 95)
     )
     rest = F.greatest(rows.select(F.count("*")).scalar() - F.lit(k), F.lit(0)).cast("bigint")
-    top = _top(rows, k, F.col("hours_burn_raw").desc(), F.col("deal_id").asc())
+    top = top_k(rows, k, F.col("hours_burn_raw").desc(), F.col("deal_id").asc())
     return top.select(
         F.col("rank").cast("int"),
         "deal_id",

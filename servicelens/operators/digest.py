@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
 from servicelens.functions import fsum, ratio
-from servicelens.operators.budgets import _top
+from servicelens.operators.ranking import top_k
 
 DIGEST_COLUMNS = ["section", "rank", "entity", "metric", "value"]
 
@@ -60,9 +60,9 @@ def executive_digest(
     pm = people_monthly.where(complete & (F.col("hours") > 20)).groupBy("person_id").agg(
         fsum("hours").alias("hours"), fsum("billable_hours").alias("b"), fsum("entry_revenue").alias("revenue")
     ).withColumn("util", ratio("b", "hours") * F.lit(100.0))
-    best = _long(_top(pm, k_people, F.col("util").desc(), F.col("person_id")), "people_best", "person_id",
+    best = _long(top_k(pm, k_people, F.col("util").desc(), F.col("person_id")), "people_best", "person_id",
                  ["util", "hours", "revenue"], "rank")
-    worst = _long(_top(pm, k_people, F.col("util").asc(), F.col("person_id")), "people_worst", "person_id",
+    worst = _long(top_k(pm, k_people, F.col("util").asc(), F.col("person_id")), "people_worst", "person_id",
                   ["util", "hours", "revenue"], "rank")
     rates = _long(service_period, "service_rates", "service_type", ["eff", "acph", "arph", "hours"])
     risk = ob.agg(
@@ -73,9 +73,9 @@ def executive_digest(
     )
     risk = _long(risk, "budget_risk", "_e", ["red", "amber", "red_overspend"])
     red = ob.where(F.col("flag") == "RED")
-    worst3 = _long(_top(red, 3, F.col("overspend_cost").desc_nulls_last(), F.col("deal_id")), "worst_overspend",
+    worst3 = _long(top_k(red, 3, F.col("overspend_cost").desc_nulls_last(), F.col("deal_id")), "worst_overspend",
                    "deal_name", ["overspend_cost", "hours_burn"], "rank")
-    clients = _long(_top(client_period, k_clients, F.col("revenue").desc(), F.col("client_id")), "top_clients",
+    clients = _long(top_k(client_period, k_clients, F.col("revenue").desc(), F.col("client_id")), "top_clients",
                     "client_name", ["revenue", "gm_pct"], "rank")
     out = pnl
     for part in (delivery, best, worst, rates, risk, worst3, clients):

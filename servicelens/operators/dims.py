@@ -68,7 +68,7 @@ def current_deals(deals: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def _deal_client(current: DataFrame, companies: DataFrame) -> DataFrame:
+def deal_client(current: DataFrame, companies: DataFrame) -> DataFrame:
     comp = companies.select(
         F.col("company_id").alias("_company_id"),
         F.col("name").alias("client_name"),
@@ -93,7 +93,7 @@ def service_dim(
     types = service_types.select(
         "service_type_id", F.col("name").alias("service_type")
     )
-    deals = _deal_client(current, companies).withColumnRenamed("deal_id", "_deal_id")
+    deals = deal_client(current, companies).withColumnRenamed("deal_id", "_deal_id")
     s = services.join(types, "service_type_id", "left").join(
         deals, F.col("deal_id") == F.col("_deal_id"), "left"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
 from servicelens.functions import clamp, fsum, norm_name, ratio, round_half_up
-from servicelens.operators.budgets import _top
+from servicelens.operators.ranking import top_k
 from servicelens.operators.ranking import ordered_scan
 
 
@@ -469,7 +469,7 @@ def revenue_leaks(cp: DataFrame, blended: DataFrame, settings: Settings = DEFAUL
     )
     order = [F.col("eff").asc(), F.col("client_id").asc()]
     losing = ordered_scan(losing, order).withColumn("category", F.lit("losing"))
-    below = _top(below, below_target_top, *order).withColumn("category", F.lit("below_target"))
+    below = top_k(below, below_target_top, *order).withColumn("category", F.lit("below_target"))
     cols = ["category", F.col("rank").cast("int").alias("rank"), "client_id", "eff", "acph", "target_eff"]
     return losing.select(*cols).unionByName(below.select(*cols))
 

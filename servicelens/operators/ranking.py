@@ -68,6 +68,16 @@ def ordered_scan(
     return r.drop(*drop)
 
 
+def top_k(df: DataFrame, k: int, *order) -> DataFrame:
+    """First ``k`` rows in ``order`` with a 1-based ``rank``.
+
+    Spark plans ``orderBy().limit(k)`` as a per-partition top-k merged once, so
+    only ``k`` rows per task move; the rank is then numbered over those ``k`` rows.
+    """
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
 def ranked_page(df: DataFrame, order: list[Column], size: int, page: int = 1, by: list[str] | None = None) -> DataFrame:
     """Page ``page`` (from 1) of ``size`` rows in ``order``, with a 1-based ``rank``.
 
