@@ -684,6 +684,131 @@ SELECT cd.deal_id, cd.name AS deal_name, co.name AS client_name, cd.worked_hours
 FROM cd LEFT JOIN companies co ON co.company_id = cd.company_id
 WHERE cd.is_client_budget AND (cd.budgeted_hours > 0 OR cd.budget_total > 0)"""
 
+
+def _fm_cte() -> str:
+    """The monthly finance mart as a CTE named fm (requires WITH_TE and LEDGER_MONTH_CTE)."""
+    return f"""
+fm AS (
+    SELECT m.month, m.hours, m.billable_hours, m.cost, coalesce(l.revenue, 0.0) AS revenue,
+           coalesce(l.invoiced, 0.0) AS invoiced,
+           {_r(_pct0('m.billable_hours', 'm.hours'), 1)} AS util
+    FROM (SELECT month, {_EFFORT} FROM te WHERE month IS NOT NULL GROUP BY month) m
+    LEFT JOIN ledger_month l ON l.month = m.month
+)"""
+
+
+CLIENT_PERIOD_SQL = f"{WITH_TE},{LEDGER_BUDGET_CTE}" + f"""
+, g AS (SELECT client_id, month, max(client_name) AS client_name, {_EFFORT_E}
+        FROM te WHERE client_id IS NOT NULL AND month IS NOT NULL GROUP BY client_id, month)
+, rec AS (SELECT client_id, month, {_fsum('revenue')} AS recognized
+          FROM ledger_budget WHERE client_id IS NOT NULL GROUP BY client_id, month)
+, cm AS (SELECT g.*, CASE WHEN rec.recognized > 0 THEN rec.recognized ELSE g.entry_revenue END AS revenue
+         FROM g LEFT JOIN rec ON rec.client_id = g.client_id AND rec.month = g.month)
+, p AS (SELECT client_id, max(client_name) AS client_name, coalesce({_fsum('hours')}, 0.0) AS h,
+               coalesce({_fsum('billable_hours')}, 0.0) AS b, coalesce({_fsum('cost')}, 0.0) AS c,
+               coalesce({_fsum('revenue')}, 0.0) AS r
+        FROM cm WHERE month BETWEEN '2030-01' AND '2030-09'
+          AND NOT (lower(trim(client_name)) IS NULL OR lower(trim(client_name)) IN ('', 'our own agency', 'holding account'))
+        GROUP BY client_id)
+, q AS (SELECT *, CASE WHEN r > 0 THEN (r - c) / r * 100.0 WHEN c > 0 THEN -100.0 END AS gm_pct FROM p)
+SELECT client_id, client_name, h AS hours, b AS billable_hours, c AS cost, r AS revenue,
+       {_div('c', 'h')} AS acph, {_div('r', 'b')} AS arph, {_div('b', 'h')} * 100.0 AS util, {_div('r', 'h')} AS eff,
+       r - c AS gm, gm_pct, {_div('b', 'h')} * 100.0 AS billable_share,
+       coalesce(gm_pct < 0, false) AS is_losing, coalesce(gm_pct >= 0 AND gm_pct < 40, false) AS is_below_target
+FROM q"""
+
+MARGIN_BRIDGE_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()}" + """
+, x AS (SELECT month, revenue - cost AS gm, billable_hours AS b, cost AS c,
+               CASE WHEN billable_hours = 0 THEN 0.0 ELSE revenue / billable_hours END AS arph FROM fm)
+, y AS (SELECT *, lag(month) OVER w AS prev_month, lag(gm) OVER w AS gm0, lag(b) OVER w AS b0,
+               lag(c) OVER w AS c0, lag(arph) OVER w AS arph0
+        FROM x WINDOW w AS (ORDER BY month))
+SELECT month, prev_month, gm - gm0 AS delta_gm, (b - b0) * arph0 AS volume, b0 * (arph - arph0) AS rate,
+       c0 - c AS cost_effect, (gm - gm0) - (b - b0) * arph0 - b0 * (arph - arph0) - (c0 - c) AS residual
+FROM y WHERE prev_month IS NOT NULL"""
+
+YOY_TO_DATE_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()}" + f"""
+, t AS (SELECT coalesce({_fsum("CASE WHEN month BETWEEN '2030-01' AND '2030-09' THEN cost END")}, 0.0) AS cost_ytd,
+               coalesce({_fsum("CASE WHEN month BETWEEN '2030-01' AND '2030-09' THEN hours END")}, 0.0) AS hours_ytd,
+               coalesce({_fsum("CASE WHEN month BETWEEN '2029-01' AND '2029-09' THEN cost END")}, 0.0) AS prior_cost_ytd,
+               coalesce({_fsum("CASE WHEN month BETWEEN '2029-01' AND '2029-09' THEN hours END")}, 0.0) AS prior_hours_ytd
+        FROM fm)
+SELECT *, {_div('cost_ytd - prior_cost_ytd', 'prior_cost_ytd')} * 100.0 AS cost_change_pct,
+       {_div('hours_ytd - prior_hours_ytd', 'prior_hours_ytd')} * 100.0 AS hours_change_pct
+FROM t"""
+
+SCENARIO_DEFAULTS_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()}" + f"""
+, t AS (SELECT coalesce({_fsum('hours')}, 0.0) AS h, coalesce({_fsum('billable_hours')}, 0.0) AS b,
+               coalesce({_fsum('revenue')}, 0.0) AS r, count(*) AS n
+        FROM fm WHERE month >= '2030-01' AND month < '2030-09')
+SELECT {_r('CASE WHEN h = 0 THEN 57.0 ELSE b / h * 100.0 END', 0)} AS util,
+       {_r('CASE WHEN b = 0 THEN 112.0 ELSE r / b END', 0)} AS arph,
+       {_r('CASE WHEN n = 0 THEN 0.0 ELSE h / n END', 0)} AS hours
+FROM t"""
+
+PNL_FORECAST_SQL = """
+WITH p AS (SELECT scenario, line, month_no, max(amount) AS amount FROM pnl_entries WHERE year = 2030 GROUP BY 1, 2, 3),
+closed AS (SELECT month_no FROM p WHERE scenario = 'actual' AND line = 'turnover' AND amount IS NOT NULL),
+n AS (SELECT (min(m) - 1)::INTEGER AS n FROM range(1, 14) t(m) WHERE m NOT IN (SELECT month_no FROM closed)),
+w AS (SELECT line, month_no, max(amount) FILTER (WHERE scenario = 'actual') AS a,
+             max(amount) FILTER (WHERE scenario = 'budget') AS b FROM p GROUP BY 1, 2),
+sc AS (SELECT line,
+              CASE WHEN sum(b) FILTER (WHERE month_no <= (SELECT n FROM n) AND a IS NOT NULL AND b IS NOT NULL) IS NULL
+                     OR sum(b) FILTER (WHERE month_no <= (SELECT n FROM n) AND a IS NOT NULL AND b IS NOT NULL) = 0
+                   THEN 1.0
+                   ELSE sum(a) FILTER (WHERE month_no <= (SELECT n FROM n) AND a IS NOT NULL AND b IS NOT NULL)
+                        / sum(b) FILTER (WHERE month_no <= (SELECT n FROM n) AND a IS NOT NULL AND b IS NOT NULL) END AS scale
+       FROM w GROUP BY line)
+SELECT sc.line, m.m::INTEGER AS month_no,
+       CASE WHEN m.m <= (SELECT n FROM n) AND w.a IS NOT NULL THEN w.a ELSE coalesce(w.b * sc.scale, 0.0) END AS amount,
+       m.m <= (SELECT n FROM n) AND w.a IS NOT NULL AS is_actual, sc.scale, (SELECT n FROM n) AS n_closed
+FROM sc CROSS JOIN range(1, 13) m(m) LEFT JOIN w ON w.line = sc.line AND w.month_no = m.m"""
+
+V_PERSON_UTILISATION_SQL = WITH_TE + f"""
+SELECT person_name, team, month, {_r(_hours('minutes'), 1)} AS total_hours,
+       {_r(_hours('billable_minutes'), 1)} AS billable_hours,
+       {_r(_pctn(_hours('billable_minutes'), _hours('minutes')), 1)} AS utilisation_pct,
+       {_r(_fsum('work_cost'), 2)} AS staff_cost,
+       {_r(_div(_fsum('work_cost'), _hours('minutes')), 2)} AS avg_cost_per_hour
+FROM te GROUP BY person_name, team, month"""
+
+V_SERVICE_TYPE_METRICS_SQL = WITH_TE + f"""
+, g AS (SELECT service_type, {_hours('minutes')} AS h, {_hours('billable_minutes')} AS b,
+               {_fsum('work_cost')} AS c, {_fsum('entry_revenue')} AS e
+        FROM te GROUP BY service_type)
+SELECT service_type, {_r('h', 1)} AS total_hours, {_r('b', 1)} AS billable_hours, {_r('c', 2)} AS staff_cost,
+       {_r('e', 2)} AS revenue, {_r(_div('c', 'h'), 2)} AS acph, {_r(_div('e', 'b'), 2)} AS arph,
+       {_r(_div('e', 'b') + ' - ' + _div('c', 'h'), 2)} AS margin_per_hour
+FROM g"""
+
+PERSON_SCORECARD_SQL = WITH_TE + f"""
+, g AS (SELECT person_id, team, month, count(*) FILTER (WHERE hours > 0) AS entries_nonzero,
+               count(*) FILTER (WHERE hours > 0 AND has_note) AS with_note,
+               {_hours('minutes')} AS hours, {_hours('billable_minutes')} AS billable_hours
+        FROM te WHERE person_id IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2, 3)
+, s AS (SELECT *, {_r(_pct0('with_note', 'entries_nonzero'), 1)} AS note_pct,
+               {_r(_pct0('billable_hours', 'hours'), 1)} AS util FROM g)
+SELECT person_id, team, month, entries_nonzero, with_note, note_pct, hours, billable_hours, util,
+       (sum(floor(note_pct * 1000000.0 + 0.5)::BIGINT) OVER (PARTITION BY person_id))::DOUBLE / 1000000.0
+           / count(*) OVER (PARTITION BY person_id) AS mean_note_pct
+FROM s"""
+
+OVERSPEND_ENTRIES_SQL = WITH_TE + f"""
+, r AS (SELECT * FROM te WHERE billing_type_id = 3
+        AND (contains(lower(service_name), 'overspend') OR contains(lower(service_name), 'overrun')
+             OR contains(lower(service_name), 'over budget') OR contains(lower(service_name), 'extra')))
+, d AS (SELECT deal_id, max(deal_name) AS deal_name, count(*) AS entries, {_hours('minutes')} AS hours,
+               coalesce({_fsum('work_cost')}, 0.0) AS cost
+        FROM r WHERE deal_id IS NOT NULL GROUP BY deal_id)
+SELECT 'total' AS scope, NULL::INTEGER AS rank, NULL::BIGINT AS deal_id, NULL::VARCHAR AS deal_name,
+       count(*) AS entries, {_hours('minutes')} AS hours, coalesce({_fsum('work_cost')}, 0.0) AS cost
+FROM r
+UNION ALL
+SELECT * FROM (
+    SELECT 'deal' AS scope, row_number() OVER (ORDER BY hours DESC, deal_id)::INTEGER AS rank, deal_id, deal_name,
+           entries, hours, cost FROM d
+) WHERE rank <= 10"""
+
 REFERENCE_SQL: dict[str, str] = {
     "enriched_entries": ENRICHED_ENTRIES_SQL,
     "current_deals": CURRENT_DEALS_SQL,
@@ -732,4 +857,13 @@ REFERENCE_SQL: dict[str, str] = {
     "service_type_monthly": SERVICE_TYPE_MONTHLY_SQL,
     "yoy_monthly": YOY_MONTHLY_SQL,
     "v_deal_budget": V_DEAL_BUDGET_SQL,
+    "client_period": CLIENT_PERIOD_SQL,
+    "margin_bridge": MARGIN_BRIDGE_SQL,
+    "yoy_to_date": YOY_TO_DATE_SQL,
+    "scenario_defaults": SCENARIO_DEFAULTS_SQL,
+    "pnl_forecast": PNL_FORECAST_SQL,
+    "v_person_utilisation": V_PERSON_UTILISATION_SQL,
+    "v_service_type_metrics": V_SERVICE_TYPE_METRICS_SQL,
+    "person_scorecard": PERSON_SCORECARD_SQL,
+    "overspend_entries": OVERSPEND_ENTRIES_SQL,
 }
