@@ -554,26 +554,57 @@ def adhoc_sql(spark: SparkSession, root: str, sql: str = ADHOC_EXAMPLE, limit: i
 REPORTS = ("financial_monthly", "people_summary", "overbudget", "service_type_rates", "client_report",
            "hygiene_person", "hygiene_monthly")
 
-# Dashboard section exports: fixed column lists, in the order a user sees them.
+# Dashboard section exports: (mart, fixed column list, month-range filter, team filter).
 SECTION_EXPORTS = {
-    "export_financial": ("financial_monthly", ["month", "revenue", "invoiced", "cost", "gross_margin", "gm_pct", "util"]),
-    "export_people": ("people_monthly", ["month", "person_name", "team", "hours", "billable_hours", "util", "cost"]),
-    "export_services": ("service_type_rates", ["service_type", "hours", "billable_hours", "revenue", "acph", "arph"]),
-    "export_clients": ("client_totals", ["client_name", "hours", "revenue", "cost", "gross_margin", "gm_pct"]),
-    "export_budgets": ("overbudget", ["deal_name", "budgeted_hours", "worked_hours", "hours_burn", "cost_burn", "flag"]),
-    "export_hygiene": ("hygiene_person", ["person_name", "team", "entries", "missing_notes", "note_pct", "zero_hours"]),
+    "export_financial": ("financial_monthly", ["month", "hours", "billable_hours", "cost", "revenue", "invoiced",
+                                               "gross_margin", "gm_pct", "util"], True, False),
+    "export_financial_plan": ("financial_vs_plan_monthly", ["month", "revenue", "invoiced", "gm_pct", "plan_revenue",
+                                                            "plan_margin_pct", "revenue_gap"], True, False),
+    "export_people": ("people_monthly", ["month", "person_name", "team", "hours", "billable_hours", "util", "cost",
+                                         "entry_revenue"], True, False),
+    "export_services": ("service_type_rates", ["service_type", "hours", "billable_hours", "cost", "revenue", "acph",
+                                               "arph", "margin_per_hour"], False, False),
+    "export_service_monthly": ("service_type_monthly", ["service_type", "month", "hours", "billable_hours", "cost",
+                                                        "revenue"], False, False),
+    "export_clients": ("client_totals", ["client_name", "hours", "revenue", "cost", "gross_margin", "gm_pct",
+                                         "is_prepaid", "adj_revenue", "adj_gm_pct"], False, False),
+    "export_deals": ("deals_summary", ["deal_name", "service_type", "hours", "billable_hours", "cost",
+                                       "revenue"], False, False),
+    "export_budgets": ("overbudget", ["deal_name", "budgeted_hours", "worked_hours", "hours_burn", "cost_burn", "flag",
+                                      "overspend_hours", "service_type"], False, False),
     "export_lifecycle": ("lifecycle_issues", ["issue_type", "deal_id", "deal_name", "hours", "days_inactive", "burn",
-                                              "severity", "issue"]),
+                                              "severity", "issue"], False, False),
+    "export_hygiene": ("hygiene_person", ["person_name", "team", "entries", "missing_notes", "note_pct", "zero_hours",
+                                          "unapproved"], False, True),
+    "export_billability": ("billability_entries", ["entry_date", "month", "person_name", "team", "hours", "deal_name",
+                                                   "client_name", "service_type", "note"], True, True),
 }
 
 
-def report_csv_exports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the command-line reports and the section exports as headed CSV files."""
+def export_section(m: Model, section: str, start: str | None = None, end: str | None = None,
+                   teams: list[str] | None = None) -> DataFrame:
+    """One dashboard section export: its fixed columns, filtered by month range and teams where it applies.
+
+    ``teams`` None keeps every team; an empty list keeps none.
+    """
+    mart, cols, by_month, by_team = SECTION_EXPORTS[section]
+    df = getattr(m, mart)
+    if by_month and start is not None and end is not None:
+        df = df.where(F.col("month").between(start, end))
+    if by_team and teams is not None:
+        df = df.where(F.col("team").isin(list(teams))) if teams else df.where(F.lit(False))
+    return df.select(*cols)
+
+
+def report_csv_exports(spark: SparkSession, root: str, out_dir: str | None = None,
+                       teams: list[str] | None = None) -> DataFrame:
+    """Write the command-line reports and the section exports (over the analysis period) as headed CSV."""
     m = _model(spark, root)
     target = out_dir or run_dir(spark, "reports")
     reports = {name: getattr(m, name) for name in REPORTS}
-    for name, (mart, cols) in SECTION_EXPORTS.items():
-        reports[name] = getattr(m, mart).select(*cols)
+    s = m.settings
+    for name in SECTION_EXPORTS:
+        reports[name] = export_section(m, name, s.period_start, s.period_end, teams)
     return store.write_csv_reports(reports, target)
 
 
@@ -592,13 +623,15 @@ DASHBOARD_MARTS = (
 def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Daily refresh: build the enriched entries once, then store every dashboard dataset from it.
 
-    The run writes into a folder of its own (``out_dir`` or a fresh folder under
-    the shared folder): ``enriched_entries`` first, then one folder per mart.
+    A model of its own rebuilds the enriched entries and the reused monthly
+    marts once (stored under the shared folder), and every dataset, the
+    enriched entries included, is written to a folder of its own run
+    (``out_dir`` or a fresh folder under the shared folder).
     """
-    m = Model(spark, root)
+    m = Model(spark, root, store_entries=True)
     target = out_dir or run_dir(spark, "dashboard")
-    m.materialize_entries(f"{target}/enriched_entries")
-    marts = {name: getattr(m, name) for name in DASHBOARD_MARTS}
+    marts = {"enriched_entries": m.enriched_entries}
+    marts.update({name: getattr(m, name) for name in DASHBOARD_MARTS})
     return store.publish_marts(marts, target)
 
 

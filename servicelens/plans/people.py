@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from servicelens.config import DEFAULT, Settings
 
 
-def budget_people(plan_people: DataFrame, te: DataFrame) -> DataFrame:
+def budget_people(plan_people: DataFrame, te: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Match informal plan names to people who logged time.
 
     Tiers: 1 exact name; 2 the person's name starts with the plan name's first
     word; 3 either name contains the other (tiers 2 and 3 ignore case). The
     lowest tier wins, then the alphabetically first name, then the smallest id.
 
+    ``aliases`` (plan_name, person_name), when given, is consulted first: an
+    alias naming a person with time matches as tier 0, and an alias whose
+    person_name is null means the plan name is never matched.
+
     Plan rows come from fixed staff-row ranges of the workbook layouts, so the
     plan side is small by construction and is broadcast; the people side is
     streamed once, and only matching pairs are emitted.
@@ -46,8 +50,18 @@ def budget_people(plan_people: DataFrame, te: DataFrame) -> DataFrame:
         | F.col("_plow").contains(F.col("_low"))
     )
     pairs = F.broadcast(plan.select("year", "row", "plan_name", "_plow", "_first")).join(cands, cond, "inner")
+    pairs = pairs.select("year", "row", "plan_name", tier.alias("tier"), "person_name", "person_id")
+    if aliases is not None:
+        alias = aliases.select(F.col("plan_name").alias("_alias_plan"), F.col("person_name").alias("_alias_person"))
+        blocked = plan.join(alias.where(F.col("_alias_person").isNull()),
+                            F.col("plan_name") == F.col("_alias_plan"), "left_semi").select("year", "row")
+        named = plan.join(alias.where(F.col("_alias_person").isNotNull()), F.col("plan_name") == F.col("_alias_plan"))
+        tier0 = named.join(cands, F.col("_alias_person") == F.col("person_name"), "inner").select(
+            "year", "row", "plan_name", F.lit(0).alias("tier"), "person_name", "person_id"
+        )
+        pairs = pairs.unionByName(tier0).join(blocked, ["year", "row"], "left_anti")
     best = pairs.groupBy("year", "row").agg(
-        F.min(F.struct(tier.alias("tier"), F.col("person_name"), F.col("person_id"))).alias("_b")
+        F.min(F.struct(F.col("tier"), F.col("person_name"), F.col("person_id"))).alias("_b")
     )
     return plan.join(best, ["year", "row"], "left").select(
         "year",

@@ -138,3 +138,16 @@ def test_prepaid_headers_pick_the_longest_company_name(spark):
     companies = spark.createDataFrame([(1, "Acme"), (2, " Acme Labs "), (3, "")], _ddl("companies"))
     got = {r["company_id"]: r["remaining"] for r in workbook.prepaid_balances(cells, companies).collect()}
     assert got == {2: 40.0, 1: 0.0}
+
+
+def test_budget_people_aliases_come_first_and_can_block(spark):
+    plan = spark.createDataFrame(
+        [(2030, 9, "Ann", 0.8, 100.0, False, 112.0), (2030, 10, "bob", 0.7, 110.0, False, 112.0)],
+        "year int, row int, name string, billability_target double, rate_target double, is_new_hire boolean, "
+        "budget_target_rate double",
+    )
+    te = spark.createDataFrame([(1, "Ann One"), (2, "Bob Two"), (3, "Zed Alias")], "person_id bigint, person_name string")
+    aliases = spark.createDataFrame([("Ann", "Zed Alias"), ("bob", None)], "plan_name string, person_name string")
+    bp = {r["row"]: r for r in people.budget_people(plan, te, aliases).collect()}
+    assert (bp[9]["person_id"], bp[9]["tier"]) == (3, 0)
+    assert bp[10]["person_id"] is None
