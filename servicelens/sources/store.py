@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,19 +48,28 @@ def store_inventory(spark: SparkSession, store: str, endpoints: list[str]) -> Da
     return out
 
 
-def write_csv_reports(reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def _write_all(writes: dict[str, callable], parallel: int) -> None:
+    """Run independent write jobs, ``parallel`` at a time (Spark schedules jobs from several threads)."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for f in [pool.submit(w) for w in writes.values()]:
+            f.result()
+
+
+def write_csv_reports(reports: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> DataFrame:
     """Write each report as headed CSV under ``out_dir/<name>`` and list what was written.
 
     Quoting and escaping follow Spark's CSV writer, so commas, quotes and line
     breaks inside values survive a round trip.
     """
-    spark = None
+    writes = {
+        name: (lambda df=df, path=f"{out_dir}/{name}": df.write.mode("errorifexists").option("header", True).csv(path))
+        for name, df in reports.items()
+    }
+    _write_all(writes, parallel)
     listing = None
     for name, df in reports.items():
         path = f"{out_dir}/{name}"
-        df.write.mode("errorifexists").option("header", True).csv(path)
-        spark = df.sparkSession
-        back = spark.read.option("header", True).option("multiLine", True).csv(path)
+        back = df.sparkSession.read.option("header", True).option("multiLine", True).csv(path)
         counted = back.agg(F.count("*").alias("rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), F.lit(len(df.columns)).alias("columns"), "rows"
         )
@@ -67,12 +77,19 @@ def write_csv_reports(reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
     return listing
 
 
-def publish_marts(marts: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Store every mart as Parquet under ``out_dir/<mart>`` and list them with row counts."""
+def publish_marts(marts: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> DataFrame:
+    """Store every mart as Parquet under ``out_dir/<mart>`` and list them with row counts.
+
+    The marts are independent, so up to ``parallel`` writes run at once.
+    """
+    writes = {
+        name: (lambda df=df, path=f"{out_dir}/{name}": df.write.mode("errorifexists").parquet(path))
+        for name, df in marts.items()
+    }
+    _write_all(writes, parallel)
     listing = None
     for name, df in marts.items():
         path = f"{out_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
         back = df.sparkSession.read.parquet(path).agg(F.count("*").alias("rows")).select(
             F.lit(name).alias("mart"), F.lit(path).alias("path"), "rows"
         )
