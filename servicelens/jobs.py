@@ -623,16 +623,16 @@ DASHBOARD_MARTS = (
 def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Daily refresh: build the enriched entries once, then store every dashboard dataset from it.
 
-    A model of its own rebuilds the enriched entries and the reused monthly
-    marts once (stored under the shared folder), and every dataset, the
-    enriched entries included, is written to a folder of its own run
-    (``out_dir`` or a fresh folder under the shared folder).
+    A model of its own rebuilds the enriched entries and the monthly marts that
+    several datasets reuse once (stored under the shared folder); every dataset,
+    the enriched entries included, is then written, several at a time, to a
+    folder of its own run (``out_dir`` or a fresh folder under the shared folder).
     """
     m = Model(spark, root, store_entries=True)
     target = out_dir or run_dir(spark, "dashboard")
     marts = {"enriched_entries": m.enriched_entries}
     marts.update({name: getattr(m, name) for name in DASHBOARD_MARTS})
-    return store.publish_marts(marts, target)
+    return store.publish_marts(marts, target, parallel=8)
 
 
 def streaming_monthly_effort(

@@ -44,15 +44,22 @@ class Model:
         cls._shared.clear()
 
     def __init__(
-        self, spark: SparkSession, root: str, settings: Settings = DEFAULT, store_entries: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: Settings = DEFAULT,
+        store_entries: bool = False,
+        store_marts: bool | None = None,
     ):
         """``store_entries``: write the enriched entries once (to a fresh folder under the
         shared folder) on first use and read every mart from that table, instead of
-        re-deriving them in each branch of each plan."""
+        re-deriving them in each branch of each plan. ``store_marts`` (default: same as
+        ``store_entries``) does the same for the monthly marts that many reports reuse."""
         self.spark = spark
         self.tables = Tables(spark, root)
         self.settings = settings
         self.store_entries = store_entries
+        self.store_marts = store_entries if store_marts is None else store_marts
         self._te_override: DataFrame | None = None
 
     # ---- dimensions -------------------------------------------------------
@@ -105,12 +112,15 @@ class Model:
         if not self.store_entries:
             return te
         # Sorted by month within each file, so month-range filters skip row groups.
-        return self._stored("enriched_entries", te.sortWithinPartitions("month"))
+        return self._write_once("enriched_entries", te.sortWithinPartitions("month"))
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         """With stored marts on, write ``df`` once to a fresh folder and read it back."""
-        if not self.store_entries:
+        if not self.store_marts:
             return df
+        return self._write_once(name, df)
+
+    def _write_once(self, name: str, df: DataFrame) -> DataFrame:
         path = run_dir(self.spark, name)
         df.write.parquet(path)
         return self.spark.read.parquet(path)
