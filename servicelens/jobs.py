@@ -605,7 +605,7 @@ def report_csv_exports(spark: SparkSession, root: str, out_dir: str | None = Non
     s = m.settings
     for name in SECTION_EXPORTS:
         reports[name] = export_section(m, name, s.period_start, s.period_end, teams)
-    return store.write_csv_reports(reports, target)
+    return store.write_csv_reports(reports, target, parallel=8)
 
 
 DASHBOARD_MARTS = (
