@@ -809,6 +809,119 @@ SELECT * FROM (
            entries, hours, cost FROM d
 ) WHERE rank <= 10"""
 
+
+TIME_SINKS_SQL = f"""
+WITH cp AS ({CLIENT_PERIOD_SQL}),
+r AS (SELECT * FROM cp WHERE hours > 0),
+p AS (SELECT {_div(_fsum('revenue'), _fsum('hours'))} AS pooled FROM r)
+SELECT client_id, client_name, hours, eff, (SELECT pooled FROM p) AS pooled_eff
+FROM r WHERE eff < (SELECT pooled FROM p)"""
+
+CLIENT_DEAL_HEALTH_SQL = f"""
+WITH cp AS ({CLIENT_PERIOD_SQL}),
+ob AS ({OVERBUDGET_SQL}),
+per AS (SELECT company_id AS client_id, count(*) AS deals, count(*) FILTER (WHERE flag IN ('AMBER', 'RED')) AS at_risk
+        FROM ob GROUP BY company_id)
+SELECT cp.client_id, per.deals, per.at_risk, per.at_risk / per.deals * 100.0 AS health, cp.revenue
+FROM cp JOIN per ON per.client_id = cp.client_id"""
+
+REVENUE_PARETO_SQL = f"""
+WITH cp AS ({CLIENT_PERIOD_SQL}),
+t AS (SELECT {_fsum('revenue')} AS total, count(*) AS n FROM cp),
+r AS (SELECT client_id, revenue,
+             row_number() OVER (ORDER BY revenue DESC, client_id)::INTEGER AS rank,
+             (sum(floor(revenue * 1000000.0 + 0.5)::BIGINT) OVER (
+                 ORDER BY revenue DESC, client_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE
+                 / 1000000.0 AS running
+      FROM cp),
+s AS (SELECT r.*, CASE WHEN t.total > 0 THEN r.running / t.total END AS cum_share, t.total, t.n FROM r, t),
+f AS (SELECT min(rank) AS first FROM s WHERE cum_share >= 0.8)
+SELECT rank, client_id, revenue, cum_share,
+       CASE WHEN total > 0 THEN (SELECT first FROM f) END::INTEGER AS pareto_rank,
+       CASE WHEN total > 0 THEN {_r('(SELECT first FROM f) / n * 100.0', 0)} END AS pareto_pct
+FROM s"""
+
+SERVICE_PERIOD_SQL = f"""
+WITH stm AS ({SERVICE_TYPE_MONTHLY_SQL}),
+g AS (SELECT service_type, coalesce({_fsum('hours')}, 0.0) AS h, coalesce({_fsum('billable_hours')}, 0.0) AS b,
+             coalesce({_fsum('cost')}, 0.0) AS c, coalesce({_fsum('revenue')}, 0.0) AS r
+      FROM stm WHERE month BETWEEN '2030-01' AND '2030-09'
+        AND NOT coalesce(contains(lower(service_type), 'intern') OR lower(service_type) = 'r&d', false)
+      GROUP BY service_type),
+k AS (SELECT * FROM g WHERE h > 10),
+t AS (SELECT {_fsum('h')} AS th, {_fsum('b')} AS tb, {_fsum('c')} AS tc, {_fsum('r')} AS tr FROM k)
+SELECT service_type, h AS hours, b AS billable_hours, c AS cost, r AS revenue,
+       {_div('c', 'h')} AS acph, {_div('r', 'b')} AS arph, {_div('b', 'h')} * 100.0 AS util, {_div('r', 'h')} AS eff,
+       r - c AS gm, CASE WHEN r > 0 THEN (r - c) / r * 100.0 WHEN c > 0 THEN -100.0 END AS gm_pct,
+       {_div('r', 'c')} AS r_over_c, {_div('r', 'h')} - {_div('c', 'h')} AS pricing_power,
+       {_div('tc', 'th')} AS bench_acph, {_div('tr', 'tb')} AS bench_arph, {_div('tr', 'th')} AS bench_eff,
+       CASE WHEN tr > 0 THEN (tr - tc) / tr * 100.0 WHEN tc > 0 THEN -100.0 END AS bench_gm_pct
+FROM k, t"""
+
+SERVICE_TREND_SQL = f"""
+WITH stm AS ({SERVICE_TYPE_MONTHLY_SQL}),
+p AS (SELECT * FROM stm WHERE month BETWEEN '2030-01' AND '2030-09'),
+g AS (SELECT service_type, month, coalesce({_fsum('hours')}, 0.0) AS h, coalesce({_fsum('revenue')}, 0.0) AS r
+      FROM p GROUP BY 1, 2),
+a AS (SELECT 'ALL' AS service_type, month, coalesce({_fsum('hours')}, 0.0) AS h,
+             coalesce({_fsum('revenue')}, 0.0) AS r FROM p GROUP BY month)
+SELECT service_type, month, CASE WHEN h > 1 THEN r / h END AS eff FROM g
+UNION ALL
+SELECT service_type, month, CASE WHEN h > 1 THEN r / h END AS eff FROM a"""
+
+VARIANCE_SERVICE_MIX_SQL = f"""
+WITH stm AS ({SERVICE_TYPE_MONTHLY_SQL}),
+g AS (SELECT service_type, coalesce({_fsum('billable_hours')}, 0.0) AS billable_hours,
+             coalesce({_fsum('revenue')}, 0.0) AS revenue
+      FROM stm WHERE month >= '2030-01' GROUP BY service_type)
+SELECT service_type, billable_hours, revenue, {_r('revenue / billable_hours', 2)} AS arph,
+       {_r(f"({_r('revenue / billable_hours', 2)} - 112.0) * billable_hours", 0)} AS impact
+FROM g WHERE billable_hours >= 10"""
+
+SCOPE_CREEP_SQL = f"""
+WITH ob AS ({OVERBUDGET_SQL}), dm AS ({DEAL_MONTHLY_SQL})
+SELECT deal_id, deal_name, budgeted_hours, worked_hours, hours_burn, flag
+FROM ob WHERE budgeted_hours > 2 AND worked_hours > 0
+  AND deal_id IN (SELECT deal_id FROM dm WHERE month BETWEEN '2030-01' AND '2030-09')"""
+
+LIFECYCLE_ISSUES_SQL = f"""
+WITH a AS ({CLOSED_WITH_ACTIVITY_SQL}), b AS ({STALE_BUDGETS_SQL}), c AS ({MISSING_OVERSPEND_SQL})
+SELECT 'closed_with_activity' AS issue_type, deal_id, deal_name, hours, entries, last_date,
+       NULL::BIGINT AS days_inactive, NULL::DOUBLE AS burn, NULL::VARCHAR AS severity, NULL::VARCHAR AS issue,
+       NULL::BIGINT AS live_services FROM a
+UNION ALL
+SELECT 'stale', deal_id, deal_name, NULL, NULL, NULL, days_inactive, burn, severity, NULL, NULL FROM b
+UNION ALL
+SELECT 'missing_overspend', deal_id, deal_name, NULL, NULL, NULL, NULL, NULL, NULL, issue, live_services FROM c"""
+
+CLIENT_TOTALS_SQL = f"""
+WITH cr AS ({CLIENT_REPORT_SQL}),
+lb AS ({LEDGER_BY_BUDGET_SQL}),
+pp AS ({PREPAID_BALANCES_SQL}),
+rec AS (SELECT client_id, {_fsum('revenue')} AS recognized FROM lb WHERE client_id IS NOT NULL GROUP BY client_id),
+j AS (SELECT cr.client_id, cr.client_name, cr.hours, cr.billable_hours, cr.cost, rec.recognized,
+             CASE WHEN rec.recognized > 0 THEN rec.recognized ELSE cr.revenue END AS revenue,
+             pp.company_id IS NOT NULL AS is_prepaid, coalesce(greatest(pp.remaining, 0.0), 0.0) AS excess
+      FROM cr LEFT JOIN rec ON rec.client_id = cr.client_id LEFT JOIN pp ON pp.company_id = cr.client_id),
+k AS (SELECT *, greatest(revenue - excess, 0.0) AS adj_revenue FROM j)
+SELECT client_id, client_name, hours, billable_hours, cost, recognized, revenue, revenue - cost AS gross_margin,
+       {_r(_pct0('revenue - cost', 'revenue'), 1)} AS gm_pct,
+       {_r('CASE WHEN hours = 0 THEN 0.0 ELSE cost / hours END', 2)} AS acph,
+       {_r('CASE WHEN billable_hours = 0 THEN 0.0 ELSE revenue / billable_hours END', 2)} AS arph,
+       is_prepaid, excess, adj_revenue, adj_revenue - cost AS adj_margin,
+       CASE WHEN is_prepaid AND adj_revenue - cost < 0 THEN 0.0
+            ELSE {_r(_pct0('adj_revenue - cost', 'adj_revenue'), 1)} END AS adj_gm_pct
+FROM k"""
+
+LOSS_MAKING_CLIENTS_SQL = f"""
+WITH ct AS ({CLIENT_TOTALS_SQL}),
+r AS (SELECT * FROM ct
+      WHERE NOT (lower(trim(client_name)) IS NULL OR lower(trim(client_name)) IN ('', 'our own agency', 'holding account'))
+        AND hours > 15 AND (gross_margin < 0 OR (revenue <= 0 AND cost > 0)))
+SELECT row_number() OVER (ORDER BY gross_margin, client_id)::INTEGER AS rank, client_id, client_name, hours, revenue,
+       cost, gross_margin, CASE WHEN revenue <= 0 AND cost > 0 THEN -100.0 ELSE gm_pct END AS gm_pct_shown
+FROM r"""
+
 REFERENCE_SQL: dict[str, str] = {
     "enriched_entries": ENRICHED_ENTRIES_SQL,
     "current_deals": CURRENT_DEALS_SQL,
@@ -866,4 +979,14 @@ REFERENCE_SQL: dict[str, str] = {
     "v_service_type_metrics": V_SERVICE_TYPE_METRICS_SQL,
     "person_scorecard": PERSON_SCORECARD_SQL,
     "overspend_entries": OVERSPEND_ENTRIES_SQL,
+    "time_sinks": TIME_SINKS_SQL,
+    "client_deal_health": CLIENT_DEAL_HEALTH_SQL,
+    "revenue_pareto": REVENUE_PARETO_SQL,
+    "service_period": SERVICE_PERIOD_SQL,
+    "service_trend": SERVICE_TREND_SQL,
+    "variance_service_mix": VARIANCE_SERVICE_MIX_SQL,
+    "scope_creep": SCOPE_CREEP_SQL,
+    "lifecycle_issues": LIFECYCLE_ISSUES_SQL,
+    "client_totals": CLIENT_TOTALS_SQL,
+    "loss_making_clients": LOSS_MAKING_CLIENTS_SQL,
 }
