@@ -922,6 +922,135 @@ SELECT row_number() OVER (ORDER BY gross_margin, client_id)::INTEGER AS rank, cl
        cost, gross_margin, CASE WHEN revenue <= 0 AND cost > 0 THEN -100.0 ELSE gm_pct END AS gm_pct_shown
 FROM r"""
 
+
+PSO_HEALTH_SQL = f"""
+WITH {CURRENT_DEALS_CTE},{SERVICE_CTE}, cd AS ({_CD_BODY}),
+dm AS ({DEAL_MONTHLY_SQL}),
+span AS (SELECT DISTINCT deal_id, first_month, last_month FROM dm),
+sv AS (SELECT cur_deal_id AS deal_id, pos, deleted_at IS NULL AS live, billing_type_id,
+              coalesce(contains(lower(name), 'overspend') OR contains(lower(name), 'overspent'), false) AS ovs,
+              coalesce(budget_cap_enabled, false) AND quantity * coalesce(price, 0) > 0
+                  AND coalesce(revenue, 0) >= 0.9 * (quantity * coalesce(price, 0)) AS capped,
+              {_r('coalesce(revenue, 0) / (quantity * coalesce(price, 0)) * 100.0', 0)} AS pct
+       FROM svc WHERE cur_deal_id IS NOT NULL),
+f AS (SELECT deal_id, count(*) FILTER (WHERE live) AS live_n, bool_or(ovs) AS has_ovs,
+             bool_or(ovs AND NOT coalesce(billing_type_id = 3, false)) AS ovs_billable,
+             arg_min(pct, pos) FILTER (WHERE capped) AS cap_pct, bool_or(capped) AS has_cap
+      FROM sv GROUP BY deal_id),
+b AS (SELECT cd.deal_id, cd.name AS deal_name, cd.closed_date, coalesce(cd.budgeted_hours, 0.0) AS bh,
+             coalesce(cd.worked_hours, 0.0) AS wh, coalesce(f.live_n, 0) AS live_n,
+             coalesce(f.has_ovs, false) AS has_ovs, coalesce(f.ovs_billable, false) AS ovs_billable,
+             coalesce(f.has_cap, false) AS has_cap, f.cap_pct
+      FROM cd LEFT JOIN f ON f.deal_id = cd.deal_id WHERE cd.is_client_budget AND cd.is_pso),
+c AS (SELECT *, CASE WHEN bh = 0 AND wh > 0 THEN 999.9 WHEN bh = 0 THEN 0.0 ELSE {_r('wh / bh * 100.0', 1)} END AS burn
+      FROM b),
+i AS (SELECT *, list_filter([
+          CASE WHEN bh = 0 THEN 'no_budget_set' END,
+          CASE WHEN NOT has_ovs THEN 'missing_overspend' END,
+          CASE WHEN live_n <> 2 THEN 'wrong_svc_count (' || live_n::VARCHAR || ')' END,
+          CASE WHEN ovs_billable THEN 'overspend_billable' END,
+          CASE WHEN burn > 100 THEN 'overbudget' END,
+          CASE WHEN has_cap THEN 'cap_hit (' || cap_pct::BIGINT::VARCHAR || '%)' END], lambda x: x IS NOT NULL) AS l
+      FROM c)
+SELECT i.deal_id, deal_name, burn, array_to_string(l, ', ') AS issues, len(l)::INTEGER AS issue_count,
+       CASE WHEN list_contains(l, 'overspend_billable') THEN 'critical' WHEN len(l) > 0 THEN 'warning' ELSE 'ok' END
+           AS severity,
+       closed_date, span.first_month, span.last_month
+FROM i LEFT JOIN span ON span.deal_id = i.deal_id"""
+
+PSO_ECONOMICS_SQL = f"""
+WITH {CURRENT_DEALS_CTE}, cd AS ({_CD_BODY}), ph AS ({PSO_HEALTH_SQL}),
+d AS (SELECT ph.issues, cd.is_open, coalesce(cd.revenue, 0.0) AS rev, coalesce(cd.cost, 0.0) AS cost,
+             coalesce(cd.worked_hours, 0.0) AS wh, coalesce(cd.budgeted_hours, 0.0) AS bh,
+             coalesce(contains(ph.issues, 'overbudget'), false) AS over
+      FROM ph JOIN cd ON cd.deal_id = ph.deal_id),
+g AS (SELECT count(*) FILTER (WHERE is_open) AS active, count(*) FILTER (WHERE is_open AND over) AS active_over,
+             count(*) FILTER (WHERE NOT is_open) AS closed, count(*) FILTER (WHERE NOT is_open AND over) AS closed_over,
+             coalesce({_fsum('rev')}, 0.0) AS r, coalesce({_fsum('cost')}, 0.0) AS c,
+             coalesce({_fsum('CASE WHEN over THEN greatest(wh - bh, 0.0) END')}, 0.0) AS free_hours,
+             coalesce({_fsum('wh')}, 0.0) AS w
+      FROM d)
+SELECT active, active_over, closed, closed_over, {_div('r', 'c')} AS revenue_cost_ratio, free_hours,
+       {_div('free_hours * r', 'w')} AS lost_revenue
+FROM g"""
+
+DATA_HEALTH_SUMMARY_SQL = f"""
+WITH eh AS ({ENTRY_HYGIENE_SQL}), ba AS ({BUDGET_AUDIT_SQL}), ph AS ({PSO_HEALTH_SQL}),
+mo AS ({MISSING_OVERSPEND_SQL}), ca AS ({CLOSED_WITH_ACTIVITY_SQL}), sb AS ({STALE_BUDGETS_SQL}),
+ob AS ({OVERBUDGET_SQL})
+SELECT eh.entries, eh.no_note_pct, eh.zero_hours, eh.unapproved, eh.no_type,
+       (SELECT count(*) FROM ba WHERE issue = 'no_budget') AS no_budget,
+       (SELECT count(*) FROM ba WHERE issue = 'placeholder') AS placeholder,
+       (SELECT count(*) FROM ph) AS pso_total,
+       (SELECT count(*) FROM ph WHERE severity = 'critical') AS pso_critical,
+       (SELECT count(*) FROM ph WHERE severity = 'warning') AS pso_warning,
+       (SELECT count(*) FROM mo) AS missing_overspend,
+       (SELECT count(*) FROM ca) AS closed_with_activity,
+       (SELECT count(*) FROM sb) AS stale_total,
+       (SELECT count(*) FROM sb WHERE severity = 'critical') AS stale_critical,
+       (SELECT count(*) FROM ob WHERE flag = 'RED') AS red,
+       (SELECT count(*) FROM ob WHERE flag = 'RED' AND budgeted_hours > 2) AS real_red,
+       (SELECT count(*) FROM ob WHERE flag = 'AMBER') AS amber,
+       (SELECT count(*) FROM ob WHERE flag = 'GREEN') AS green
+FROM eh"""
+
+TOP_CONTRIBUTORS_SQL = f"""
+WITH stm AS ({SERVICE_TYPE_MONTHLY_SQL}), cm AS ({CLIENT_MONTHLY_SQL}),
+u AS (SELECT 'service_type' AS kind, month, service_type AS name, revenue FROM stm
+      WHERE month BETWEEN '2030-01' AND '2030-09'
+      UNION ALL
+      SELECT 'client', month, client_id::VARCHAR, revenue FROM cm WHERE month BETWEEN '2030-01' AND '2030-09'),
+r AS (SELECT *, row_number() OVER (PARTITION BY month, kind ORDER BY revenue DESC, name) AS rn,
+             (sum(floor(CASE WHEN revenue > 0 THEN revenue END * 1000000.0 + 0.5)::BIGINT)
+                  OVER (PARTITION BY month, kind))::DOUBLE / 1000000.0 AS pos
+      FROM u)
+SELECT month, kind, name, revenue,
+       CASE WHEN coalesce(pos, 0.0) = 0 THEN NULL ELSE {_r('revenue / pos * 100.0', 0)} END AS share
+FROM r WHERE rn = 1"""
+
+NONBILLABLE_DRILLDOWN_SQL = f"""
+WITH be AS ({BILLABILITY_ENTRIES_SQL}),
+r AS (SELECT * FROM be WHERE person_id IS NOT NULL),
+p AS (SELECT person_id, coalesce({_fsum('hours')}, 0.0) AS ph FROM r GROUP BY person_id),
+lv AS (
+    SELECT 'person' AS level, person_id, NULL::VARCHAR AS client_name, NULL::VARCHAR AS service_type,
+           NULL::VARCHAR AS deal_name, coalesce({_fsum('hours')}, 0.0) AS hours, count(*) AS entries
+    FROM r GROUP BY person_id
+    UNION ALL
+    SELECT 'client_type', person_id, client_name, service_type, NULL, coalesce({_fsum('hours')}, 0.0), count(*)
+    FROM r GROUP BY person_id, client_name, service_type
+    UNION ALL
+    SELECT 'deal', person_id, client_name, service_type, deal_name, coalesce({_fsum('hours')}, 0.0), count(*)
+    FROM r GROUP BY person_id, client_name, service_type, deal_name)
+SELECT lv.level, lv.person_id, lv.client_name, lv.service_type, lv.deal_name, lv.hours, lv.entries,
+       {_r(_div('lv.hours', 'p.ph') + ' * 100.0', 1)} AS share
+FROM lv JOIN p ON p.person_id = lv.person_id"""
+
+MARGIN_DRIVERS_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()}" + f"""
+, p AS (SELECT month, util, {_div('revenue', 'billable_hours')} AS arph, cost, revenue FROM fm
+        WHERE month BETWEEN '2030-01' AND '2030-09')
+, l AS (UNPIVOT p ON util, arph, cost, revenue INTO NAME driver VALUE value)
+, w AS (SELECT month, driver, value, lag(value) OVER (PARTITION BY driver ORDER BY month) AS prev_value,
+               row_number() OVER (PARTITION BY driver ORDER BY month) AS rn FROM l)
+SELECT month, driver, value, prev_value, value - prev_value AS change,
+       CASE WHEN value - prev_value IS NULL OR abs(value - prev_value) < 0.05 THEN NULL
+            WHEN (driver = 'cost' AND value - prev_value < 0) OR (driver <> 'cost' AND value - prev_value > 0)
+            THEN 'better' ELSE 'worse' END AS verdict
+FROM w WHERE rn > 1"""
+
+QUADRANTS_SQL = f"""
+WITH cp AS ({CLIENT_PERIOD_SQL}), sp AS ({SERVICE_PERIOD_SQL}),
+pop AS (SELECT 'client' AS population, client_id::VARCHAR AS entity, revenue AS x, gm_pct AS y FROM cp
+        UNION ALL
+        SELECT 'service_type', service_type, revenue, gm_pct FROM sp WHERE revenue > 0),
+k AS (SELECT * FROM pop WHERE y IS NOT NULL),
+cuts AS (SELECT population, list_sort(list(x))[count(*) // 2 + 1] AS x_cut,
+                list_sort(list(y))[count(*) // 2 + 1] AS y_cut FROM k GROUP BY population)
+SELECT k.population, entity, x, y, x_cut, y_cut,
+       (CASE WHEN x >= x_cut THEN 'high' ELSE 'low' END) || '_' || (CASE WHEN y >= y_cut THEN 'high' ELSE 'low' END)
+           AS quadrant
+FROM k JOIN cuts ON cuts.population = k.population"""
+
 REFERENCE_SQL: dict[str, str] = {
     "enriched_entries": ENRICHED_ENTRIES_SQL,
     "current_deals": CURRENT_DEALS_SQL,
@@ -989,4 +1118,11 @@ REFERENCE_SQL: dict[str, str] = {
     "lifecycle_issues": LIFECYCLE_ISSUES_SQL,
     "client_totals": CLIENT_TOTALS_SQL,
     "loss_making_clients": LOSS_MAKING_CLIENTS_SQL,
+    "pso_health": PSO_HEALTH_SQL,
+    "pso_economics": PSO_ECONOMICS_SQL,
+    "data_health_summary": DATA_HEALTH_SUMMARY_SQL,
+    "top_contributors": TOP_CONTRIBUTORS_SQL,
+    "nonbillable_drilldown": NONBILLABLE_DRILLDOWN_SQL,
+    "margin_drivers": MARGIN_DRIVERS_SQL,
+    "quadrants": QUADRANTS_SQL,
 }
