@@ -1051,6 +1051,104 @@ SELECT k.population, entity, x, y, x_cut, y_cut,
            AS quadrant
 FROM k JOIN cuts ON cuts.population = k.population"""
 
+
+# The two plan layouts, restated: 2029 is the older layout, 2030 the newer one.
+_PLAN_CELLS_CTE = """
+fy AS (SELECT DISTINCT file, TRY_CAST(regexp_extract(file, '^plan_(\\d{4})', 1) AS INTEGER) AS year FROM plan_cells),
+latest AS (SELECT year, max(file) AS file FROM fy WHERE year IS NOT NULL GROUP BY year),
+pc AS (SELECT DISTINCT ON (p.file, p.sheet, p.row, p.col) l.year, p.sheet, p.row, p.col, p.text, p.number
+       FROM plan_cells p JOIN latest l ON l.file = p.file)"""
+
+PLAN_BUDGET_MONTHLY_SQL = f"""
+WITH {_PLAN_CELLS_CTE},
+fin AS (SELECT * FROM pc WHERE sheet = 'PLAN ' || year::VARCHAR),
+lay AS (SELECT * FROM (VALUES (2029, 14, 39, 40, NULL, false), (2030, 2, 25, 26, 21, true))
+        t(year, c0, m_row, mp_row, tc_row, has_pc)),
+sp AS (SELECT y.year, m.m AS month_no, lay.c0 + m.m - 1 AS col, lay.m_row, lay.mp_row, lay.tc_row, lay.has_pc
+       FROM (SELECT DISTINCT year FROM fin) y LEFT JOIN lay ON lay.year = y.year, range(1, 13) m(m)),
+v AS (SELECT sp.year, sp.month_no,
+             max(f.number) FILTER (WHERE f.row = 3) AS revenue,
+             CASE WHEN bool_or(sp.has_pc) THEN
+                 coalesce(max(f.number) FILTER (WHERE f.row = 12), 0.0) + coalesce(max(f.number) FILTER (WHERE f.row = 13), 0.0)
+                 + coalesce(max(f.number) FILTER (WHERE f.row = 14), 0.0) + coalesce(max(f.number) FILTER (WHERE f.row = 16), 0.0)
+                 + coalesce(max(f.number) FILTER (WHERE f.row = 17), 0.0)
+             ELSE 0.0 END AS people_cost,
+             max(f.number) FILTER (WHERE f.row = sp.tc_row) AS total_cost,
+             max(f.number) FILTER (WHERE f.row = sp.m_row) AS margin,
+             max(f.number) FILTER (WHERE f.row = sp.mp_row) AS mp
+      FROM sp LEFT JOIN fin f ON f.year = sp.year AND f.col = sp.col
+      GROUP BY sp.year, sp.month_no)
+SELECT year::INTEGER AS year, printf('%04d-%02d', year, month_no) AS month, revenue, people_cost, total_cost, margin,
+       {_r('CASE WHEN mp < 1 AND mp <> 0 THEN mp * 100.0 ELSE mp END', 1)} AS margin_pct
+FROM v"""
+
+PLAN_PEOPLE_TARGETS_SQL = f"""
+WITH {_PLAN_CELLS_CTE},
+st AS (SELECT * FROM pc WHERE sheet = 'Staff ' || year::VARCHAR),
+lay AS (SELECT * FROM (VALUES (2029, 9, 28, NULL, NULL, 2, 12, 27, NULL, NULL),
+                              (2030, 9, 26, 33, 35, 2, 13, 28, 112.0, 112.0))
+        t(year, s0, s1, h0, h1, name_col, bill_col, rate_col, zero_rate, target_rate)),
+rows AS (SELECT lay.*, r.r AS row FROM lay, range(1, 200) r(r)
+         WHERE r.r BETWEEN s0 AND s1 OR (h0 IS NOT NULL AND r.r BETWEEN h0 AND h1)),
+v AS (SELECT rows.year, rows.row, rows.h0, rows.zero_rate, rows.target_rate,
+             max(st.text) FILTER (WHERE st.col = rows.name_col) AS name,
+             max(st.number) FILTER (WHERE st.col = rows.bill_col) AS bill,
+             max(st.number) FILTER (WHERE st.col = rows.rate_col) AS rate
+      FROM rows JOIN st ON st.year = rows.year AND st.row = rows.row
+      GROUP BY 1, 2, 3, 4, 5)
+SELECT year::INTEGER AS year, row::INTEGER AS row, trim(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS name,
+       bill AS billability_target,
+       CASE WHEN rate = 0 AND zero_rate IS NOT NULL THEN zero_rate ELSE rate END AS rate_target,
+       coalesce(row >= h0, false) AS is_new_hire, target_rate AS budget_target_rate
+FROM v WHERE regexp_matches(name, '[^\\s\\pZ\\x{{0B}}\\x{{85}}]')"""
+
+FINANCIAL_VS_PLAN_MONTHLY_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()}" + f"""
+, fmx AS (SELECT fm.*, {_r(_pct0('revenue - cost', 'revenue'), 1)} AS gm_pct FROM fm)
+, pb AS ({PLAN_BUDGET_MONTHLY_SQL})
+SELECT fmx.month, fmx.revenue, fmx.invoiced, fmx.gm_pct, pb.revenue AS plan_revenue, pb.margin_pct AS plan_margin_pct,
+       fmx.revenue - pb.revenue AS revenue_gap, fmx.invoiced - pb.revenue AS invoiced_gap
+FROM fmx LEFT JOIN pb ON pb.month = fmx.month"""
+
+PLAN_VS_ACTUAL_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()}" + f"""
+, p AS (SELECT * FROM fm WHERE month BETWEEN '2030-01' AND '2030-09')
+, k AS (SELECT * FROM p WHERE (SELECT count(*) FROM p) <= 1 OR month <> (SELECT max(month) FROM p))
+, pb AS ({PLAN_BUDGET_MONTHLY_SQL})
+, a AS (SELECT count(*)::INTEGER AS months, coalesce({_fsum('revenue')}, 0.0) AS revenue,
+               coalesce({_fsum('cost')}, 0.0) AS cost FROM k)
+, b AS (SELECT {_fsum('revenue')} AS plan_revenue, {_fsum('margin')} AS plan_gm
+        FROM pb WHERE month IN (SELECT month FROM k))
+SELECT months, revenue, revenue - cost AS gm, {_div('revenue - cost', 'revenue')} * 100.0 AS gm_pct,
+       plan_revenue, plan_gm, {_div('plan_gm', 'plan_revenue')} * 100.0 AS plan_gm_pct,
+       {_div('revenue - plan_revenue', 'plan_revenue')} * 100.0 AS revenue_var_pct,
+       {_div('(revenue - cost) - plan_gm', 'abs(plan_gm)')} * 100.0 AS gm_var_pct,
+       {_div('revenue - cost', 'revenue')} * 100.0 - {_div('plan_gm', 'plan_revenue')} * 100.0 AS gm_pct_points
+FROM a, b"""
+
+RUN_RATE_FORECAST_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()}" + f"""
+, c AS (SELECT *, row_number() OVER (ORDER BY month DESC) AS rn FROM fm WHERE month < '2030-09')
+, st AS (SELECT count(*) AS n,
+                (SELECT CAST(substr(month, 1, 4) AS INTEGER) FROM c WHERE rn = 1) AS year,
+                (SELECT 12 - CAST(substr(month, 6, 2) AS INTEGER) FROM c WHERE rn = 1) AS k,
+                {_fsum('CASE WHEN rn <= 3 THEN revenue END')} / 3 AS mv,
+                {_fsum('CASE WHEN rn <= 3 THEN cost END')} / 3 AS mc,
+                {_fsum('CASE WHEN rn <= 3 THEN hours END')} AS lh, {_fsum('CASE WHEN rn <= 3 THEN billable_hours END')} AS lb,
+                {_fsum('CASE WHEN rn <= 3 THEN revenue END')} AS lr, {_fsum('CASE WHEN rn <= 3 THEN cost END')} AS lc,
+                count(*) FILTER (WHERE rn BETWEEN 4 AND 6) AS pn,
+                {_fsum('CASE WHEN rn BETWEEN 4 AND 6 THEN revenue END')} / 3 AS pmean
+         FROM c)
+, sd AS (SELECT sqrt({_fsum('CASE WHEN rn <= 3 THEN pow(revenue - (SELECT mv FROM st), 2) END')} / 3) AS sd,
+                coalesce({_fsum("CASE WHEN substr(month, 1, 4) = (SELECT year FROM st)::VARCHAR THEN revenue END")}, 0.0) AS ytd,
+                coalesce({_fsum("CASE WHEN substr(month, 1, 4) = (SELECT year FROM st)::VARCHAR THEN cost END")}, 0.0) AS ytd_cost
+         FROM c)
+, t AS (SELECT st.*, sd.*, CASE WHEN pn = 3 AND pmean <> 0 THEN (mv - pmean) / pmean * 100.0 END AS trend_pct
+        FROM st, sd WHERE n >= 3)
+SELECT year::INTEGER AS year, k::INTEGER AS months_left, mv AS mean_value, sd AS sd_value, ytd + k * mv AS year_end,
+       ytd + k * (mv + sd) AS high, ytd + k * greatest(0.0, mv - sd) AS low, mc AS mean_cost,
+       ytd_cost + k * mc AS year_end_cost, {_div('lb', 'lh')} * 100.0 AS util, {_div('lr', 'lb')} AS arph,
+       {_div('lc', 'lh')} AS acph, trend_pct,
+       CASE WHEN trend_pct > 3 THEN 'improving' WHEN trend_pct < -3 THEN 'declining' ELSE 'stable' END AS trend
+FROM t"""
+
 REFERENCE_SQL: dict[str, str] = {
     "enriched_entries": ENRICHED_ENTRIES_SQL,
     "current_deals": CURRENT_DEALS_SQL,
@@ -1125,4 +1223,9 @@ REFERENCE_SQL: dict[str, str] = {
     "nonbillable_drilldown": NONBILLABLE_DRILLDOWN_SQL,
     "margin_drivers": MARGIN_DRIVERS_SQL,
     "quadrants": QUADRANTS_SQL,
+    "plan_budget_monthly": PLAN_BUDGET_MONTHLY_SQL,
+    "plan_people_targets": PLAN_PEOPLE_TARGETS_SQL,
+    "financial_vs_plan_monthly": FINANCIAL_VS_PLAN_MONTHLY_SQL,
+    "plan_vs_actual": PLAN_VS_ACTUAL_SQL,
+    "run_rate_forecast": RUN_RATE_FORECAST_SQL,
 }
