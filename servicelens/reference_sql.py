@@ -1149,6 +1149,90 @@ SELECT year::INTEGER AS year, k::INTEGER AS months_left, mv AS mean_value, sd AS
        CASE WHEN trend_pct > 3 THEN 'improving' WHEN trend_pct < -3 THEN 'declining' ELSE 'stable' END AS trend
 FROM t"""
 
+
+BUDGET_PEOPLE_SQL = f"""
+WITH pp AS ({PLAN_PEOPLE_TARGETS_SQL}),
+ee AS ({ENRICHED_ENTRIES_SQL}),
+cand AS (SELECT DISTINCT person_id, person_name FROM ee WHERE person_id IS NOT NULL AND person_name IS NOT NULL),
+plan AS (SELECT year, row, name AS plan_name, lower(name) AS plow,
+                lower(regexp_split_to_array(trim(name, ' '), '\\s+')[1]) AS first,
+                billability_target, rate_target
+         FROM pp WHERE NOT is_new_hire),
+pairs AS (SELECT * FROM (
+    SELECT p.year, p.row, c.person_id, c.person_name,
+           CASE WHEN c.person_name = p.plan_name THEN 1
+                WHEN starts_with(lower(c.person_name), p.first) THEN 2
+                WHEN contains(lower(c.person_name), p.plow) OR contains(p.plow, lower(c.person_name)) THEN 3 END AS tier
+    FROM plan p, cand c) WHERE tier IS NOT NULL),
+best AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY year, row ORDER BY tier, person_name, person_id) AS rn FROM pairs)
+    WHERE rn = 1)
+SELECT p.year, p.row, p.plan_name, b.person_id, b.person_name, b.tier::INTEGER AS tier, p.billability_target, p.rate_target
+FROM plan p LEFT JOIN best b ON b.year = p.year AND b.row = p.row"""
+
+BLENDED_TARGETS_SQL = f"""
+WITH pp AS ({PLAN_PEOPLE_TARGETS_SQL}), bp AS ({BUDGET_PEOPLE_SQL}),
+m AS (SELECT year, coalesce(rate_target, 112.0) AS w, billability_target AS b
+      FROM bp WHERE person_id IS NOT NULL AND billability_target IS NOT NULL),
+u AS (SELECT year, sum(w * b) / sum(w) * 100.0 AS util FROM m GROUP BY year),
+y AS (SELECT year, max(budget_target_rate) AS rate FROM pp GROUP BY year)
+SELECT y.year::INTEGER AS year, coalesce(u.util, 57.0) AS target_util, coalesce(y.rate, 112.0) AS target_rate,
+       coalesce(u.util, 57.0) / 100.0 * coalesce(y.rate, 112.0) AS target_eff
+FROM y LEFT JOIN u ON u.year = y.year"""
+
+PERSON_PERIOD_SQL = f"""
+WITH pr AS ({PERSON_REVENUE_SQL}), pm AS ({PEOPLE_MONTHLY_SQL}),
+bp AS ({BUDGET_PEOPLE_SQL}), bt AS ({BLENDED_TARGETS_SQL}),
+j AS (SELECT pr.person_id, pr.hours, pr.billable_hours, pm.cost, pr.revenue FROM pr
+      JOIN pm ON pm.person_id = pr.person_id AND pm.team = pr.team AND pm.month = pr.month
+      WHERE pr.month BETWEEN '2030-01' AND '2030-09'),
+g AS (SELECT person_id, coalesce({_fsum('hours')}, 0.0) AS h, coalesce({_fsum('billable_hours')}, 0.0) AS b,
+             coalesce({_fsum('cost')}, 0.0) AS c, coalesce({_fsum('revenue')}, 0.0) AS r
+      FROM j GROUP BY person_id),
+t AS (SELECT person_id, arg_max(billability_target, row) AS target FROM bp
+      WHERE year = 2030 AND person_id IS NOT NULL GROUP BY person_id),
+x AS (SELECT g.person_id, h, b, c, r, {_div('b', 'h')} * 100.0 AS util, {_div('r', 'h')} AS eff, r - c AS gm,
+             {_div('r - c', 'r')} * 100.0 AS gm_pct, {_div('c', 'b')} AS cost_per_billable,
+             coalesce(t.target * 100.0, (SELECT max(target_util) FROM bt WHERE year = 2030)) AS target_util
+      FROM g LEFT JOIN t ON t.person_id = g.person_id WHERE h > 0),
+bench AS (SELECT {_fsum('eff')} / count(eff) AS mean_eff,
+                 {_div(_fsum('r') + ' - ' + _fsum('c'), _fsum('r'))} * 100.0 AS pooled_gm FROM x)
+SELECT person_id, h AS hours, b AS billable_hours, c AS cost, r AS revenue, util, eff, gm, gm_pct, cost_per_billable,
+       target_util, util - target_util AS util_gap, eff - (SELECT mean_eff FROM bench) AS eff_gap,
+       gm_pct - (SELECT pooled_gm FROM bench) AS gm_gap
+FROM x"""
+
+VARIANCE_UTILISATION_SQL = f"""
+WITH pr AS ({PERSON_REVENUE_SQL}), bp AS ({BUDGET_PEOPLE_SQL}),
+p AS (SELECT person_id, arg_max(billability_target, row) AS tu, arg_max(rate_target, row) AS tr FROM bp
+      WHERE year = 2030 AND person_id IS NOT NULL GROUP BY person_id),
+a AS (SELECT person_id, coalesce({_fsum('hours')}, 0.0) AS h, coalesce({_fsum('billable_hours')}, 0.0) AS b,
+             coalesce({_fsum('revenue')}, 0.0) AS r
+      FROM pr WHERE month >= '2030-01' GROUP BY person_id)
+SELECT a.person_id, h AS hours, b AS billable_hours, {_div('b', 'h')} AS actual_util, tu AS target_util,
+       {_div('r', 'b')} AS actual_arph, tr AS target_rate, {_r(f"({_div('b', 'h')} - tu) * h * tr", 0)} AS impact
+FROM a JOIN p ON p.person_id = a.person_id"""
+
+BRIDGE_BY_SERVICE_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()}" + f"""
+, pairs AS (SELECT * FROM (SELECT month, lag(month) OVER (ORDER BY month) AS prev_month FROM fm)
+            WHERE prev_month IS NOT NULL)
+, stm AS ({SERVICE_TYPE_MONTHLY_SQL})
+, cur1 AS (SELECT p.month, p.prev_month, s.service_type, s.billable_hours AS b1, s.revenue AS r1
+          FROM pairs p JOIN stm s ON s.month = p.month)
+, prv0 AS (SELECT p.month, p.prev_month, s.service_type, s.billable_hours AS b0, s.revenue AS r0
+          FROM pairs p JOIN stm s ON s.month = p.prev_month)
+, j AS (SELECT coalesce(cur1.month, prv0.month) AS month, coalesce(cur1.service_type, prv0.service_type) AS service_type,
+               coalesce(b1, 0.0) - coalesce(b0, 0.0) AS db, coalesce(r1, 0.0) - coalesce(r0, 0.0) AS dr
+        FROM cur1 FULL OUTER JOIN prv0 ON prv0.month = cur1.month AND prv0.service_type = cur1.service_type)
+, u AS (SELECT month, 'billable_hours' AS measure, service_type, db AS change FROM j WHERE abs(db) > 0.5
+        UNION ALL
+        SELECT month, 'revenue', service_type, dr FROM j WHERE abs(dr) > 50)
+SELECT * FROM (
+    SELECT month, measure,
+           row_number() OVER (PARTITION BY month, measure ORDER BY abs(change) DESC, service_type)::INTEGER AS rank,
+           service_type, change FROM u)
+WHERE rank <= 3"""
+
 REFERENCE_SQL: dict[str, str] = {
     "enriched_entries": ENRICHED_ENTRIES_SQL,
     "current_deals": CURRENT_DEALS_SQL,
@@ -1228,4 +1312,9 @@ REFERENCE_SQL: dict[str, str] = {
     "financial_vs_plan_monthly": FINANCIAL_VS_PLAN_MONTHLY_SQL,
     "plan_vs_actual": PLAN_VS_ACTUAL_SQL,
     "run_rate_forecast": RUN_RATE_FORECAST_SQL,
+    "budget_people": BUDGET_PEOPLE_SQL,
+    "blended_targets": BLENDED_TARGETS_SQL,
+    "person_period": PERSON_PERIOD_SQL,
+    "variance_utilisation": VARIANCE_UTILISATION_SQL,
+    "bridge_by_service": BRIDGE_BY_SERVICE_SQL,
 }
