@@ -1233,6 +1233,172 @@ SELECT * FROM (
            service_type, change FROM u)
 WHERE rank <= 3"""
 
+
+def _pairs_cte() -> str:
+    return """
+pairs AS (SELECT * FROM (SELECT month, lag(month) OVER (ORDER BY month) AS prev_month FROM fm)
+          WHERE prev_month IS NOT NULL)"""
+
+
+BRIDGE_BY_PERSON_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()},{_pairs_cte()}" + f"""
+, pm0 AS ({PEOPLE_MONTHLY_SQL})
+, pm AS (SELECT person_id, month, coalesce({_fsum('hours')}, 0.0) AS h, coalesce({_fsum('billable_hours')}, 0.0) AS b,
+                coalesce({_fsum('cost')}, 0.0) AS c FROM pm0 GROUP BY 1, 2)
+, c1 AS (SELECT p.month, x.person_id, x.h AS h1, x.b AS b1, x.c AS c1 FROM pairs p JOIN pm x ON x.month = p.month)
+, c0 AS (SELECT p.month, x.person_id, x.h AS h0, x.b AS b0, x.c AS c0 FROM pairs p JOIN pm x ON x.month = p.prev_month)
+, j AS (SELECT coalesce(c1.month, c0.month) AS month, coalesce(c1.person_id, c0.person_id) AS person_id,
+               coalesce(h1, 0.0) - coalesce(h0, 0.0) AS dh, coalesce(b1, 0.0) - coalesce(b0, 0.0) AS db,
+               coalesce(c1.c1, 0.0) - coalesce(c0.c0, 0.0) AS dc,
+               (coalesce(h1, 0.0) - coalesce(b1, 0.0)) - (coalesce(h0, 0.0) - coalesce(b0, 0.0)) AS dnb
+        FROM c1 FULL OUTER JOIN c0 ON c0.month = c1.month AND c0.person_id = c1.person_id)
+, u AS (SELECT month, 'billable_hours' AS measure, person_id, db AS change, dh AS delta_hours,
+               abs(dh) > 5 AS hours_moved, abs(dnb) > 3 AS nonbillable_moved, NULL::BOOLEAN AS pay_change
+        FROM j WHERE abs(db) > 0.5
+        UNION ALL
+        SELECT month, 'cost', person_id, dc, dh, NULL, NULL, abs(dc) > 1000 AND abs(dh) < 5 FROM j WHERE abs(dc) > 50)
+SELECT month, measure, rank, person_id, change, delta_hours, hours_moved, nonbillable_moved, pay_change FROM (
+    SELECT *, row_number() OVER (PARTITION BY month, measure ORDER BY abs(change) DESC, person_id)::INTEGER AS rank
+    FROM u) WHERE rank <= 3"""
+
+BRIDGE_RATE_BY_PERSON_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()},{_pairs_cte()}" + f"""
+, pr AS ({PERSON_REVENUE_SQL})
+, pm AS (SELECT person_id, month, coalesce({_fsum('billable_hours')}, 0.0) AS b, coalesce({_fsum('revenue')}, 0.0) AS r
+         FROM pr GROUP BY 1, 2)
+, j AS (SELECT p.month, x.person_id, x.b AS b1, x.r AS r1, y.b AS b0, y.r AS r0
+        FROM pairs p JOIN pm x ON x.month = p.month JOIN pm y ON y.month = p.prev_month AND y.person_id = x.person_id
+        WHERE x.b > 10 AND y.b > 10)
+, d AS (SELECT month, person_id, b1, r1 / b1 - r0 / b0 AS delta_arph FROM j)
+, k AS (SELECT month, person_id, delta_arph, b1 * delta_arph AS impact FROM d WHERE abs(delta_arph) > 2)
+SELECT month, rank, person_id, delta_arph, impact FROM (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY abs(impact) DESC, person_id)::INTEGER AS rank FROM k)
+WHERE rank <= 3"""
+
+BRIDGE_MIX_SHIFTS_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()},{_pairs_cte()}" + f"""
+, psm AS ({PERSON_SERVICE_MONTHLY_SQL})
+, c1 AS (SELECT p.month, x.person_id, x.service_type, x.billable_hours AS b1, x.nonbillable_hours AS n1
+         FROM pairs p JOIN psm x ON x.month = p.month)
+, c0 AS (SELECT p.month, x.person_id, x.service_type, x.billable_hours AS b0, x.nonbillable_hours AS n0
+         FROM pairs p JOIN psm x ON x.month = p.prev_month)
+, j AS (SELECT coalesce(c1.month, c0.month) AS month, coalesce(c1.person_id, c0.person_id) AS person_id,
+               coalesce(c1.service_type, c0.service_type) AS service_type,
+               coalesce(b1, 0.0) - coalesce(b0, 0.0) AS db, coalesce(n1, 0.0) - coalesce(n0, 0.0) AS dn
+        FROM c1 FULL OUTER JOIN c0 ON c0.month = c1.month AND c0.person_id = c1.person_id
+             AND c0.service_type = c1.service_type)
+, u AS (SELECT month, person_id, 'billable' AS measure, service_type, db AS change, 4 AS k FROM j WHERE abs(db) > 3
+        UNION ALL
+        SELECT month, person_id, 'nonbillable', service_type, dn, 3 FROM j WHERE abs(dn) > 2)
+SELECT month, person_id, measure, rank, service_type, change FROM (
+    SELECT *, row_number() OVER (PARTITION BY month, person_id, measure
+                                 ORDER BY abs(change) DESC, service_type)::INTEGER AS rank FROM u)
+WHERE rank <= k"""
+
+PEOPLE_TREND_SQL = f"""
+WITH pr AS ({PERSON_REVENUE_SQL}), bt AS ({BLENDED_TARGETS_SQL}), pp AS ({PLAN_PEOPLE_TARGETS_SQL}),
+r AS (SELECT * FROM pr WHERE month BETWEEN '2030-01' AND '2030-09'),
+g AS (SELECT month, count(DISTINCT person_id) FILTER (WHERE hours > 0) AS headcount,
+             coalesce({_fsum('hours')}, 0.0) AS h, coalesce({_fsum('billable_hours')}, 0.0) AS b,
+             coalesce({_fsum('revenue')}, 0.0) AS rv, false AS total
+      FROM r GROUP BY month
+      UNION ALL
+      SELECT 'PERIOD', count(DISTINCT person_id) FILTER (WHERE hours > 0), coalesce({_fsum('hours')}, 0.0),
+             coalesce({_fsum('billable_hours')}, 0.0), coalesce({_fsum('revenue')}, 0.0), true FROM r)
+SELECT month, headcount, h AS hours, b AS billable_hours, rv AS revenue, {_div('b', 'h')} * 100.0 AS util,
+       {_div('rv', 'h')} AS eff, {_div('rv', 'b')} AS arph,
+       CASE WHEN total THEN (SELECT avg(billability_target) * 100.0 FROM pp WHERE year = 2030)
+            ELSE (SELECT max(target_util) FROM bt WHERE year = 2030) END AS target_util
+FROM g"""
+
+PEOPLE_MATRIX_SQL = f"""
+WITH pr AS ({PERSON_REVENUE_SQL}),
+r AS (SELECT * FROM pr WHERE month BETWEEN '2030-01' AND '2030-09'),
+p AS (SELECT 'person' AS entity, person_id, month, coalesce({_fsum('hours')}, 0.0) AS hours,
+             coalesce({_fsum('billable_hours')}, 0.0) AS b FROM r GROUP BY person_id, month),
+o AS (SELECT 'pooled' AS entity, NULL::BIGINT AS person_id, month, coalesce({_fsum('hours')}, 0.0) AS hours,
+             coalesce({_fsum('billable_hours')}, 0.0) AS b FROM r GROUP BY month),
+u AS (SELECT entity, person_id, month, hours, CASE WHEN hours > 0 THEN b / hours * 100.0 END AS value FROM p
+      UNION ALL
+      SELECT entity, person_id, month, hours, CASE WHEN hours > 0 THEN b / hours * 100.0 END FROM o),
+m AS (SELECT person_id, {_fsum('value')} / count(value) AS mean_value FROM u WHERE entity = 'person' GROUP BY person_id)
+SELECT u.entity, u.person_id, u.month, u.hours, u.value, m.mean_value
+FROM u LEFT JOIN m ON m.person_id = u.person_id"""
+
+TRAJECTORY_SQL = f"""
+WITH pr AS ({PERSON_REVENUE_SQL}),
+r AS (SELECT * FROM pr WHERE month BETWEEN '2030-01' AND '2030-09'),
+pm AS (SELECT person_id, month, coalesce({_fsum('hours')}, 0.0) AS h, coalesce({_fsum('billable_hours')}, 0.0) AS b,
+              coalesce({_fsum('revenue')}, 0.0) AS rv FROM r GROUP BY 1, 2),
+per AS (SELECT person_id, {_fsum('h')} AS ph, count(*) FILTER (WHERE h > 5) AS points FROM pm GROUP BY person_id),
+pts AS (SELECT pm.person_id, pm.month, pm.b / pm.h * 100.0 AS util, pm.rv / pm.h AS eff, per.points
+        FROM pm JOIN per ON per.person_id = pm.person_id WHERE pm.h > 5 AND per.ph > 10 AND per.points >= 2),
+g AS (SELECT person_id, count(*) AS points, min(month) AS first_month, max(month) AS last_month,
+             arg_max(util, month) - arg_min(util, month) AS du, arg_max(eff, month) - arg_min(eff, month) AS de
+      FROM pts GROUP BY person_id)
+SELECT person_id, points, first_month, last_month, du AS util_change, de AS eff_change,
+       CASE WHEN du >= 0 AND de >= 0 THEN 'improving' WHEN du < 0 AND de < 0 THEN 'declining' ELSE 'mixed' END AS verdict
+FROM g"""
+
+EFFICIENCY_FRONTIER_SQL = f"""
+WITH pp AS ({PERSON_PERIOD_SQL}),
+r AS (SELECT person_id, util, eff,
+             max(eff) OVER (ORDER BY util, person_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM pp WHERE util IS NOT NULL AND eff IS NOT NULL)
+SELECT person_id, util, eff FROM r WHERE prior IS NULL OR eff >= prior"""
+
+DRIVER_SCORES_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()}" + f"""
+, p AS (SELECT * FROM fm WHERE month BETWEEN '2030-01' AND '2030-09')
+, v AS (SELECT month, 'util' AS driver, util AS value FROM p
+        UNION ALL SELECT month, 'nonbillable_hours', hours - billable_hours FROM p
+        UNION ALL SELECT month, 'arph', {_div('revenue', 'billable_hours')} FROM p
+        UNION ALL SELECT month, 'acph', {_div('cost', 'hours')} FROM p)
+, k AS (SELECT * FROM v WHERE value IS NOT NULL AND (SELECT count(*) FROM p) >= 2)
+, m AS (SELECT driver, {_fsum('value')} / count(*) AS mean FROM k GROUP BY driver)
+, s AS (SELECT k.driver, sqrt({_fsum('pow(k.value - m.mean, 2)')} / count(*)) AS sd
+        FROM k JOIN m ON m.driver = k.driver GROUP BY k.driver)
+, z AS (SELECT k.month, k.driver, k.value, m.mean, CASE WHEN s.sd = 0 THEN 1.0 ELSE s.sd END AS sd
+        FROM k JOIN m ON m.driver = k.driver JOIN s ON s.driver = k.driver)
+, c AS (SELECT *, least(greatest(((value - mean) / (1.5 * sd) + 1) / 2, 0.0), 1.0) AS raw FROM z)
+SELECT month, driver, value, CASE WHEN driver IN ('nonbillable_hours', 'acph') THEN 1.0 - raw ELSE raw END AS score,
+       value - mean AS delta
+FROM c"""
+
+OVERSPEND_IMPACT_SQL = f"""
+WITH ob AS ({OVERBUDGET_SQL}), dm AS ({DEAL_MONTHLY_SQL}), sp AS ({SERVICE_PERIOD_SQL}),
+r AS (SELECT * FROM ob WHERE NOT is_contingent AND budgeted_hours > 2
+      AND deal_id IN (SELECT deal_id FROM dm WHERE month BETWEEN '2030-01' AND '2030-09')),
+g AS (SELECT service_type, count(*) AS deals, count(*) FILTER (WHERE flag = 'RED') AS red,
+             count(*) FILTER (WHERE flag = 'AMBER') AS amber, coalesce({_fsum('overspend_hours')}, 0.0) AS overspend_hours,
+             {_fsum('revenue')} AS rv, {_fsum('budgeted_hours')} AS bh, {_fsum('worked_hours')} AS wh
+      FROM r GROUP BY service_type)
+SELECT g.service_type, deals, red, amber, overspend_hours, {_r('overspend_hours * sp.eff', 0)} AS lost_revenue,
+       {_div('rv', 'bh')} - {_div('rv', 'wh')} AS rate_dilution
+FROM g LEFT JOIN sp ON sp.service_type = g.service_type WHERE deals >= 2"""
+
+REVENUE_LEAKS_SQL = f"""
+WITH cp AS ({CLIENT_PERIOD_SQL}), bt AS ({BLENDED_TARGETS_SQL}),
+r AS (SELECT client_id, eff, acph, (SELECT max(target_eff) FROM bt WHERE year = 2030) AS target_eff,
+             coalesce(revenue > 0 AND eff < acph, false) AS losing FROM cp WHERE hours > 15),
+l AS (SELECT 'losing' AS category, row_number() OVER (ORDER BY eff, client_id)::INTEGER AS rank, client_id, eff, acph,
+             target_eff FROM r WHERE losing),
+b AS (SELECT * FROM (
+        SELECT 'below_target' AS category, row_number() OVER (ORDER BY eff, client_id)::INTEGER AS rank, client_id, eff,
+               acph, target_eff FROM r WHERE NOT losing AND eff > 0 AND eff < target_eff) WHERE rank <= 10)
+SELECT * FROM l UNION ALL SELECT * FROM b"""
+
+BILLABILITY_VS_TARGET_SQL = f"""
+WITH be AS ({BILLABILITY_ENTRIES_SQL}), ee AS ({ENRICHED_ENTRIES_SQL}), bp AS ({BUDGET_PEOPLE_SQL}),
+nb AS (SELECT person_id, max(person_name) AS person_name, coalesce({_fsum('hours')}, 0.0) AS nonbillable_hours,
+              count(*) AS entries FROM be WHERE person_id IS NOT NULL GROUP BY person_id),
+tot AS (SELECT person_id, sum(minutes)::BIGINT::DOUBLE / 60.0 AS h, sum(billable_minutes)::BIGINT::DOUBLE / 60.0 AS b
+        FROM ee WHERE person_id IN (SELECT person_id FROM nb) GROUP BY person_id),
+t AS (SELECT person_id, arg_max(billability_target, year * 1000 + row) AS tg FROM bp WHERE person_id IS NOT NULL
+      GROUP BY person_id)
+SELECT nb.person_id, person_name, nonbillable_hours, entries,
+       {_r(_div('nonbillable_hours', 'tot.h') + ' * 100.0', 1)} AS share,
+       {_r(_div('tot.b', 'tot.h') + ' * 100.0', 1)} AS billable_pct,
+       {_r('t.tg * 100.0', 1)} AS target,
+       {_r(_div('tot.b', 'tot.h') + ' * 100.0 - t.tg * 100.0', 1)} AS gap
+FROM nb LEFT JOIN tot ON tot.person_id = nb.person_id LEFT JOIN t ON t.person_id = nb.person_id"""
+
 REFERENCE_SQL: dict[str, str] = {
     "enriched_entries": ENRICHED_ENTRIES_SQL,
     "current_deals": CURRENT_DEALS_SQL,
@@ -1317,4 +1483,15 @@ REFERENCE_SQL: dict[str, str] = {
     "person_period": PERSON_PERIOD_SQL,
     "variance_utilisation": VARIANCE_UTILISATION_SQL,
     "bridge_by_service": BRIDGE_BY_SERVICE_SQL,
+    "bridge_by_person": BRIDGE_BY_PERSON_SQL,
+    "bridge_rate_by_person": BRIDGE_RATE_BY_PERSON_SQL,
+    "bridge_mix_shifts": BRIDGE_MIX_SHIFTS_SQL,
+    "people_trend": PEOPLE_TREND_SQL,
+    "people_matrix": PEOPLE_MATRIX_SQL,
+    "trajectory": TRAJECTORY_SQL,
+    "efficiency_frontier": EFFICIENCY_FRONTIER_SQL,
+    "driver_scores": DRIVER_SCORES_SQL,
+    "overspend_impact": OVERSPEND_IMPACT_SQL,
+    "revenue_leaks": REVENUE_LEAKS_SQL,
+    "billability_vs_target": BILLABILITY_VS_TARGET_SQL,
 }
