@@ -1399,6 +1399,198 @@ SELECT nb.person_id, person_name, nonbillable_hours, entries,
        {_r(_div('tot.b', 'tot.h') + ' * 100.0 - t.tg * 100.0', 1)} AS gap
 FROM nb LEFT JOIN tot ON tot.person_id = nb.person_id LEFT JOIN t ON t.person_id = nb.person_id"""
 
+
+SERVICE_MATRIX_SQL = f"""
+WITH stm AS ({SERVICE_TYPE_MONTHLY_SQL}),
+t AS (SELECT service_type, month, {_fsum('revenue')} AS value FROM stm
+      WHERE month BETWEEN '2030-01' AND '2030-09' GROUP BY 1, 2),
+ts AS (SELECT *, greatest(0.0, min(value) OVER (PARTITION BY month)) AS lo, max(value) OVER (PARTITION BY month) AS hi
+       FROM t),
+tot AS (SELECT 'TOTAL' AS service_type, month, {_fsum('value')} AS value FROM t GROUP BY month),
+tots AS (SELECT *, greatest(0.0, (SELECT min(value) FROM tot)) AS lo, (SELECT max(value) FROM tot) AS hi FROM tot),
+u AS (SELECT service_type, month, value, CASE WHEN hi = lo THEN 0.5 ELSE (value - lo) / (hi - lo) END AS scaled FROM ts
+      UNION ALL
+      SELECT service_type, month, value, CASE WHEN hi = lo THEN 0.5 ELSE (value - lo) / (hi - lo) END FROM tots)
+SELECT u.*, (sum(floor(value * 1000000.0 + 0.5)::BIGINT) OVER (PARTITION BY service_type))::DOUBLE / 1000000.0
+           AS type_total
+FROM u"""
+
+SEASONAL_FORECAST_SQL = f"{WITH_TE},{LEDGER_MONTH_CTE},{_fm_cte()}" + f"""
+, c AS (SELECT *, row_number() OVER (ORDER BY month DESC) AS rn FROM fm WHERE month < '2030-09')
+, base AS (SELECT count(*) AS n, {_fsum('CASE WHEN rn <= 3 THEN cost END')} / 3 AS bc,
+                  {_fsum('CASE WHEN rn <= 3 THEN revenue END')} / 3 AS br FROM c)
+, ref AS (SELECT * FROM fm WHERE month BETWEEN '2029-07' AND '2029-12')
+, rm AS (SELECT {_fsum('cost')} / count(*) AS m FROM ref)
+, f AS (SELECT CAST(substr(month, 6, 2) AS INTEGER) AS mno,
+               CASE WHEN (SELECT m FROM rm) > 0 THEN cost / (SELECT m FROM rm) END AS fac FROM ref)
+, fc AS (SELECT printf('2030-%02d', r.m) AS month, true AS is_forecast, coalesce(f.fac, 1.0) AS factor
+         FROM range(10, 13) r(m) LEFT JOIN f ON f.mno = r.m)
+, o AS (SELECT month, false AS is_forecast, cost, revenue, NULL::DOUBLE AS factor FROM fm WHERE month LIKE '2030-%'
+        UNION ALL
+        SELECT month, is_forecast, (SELECT bc FROM base) * factor, (SELECT br FROM base) * factor, factor FROM fc)
+SELECT o.*, (SELECT {_fsum('cost')} FROM o) AS year_end_cost FROM o WHERE (SELECT n FROM base) >= 3"""
+
+FORECAST_PATH_SQL = f"""
+WITH rr AS ({RUN_RATE_FORECAST_SQL}), fmx AS ({FINANCIAL_MONTHLY_SQL}), pb AS ({PLAN_BUDGET_MONTHLY_SQL}),
+m AS (SELECT rr.year, rr.mean_value, r.m FROM rr, range(1, 13) r(m)),
+a AS (SELECT CAST(substr(month, 1, 4) AS INTEGER) AS y, CAST(substr(month, 6, 2) AS INTEGER) AS m, revenue
+      FROM fmx WHERE month < '2030-09'),
+p AS (SELECT CAST(substr(month, 1, 4) AS INTEGER) AS y, CAST(substr(month, 6, 2) AS INTEGER) AS m, revenue AS plan FROM pb),
+j AS (SELECT m.year, m.m, m.mean_value, a.revenue AS actual, p.plan
+      FROM m LEFT JOIN a ON a.y = m.year AND a.m = m.m LEFT JOIN p ON p.y = m.year AND p.m = m.m),
+l AS (SELECT *, coalesce(max(CASE WHEN actual IS NOT NULL THEN m END) OVER (), 0) AS last FROM j),
+v AS (SELECT *, actual IS NULL AND m > last AS is_forecast,
+             CASE WHEN actual IS NOT NULL THEN actual WHEN m > last THEN mean_value ELSE 0.0 END AS value FROM l),
+w AS (SELECT *, (sum(floor(value * 1000000.0 + 0.5)::BIGINT) OVER (ORDER BY m))::DOUBLE / 1000000.0 AS cum_value,
+             (sum(floor(plan * 1000000.0 + 0.5)::BIGINT) OVER (ORDER BY m))::DOUBLE / 1000000.0 AS cum_plan,
+             (sum(floor(plan * 1000000.0 + 0.5)::BIGINT) OVER ())::DOUBLE / 1000000.0 AS pt,
+             (sum(floor(value * 1000000.0 + 0.5)::BIGINT) OVER ())::DOUBLE / 1000000.0 AS ye FROM v)
+SELECT printf('%04d-%02d', year, m) AS month, is_forecast, value, cum_value, plan, cum_plan,
+       CASE WHEN coalesce(pt, 0.0) = 0 THEN NULL ELSE (ye - pt) / pt * 100.0 END AS gap_pct
+FROM w"""
+
+_GRID = "(SELECT h, u, r FROM (VALUES (1000.0), (1500.0), (2000.0)) a(h), (VALUES (50.0), (60.0), (70.0)) b(u), " \
+        "(VALUES (100.0), (112.0), (125.0)) c(r))"
+
+DRIVER_SCENARIOS_SQL = f"""
+WITH rr AS ({RUN_RATE_FORECAST_SQL}),
+b AS (SELECT months_left AS k, year_end - months_left * mean_value AS ytd_rev,
+             year_end_cost - months_left * mean_cost AS ytd_cost, mean_cost FROM rr),
+s AS (SELECT 'h' || h::INTEGER::VARCHAR || '_u' || u::INTEGER::VARCHAR || '_r' || r::INTEGER::VARCHAR AS scenario_id,
+             h * u / 100.0 * r AS monthly, h, r, b.* FROM b, {_GRID} g)
+SELECT scenario_id, monthly AS monthly_revenue, ytd_rev + k * monthly AS year_end_revenue,
+       ytd_cost + k * mean_cost AS year_end_cost, (ytd_rev + k * monthly) - (ytd_cost + k * mean_cost) AS gm,
+       {_div('(ytd_rev + k * monthly) - (ytd_cost + k * mean_cost)', 'ytd_rev + k * monthly')} * 100.0 AS gm_pct,
+       h * r * k / 100.0 AS util_point_value
+FROM s"""
+
+_PNL_LONG = f"""
+fc AS ({PNL_FORECAST_SQL}),
+bud AS (SELECT line, month_no, max(amount) AS bud FROM pnl_entries WHERE year = 2030 AND scenario = 'budget' GROUP BY 1, 2),
+wide AS (SELECT fc.line, fc.month_no, fc.amount AS f, fc.n_closed, bud.bud
+         FROM fc LEFT JOIN bud ON bud.line = fc.line AND bud.month_no = fc.month_no),
+dm AS (SELECT month_no, max(n_closed) AS n_closed,
+              sum(coalesce(f, 0.0)) FILTER (WHERE line IN ('service_rev', 'people_cost', 'direct_costs')) AS dm_f,
+              CASE WHEN count(bud) FILTER (WHERE line IN ('service_rev', 'people_cost', 'direct_costs')) > 0 THEN
+                   sum(coalesce(bud, 0.0)) FILTER (WHERE line IN ('service_rev', 'people_cost', 'direct_costs')) END AS dm_b,
+              max(f) FILTER (WHERE line = 'service_rev') AS sr_f, max(bud) FILTER (WHERE line = 'service_rev') AS sr_b
+       FROM wide GROUP BY month_no),
+long AS (SELECT line, month_no, f, n_closed, bud FROM wide
+         UNION ALL SELECT 'delivery_margin', month_no, dm_f, n_closed, dm_b FROM dm
+         UNION ALL SELECT 'delivery_margin_pct', month_no, {_div('dm_f', 'sr_f')} * 100.0, n_closed,
+                          {_div('dm_b', 'sr_b')} * 100.0 FROM dm)"""
+
+
+def _tot(col: str, ytd: bool) -> str:
+    cond = f"CASE WHEN month_no <= n_closed THEN {col} END" if ytd else col
+    return f"CASE WHEN line LIKE '%\\_pct' ESCAPE '\\' THEN avg({cond}) ELSE sum({cond}) END"
+
+
+def _var(a: str, b: str) -> str:
+    return (f"CASE WHEN NOT has_budget THEN NULL WHEN line LIKE '%\\_pct' ESCAPE '\\' THEN {a} - {b} "
+            f"WHEN {b} = 0 THEN NULL ELSE ({a} - {b}) / abs({b}) * 100.0 END")
+
+
+def _status(v: str) -> str:
+    return (f"CASE WHEN {v} IS NULL OR abs({v}) <= 2 THEN 'neutral' WHEN {v} > 2 THEN 'favourable' "
+            f"ELSE 'unfavourable' END")
+
+
+PNL_STATEMENT_SQL = f"""
+WITH {_PNL_LONG},
+g AS (SELECT line, {_tot('f', True)} AS ytd_actual, {_tot('bud', True)} AS yb, {_tot('f', False)} AS fy_forecast,
+             {_tot('bud', False)} AS fb, count(bud) > 0 AS has_budget FROM long GROUP BY line),
+h AS (SELECT line, ytd_actual, CASE WHEN has_budget THEN yb END AS ytd_budget, fy_forecast,
+             CASE WHEN has_budget THEN fb END AS fy_budget, has_budget FROM g),
+v AS (SELECT *, {_var('ytd_actual', 'ytd_budget')} AS ytd_variance, {_var('fy_forecast', 'fy_budget')} AS fy_variance
+      FROM h)
+SELECT line, ytd_actual, ytd_budget, ytd_variance, {_status('ytd_variance')} AS ytd_status, fy_forecast, fy_budget,
+       fy_variance, {_status('fy_variance')} AS fy_status
+FROM v"""
+
+PNL_SCENARIOS_SQL = f"""
+WITH fc AS ({PNL_FORECAST_SQL}),
+m AS (SELECT month_no, max(n_closed) AS n,
+             max(amount) FILTER (WHERE line = 'service_rev') AS sr, max(amount) FILTER (WHERE line = 'turnover') AS t,
+             max(amount) FILTER (WHERE line = 'reported_ebitda') AS e, max(amount) FILTER (WHERE line = 'other_rev') AS o,
+             max(amount) FILTER (WHERE line = 'people_cost') AS pc, max(amount) FILTER (WHERE line = 'total_opex') AS ox
+      FROM fc GROUP BY month_no),
+b AS (SELECT month_no, max(amount) AS be FROM pnl_entries
+      WHERE year = 2030 AND scenario = 'budget' AND line = 'reported_ebitda' GROUP BY month_no),
+s AS (SELECT 'h' || g.h::INTEGER::VARCHAR || '_u' || g.u::INTEGER::VARCHAR || '_r' || g.r::INTEGER::VARCHAR AS scenario_id,
+             m.*, b.be, g.h * g.u / 100.0 * g.r AS open_sr FROM m LEFT JOIN b ON b.month_no = m.month_no, {_GRID} g),
+x AS (SELECT scenario_id, month_no::INTEGER AS month_no, be,
+             CASE WHEN month_no <= n THEN sr ELSE open_sr END AS service_rev,
+             CASE WHEN month_no <= n THEN t ELSE open_sr + coalesce(o, 0.0) END AS turnover,
+             CASE WHEN month_no <= n THEN e
+                  ELSE open_sr + coalesce(o, 0.0) + coalesce(pc, 0.0) + coalesce(ox, 0.0) END AS ebitda
+      FROM s)
+SELECT scenario_id, month_no, service_rev, turnover, ebitda,
+       sum(ebitda) OVER (PARTITION BY scenario_id) - coalesce(sum(be) OVER (PARTITION BY scenario_id), 0.0)
+           AS fy_ebitda_gap
+FROM x"""
+
+PLAN_SCENARIOS_SQL = f"""
+WITH {_PLAN_CELLS_CTE},
+pb AS ({PLAN_BUDGET_MONTHLY_SQL}),
+hires AS (SELECT printf('%04d-%02d', year, CASE WHEN col BETWEEN 30 AND 41 THEN col - 29 ELSE col - 43 END) AS month,
+                 sum(coalesce(number, 0.0)) FILTER (WHERE col BETWEEN 30 AND 41) AS hr,
+                 sum(coalesce(number, 0.0)) FILTER (WHERE col BETWEEN 44 AND 55) AS hc
+          FROM pc WHERE year = 2030 AND sheet = 'Staff 2030' AND row BETWEEN 33 AND 35
+            AND (col BETWEEN 30 AND 41 OR col BETWEEN 44 AND 55)
+          GROUP BY 1),
+w AS (SELECT pb.month, pb.revenue + coalesce(h.hr, 0.0) AS revenue, pb.people_cost + coalesce(h.hc, 0.0) AS people_cost
+      FROM pb LEFT JOIN hires h ON h.month = pb.month)
+SELECT 'budget_current' AS scenario, month, revenue, people_cost, margin, margin_pct FROM pb
+UNION ALL
+SELECT 'budget_with_new_hires', month, revenue, people_cost, revenue - people_cost,
+       {_r(_pct0('revenue - people_cost', 'revenue'), 1)} FROM w"""
+
+VARIANCE_BRIDGE_SQL = f"""
+WITH pb AS ({PLAN_BUDGET_MONTHLY_SQL}), stm AS ({SERVICE_TYPE_MONTHLY_SQL}),
+mix AS ({VARIANCE_SERVICE_MIX_SQL}), ut AS ({VARIANCE_UTILISATION_SQL}),
+a AS (SELECT coalesce({_fsum('revenue')}, 0.0) AS plan FROM pb
+      WHERE month >= '2030-01' AND month <= (SELECT max(month) FROM stm WHERE month LIKE '2030-%')),
+m AS (SELECT coalesce({_fsum('impact')}, 0.0) AS mix FROM mix),
+u AS (SELECT coalesce({_fsum('impact')}, 0.0) AS ut FROM ut)
+SELECT 1 AS step_no, 'plan' AS step, 'absolute' AS kind, plan AS amount, 0.0 AS start_value, plan AS end_value FROM a
+UNION ALL
+SELECT 2, 'service_mix', 'relative', mix, plan, plan + mix FROM a, m
+UNION ALL
+SELECT 3, 'utilisation', 'relative', ut, plan + mix, plan + mix + ut FROM a, m, u
+UNION ALL
+SELECT 4, 'implied_actual', 'total', plan + mix + ut, 0.0, plan + mix + ut FROM a, m, u"""
+
+
+def _kpi_row(kpi: str, ya: str, yb: str, ff: str, fb: str, dm: bool, gap: bool) -> str:
+    var = (lambda a, b: f"CASE WHEN {b} = 0 THEN NULL ELSE ({a} - {b}) / abs({b}) * 100.0 END") if dm else \
+        (lambda a, b: f"CASE WHEN {b} > 0 THEN ({a} - {b}) / {b} * 100.0 END")
+    g = (f"({_div(ya, 'turnover_ya')} - {_div(yb, 'turnover_yb')}) * 100.0" if gap else "NULL::DOUBLE")
+    return (f"SELECT '{kpi}' AS kpi, {ya}::DOUBLE AS ytd_actual, {yb}::DOUBLE AS ytd_budget, "
+            f"({var(ya, yb)})::DOUBLE AS ytd_variance, {ff}::DOUBLE AS fy_forecast, {fb}::DOUBLE AS fy_budget, "
+            f"({var(ff, fb)})::DOUBLE AS fy_variance, ({g})::DOUBLE AS margin_gap_points FROM one")
+
+
+_KPI_LINES = ("turnover", "service_rev", "other_rev", "commission", "gross_profit", "reported_ebitda", "delivery_margin")
+
+PNL_KPIS_SQL = f"""
+WITH st AS ({PNL_STATEMENT_SQL}),
+one AS (SELECT {", ".join(f"max(ytd_actual) FILTER (WHERE line = '{ln}') AS {ln}_ya, max(ytd_budget) FILTER (WHERE line = '{ln}') AS {ln}_yb, max(fy_forecast) FILTER (WHERE line = '{ln}') AS {ln}_ff, max(fy_budget) FILTER (WHERE line = '{ln}') AS {ln}_fb" for ln in _KPI_LINES)},
+               coalesce(bool_or(line = 'commission' AND ytd_budget IS NOT NULL), false) AS has_commission
+        FROM st)
+{_kpi_row('turnover', 'turnover_ya', 'turnover_yb', 'turnover_ff', 'turnover_fb', False, False)}
+UNION ALL {_kpi_row('service_rev', 'service_rev_ya', 'service_rev_yb', 'service_rev_ff', 'service_rev_fb', False, False)}
+UNION ALL {_kpi_row('commission', 'other_rev_ya', '(CASE WHEN has_commission THEN commission_yb ELSE other_rev_yb END)', 'NULL', 'NULL', False, False)}
+UNION ALL {_kpi_row('gross_profit', 'gross_profit_ya', 'gross_profit_yb', 'NULL', 'NULL', False, True)}
+UNION ALL {_kpi_row('reported_ebitda', 'reported_ebitda_ya', 'reported_ebitda_yb', 'reported_ebitda_ff', 'reported_ebitda_fb', False, True)}
+UNION ALL {_kpi_row('delivery_margin', 'delivery_margin_ya', 'delivery_margin_yb', 'delivery_margin_ff', 'delivery_margin_fb', True, True)}"""
+
+ADHOC_SQL_SQL = f"""
+WITH v AS ({V_PERSON_UTILISATION_SQL})
+SELECT team, sum(total_hours) AS hours, sum(billable_hours) AS billable_hours,
+       round(sum(billable_hours) / nullif(sum(total_hours), 0) * 100, 1) AS util_pct
+FROM v WHERE month >= '2030-01' GROUP BY team ORDER BY hours DESC, team LIMIT 100"""
+
 REFERENCE_SQL: dict[str, str] = {
     "enriched_entries": ENRICHED_ENTRIES_SQL,
     "current_deals": CURRENT_DEALS_SQL,
@@ -1494,4 +1686,14 @@ REFERENCE_SQL: dict[str, str] = {
     "overspend_impact": OVERSPEND_IMPACT_SQL,
     "revenue_leaks": REVENUE_LEAKS_SQL,
     "billability_vs_target": BILLABILITY_VS_TARGET_SQL,
+    "service_matrix": SERVICE_MATRIX_SQL,
+    "seasonal_forecast": SEASONAL_FORECAST_SQL,
+    "forecast_path": FORECAST_PATH_SQL,
+    "driver_scenarios": DRIVER_SCENARIOS_SQL,
+    "pnl_statement": PNL_STATEMENT_SQL,
+    "pnl_scenarios": PNL_SCENARIOS_SQL,
+    "plan_scenarios": PLAN_SCENARIOS_SQL,
+    "variance_bridge": VARIANCE_BRIDGE_SQL,
+    "pnl_kpis": PNL_KPIS_SQL,
+    "adhoc_sql": ADHOC_SQL_SQL,
 }
