@@ -203,11 +203,11 @@ class Model:
     # ---- plans ------------------------------------------------------------
     @cached_property
     def plan_budget_monthly(self) -> DataFrame:
-        return workbook.plan_budget_monthly(self.tables.plan_cells, self.settings)
+        return self._stored("plan_budget_monthly", workbook.plan_budget_monthly(self.tables.plan_cells, self.settings))
 
     @cached_property
     def plan_people_targets(self) -> DataFrame:
-        return workbook.plan_people_targets(self.tables.plan_cells, self.settings)
+        return self._stored("plan_people_targets", workbook.plan_people_targets(self.tables.plan_cells, self.settings))
 
     @cached_property
     def plan_scenarios(self) -> DataFrame:
@@ -215,7 +215,7 @@ class Model:
 
     @cached_property
     def prepaid_balances(self) -> DataFrame:
-        return workbook.prepaid_balances(self.tables.plan_cells, self.tables.companies)
+        return self._stored("prepaid_balances", workbook.prepaid_balances(self.tables.plan_cells, self.tables.companies))
 
     @cached_property
     def budget_people(self) -> DataFrame:
@@ -223,7 +223,7 @@ class Model:
 
     @cached_property
     def blended_targets(self) -> DataFrame:
-        return plan_people_ops.blended_targets(self.budget_people, self.plan_people_targets, self.settings)
+        return self._stored("blended_targets", plan_people_ops.blended_targets(self.budget_people, self.plan_people_targets, self.settings))
 
     # ---- allocation -------------------------------------------------------
     @cached_property
@@ -239,7 +239,9 @@ class Model:
 
     @cached_property
     def client_totals(self) -> DataFrame:
-        return allocation.client_totals(self.client_report, self.ledger_by_budget, self.prepaid_balances)
+        return self._stored(
+            "client_totals", allocation.client_totals(self.client_report, self.ledger_by_budget, self.prepaid_balances)
+        )
 
     # ---- budgets ----------------------------------------------------------
     @cached_property
