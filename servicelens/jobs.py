@@ -192,84 +192,104 @@ def billability_entries(spark: SparkSession, root: str) -> DataFrame:
 # ---- audits ----------------------------------------------------------------------
 
 def entry_hygiene(spark: SparkSession, root: str) -> DataFrame:
+    """Share of entries with no note, zero hours, no approval or no service type."""
     return _model(spark, root).entry_hygiene
 
 
 def hygiene_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly note compliance over all entries and over entries with hours."""
     return _model(spark, root).hygiene_monthly
 
 
 def hygiene_person(spark: SparkSession, root: str) -> DataFrame:
+    """Per person and team: entries, missing notes, note percentage, zero-hour and unapproved entries."""
     return _model(spark, root).hygiene_person
 
 
 def person_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per person, team and month: note compliance on entries with hours, effort and utilisation."""
     return _model(spark, root).person_scorecard
 
 
 def overspend_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Time booked on non-billable overspend services: totals and the ten deals with most hours."""
     return _model(spark, root).overspend_entries
 
 
 def budget_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Open client budgets with no budget set, or a placeholder budget already past ten worked hours."""
     return _model(spark, root).budget_audit
 
 
 def missing_service_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per deal: entries logged on services with no service type."""
     return _model(spark, root).missing_service_type
 
 
 def pso_health(spark: SparkSession, root: str) -> DataFrame:
+    """Packaged onboarding budgets: burn, ordered issue list, severity and active span."""
     return _model(spark, root).pso_health
 
 
 def missing_overspend(spark: SparkSession, root: str) -> DataFrame:
+    """Open external budgets with billable T&M work but no non-billable overspend line."""
     return _model(spark, root).missing_overspend
 
 
 def closed_with_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Time logged on client budgets after the day they were closed."""
     return _model(spark, root).closed_with_activity
 
 
 def stale_budgets(spark: SparkSession, root: str) -> DataFrame:
+    """Open budgets with worked time and no activity for over thirty days, graded."""
     return _model(spark, root).stale_budgets
 
 
 def wrong_unit_services(spark: SparkSession, root: str) -> DataFrame:
+    """Live T&M services of open budgets measured in pieces instead of hours."""
     return _model(spark, root).wrong_unit_services
 
 
 def wrong_billing_services(spark: SparkSession, root: str) -> DataFrame:
+    """Live services of open budgets named as overspend or out-of-scope work but billable."""
     return _model(spark, root).wrong_billing_services
 
 
 def data_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row of headline data-quality figures across all audits and burn flags."""
     return _model(spark, root).data_health_summary
 
 
 def pso_economics(spark: SparkSession, root: str) -> DataFrame:
+    """Packaged onboarding programme: counts, overruns, revenue over cost, free hours, lost revenue."""
     return _model(spark, root).pso_economics
 
 
 def lifecycle_issues(spark: SparkSession, root: str) -> DataFrame:
+    """One list of closed-with-activity, stale and missing-overspend budgets."""
     return _model(spark, root).lifecycle_issues
 
 
 # ---- ranked lists -------------------------------------------------------------------
 
 def worst_overruns(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen red budgets with the highest hours burn."""
     return _model(spark, root).worst_overruns
 
 
 def loss_making_clients(spark: SparkSession, root: str) -> DataFrame:
+    """External clients with real effort that lose money, largest loss first."""
     return _model(spark, root).loss_making_clients
 
 
 def near_budget_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Undelivered budgets burning 85 to 95 percent of their hours, and a count of the rest."""
     return _model(spark, root).near_budget_alerts
 
 
 def revenue_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Clients whose effective rate is below their cost per hour or the target effective rate."""
     return _model(spark, root).revenue_leaks
 
 
@@ -285,90 +305,112 @@ def executive_digest(spark: SparkSession, root: str) -> DataFrame:
 # ---- period analytics -------------------------------------------------------------------
 
 def scope_creep(spark: SparkSession, root: str) -> DataFrame:
+    """Budgets active in the period with real budgets and worked hours, with their all-time burn."""
     return _model(spark, root).scope_creep
 
 
 def person_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per person over the period: utilisation, effective rate, margin and gaps to benchmarks."""
     return _model(spark, root).person_period
 
 
 def people_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly and period utilisation, headcount and rates for all people against plan targets."""
     return _model(spark, root).people_trend
 
 
 def service_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per service type over the period: rates, margin and pooled benchmarks, internal types excluded."""
     return _model(spark, root).service_period
 
 
 def client_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per external client over the period: rates, margin, billable share and flags."""
     return _model(spark, root).client_period
 
 
 def people_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Person-by-month utilisation grid with a pooled row per month."""
     return _model(spark, root).people_matrix
 
 
 def service_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Service-type-by-month effective rate with a pooled series."""
     return _model(spark, root).service_trend
 
 
 def service_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Service-type-by-month revenue grid with a total row, scaled within each month."""
     return _model(spark, root).service_matrix
 
 
 def billability_vs_target(spark: SparkSession, root: str) -> DataFrame:
+    """Per person with non-billable entries: share, billable percentage and gap to target."""
     return _model(spark, root).billability_vs_target
 
 
 def nonbillable_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Non-billable hours from person to client and type to deal, with shares."""
     return _model(spark, root).nonbillable_drilldown
 
 
 def quadrants(spark: SparkSession, root: str) -> DataFrame:
+    """Clients and service types in revenue-by-margin quadrants cut at the upper median."""
     return _model(spark, root).quadrants
 
 
 def time_sinks(spark: SparkSession, root: str) -> DataFrame:
+    """Clients whose effective rate is below the company's pooled effective rate."""
     return _model(spark, root).time_sinks
 
 
 def client_deal_health(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each client's budgets flagged amber or red, beside period revenue."""
     return _model(spark, root).client_deal_health
 
 
 def overspend_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per service type: overspend on active budgets priced at the type's effective rate."""
     return _model(spark, root).overspend_impact
 
 
 def trajectory(spark: SparkSession, root: str) -> DataFrame:
+    """Per person: first-to-last move of monthly utilisation and effective rate, with a verdict."""
     return _model(spark, root).trajectory
 
 
 def trajectory_density(spark: SparkSession, root: str) -> DataFrame:
+    """Per person: weighted density of monthly utilisation and rate points on a 41 by 41 grid."""
     return _model(spark, root).trajectory_density
 
 
 def margin_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change of utilisation, rate, cost and revenue, marked better or worse."""
     return _model(spark, root).margin_drivers
 
 
 def top_contributors(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: the service type and client with the highest revenue and their share."""
     return _model(spark, root).top_contributors
 
 
 def driver_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's drivers scored against the period mean."""
     return _model(spark, root).driver_scores
 
 
 def revenue_pareto(spark: SparkSession, root: str) -> DataFrame:
+    """Clients by period revenue with cumulative share and the 80 percent rank."""
     return _model(spark, root).revenue_pareto
 
 
 def efficiency_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """People on the utilisation-efficiency envelope."""
     return _model(spark, root).efficiency_frontier
 
 
 def filter_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Values the dashboard filters offer: teams and the latest month with data."""
     return digest.filter_domains(_model(spark, root).te)
 
 
@@ -382,10 +424,12 @@ def plan_budget_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plan_people_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Staff sheet of each plan workbook: billability and rate targets, new-hire flags."""
     return _model(spark, root).plan_people_targets
 
 
 def budget_people(spark: SparkSession, root: str) -> DataFrame:
+    """Plan staff names matched to people who logged time."""
     return _model(spark, root).budget_people
 
 
@@ -397,26 +441,32 @@ def prepaid_balances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plan_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Each plan month as read and with planned new hires added."""
     return _model(spark, root).plan_scenarios
 
 
 def blended_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Rate-weighted target utilisation and effective rate per plan year."""
     return _model(spark, root).blended_targets
 
 
 def pnl_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Current-year P&L: closed months keep actuals, open months take scaled budget."""
     return _model(spark, root).pnl_forecast
 
 
 def pnl_statement(spark: SparkSession, root: str) -> DataFrame:
+    """P&L statement per line, year to date and full year against budget."""
     return _model(spark, root).pnl_statement
 
 
 def pnl_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline P&L indicators against budget."""
     return _model(spark, root).pnl_kpis
 
 
 def pnl_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """EBITDA paths and full-year gaps under hours, utilisation and rate scenarios."""
     return _model(spark, root).pnl_scenarios
 
 
@@ -426,70 +476,87 @@ def overlay_actuals(spark: SparkSession, root: str, edits: DataFrame) -> DataFra
 
 
 def yoy_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Staff cost and hours to date against the same months of the prior year."""
     return _model(spark, root).yoy_to_date
 
 
 def yoy_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and cost of the current and prior year per month number."""
     return _model(spark, root).yoy_monthly
 
 
 def seasonal_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Year-end cost and revenue from the trailing run rate scaled by seasonality."""
     return _model(spark, root).seasonal_forecast
 
 
 def run_rate_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Year-end revenue and cost from the last three complete months, with high, low and trend."""
     return _model(spark, root).run_rate_forecast
 
 
 def forecast_path(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly actual-then-forecast revenue with cumulative value, plan and year-end gap."""
     return _model(spark, root).forecast_path
 
 
 def driver_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Year-end revenue, cost and margin under hours, utilisation and rate scenarios."""
     return _model(spark, root).driver_scenarios
 
 
 def scenario_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Starting values for scenario sliders over complete months since plan start."""
     return _model(spark, root).scenario_defaults
 
 
 def financial_vs_plan_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Plan revenue and margin percent beside each month's actuals."""
     return _model(spark, root).financial_vs_plan_monthly
 
 
 def plan_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Period revenue and margin against the plan, the last partial month left out."""
     return _model(spark, root).plan_vs_actual
 
 
 def variance_service_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue impact per service type of its rate against the target rate."""
     return _model(spark, root).variance_service_mix
 
 
 def variance_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue impact per planned person of actual against target utilisation."""
     return _model(spark, root).variance_utilisation
 
 
 def variance_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Plan revenue to implied actual through service-mix and utilisation impacts."""
     return _model(spark, root).variance_bridge
 
 
 def margin_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's change in gross margin split into volume, rate, cost and residual."""
     return _model(spark, root).margin_bridge
 
 
 def bridge_by_service(spark: SparkSession, root: str) -> DataFrame:
+    """Per month pair: service types with the largest billable-hour and revenue changes."""
     return _model(spark, root).bridge_by_service
 
 
 def bridge_by_person(spark: SparkSession, root: str) -> DataFrame:
+    """Per month pair: people with the largest billable-hour and cost changes."""
     return _model(spark, root).bridge_by_person
 
 
 def bridge_rate_by_person(spark: SparkSession, root: str) -> DataFrame:
+    """Per month pair: people whose rate change moved revenue most."""
     return _model(spark, root).bridge_rate_by_person
 
 
 def bridge_mix_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Per person and month pair: service types where hours shifted most."""
     return _model(spark, root).bridge_mix_shifts
 
 
@@ -502,31 +569,37 @@ def _views(spark: SparkSession, root: str) -> Model:
 
 
 def v_monthly_financial(spark: SparkSession, root: str) -> DataFrame:
+    """SQL view: hours, staff cost and utilisation per month."""
     _views(spark, root)
     return spark.table("v_monthly_financial")
 
 
 def v_person_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """SQL view: per person name, team and month, hours, utilisation and cost per hour."""
     _views(spark, root)
     return spark.table("v_person_utilisation")
 
 
 def v_service_type_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """SQL view: per service type, hours, cost, entry revenue and hourly rates."""
     _views(spark, root)
     return spark.table("v_service_type_metrics")
 
 
 def v_deal_budget(spark: SparkSession, root: str) -> DataFrame:
+    """SQL view: client budgets with burns and flags."""
     _views(spark, root)
     return spark.table("v_deal_budget")
 
 
 def v_client_profitability(spark: SparkSession, root: str) -> DataFrame:
+    """SQL view: per client name, hours, cost, revenue, margin and rates."""
     _views(spark, root)
     return spark.table("v_client_profitability")
 
 
 def v_hygiene(spark: SparkSession, root: str) -> DataFrame:
+    """SQL view: per person name, team and month, note compliance counts."""
     _views(spark, root)
     return spark.table("v_hygiene")
 
