@@ -56,7 +56,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
         F.first("shingles").alias("shingles"), F.first("labels").alias("labels"),
     )
-    prefixes = texts.select("node", F.explode("labels").alias("label"))
+    prefixes = texts.where("shingles > 0").select("node", F.explode("labels").alias("label"))
     shared = prefixes.groupBy("label").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     families = components(prefixes.join(shared, "label").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     compared = stored(_compare(rows, families, texts.drop("labels"), threshold), "links")
