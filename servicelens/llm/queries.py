@@ -11,7 +11,7 @@ from servicelens.llm.tokens import tokenizer_file
 from servicelens.session import run_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-WORD_TEXT_END = 49407
+RANKS, TEXT_END = "byte_bpe_50k.tiktoken", 50256
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -36,7 +36,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def training_shards(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents as shards in training order and tells where each part of each document lies."""
     return training_order.write_in_training_order(
-        read_documents(spark, root), run_dir(spark, "training-shards"), tokenizer_file(WORD_VOCABULARY), WORD_TEXT_END
+        read_documents(spark, root), run_dir(spark, "training-shards"), tokenizer_file(RANKS), TEXT_END
     )
 
 
@@ -110,7 +110,7 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy, whose last quarter is the next document's start."""
     docs = read_documents(spark, root)
     known = stored(fingerprints.lexicon(docs), "lexicon")
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = fingerprints.with_next(fingerprints.fingerprints(docs, known), ["text", "hashes"], blocks)
     n, cut = F.length("text"), F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next.text", F.lit(1), cut))

@@ -12,13 +12,16 @@ that exact for the two kinds of vocabulary used here:
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 from functools import lru_cache
 
+import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 600_000
+MEMO_WORDS = 150_000
 _MARK = "<|endoftext|>"
 
 
@@ -60,7 +63,7 @@ class WordEncoder:
         return self._parts(text.replace("\n", " ").split(" "))
 
     def _whole(self, text: str) -> bytes:
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _parts(self, parts: list[str]) -> bytes:
         memo = self.memo
@@ -72,17 +75,22 @@ class WordEncoder:
             memo.clear()
         new = [p for p in dict.fromkeys(parts) if p not in memo]
         # One call for all new words, with a mark between them that no word contains.
-        ids = self.tokenizer.encode(
-            _MARK.join([p if not self.spaced or p[:1] == "\n" else f" {p}" for p in new]), add_special_tokens=False
-        ).ids
-        begin = 0
-        for p in new[:-1]:
-            end = ids.index(self.mark, begin)
-            memo[p] = _packed(ids[begin:end])
-            begin = end + 1
-        memo[new[-1]] = _packed(ids[begin:])
+        joined = _MARK.join([p if not self.spaced or p[:1] == "\n" else f" {p}" for p in new])
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        content, begin = ids.tobytes(), 0
+        for p, end in zip(new, [*(4 * np.flatnonzero(ids == self.mark)).tolist(), len(content)]):
+            memo[p] = content[begin:end]
+            begin = end + 4
         return b"".join(map(memo.__getitem__, parts))
 
 
-def _packed(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+# How the text is split before merging; rank files do not say it themselves.
+RANK_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=1)
+def rank_encoder(ranks: str) -> tiktoken.Encoding:
+    """An encoder from the text of a rank file: one token in base 64 and its id on each line."""
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    known = {base64.b64decode(token): int(i) for token, i in pairs}
+    return tiktoken.Encoding("ranks", pat_str=RANK_SPLIT, mergeable_ranks=known, special_tokens={})

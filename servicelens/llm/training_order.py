@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from servicelens.llm.tables import id_and_text, stored
-from servicelens.llm.tokens import word_encoder
+from servicelens.llm.tokens import rank_encoder
 
 RECORD_END = "\0\0"
 
@@ -56,18 +56,19 @@ def stride(length: int) -> int:
 
 
 def write_in_training_order(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int, length: int = 2048, per_shard: int = 8192, key: int = 0
+    docs: DataFrame, path: str, ranks: str, end_id: int, length: int = 2048, per_shard: int = 8192, key: int = 0
 ) -> DataFrame:
     """Writes the shards under ``path`` and returns where each part of each document went.
 
-    One row for each document and sequence that share tokens: ``start`` counts the
+    ``ranks`` is the text of a vocabulary's rank file; its ids and ``end_id`` must fit 16 bits. The result
+    has one row for each document and sequence that share tokens: ``start`` counts the
     document's ids before the part, ``offset`` the sequence's. The documents are read
     twice, first to count tokens, so ``docs`` must give the same partitions each time,
     as stored tables do; a difference ends the job with an error.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs)
-    index = stored(texts.mapInArrow(_counted(tokenizer), "doc_id long, part int, start long, tokens long"), "token-index")
+    index = stored(texts.mapInArrow(_counted(ranks), "doc_id long, part int, start long, tokens long"), "token-index")
     # One row for each input partition: where its sequences begin.
     totals = {r["part"]: r["n"] for r in index.groupBy("part").agg(F.sum("tokens").alias("n")).collect()}
     begins, size = {}, 0
@@ -76,7 +77,7 @@ def write_in_training_order(
         size += -(-totals[part] // length)
 
     slots = texts.mapInArrow(
-        _sequences(tokenizer, end_id, length, totals, begins, size, key), "slot long, record binary"
+        _sequences(ranks, end_id, length, totals, begins, size, key), "slot long, record binary"
     )
     (
         slots.repartitionById(max(1, -(-size // per_shard)), F.floor(F.col("slot") / per_shard).cast("int"))
@@ -128,11 +129,11 @@ def read_in_training_order(spark: SparkSession, path: str, length: int, per_shar
     return files.where(wanted).mapInArrow(records, "slot long, ids array<int>")
 
 
-def _counted(tokenizer: str):
+def _counted(ranks: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, start = rank_encoder(ranks), TaskContext.get().partitionId(), 0
         for batch in batches:
-            tokens = np.array([len(encoder.encode(t.as_py())) // 4 + 1 for t in batch.column(1)], np.int64)
+            tokens = np.array([len(encoder.encode_ordinary(t.as_py())) + 1 for t in batch.column(1)], np.int64)
             starts = start + np.cumsum(tokens) - tokens
             start += int(tokens.sum())
             yield pa.RecordBatch.from_arrays(
@@ -143,20 +144,15 @@ def _counted(tokenizer: str):
     return count
 
 
-def _sequences(tokenizer: str, end_id: int, length: int, totals: dict, begins: dict, size: int, key: int):
-    end = end_id.to_bytes(4, "little")
-
+def _sequences(ranks: str, end_id: int, length: int, totals: dict, begins: dict, size: int, key: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = rank_encoder(ranks), TaskContext.get().partitionId()
         number, read, kept = begins.get(part, 0), 0, np.empty(0, "<u2")
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
-                some = b"".join([encoder.encode(t.as_py()) + end for t in batch.column(1)[low : low + 500]])
-                ids = np.frombuffer(some, "<u4")
-                if len(ids) and ids.max() >= 1 << 16:
-                    raise ValueError("the vocabulary has ids beyond 16 bits")
-                read += len(ids)
-                kept = np.concatenate([kept, ids.astype("<u2")])
+                some = [np.array([*encoder.encode_ordinary(t.as_py()), end_id], "<u2") for t in batch.column(1)[low : low + 500]]
+                read += sum(map(len, some))
+                kept = np.concatenate([kept, *some])
                 whole = len(kept) // length
                 yield from _slotted(kept[: whole * length].reshape(whole, length), number, size, key)
                 number, kept = number + whole, kept[whole * length :]
