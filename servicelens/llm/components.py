@@ -21,9 +21,11 @@ def components(edges: DataFrame) -> DataFrame:
     while (state := now.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(20,0)"))).first()) != before:
         before = state
         both = now.select(F.col("low").alias("node"), F.col("high").alias("other")).union(now.select("high", "low"))
+        # Stored, so that both sides of the join are shuffled anew and Spark can split a hub's rows.
         least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+        least = stored(least, "edges")
         up = both.where("other > node").join(least, "node").select(F.col("least").alias("low"), F.col("other").alias("high")).distinct()
-        least = up.groupBy("high").agg(F.min("low").alias("least"))
+        least = stored(up.groupBy("high").agg(F.min("low").alias("least")), "edges")
         down = up.join(least, "high").where("low <> least").select(F.col("least").alias("low"), F.col("low").alias("high"))
         now = stored(down.union(least.select("least", "high")).distinct(), "edges")
     return now.select(F.col("high").alias("node"), F.col("low").alias("component")).union(

@@ -123,7 +123,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            if len(getattr(own, "scores", ())) > 600_000:
+            if len(getattr(own, "scores", ())) > 150_000:
                 del own.scores
             out = [own.predict(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(

@@ -108,7 +108,7 @@ class _WordHashes(dict):
     """A number for each word, kept while the worker lives."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 600_000:
+        if len(self) > 150_000:
             self.clear()
         self[word] = out = int.from_bytes(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest())
         return out
