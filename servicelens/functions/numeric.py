@@ -9,10 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sums of fractional money are taken in millionths held in a long, so the
-# result does not depend on the order in which partitions are combined.
-_MICROS = 1_000_000.0
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -63,7 +59,7 @@ def minutes_to_hours(minutes) -> Column:
 
 def fsum(c) -> Column:
     """Order-independent sum of a fractional column (null when all inputs are null)."""
-    return F.sum(F.floor(_col(c) * F.lit(_MICROS) + F.lit(0.5))) / F.lit(_MICROS)
+    return F.sum(_col(c).cast("decimal(28,6)")).cast("double")
 
 
 def to_percent(c) -> Column:

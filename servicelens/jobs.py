@@ -8,6 +8,8 @@ the library; see the README for what each one answers.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,67 +25,68 @@ from servicelens.sql import views
 
 
 def _model(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Model:
-    return Model.shared(spark, root, settings)
+    return Model(spark, root, settings)
 
 
 # ---- sources and dimensions ---------------------------------------------------
 
-def enriched_entries(spark: SparkSession, root: str) -> DataFrame:
+def enriched_entries(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Every time entry cleaned, costed and labelled with deal, client, type and team."""
-    return _model(spark, root).te.select(*ENRICHED_COLUMNS)
+    return _model(spark, root, settings).te.select(*ENRICHED_COLUMNS)
 
 
-def current_deals(spark: SparkSession, root: str) -> DataFrame:
+def current_deals(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The newest deal snapshot, one row per deal, with money, hours and budget predicates."""
-    return _model(spark, root).current_deals
+    return _model(spark, root, settings).current_deals
 
 
-def service_dimension(spark: SparkSession, root: str) -> DataFrame:
+def service_dimension(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each service with its type, current deal and client, billing codes and flags."""
-    return _model(spark, root).service_dim
+    return _model(spark, root, settings).service_dim
 
 
-def dominant_service_type(spark: SparkSession, root: str) -> DataFrame:
+def dominant_service_type(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each deal's most frequent service type."""
-    return _model(spark, root).dominant_service_type
+    return _model(spark, root, settings).dominant_service_type
 
 
-def ledger_by_month(spark: SparkSession, root: str) -> DataFrame:
+def ledger_by_month(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Recognized revenue, invoiced, cost and profit per month from the ledger feed."""
-    return _model(spark, root).ledger_by_month
+    return _model(spark, root, settings).ledger_by_month
 
 
-def ledger_by_budget(spark: SparkSession, root: str) -> DataFrame:
+def ledger_by_budget(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Recognized revenue and invoiced per budget and month, labelled with deal and client."""
-    return _model(spark, root).ledger_by_budget
+    return _model(spark, root, settings).ledger_by_budget
 
 
-def ledger_by_service_type(spark: SparkSession, root: str) -> DataFrame:
+def ledger_by_service_type(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Recognized revenue and cost per service-type name and month."""
-    return _model(spark, root).ledger_by_service_type
+    return _model(spark, root, settings).ledger_by_service_type
 
 
-def clean_bookings(spark: SparkSession, root: str) -> DataFrame:
+def clean_bookings(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Planned bookings with hours and the client reached through the project."""
-    return _model(spark, root).clean_bookings
+    return _model(spark, root, settings).clean_bookings
 
 
-def table_validation(spark: SparkSession, root: str) -> DataFrame:
+def table_validation(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Emptiness, repeated ids and negative durations per fetched table, logged as warnings."""
-    return audits.report_validation(spark, _model(spark, root).table_validation())
+    return audits.report_validation(spark, _model(spark, root, settings).table_validation())
 
 
 SNAPSHOT_ENDPOINTS = ("time_entries", "services", "deals", "bookings", "revenue_reports")
 
 
-def snapshot_store(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+def snapshot_store(spark: SparkSession, root: str, store_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Land the fetched tables in the dated store and list its partitions.
 
     Deals keep their own snapshot dates; the other endpoints are stored under
     the fetch day. Rerunning replaces only the partitions it writes.
     """
-    m = _model(spark, root)
-    target = store_dir or f"{shared_dir(spark)}/snapshot_store"
+    m = _model(spark, root, settings)
+    # One store for each input folder, so that no folder replaces another's days.
+    target = store_dir or f"{shared_dir(spark)}/snapshot_store/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
     t = m.tables
     fetch_day = m.settings.as_of
     for ep in SNAPSHOT_ENDPOINTS:
@@ -94,208 +97,208 @@ def snapshot_store(spark: SparkSession, root: str, store_dir: str | None = None)
 
 # ---- base marts -----------------------------------------------------------------
 
-def financial_monthly(spark: SparkSession, root: str) -> DataFrame:
+def financial_monthly(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Monthly hours, staff cost, ledger revenue and invoiced, margins and utilisation."""
-    return _model(spark, root).financial_monthly
+    return _model(spark, root, settings).financial_monthly
 
 
-def financial_totals(spark: SparkSession, root: str) -> DataFrame:
+def financial_totals(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """All-time and current-year revenue, cost and margin, and budget counts."""
-    return _model(spark, root).financial_totals
+    return _model(spark, root, settings).financial_totals
 
 
-def people_summary(spark: SparkSession, root: str) -> DataFrame:
+def people_summary(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person and team: effort, cost, utilisation and cost per hour."""
-    return _model(spark, root).people_summary
+    return _model(spark, root, settings).people_summary
 
 
-def team_summary(spark: SparkSession, root: str) -> DataFrame:
+def team_summary(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per team: people, effort, cost, utilisation and cost per hour."""
-    return _model(spark, root).team_summary
+    return _model(spark, root, settings).team_summary
 
 
-def people_monthly(spark: SparkSession, root: str) -> DataFrame:
+def people_monthly(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person, team and month: effort, cost, entry revenue and utilisation."""
-    return _model(spark, root).people_monthly
+    return _model(spark, root, settings).people_monthly
 
 
-def person_revenue(spark: SparkSession, root: str) -> DataFrame:
+def person_revenue(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Recognized revenue allocated to people, reconciled to company revenue per month."""
-    return _model(spark, root).person_revenue.drop("cost")
+    return _model(spark, root, settings).person_revenue.drop("cost")
 
 
-def service_type_rates(spark: SparkSession, root: str) -> DataFrame:
+def service_type_rates(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per service type: effort, cost, entry revenue and hourly rates."""
-    return _model(spark, root).service_type_rates
+    return _model(spark, root, settings).service_type_rates
 
 
-def service_type_monthly(spark: SparkSession, root: str) -> DataFrame:
+def service_type_monthly(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per service type and month: effort, cost and revenue preferring the type ledger."""
-    return _model(spark, root).service_type_monthly
+    return _model(spark, root, settings).service_type_monthly
 
 
-def client_report(spark: SparkSession, root: str) -> DataFrame:
+def client_report(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per client: effort, people, deal revenue and cost, margins, rates and burning budgets."""
-    return _model(spark, root).client_report
+    return _model(spark, root, settings).client_report
 
 
-def client_totals(spark: SparkSession, root: str) -> DataFrame:
+def client_totals(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per client: recognized or deal revenue, margin, rates and the prepaid adjustment."""
-    return _model(spark, root).client_totals
+    return _model(spark, root, settings).client_totals
 
 
-def client_monthly(spark: SparkSession, root: str) -> DataFrame:
+def client_monthly(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per client and month: effort, cost and revenue preferring the recognized ledger."""
-    return _model(spark, root).client_monthly
+    return _model(spark, root, settings).client_monthly
 
 
-def deal_monthly(spark: SparkSession, root: str) -> DataFrame:
+def deal_monthly(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Hours per deal and month with each deal's active span."""
-    return _model(spark, root).deal_monthly
+    return _model(spark, root, settings).deal_monthly
 
 
-def person_service_monthly(spark: SparkSession, root: str) -> DataFrame:
+def person_service_monthly(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person, service type and month: billable and non-billable hours."""
-    return _model(spark, root).person_service_monthly
+    return _model(spark, root, settings).person_service_monthly
 
 
-def deals_summary(spark: SparkSession, root: str) -> DataFrame:
+def deals_summary(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per deal and type: effort, with recognized revenue and invoiced split by billable share."""
-    return _model(spark, root).deals_summary
+    return _model(spark, root, settings).deals_summary
 
 
-def overbudget(spark: SparkSession, root: str) -> DataFrame:
+def overbudget(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Burn, flag, overspend, dominant type and prepaid flag per client budget."""
-    return _model(spark, root).overbudget
+    return _model(spark, root, settings).overbudget
 
 
-def flag_distribution(spark: SparkSession, root: str) -> DataFrame:
+def flag_distribution(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Budgets per burn flag."""
-    return _model(spark, root).flag_distribution
+    return _model(spark, root, settings).flag_distribution
 
 
-def service_type_overbudget(spark: SparkSession, root: str) -> DataFrame:
+def service_type_overbudget(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Budget burn per dominant service type."""
-    return _model(spark, root).service_type_overbudget
+    return _model(spark, root, settings).service_type_overbudget
 
 
-def rate_card_actions(spark: SparkSession, root: str) -> DataFrame:
+def rate_card_actions(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Uplift per price point of billable T&M services priced under the target rate."""
-    return _model(spark, root).rate_card_actions
+    return _model(spark, root, settings).rate_card_actions
 
 
-def billability_entries(spark: SparkSession, root: str) -> DataFrame:
+def billability_entries(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Entries with hours but no billable time, for the billability review."""
-    return _model(spark, root).billability_entries
+    return _model(spark, root, settings).billability_entries
 
 
 # ---- audits ----------------------------------------------------------------------
 
-def entry_hygiene(spark: SparkSession, root: str) -> DataFrame:
+def entry_hygiene(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Share of entries with no note, zero hours, no approval or no service type."""
-    return _model(spark, root).entry_hygiene
+    return _model(spark, root, settings).entry_hygiene
 
 
-def hygiene_monthly(spark: SparkSession, root: str) -> DataFrame:
+def hygiene_monthly(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Monthly note compliance over all entries and over entries with hours."""
-    return _model(spark, root).hygiene_monthly
+    return _model(spark, root, settings).hygiene_monthly
 
 
-def hygiene_person(spark: SparkSession, root: str) -> DataFrame:
+def hygiene_person(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person and team: entries, missing notes, note percentage, zero-hour and unapproved entries."""
-    return _model(spark, root).hygiene_person
+    return _model(spark, root, settings).hygiene_person
 
 
-def person_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def person_scorecard(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person, team and month: note compliance on entries with hours, effort and utilisation."""
-    return _model(spark, root).person_scorecard
+    return _model(spark, root, settings).person_scorecard
 
 
-def overspend_entries(spark: SparkSession, root: str) -> DataFrame:
+def overspend_entries(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Time booked on non-billable overspend services: totals and the ten deals with most hours."""
-    return _model(spark, root).overspend_entries
+    return _model(spark, root, settings).overspend_entries
 
 
-def budget_audit(spark: SparkSession, root: str) -> DataFrame:
+def budget_audit(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Open client budgets with no budget set, or a placeholder budget already past ten worked hours."""
-    return _model(spark, root).budget_audit
+    return _model(spark, root, settings).budget_audit
 
 
-def missing_service_type(spark: SparkSession, root: str) -> DataFrame:
+def missing_service_type(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per deal: entries logged on services with no service type."""
-    return _model(spark, root).missing_service_type
+    return _model(spark, root, settings).missing_service_type
 
 
-def pso_health(spark: SparkSession, root: str) -> DataFrame:
+def pso_health(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Packaged onboarding budgets: burn, ordered issue list, severity and active span."""
-    return _model(spark, root).pso_health
+    return _model(spark, root, settings).pso_health
 
 
-def missing_overspend(spark: SparkSession, root: str) -> DataFrame:
+def missing_overspend(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Open external budgets with billable T&M work but no non-billable overspend line."""
-    return _model(spark, root).missing_overspend
+    return _model(spark, root, settings).missing_overspend
 
 
-def closed_with_activity(spark: SparkSession, root: str) -> DataFrame:
+def closed_with_activity(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Time logged on client budgets after the day they were closed."""
-    return _model(spark, root).closed_with_activity
+    return _model(spark, root, settings).closed_with_activity
 
 
-def stale_budgets(spark: SparkSession, root: str) -> DataFrame:
+def stale_budgets(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Open budgets with worked time and no activity for over thirty days, graded."""
-    return _model(spark, root).stale_budgets
+    return _model(spark, root, settings).stale_budgets
 
 
-def wrong_unit_services(spark: SparkSession, root: str) -> DataFrame:
+def wrong_unit_services(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Live T&M services of open budgets measured in pieces instead of hours."""
-    return _model(spark, root).wrong_unit_services
+    return _model(spark, root, settings).wrong_unit_services
 
 
-def wrong_billing_services(spark: SparkSession, root: str) -> DataFrame:
+def wrong_billing_services(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Live services of open budgets named as overspend or out-of-scope work but billable."""
-    return _model(spark, root).wrong_billing_services
+    return _model(spark, root, settings).wrong_billing_services
 
 
-def data_health_summary(spark: SparkSession, root: str) -> DataFrame:
+def data_health_summary(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """One row of headline data-quality figures across all audits and burn flags."""
-    return _model(spark, root).data_health_summary
+    return _model(spark, root, settings).data_health_summary
 
 
-def pso_economics(spark: SparkSession, root: str) -> DataFrame:
+def pso_economics(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Packaged onboarding programme: counts, overruns, revenue over cost, free hours, lost revenue."""
-    return _model(spark, root).pso_economics
+    return _model(spark, root, settings).pso_economics
 
 
-def lifecycle_issues(spark: SparkSession, root: str) -> DataFrame:
+def lifecycle_issues(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """One list of closed-with-activity, stale and missing-overspend budgets."""
-    return _model(spark, root).lifecycle_issues
+    return _model(spark, root, settings).lifecycle_issues
 
 
 # ---- ranked lists -------------------------------------------------------------------
 
-def worst_overruns(spark: SparkSession, root: str) -> DataFrame:
+def worst_overruns(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The fifteen red budgets with the highest hours burn."""
-    return _model(spark, root).worst_overruns
+    return _model(spark, root, settings).worst_overruns
 
 
-def loss_making_clients(spark: SparkSession, root: str) -> DataFrame:
+def loss_making_clients(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """External clients with real effort that lose money, largest loss first."""
-    return _model(spark, root).loss_making_clients
+    return _model(spark, root, settings).loss_making_clients
 
 
-def near_budget_alerts(spark: SparkSession, root: str) -> DataFrame:
+def near_budget_alerts(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Undelivered budgets burning 85 to 95 percent of their hours, and a count of the rest."""
-    return _model(spark, root).near_budget_alerts
+    return _model(spark, root, settings).near_budget_alerts
 
 
-def revenue_leaks(spark: SparkSession, root: str) -> DataFrame:
+def revenue_leaks(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Clients whose effective rate is below their cost per hour or the target effective rate."""
-    return _model(spark, root).revenue_leaks
+    return _model(spark, root, settings).revenue_leaks
 
 
-def executive_digest(spark: SparkSession, root: str) -> DataFrame:
+def executive_digest(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Inputs of the executive recap as (section, rank, entity, metric, value)."""
-    m = _model(spark, root)
+    m = _model(spark, root, settings)
     return digest.executive_digest(
         m.pnl_kpis, m.pnl_forecast, m.financial_monthly, m.people_monthly, m.service_period,
         m.overbudget_full, m.client_period, m.settings,
@@ -304,303 +307,303 @@ def executive_digest(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- period analytics -------------------------------------------------------------------
 
-def scope_creep(spark: SparkSession, root: str) -> DataFrame:
+def scope_creep(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Budgets active in the period with real budgets and worked hours, with their all-time burn."""
-    return _model(spark, root).scope_creep
+    return _model(spark, root, settings).scope_creep
 
 
-def person_period(spark: SparkSession, root: str) -> DataFrame:
+def person_period(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person over the period: utilisation, effective rate, margin and gaps to benchmarks."""
-    return _model(spark, root).person_period
+    return _model(spark, root, settings).person_period
 
 
-def people_trend(spark: SparkSession, root: str) -> DataFrame:
+def people_trend(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Monthly and period utilisation, headcount and rates for all people against plan targets."""
-    return _model(spark, root).people_trend
+    return _model(spark, root, settings).people_trend
 
 
-def service_period(spark: SparkSession, root: str) -> DataFrame:
+def service_period(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per service type over the period: rates, margin and pooled benchmarks, internal types excluded."""
-    return _model(spark, root).service_period
+    return _model(spark, root, settings).service_period
 
 
-def client_period(spark: SparkSession, root: str) -> DataFrame:
+def client_period(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per external client over the period: rates, margin, billable share and flags."""
-    return _model(spark, root).client_period
+    return _model(spark, root, settings).client_period
 
 
-def people_matrix(spark: SparkSession, root: str) -> DataFrame:
+def people_matrix(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Person-by-month utilisation grid with a pooled row per month."""
-    return _model(spark, root).people_matrix
+    return _model(spark, root, settings).people_matrix
 
 
-def service_trend(spark: SparkSession, root: str) -> DataFrame:
+def service_trend(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Service-type-by-month effective rate with a pooled series."""
-    return _model(spark, root).service_trend
+    return _model(spark, root, settings).service_trend
 
 
-def service_matrix(spark: SparkSession, root: str) -> DataFrame:
+def service_matrix(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Service-type-by-month revenue grid with a total row, scaled within each month."""
-    return _model(spark, root).service_matrix
+    return _model(spark, root, settings).service_matrix
 
 
-def billability_vs_target(spark: SparkSession, root: str) -> DataFrame:
+def billability_vs_target(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person with non-billable entries: share, billable percentage and gap to target."""
-    return _model(spark, root).billability_vs_target
+    return _model(spark, root, settings).billability_vs_target
 
 
-def nonbillable_drilldown(spark: SparkSession, root: str) -> DataFrame:
+def nonbillable_drilldown(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Non-billable hours from person to client and type to deal, with shares."""
-    return _model(spark, root).nonbillable_drilldown
+    return _model(spark, root, settings).nonbillable_drilldown
 
 
-def quadrants(spark: SparkSession, root: str) -> DataFrame:
+def quadrants(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Clients and service types in revenue-by-margin quadrants cut at the upper median."""
-    return _model(spark, root).quadrants
+    return _model(spark, root, settings).quadrants
 
 
-def time_sinks(spark: SparkSession, root: str) -> DataFrame:
+def time_sinks(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Clients whose effective rate is below the company's pooled effective rate."""
-    return _model(spark, root).time_sinks
+    return _model(spark, root, settings).time_sinks
 
 
-def client_deal_health(spark: SparkSession, root: str) -> DataFrame:
+def client_deal_health(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Share of each client's budgets flagged amber or red, beside period revenue."""
-    return _model(spark, root).client_deal_health
+    return _model(spark, root, settings).client_deal_health
 
 
-def overspend_impact(spark: SparkSession, root: str) -> DataFrame:
+def overspend_impact(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per service type: overspend on active budgets priced at the type's effective rate."""
-    return _model(spark, root).overspend_impact
+    return _model(spark, root, settings).overspend_impact
 
 
-def trajectory(spark: SparkSession, root: str) -> DataFrame:
+def trajectory(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person: first-to-last move of monthly utilisation and effective rate, with a verdict."""
-    return _model(spark, root).trajectory
+    return _model(spark, root, settings).trajectory
 
 
-def trajectory_density(spark: SparkSession, root: str) -> DataFrame:
+def trajectory_density(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person: weighted density of monthly utilisation and rate points on a 41 by 41 grid."""
-    return _model(spark, root).trajectory_density
+    return _model(spark, root, settings).trajectory_density
 
 
-def margin_drivers(spark: SparkSession, root: str) -> DataFrame:
+def margin_drivers(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Month-over-month change of utilisation, rate, cost and revenue, marked better or worse."""
-    return _model(spark, root).margin_drivers
+    return _model(spark, root, settings).margin_drivers
 
 
-def top_contributors(spark: SparkSession, root: str) -> DataFrame:
+def top_contributors(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per month: the service type and client with the highest revenue and their share."""
-    return _model(spark, root).top_contributors
+    return _model(spark, root, settings).top_contributors
 
 
-def driver_scores(spark: SparkSession, root: str) -> DataFrame:
+def driver_scores(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each month's drivers scored against the period mean."""
-    return _model(spark, root).driver_scores
+    return _model(spark, root, settings).driver_scores
 
 
-def revenue_pareto(spark: SparkSession, root: str) -> DataFrame:
+def revenue_pareto(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Clients by period revenue with cumulative share and the 80 percent rank."""
-    return _model(spark, root).revenue_pareto
+    return _model(spark, root, settings).revenue_pareto
 
 
-def efficiency_frontier(spark: SparkSession, root: str) -> DataFrame:
+def efficiency_frontier(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """People on the utilisation-efficiency envelope."""
-    return _model(spark, root).efficiency_frontier
+    return _model(spark, root, settings).efficiency_frontier
 
 
-def filter_domains(spark: SparkSession, root: str) -> DataFrame:
+def filter_domains(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Values the dashboard filters offer: teams and the latest month with data."""
-    return digest.filter_domains(_model(spark, root).te)
+    return digest.filter_domains(_model(spark, root, settings).te)
 
 
 # ---- plans, P&L, forecasts and variance ------------------------------------------------------
 
-def plan_budget_monthly(spark: SparkSession, root: str) -> DataFrame:
+def plan_budget_monthly(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Monthly plan figures per plan year; unexpected row labels are logged."""
-    m = _model(spark, root)
+    m = _model(spark, root, settings)
     workbook.warn_plan_labels(m.tables.plan_cells, m.settings)
     return m.plan_budget_monthly
 
 
-def plan_people_targets(spark: SparkSession, root: str) -> DataFrame:
+def plan_people_targets(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Staff sheet of each plan workbook: billability and rate targets, new-hire flags."""
-    return _model(spark, root).plan_people_targets
+    return _model(spark, root, settings).plan_people_targets
 
 
-def budget_people(spark: SparkSession, root: str) -> DataFrame:
+def budget_people(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Plan staff names matched to people who logged time."""
-    return _model(spark, root).budget_people
+    return _model(spark, root, settings).budget_people
 
 
-def prepaid_balances(spark: SparkSession, root: str) -> DataFrame:
+def prepaid_balances(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Remaining prepaid balance per client; headers naming no company are logged."""
-    m = _model(spark, root)
+    m = _model(spark, root, settings)
     workbook.warn_unmatched_headers(m.tables.plan_cells, m.tables.companies)
     return m.prepaid_balances
 
 
-def plan_scenarios(spark: SparkSession, root: str) -> DataFrame:
+def plan_scenarios(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each plan month as read and with planned new hires added."""
-    return _model(spark, root).plan_scenarios
+    return _model(spark, root, settings).plan_scenarios
 
 
-def blended_targets(spark: SparkSession, root: str) -> DataFrame:
+def blended_targets(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Rate-weighted target utilisation and effective rate per plan year."""
-    return _model(spark, root).blended_targets
+    return _model(spark, root, settings).blended_targets
 
 
-def pnl_forecast(spark: SparkSession, root: str) -> DataFrame:
+def pnl_forecast(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Current-year P&L: closed months keep actuals, open months take scaled budget."""
-    return _model(spark, root).pnl_forecast
+    return _model(spark, root, settings).pnl_forecast
 
 
-def pnl_statement(spark: SparkSession, root: str) -> DataFrame:
+def pnl_statement(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """P&L statement per line, year to date and full year against budget."""
-    return _model(spark, root).pnl_statement
+    return _model(spark, root, settings).pnl_statement
 
 
-def pnl_kpis(spark: SparkSession, root: str) -> DataFrame:
+def pnl_kpis(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Headline P&L indicators against budget."""
-    return _model(spark, root).pnl_kpis
+    return _model(spark, root, settings).pnl_kpis
 
 
-def pnl_scenarios(spark: SparkSession, root: str) -> DataFrame:
+def pnl_scenarios(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """EBITDA paths and full-year gaps under hours, utilisation and rate scenarios."""
-    return _model(spark, root).pnl_scenarios
+    return _model(spark, root, settings).pnl_scenarios
 
 
-def overlay_actuals(spark: SparkSession, root: str, edits: DataFrame) -> DataFrame:
+def overlay_actuals(spark: SparkSession, root: str, edits: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """P&L actuals with saved corrections applied (``edits``: year, line, month_no, amount_text)."""
-    return pnl.overlay_actuals(_model(spark, root).tables.pnl_entries, edits)
+    return pnl.overlay_actuals(_model(spark, root, settings).tables.pnl_entries, edits)
 
 
-def yoy_to_date(spark: SparkSession, root: str) -> DataFrame:
+def yoy_to_date(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Staff cost and hours to date against the same months of the prior year."""
-    return _model(spark, root).yoy_to_date
+    return _model(spark, root, settings).yoy_to_date
 
 
-def yoy_monthly(spark: SparkSession, root: str) -> DataFrame:
+def yoy_monthly(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Revenue and cost of the current and prior year per month number."""
-    return _model(spark, root).yoy_monthly
+    return _model(spark, root, settings).yoy_monthly
 
 
-def seasonal_forecast(spark: SparkSession, root: str) -> DataFrame:
+def seasonal_forecast(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Year-end cost and revenue from the trailing run rate scaled by seasonality."""
-    return _model(spark, root).seasonal_forecast
+    return _model(spark, root, settings).seasonal_forecast
 
 
-def run_rate_forecast(spark: SparkSession, root: str) -> DataFrame:
+def run_rate_forecast(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Year-end revenue and cost from the last three complete months, with high, low and trend."""
-    return _model(spark, root).run_rate_forecast
+    return _model(spark, root, settings).run_rate_forecast
 
 
-def forecast_path(spark: SparkSession, root: str) -> DataFrame:
+def forecast_path(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Monthly actual-then-forecast revenue with cumulative value, plan and year-end gap."""
-    return _model(spark, root).forecast_path
+    return _model(spark, root, settings).forecast_path
 
 
-def driver_scenarios(spark: SparkSession, root: str) -> DataFrame:
+def driver_scenarios(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Year-end revenue, cost and margin under hours, utilisation and rate scenarios."""
-    return _model(spark, root).driver_scenarios
+    return _model(spark, root, settings).driver_scenarios
 
 
-def scenario_defaults(spark: SparkSession, root: str) -> DataFrame:
+def scenario_defaults(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Starting values for scenario sliders over complete months since plan start."""
-    return _model(spark, root).scenario_defaults
+    return _model(spark, root, settings).scenario_defaults
 
 
-def financial_vs_plan_monthly(spark: SparkSession, root: str) -> DataFrame:
+def financial_vs_plan_monthly(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Plan revenue and margin percent beside each month's actuals."""
-    return _model(spark, root).financial_vs_plan_monthly
+    return _model(spark, root, settings).financial_vs_plan_monthly
 
 
-def plan_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+def plan_vs_actual(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Period revenue and margin against the plan, the last partial month left out."""
-    return _model(spark, root).plan_vs_actual
+    return _model(spark, root, settings).plan_vs_actual
 
 
-def variance_service_mix(spark: SparkSession, root: str) -> DataFrame:
+def variance_service_mix(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Revenue impact per service type of its rate against the target rate."""
-    return _model(spark, root).variance_service_mix
+    return _model(spark, root, settings).variance_service_mix
 
 
-def variance_utilisation(spark: SparkSession, root: str) -> DataFrame:
+def variance_utilisation(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Revenue impact per planned person of actual against target utilisation."""
-    return _model(spark, root).variance_utilisation
+    return _model(spark, root, settings).variance_utilisation
 
 
-def variance_bridge(spark: SparkSession, root: str) -> DataFrame:
+def variance_bridge(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Plan revenue to implied actual through service-mix and utilisation impacts."""
-    return _model(spark, root).variance_bridge
+    return _model(spark, root, settings).variance_bridge
 
 
-def margin_bridge(spark: SparkSession, root: str) -> DataFrame:
+def margin_bridge(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each month's change in gross margin split into volume, rate, cost and residual."""
-    return _model(spark, root).margin_bridge
+    return _model(spark, root, settings).margin_bridge
 
 
-def bridge_by_service(spark: SparkSession, root: str) -> DataFrame:
+def bridge_by_service(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per month pair: service types with the largest billable-hour and revenue changes."""
-    return _model(spark, root).bridge_by_service
+    return _model(spark, root, settings).bridge_by_service
 
 
-def bridge_by_person(spark: SparkSession, root: str) -> DataFrame:
+def bridge_by_person(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per month pair: people with the largest billable-hour and cost changes."""
-    return _model(spark, root).bridge_by_person
+    return _model(spark, root, settings).bridge_by_person
 
 
-def bridge_rate_by_person(spark: SparkSession, root: str) -> DataFrame:
+def bridge_rate_by_person(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per month pair: people whose rate change moved revenue most."""
-    return _model(spark, root).bridge_rate_by_person
+    return _model(spark, root, settings).bridge_rate_by_person
 
 
-def bridge_mix_shifts(spark: SparkSession, root: str) -> DataFrame:
+def bridge_mix_shifts(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person and month pair: service types where hours shifted most."""
-    return _model(spark, root).bridge_mix_shifts
+    return _model(spark, root, settings).bridge_mix_shifts
 
 
 # ---- SQL views ------------------------------------------------------------------------------------
 
-def _views(spark: SparkSession, root: str) -> Model:
-    m = _model(spark, root)
+def _views(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Model:
+    m = _model(spark, root, settings)
     views.register_views(spark, m.te.select(*ENRICHED_COLUMNS), m.current_deals, m.tables.companies)
     return m
 
 
-def v_monthly_financial(spark: SparkSession, root: str) -> DataFrame:
+def v_monthly_financial(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """SQL view: hours, staff cost and utilisation per month."""
-    _views(spark, root)
+    _views(spark, root, settings)
     return spark.table("v_monthly_financial")
 
 
-def v_person_utilisation(spark: SparkSession, root: str) -> DataFrame:
+def v_person_utilisation(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """SQL view: per person name, team and month, hours, utilisation and cost per hour."""
-    _views(spark, root)
+    _views(spark, root, settings)
     return spark.table("v_person_utilisation")
 
 
-def v_service_type_metrics(spark: SparkSession, root: str) -> DataFrame:
+def v_service_type_metrics(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """SQL view: per service type, hours, cost, entry revenue and hourly rates."""
-    _views(spark, root)
+    _views(spark, root, settings)
     return spark.table("v_service_type_metrics")
 
 
-def v_deal_budget(spark: SparkSession, root: str) -> DataFrame:
+def v_deal_budget(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """SQL view: client budgets with burns and flags."""
-    _views(spark, root)
+    _views(spark, root, settings)
     return spark.table("v_deal_budget")
 
 
-def v_client_profitability(spark: SparkSession, root: str) -> DataFrame:
+def v_client_profitability(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """SQL view: per client name, hours, cost, revenue, margin and rates."""
-    _views(spark, root)
+    _views(spark, root, settings)
     return spark.table("v_client_profitability")
 
 
-def v_hygiene(spark: SparkSession, root: str) -> DataFrame:
+def v_hygiene(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """SQL view: per person name, team and month, note compliance counts."""
-    _views(spark, root)
+    _views(spark, root, settings)
     return spark.table("v_hygiene")
 
 
@@ -616,9 +619,9 @@ ADHOC_EXAMPLE = """
 """
 
 
-def adhoc_sql(spark: SparkSession, root: str, sql: str = ADHOC_EXAMPLE, limit: int = 100) -> DataFrame:
+def adhoc_sql(spark: SparkSession, root: str, sql: str = ADHOC_EXAMPLE, limit: int = 100, settings: Settings = DEFAULT) -> DataFrame:
     """Run one read-only question over entries, deals and the metric views (at most ``limit`` rows)."""
-    _views(spark, root)
+    _views(spark, root, settings)
     return views.run_readonly_sql(spark, sql, limit)
 
 
@@ -633,8 +636,17 @@ SECTION_EXPORTS = {
                                                "gross_margin", "gm_pct", "util"], True, False),
     "export_financial_plan": ("financial_vs_plan_monthly", ["month", "revenue", "invoiced", "gm_pct", "plan_revenue",
                                                             "plan_margin_pct", "revenue_gap"], True, False),
+    "export_financial_invoiced": ("financial_monthly", ["month", "invoiced", "cost", "invoiced_margin",
+                                                        "invoiced_margin_pct", "hours", "billable_hours",
+                                                        "util"], True, False),
     "export_people": ("people_monthly", ["month", "person_name", "team", "hours", "billable_hours", "util", "cost",
-                                         "entry_revenue"], True, False),
+                                         "entry_revenue"], True, True),
+    "export_scorecard": ("person_scorecard", ["person_id", "team", "month", "entries_nonzero", "with_note", "note_pct",
+                                              "hours", "billable_hours", "util"], False, False),
+    "export_budget_audit": ("budget_audit", ["deal_id", "deal_name", "issue", "worked_hours",
+                                             "budgeted_hours"], False, False),
+    "export_pso_health": ("pso_health", ["deal_id", "deal_name", "burn", "issues", "issue_count",
+                                         "severity"], False, False),
     "export_services": ("service_type_rates", ["service_type", "hours", "billable_hours", "cost", "revenue", "acph",
                                                "arph", "margin_per_hour"], False, False),
     "export_service_monthly": ("service_type_monthly", ["service_type", "month", "hours", "billable_hours", "cost",
@@ -648,7 +660,7 @@ SECTION_EXPORTS = {
     "export_lifecycle": ("lifecycle_issues", ["issue_type", "deal_id", "deal_name", "hours", "days_inactive", "burn",
                                               "severity", "issue"], False, False),
     "export_hygiene": ("hygiene_person", ["person_name", "team", "entries", "missing_notes", "note_pct", "zero_hours",
-                                          "unapproved"], False, True),
+                                          "unapproved"], False, False),
     "export_billability": ("billability_entries", ["entry_date", "month", "person_name", "team", "hours", "deal_name",
                                                    "client_name", "service_type", "note"], True, True),
 }
@@ -670,9 +682,9 @@ def export_section(m: Model, section: str, start: str | None = None, end: str |
 
 
 def report_csv_exports(spark: SparkSession, root: str, out_dir: str | None = None,
-                       teams: list[str] | None = None) -> DataFrame:
+                       teams: list[str] | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Write the command-line reports and the section exports (over the analysis period) as headed CSV."""
-    m = _model(spark, root)
+    m = Model(spark, root, settings, store_entries=True)
     target = out_dir or run_dir(spark, "reports")
     reports = {name: getattr(m, name) for name in REPORTS}
     s = m.settings
@@ -689,7 +701,7 @@ DASHBOARD_MARTS = (
     "hygiene_person", "person_scorecard", "budget_audit", "missing_service_type", "pso_health",
     "missing_overspend", "closed_with_activity", "stale_budgets", "wrong_unit_services",
     "wrong_billing_services", "data_health_summary", "plan_budget_monthly", "variance_service_mix",
-    "variance_utilisation",
+    "variance_utilisation", "budget_people", "blended_targets", "plan_people_targets", "plan_scenarios",
 )
 
 

@@ -2,8 +2,9 @@
 
 ``Model`` wires the operators together in the order the reports need them
 (clean → enrich → marts → period analytics). Each property returns a lazy
-DataFrame; nothing runs until a caller writes or collects a result, and each
-plan is built only once per model so shared sub-plans are shared objects.
+DataFrame over the tables as they are, and each plan is built only once per
+model. With ``store_entries`` the enriched entries and the monthly marts are
+written when a property first needs them, for jobs that use them many times.
 Use :meth:`Model.materialize_entries` to cut the lineage of the enriched entry
 table when many marts are computed in one job.
 """
@@ -26,23 +27,6 @@ from servicelens.sources.tables import Tables
 
 
 class Model:
-    _shared: dict = {}
-
-    @classmethod
-    def shared(cls, spark: SparkSession, root: str, settings: Settings = DEFAULT) -> "Model":
-        """One model per session, input folder and settings, so jobs run in the same
-        process share plan objects (never data: every action reads the tables again)."""
-        key = (id(spark), root.rstrip("/"), repr(settings))
-        m = cls._shared.get(key)
-        if m is None or m.spark is not spark:
-            m = cls._shared[key] = cls(spark, root, settings, store_entries=True)
-        return m
-
-    @classmethod
-    def forget(cls) -> None:
-        """Drop shared models, e.g. after input files were replaced in place."""
-        cls._shared.clear()
-
     def __init__(
         self,
         spark: SparkSession,

@@ -18,11 +18,10 @@ OWN_COMPANY = "our own agency"
 def latest_snapshot(deals: DataFrame) -> DataFrame:
     """Rows of the newest snapshot date, one per deal: the lowest ``pos`` wins.
 
-    The newest date comes from a one-row aggregate joined back, so the filter
-    stays lazy; on a store partitioned by snapshot date it prunes partitions.
+    The newest date is a scalar subquery, so on a store partitioned by snapshot
+    date only the newest partition is read.
     """
-    newest = deals.agg(F.max("snapshot_date").alias("snapshot_date"))
-    rows = deals.join(F.broadcast(newest), "snapshot_date", "inner")
+    rows = deals.where(F.col("snapshot_date") == deals.select(F.max("snapshot_date")).scalar())
     # Repeated rows within a snapshot may differ in nulls: keep the lowest pos,
     # and among equal pos the row that sorts first, so reruns pick the same row.
     w = Window.partitionBy("deal_id").orderBy(

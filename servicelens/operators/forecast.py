@@ -55,7 +55,7 @@ def yoy_monthly(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 def _micro_sum(c: Column, w: Window) -> Column:
     """Order-independent windowed sum (fixed point), null when all inputs are null."""
-    return F.sum(F.floor(c * F.lit(1e6) + F.lit(0.5))).over(w) / F.lit(1e6)
+    return F.sum(c.cast("decimal(38,6)")).over(w).cast("double")
 
 
 # The monthly mart holds one row per month, so "whole table" windows below

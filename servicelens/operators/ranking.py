@@ -6,8 +6,7 @@ and accumulates its own slice, and a table with one row per slice supplies the
 offsets (counts, sums, maxima of all earlier slices). The offset table has as
 many rows as there are partitions, so it is broadcast by construction.
 
-Running sums are taken in fixed point (millionths in a long), so they do not
-depend on how the rows were sliced.
+Running sums are taken in decimals, so they do not depend on how the rows were sliced.
 """
 
 from __future__ import annotations
@@ -15,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MICROS = 1_000_000.0
+from servicelens.session import run_dir
 
 
-def _micros(c: Column) -> Column:
-    return F.floor(c * F.lit(_MICROS) + F.lit(0.5))
+def _exact(c: Column) -> Column:
+    return c.cast("decimal(28,6)")
 
 
 def ordered_scan(
@@ -36,14 +35,19 @@ def ordered_scan(
     """
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    r = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # Slices are cut at sampled keys, which differ from run to run: store them, so that
+    # the rows and the offsets come from the same slices.
+    sliced = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    path = run_dir(spark, "ranking")
+    sliced.write.parquet(path)
+    r = spark.read.schema(sliced.schema).parquet(path)
     w = Window.partitionBy("_pid").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     r = r.withColumn("_lrank", F.row_number().over(w))
     stats_cols = [F.count("*").alias("_n")]
     if sum_col:
-        r = r.withColumn("_lsum", F.sum(_micros(F.col(sum_col))).over(upto))
-        stats_cols.append(F.sum(_micros(F.col(sum_col))).alias("_s"))
+        r = r.withColumn("_lsum", F.sum(_exact(F.col(sum_col))).over(upto))
+        stats_cols.append(F.sum(_exact(F.col(sum_col))).alias("_s"))
     if max_col:
         before = w.rowsBetween(Window.unboundedPreceding, -1)
         r = r.withColumn("_lmax", F.max(max_col).over(before))
@@ -60,7 +64,7 @@ def ordered_scan(
     r = r.withColumn("rank", (F.col("_off_n") + F.col("_lrank")).cast("int"))
     drop = ["_pid", "_lrank", "_off_n"]
     if sum_col:
-        r = r.withColumn("running_sum", (F.col("_off_s") + F.col("_lsum")) / F.lit(_MICROS))
+        r = r.withColumn("running_sum", (F.col("_off_s") + F.col("_lsum")).cast("double"))
         drop += ["_lsum", "_off_s"]
     if max_col:
         r = r.withColumn("prior_max", F.greatest(F.col("_off_m"), F.col("_lmax")))

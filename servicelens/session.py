@@ -38,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
     if not d:
         d = tempfile.mkdtemp(prefix="servicelens-")
         spark.sparkContext.setCheckpointDir(d)

@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# For writing and reading alike: quotes are doubled, and white space around a value belongs to it.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "emptyValue": '""', "nullValue": None,
+}
+
+
 def write_snapshot(df: DataFrame, store: str, endpoint: str, snapshot_date=None) -> None:
     """Append one endpoint's rows to ``store``, partitioned by endpoint and snapshot date.
 
@@ -58,18 +65,18 @@ def _write_all(writes: dict[str, callable], parallel: int) -> None:
 def write_csv_reports(reports: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> DataFrame:
     """Write each report as headed CSV under ``out_dir/<name>`` and list what was written.
 
-    Quoting and escaping follow Spark's CSV writer, so commas, quotes and line
-    breaks inside values survive a round trip.
+    Read with ``CSV_OPTIONS`` and ``multiLine``, values keep their spaces, commas, quotes and
+    line breaks; an empty text is written as ``""`` and a null as nothing.
     """
     writes = {
-        name: (lambda df=df, path=f"{out_dir}/{name}": df.write.mode("errorifexists").option("header", True).csv(path))
+        name: (lambda df=df, path=f"{out_dir}/{name}": df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path))
         for name, df in reports.items()
     }
     _write_all(writes, parallel)
     listing = None
     for name, df in reports.items():
         path = f"{out_dir}/{name}"
-        back = df.sparkSession.read.option("header", True).option("multiLine", True).csv(path)
+        back = df.sparkSession.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
         counted = back.agg(F.count("*").alias("rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), F.lit(len(df.columns)).alias("columns"), "rows"
         )

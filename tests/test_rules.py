@@ -1,12 +1,16 @@
 """Thresholds, tie rules and matching rules on small made-up tables."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
+from servicelens import jobs
 from servicelens.model import Model
 from servicelens.operators import dims, period
 from servicelens.operators.ranking import ordered_scan
 from servicelens.plans import people, workbook
+from servicelens.sources.tables import SCHEMAS
 from tests.tiny import D, deal, service, write_tables
 
 
@@ -151,3 +155,37 @@ def test_budget_people_aliases_come_first_and_can_block(spark):
     bp = {r["row"]: r for r in people.budget_people(plan, te, aliases).collect()}
     assert (bp[9]["person_id"], bp[9]["tier"]) == (3, 0)
     assert bp[10]["person_id"] is None
+
+
+def test_ranks_are_distinct_beyond_the_samplers_reach(spark):
+    n = 60_000
+    rows = spark.range(n).select(F.col("id").alias("k"), (F.hash("id") % 50).cast("double").alias("v"), F.lit("wide").alias("extra"))
+    got = ordered_scan(rows, [F.col("v").asc(), F.col("k").asc()], sum_col="v", partitions=8)
+    assert got.select("rank").distinct().count() == n
+    last = got.orderBy(F.col("rank").desc()).first()
+    assert last["rank"] == n and last["running_sum"] == rows.agg(F.sum("v")).first()[0]
+
+
+def test_answers_follow_the_tables(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="tables-")
+    for name in SCHEMAS:
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    before = jobs.people_summary(spark, root).agg(F.sum("hours")).first()[0]
+    more = spark.read.parquet(f"{root}/time_entries.parquet").withColumn("entry_id", F.col("entry_id") + 10**9)
+    more.write.mode("append").parquet(f"{root}/time_entries.parquet")
+    assert abs(jobs.people_summary(spark, root).agg(F.sum("hours")).first()[0] - 2 * before) < 1e-3 * before
+
+
+def test_adhoc_sql_reads_comments_and_refuses_changes(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    assert jobs.adhoc_sql(spark, root, "SELECT count(*) AS n, ';' AS s FROM time_entries -- all").first()["s"] == ";"
+    assert jobs.adhoc_sql(spark, root, "SELECT deal_id FROM deals").count() > 0
+    for text in ("DROP VIEW deals", "SELECT 1; SELECT 2", "INSERT INTO deals VALUES (1)"):
+        with pytest.raises(Exception):
+            jobs.adhoc_sql(spark, root, text)
+
+
+def test_two_folders_keep_their_own_snapshots(spark, data_dir):
+    first = sorted(map(tuple, jobs.snapshot_store(spark, f"{data_dir}/sf0.01").collect()))
+    jobs.snapshot_store(spark, f"{data_dir}/sf0.001")
+    assert sorted(map(tuple, jobs.snapshot_store(spark, f"{data_dir}/sf0.01").collect())) == first
