@@ -21,7 +21,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 150_000
+MEMO_WORDS = 400_000
 _MARK = "<|endoftext|>"
 
 

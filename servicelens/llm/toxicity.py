@@ -70,7 +70,7 @@ class _Differences(dict):
             most = max(most, len(self.ordinary.compress(window)) - len(self.toxic.compress(window)))
         most = min(most, LEVELS)
         if len(word) < 64:
-            if len(self) > 150_000:
+            if len(self) > 400_000:
                 self.clear()
             self[word] = most
         return most
