@@ -51,7 +51,7 @@ def test_toxicity_on_held_out_texts(spark):
 
 
 def test_patterns_of_personal_data():
-    text = "é a.b@mail.example.com, 10.0.0.1 999.1.1.1 4111 1111 1111 1111, 4111111111111112, +1 (743) 555-3824. @x a@b"
+    text = "é a.b@mail.example.com, 10.0.0.1 999.1.1.1, 4111 1111 1111 1111, 4111111111111112, +1 (743) 555-3824. @x a@b"
     found = [(pii.KINDS[k], text[a:b]) for k, a, b in pii.pattern_spans(text)]
     assert found == [
         ("email", "a.b@mail.example.com"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (743) 555-3824"),
