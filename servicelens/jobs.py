@@ -8,6 +8,7 @@ the library; see the README for what each one answers.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
 from servicelens.model import Model
-from servicelens.operators import audits, digest
-from servicelens.operators.entries import ENRICHED_COLUMNS
+from servicelens.functions import display_name
+from servicelens.operators import audits, boards, digest, history, intake, planning
+from servicelens.operators.entries import ENRICHED_COLUMNS, clean_time_entries
 from servicelens.plans import pnl
 from servicelens.plans import workbook
 from servicelens.session import run_dir, shared_dir
@@ -563,6 +565,97 @@ def bridge_mix_shifts(spark: SparkSession, root: str, settings: Settings = DEFAU
     return _model(spark, root, settings).bridge_mix_shifts
 
 
+# ---- planning, reviews and reconciliation --------------------------------------------------------
+
+def booking_outlook(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Booked hours per person and month beside the hours they logged, months ahead included."""
+    m = _model(spark, root, settings)
+    names = m.tables.people.select("person_id", display_name("first_name", "last_name").alias("person_name"))
+    return planning.booking_outlook(m.clean_bookings, clean_time_entries(m.tables.time_entries), names)
+
+
+def budget_runway(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """How long each open client budget lasts at its recent pace, and whether booked work exceeds it."""
+    m = _model(spark, root, settings)
+    return planning.budget_runway(
+        m.current_deals, m.service_dim, clean_time_entries(m.tables.time_entries), m.clean_bookings, m.settings.as_of
+    )
+
+
+def deal_history(spark: SparkSession, root: str, history_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Writes every version of every deal to ``history_dir`` (default: a fresh folder) and returns it."""
+    target = history_dir or run_dir(spark, "deal_history")
+    found = history.deal_history(_model(spark, root, settings).tables.deals)
+    found.write.parquet(target)
+    return spark.read.schema(found.schema).parquet(target)
+
+
+def entry_intake(
+    spark: SparkSession, root: str, out_dir: str | None = None, first_day: dt.date = dt.date(2029, 1, 1), settings: Settings = DEFAULT
+) -> DataFrame:
+    """Judges every fetched time entry, from ``first_day`` to the reporting date.
+
+    Writes ``accepted`` (one row per good entry), ``set_aside`` (all versions of the
+    others, with their problems) and ``verdicts``, which it returns, and logs the problems.
+    """
+    t = _model(spark, root, settings).tables
+    target = out_dir or run_dir(spark, "entry_intake")
+    found = intake.entry_versions(t.time_entries)
+    found.write.parquet(f"{target}/versions")
+    versions = spark.read.schema(found.schema).parquet(f"{target}/versions")
+    judged = intake.judge_entries(versions, t.people, t.services, first_day, settings.as_of)
+    judged.write.parquet(f"{target}/verdicts")
+    verdicts = spark.read.schema(judged.schema).parquet(f"{target}/verdicts")
+    good = verdicts.where("accepted").select("entry_id")
+    versions.drop("fetched_rows").join(good, "entry_id", "left_semi").write.parquet(f"{target}/accepted")
+    bad = verdicts.where("NOT accepted").select("entry_id", "problems")
+    versions.join(bad, "entry_id").write.parquet(f"{target}/set_aside")
+    intake.warn_problems(verdicts)
+    return verdicts
+
+
+def earned_client_margin(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Client profitability over the period with unearned prepaid balances taken off revenue."""
+    m = _model(spark, root, settings)
+    return boards.earned_client_margin(m.client_period, m.prepaid_balances)
+
+
+def invoice_backlog(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Revenue earned but not yet invoiced per budget, since when, and the unapproved hours."""
+    m = _model(spark, root, settings)
+    return boards.invoice_backlog(m.ledger_by_budget, m.service_dim, clean_time_entries(m.tables.time_entries))
+
+
+def people_billable_target_gap(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly utilisation per person against their plan target, with a status band."""
+    m = _model(spark, root, settings)
+    return boards.people_billable_target_gap(m.people_monthly, m.budget_people)
+
+
+def revenue_reconciliation(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The three revenue ledgers and the revenue of time entries per month, with what explains the gaps."""
+    m = _model(spark, root, settings)
+    t = m.tables
+    return boards.revenue_reconciliation(
+        t.revenue_reports, m.ledger_by_month, m.ledger_by_service_type, m.current_deals, m.service_dim,
+        clean_time_entries(t.time_entries),
+    )
+
+
+def status_board(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """People, clients and service types ranked on their key figures, with status lights and pages."""
+    m = _model(spark, root, settings)
+    return boards.status_board(m.person_period, m.client_period, m.service_period, m.blended_targets, m.settings)
+
+
+def team_period_report(
+    spark: SparkSession, root: str, settings: Settings = DEFAULT, months: tuple[str, str] | None = None, teams: list[str] | None = None
+) -> DataFrame:
+    """Teams compared over every preset period and month, or over one range of months."""
+    m = _model(spark, root, settings)
+    return boards.team_period_report(m.person_revenue, m.settings, months, teams)
+
+
 # ---- SQL views ------------------------------------------------------------------------------------
 
 def _views(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Model:

@@ -348,14 +348,16 @@ def closed_with_activity(current: DataFrame, te: DataFrame) -> DataFrame:
     closed = current.where(F.col("is_client_budget") & F.col("closed_date").isNotNull()).select(
         "deal_id", F.col("name").alias("_deal_name"), "closed_date"
     )
-    rows = te.select("deal_id", "entry_date", "minutes", "entry_revenue").join(closed, "deal_id", "inner").where(
-        F.col("entry_date") > F.col("closed_date")
+    # Summed per deal and day first, so that a busy deal joins as a few rows.
+    daily = te.groupBy("deal_id", "entry_date").agg(
+        F.sum("minutes").alias("minutes"), F.count("*").alias("entries"), fsum("entry_revenue").alias("entry_revenue")
     )
+    rows = daily.join(closed, "deal_id", "inner").where(F.col("entry_date") > F.col("closed_date"))
     return rows.groupBy("deal_id").agg(
         F.max("_deal_name").alias("deal_name"),
         F.max("closed_date").alias("closed_date"),
         round_half_up(F.sum("minutes") / F.lit(60.0), 1).alias("hours"),
-        F.count("*").alias("entries"),
+        F.sum("entries").alias("entries"),
         round_half_up(F.coalesce(fsum("entry_revenue"), F.lit(0.0)), 0).alias("revenue"),
         F.max("entry_date").alias("last_date"),
     )
@@ -480,31 +482,21 @@ def data_health_summary(
     stale: DataFrame,
     ob: DataFrame,
 ) -> DataFrame:
-    """One row of headline data-quality figures; each audit contributes a scalar subquery."""
-
-    def scalar(df: DataFrame, agg) -> F.Column:
-        return df.select(agg).scalar()
-
-    def count_where(df: DataFrame, cond=None) -> F.Column:
-        return scalar(df, F.count("*") if cond is None else F.count_if(cond))
-
-    return hygiene.select(
-        "entries",
-        "no_note_pct",
-        "zero_hours",
-        "unapproved",
-        "no_type",
-        count_where(budget_issues, F.col("issue") == "no_budget").alias("no_budget"),
-        count_where(budget_issues, F.col("issue") == "placeholder").alias("placeholder"),
-        count_where(pso).alias("pso_total"),
-        count_where(pso, F.col("severity") == "critical").alias("pso_critical"),
-        count_where(pso, F.col("severity") == "warning").alias("pso_warning"),
-        count_where(missing).alias("missing_overspend"),
-        count_where(closed).alias("closed_with_activity"),
-        count_where(stale).alias("stale_total"),
-        count_where(stale, F.col("severity") == "critical").alias("stale_critical"),
-        count_where(ob, F.col("flag") == "RED").alias("red"),
-        count_where(ob, (F.col("flag") == "RED") & (F.col("budgeted_hours") > 2)).alias("real_red"),
-        count_where(ob, F.col("flag") == "AMBER").alias("amber"),
-        count_where(ob, F.col("flag") == "GREEN").alias("green"),
-    )
+    """One row of headline data-quality figures; each audit is read once, for one subquery of several counts."""
+
+    def counts(df: DataFrame, **conditions) -> F.Column:
+        return df.select(F.struct(*[F.count_if(c).alias(name) for name, c in conditions.items()])).scalar()
+
+    every, severity, flag = F.lit(True), F.col("severity"), F.col("flag")
+    parts = {
+        "_budgets": counts(budget_issues, no_budget=F.col("issue") == "no_budget", placeholder=F.col("issue") == "placeholder"),
+        "_pso": counts(pso, pso_total=every, pso_critical=severity == "critical", pso_warning=severity == "warning"),
+        "_missing": counts(missing, missing_overspend=every),
+        "_closed": counts(closed, closed_with_activity=every),
+        "_stale": counts(stale, stale_total=every, stale_critical=severity == "critical"),
+        "_flags": counts(
+            ob, red=flag == "RED", real_red=(flag == "RED") & (F.col("budgeted_hours") > 2), amber=flag == "AMBER", green=flag == "GREEN"
+        ),
+    }
+    figures = hygiene.select("entries", "no_note_pct", "zero_hours", "unapproved", "no_type")
+    return figures.withColumns(parts).select(*figures.columns, *[f"{name}.*" for name in parts])

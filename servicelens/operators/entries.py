@@ -161,9 +161,12 @@ def enrich_entries(
         F.col("person_id").alias("_pid"),
         display_name("first_name", "last_name").alias("person_name"),
     )
-    e = e.join(names, F.col("person_id") == F.col("_pid"), "left")
-    e = e.join(team_of_person(teams).withColumnRenamed("person_id", "_tid"),
-               F.col("person_id") == F.col("_tid"), "left")
+    # Names and teams meet first, so that the entries are joined by person only once.
+    team = team_of_person(teams).withColumnRenamed("person_id", "_tid")
+    who = names.join(team, F.col("_pid") == F.col("_tid"), "full").select(
+        F.coalesce("_pid", "_tid").alias("_pid"), "person_name", "team"
+    )
+    e = e.join(who, F.col("person_id") == F.col("_pid"), "left")
     e = e.withColumns(
         {
             "team": F.coalesce(F.col("team"), F.lit("Unassigned")),

@@ -201,8 +201,8 @@ def trajectory_density(points: DataFrame, grid: int = 41, keep_above: float = 0.
     """Weighted Gaussian density of each person's monthly (util, eff) points on a grid.
 
     A person's points are at most the months of the period, so they are gathered
-    into one small array per person and the grid is expanded per person; the
-    density of a cell is an array fold, with no join between grid and points.
+    into one small array per person; the density of a cell is an array fold, with
+    no join between grid and points.
     """
     per = points.groupBy("person_id").agg(
         F.array_sort(F.collect_list(F.struct("month", "util", "eff", "hours"))).alias("pts"),
@@ -232,28 +232,34 @@ def trajectory_density(points: DataFrame, grid: int = 41, keep_above: float = 0.
             ),
         }
     )
-    cells = per.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("ix")
-    ).select("*", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("iy"))
-    u = F.col("_ulo") + F.col("ix") * (F.col("_uhi") - F.col("_ulo")) / F.lit(float(steps))
-    e = F.col("_elo") + F.col("iy") * (F.col("_ehi") - F.col("_elo")) / F.lit(float(steps))
-    cells = cells.withColumns({"util": u, "eff": e})
-    density = F.aggregate(
-        F.arrays_zip(F.col("pts"), F.col("_w")),
-        F.lit(0.0),
-        lambda acc, z: acc
-        + z["_w"]
-        * F.exp(
-            -F.pow(F.col("util") - z["pts"]["util"], 2) / (2 * F.pow(F.col("_bu"), 2))
-            - F.pow(F.col("eff") - z["pts"]["eff"], 2) / (2 * F.pow(F.col("_be"), 2))
-        ),
-    )
-    cells = cells.withColumn("density", density)
-    # A person's grid is a fixed 41 × 41 cells, so the per-person peak is a bounded window.
-    cells = cells.withColumn("_peak", F.max("density").over(Window.partitionBy("person_id")))
-    return (
-        cells.where(F.col("density") > F.lit(keep_above) * F.col("_peak"))
-        .select("person_id", F.col("ix").cast("int"), F.col("iy").cast("int"), "util", "eff", "density")
+
+    def place(cell: Column) -> tuple[Column, Column, Column, Column]:
+        """A cell's steps on both axes and its utilisation and rate."""
+        ix, iy = F.floor(cell / grid).cast("int"), (cell % grid).cast("int")
+        util = F.col("_ulo") + ix * (F.col("_uhi") - F.col("_ulo")) / F.lit(float(steps))
+        return ix, iy, util, F.col("_elo") + iy * (F.col("_ehi") - F.col("_elo")) / F.lit(float(steps))
+
+    def density(cell: Column) -> Column:
+        _, _, util, eff = place(cell)
+        return F.aggregate(
+            F.arrays_zip(F.col("pts"), F.col("_w")),
+            F.lit(0.0),
+            lambda acc, z: acc
+            + z["_w"]
+            * F.exp(
+                -F.pow(util - z["pts"]["util"], 2) / (2 * F.pow(F.col("_bu"), 2))
+                - F.pow(eff - z["pts"]["eff"], 2) / (2 * F.pow(F.col("_be"), 2))
+            ),
+        )
+
+    # A person's grid is one array of fixed length; only the cells that stay become rows.
+    per = per.withColumn("_grid", F.transform(F.sequence(F.lit(0), F.lit(grid * grid - 1)), density))
+    cells = per.withColumn("_peak", F.array_max("_grid")).select(
+        "person_id", "_ulo", "_uhi", "_elo", "_ehi", "_peak", F.posexplode("_grid").alias("_cell", "density")
+    )
+    ix, iy, util, eff = place(F.col("_cell"))
+    return cells.where(F.col("density") > F.lit(keep_above) * F.col("_peak")).select(
+        "person_id", ix.alias("ix"), iy.alias("iy"), util.alias("util"), eff.alias("eff"), "density"
     )
 
 
