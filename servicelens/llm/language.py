@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from servicelens.llm.tables import id_and_text
 
 PER_LANGUAGE = 3000
 LONGEST = 5
-_LETTER, _WORD = re.compile(r"[^\W\d_]"), re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 class LanguageModel:
@@ -45,18 +46,15 @@ class LanguageModel:
         self.words = self._logs(words, 1)
         self.grams = [self._logs(g, 3) for g in grams]
 
-    def _logs(self, counts: dict[str, Counter], least: int) -> dict[str, np.ndarray]:
+    def _logs(self, counts: dict[str, Counter], least: int) -> dict[str, tuple[float, ...]]:
         total: Counter = Counter()
         for c in counts.values():
             total.update(c)
-        totals = np.array([sum(counts[k].values()) + 1 for k in self.languages])
-        return {
-            x: np.log((np.array([counts[k].get(x, 0) for k in self.languages]) + 0.1) / totals).astype(np.float32)
-            for x, n in total.items() if n >= least
-        }
+        each = [(counts[k], sum(counts[k].values()) + 1) for k in self.languages]
+        return {x: tuple(log((c.get(x, 0) + 0.1) / n) for c, n in each) for x, m in total.items() if m >= least}
 
     def predict(self, text: str) -> tuple[str, float]:
-        if not self.languages or not _LETTER.search(text):
+        if not self.languages or not any(map(str.isalpha, text)):
             return "und", 0.0
         if not hasattr(self, "scores"):
             self.scores = _WordScores(self)
@@ -70,15 +68,15 @@ class LanguageModel:
         best = int(total.argmax())
         return self.languages[best], float(likely[best] / likely.sum())
 
-    def word(self, word: str) -> np.ndarray:
+    def word(self, word: str) -> tuple[float, ...]:
         """The log frequencies of one lower-case word, or of the longest n-grams of it that are known."""
         if word in self.words:
             return self.words[word]
         for size in range(LONGEST, 0, -1):
-            known = [self.grams[size][g] for g in _grams(word, size) if g in self.grams[size]]
+            known = list(filter(None, map(self.grams[size].get, _grams(word, size))))
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), np.float32)
+                return tuple([sum(x) / len(known) for x in zip(*known)])
+        return (0.0,) * len(self.languages)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "scores"}
@@ -99,7 +97,8 @@ class _WordScores(dict):
         at = len(self)
         if at == len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[at] = sum((self.model.word(w) for w in _WORD.findall(token)), np.zeros(self.rows.shape[1]))
+        for word in _WORD.findall(token):
+            self.rows[at] += self.model.word(word)
         self[token] = at
         return at
 
