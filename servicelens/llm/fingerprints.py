@@ -1,8 +1,9 @@
 """I-Match fingerprints: hashes of the terms of middling rarity that a text has.
 
 Terms are lower-case runs of letters and digits. The lexicon holds those found in a share of
-the documents between ``RARE`` and ``COMMON``, a band of inverse document frequency; it has at most
-(distinct terms of a mean document) / ``RARE`` terms, however many documents there are. A text's
+the different texts between ``RARE`` and ``COMMON``, a band of inverse document frequency; copies of
+a text count once. It has at most (distinct terms of a mean text) / ``RARE`` terms, however many
+documents there are. A text's
 distinct terms from the lexicon are sorted and hashed whole, then once for each of several random
 subsets of the lexicon. An edit changes only the hashes whose subset holds a changed term, so the
 share of equal hashes measures likeness.
@@ -32,10 +33,11 @@ def terms(text: Column) -> Column:
 
 def lexicon(docs: DataFrame) -> DataFrame:
     """One row: ``lexicon``, the sorted hashes of all terms in the band."""
-    each = docs.select(F.explode(F.concat(terms(F.coalesce("text", F.lit(""))), F.array(F.lit(None).cast("long")))).alias("term"))
-    counts = each.groupBy("term").agg(F.count("*").alias("n"))  # the null term is in every document
-    number = counts.where("term IS NULL").select(F.col("n").alias("documents"))
-    band = (F.col("n") >= RARE * F.col("documents")) & (F.col("n") <= COMMON * F.col("documents"))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"))
+    each = texts.select(F.explode(F.concat(terms(F.col("text")), F.array(F.lit(None).cast("long")))).alias("term"))
+    counts = each.groupBy("term").agg(F.count("*").alias("n"))  # the null term is in every text
+    number = counts.where("term IS NULL").select(F.col("n").alias("texts"))
+    band = (F.col("n") >= RARE * F.col("texts")) & (F.col("n") <= COMMON * F.col("texts"))
     listed = counts.where("term IS NOT NULL").join(F.broadcast(number), F.lit(True)).where(band)
     return listed.agg(F.array_sort(F.collect_list("term")).alias("lexicon"))
 

@@ -99,3 +99,12 @@ def test_fingerprints_and_next_documents(spark):
     assert same == 1 and other < 0.5
     none = table(spark, [])
     assert fingerprints.fingerprints(none, fingerprints.lexicon(none)).count() == 0
+
+
+def test_copies_do_not_change_the_lexicon(spark):
+    made = random.Random(5)
+    words = [f"term{i}" for i in range(400)]
+    rows = [(i, " ".join(made.choices(words, k=20)), None, None) for i in range(120)]
+    copies = [(1000 + i, rows[0][1], None, None) for i in range(60)]
+    alone, copied = (fingerprints.lexicon(table(spark, r)).first()["lexicon"] for r in (rows, rows + copies))
+    assert alone == copied and alone
