@@ -1,9 +1,9 @@
-"""Joining documents whose word five-grams are alike: a MinHash LSH forest with exact verification.
+"""Joining documents whose word five-grams are alike: MinHash banding with exact verification.
 
-Every text gets a signature of ``TREES`` sequences of MinHash values, one for each
-prefix tree. Two texts are candidates if they share a prefix in any tree; prefixes
-start at full depth and are shortened until a pair at the threshold is found with the
-target recall. Candidates that hang together form a family, and a family's texts are
+Every text gets a signature of ``TREES`` bands of MinHash values. Two texts are candidates
+if all values of any band are equal. All bands have the same length, the greatest at which
+a pair at the threshold is found with the target recall; it follows from these two numbers
+alone, before any text is read. Candidates that hang together form a family, and a family's texts are
 compared with each other exactly. A large family is cut into blocks, and each pair of
 blocks is a task of its own, so memory stays bounded; only counts and class names
 leave the tasks, never pairs.
@@ -39,7 +39,7 @@ BLOCK = 1_000_000
 
 
 def prefix_depth(threshold: float, recall: float, trees: int = TREES, depth: int = FULL_DEPTH) -> int:
-    """The longest prefix at which a pair of ``threshold`` similarity meets in some tree with chance ``recall``."""
+    """The greatest length of a band at which a pair of ``threshold`` similarity shares some band with chance ``recall``."""
     while depth > 1 and 1 - (1 - threshold**depth) ** trees < recall:
         depth -= 1
     return depth
