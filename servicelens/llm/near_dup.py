@@ -26,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.llm.components import components
@@ -49,7 +49,36 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     """One row for each row of ``docs``: ``doc_id``, ``class_id`` (its class's least document),
     ``n_links`` (other documents at least as similar as the threshold, copies included) and
     ``n_copies`` (documents with the same text)."""
-    rows = id_and_text(docs).select("doc_id", F.unhex(F.md5("text")).alias("node"), "text")
+    signed, classed = _classes(docs, threshold, recall)
+    names = classed.groupBy("class").agg(F.min("first_id").alias("class_id"))
+    classed = classed.join(names, "class").select("node", "class_id", "copies", "links")
+    return signed.select("doc_id", "node").join(classed, "node").select(
+        "doc_id", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n_copies")
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one row of each class, that of the least ``doc_id``; a null one only if the class has no other.
+
+    Rows are told apart by their text, so repeated and null ids neither save a near copy nor cost another text its row.
+    """
+    _, classed = _classes(docs, threshold)
+    least = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "node"))
+    stay = classed.groupBy("class").agg(least.alias("least")).select("least.node")
+    doc_id = F.col("doc_id").cast("long")
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"))
+    rows = docs.select(_node(F.coalesce("text", F.lit(""))).alias("node"), order.alias("order"), F.struct("*").alias("row"))
+    texts = rows.groupBy("node").agg(F.min_by("row", "order").alias("row"))
+    return texts.join(stay, "node", "left_semi").select("row.*")
+
+
+def _node(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _classes(docs: DataFrame, threshold: float, recall: float = 0.995) -> tuple[DataFrame, DataFrame]:
+    """The signed rows, and for each different text (``node``) its least ``doc_id``, copies, links and class."""
+    rows = id_and_text(docs).select("doc_id", _node(F.col("text")).alias("node"), "text")
     depth = prefix_depth(threshold, recall)
     signed = stored(rows.mapInArrow(_signatures(depth), "doc_id long, node binary, shingles int, labels array<long>"), "signatures")
     texts = signed.groupBy("node").agg(
@@ -66,23 +95,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     if cut.head(1):  # classes found apart in several pairs of blocks are joined
         joined = components(cut).select("node", "component")
         found = found.join(joined, "node", "left").select("node", "links", F.coalesce("component", "class").alias("class"))
-    classed = (
+    return signed, (
         texts.select("node", "first_id", "copies")
         .join(found, "node", "left")
         .select("node", "first_id", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("class", "node").alias("class"))
     )
-    names = classed.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    classed = classed.join(names, "class").select("node", "class_id", "copies", "links")
-    return signed.select("doc_id", "node").join(classed, "node").select(
-        "doc_id", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n_copies")
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with the first document of each class. Rows that share a ``doc_id`` stay or go together."""
-    classes = near_duplicates(docs, threshold)
-    gone = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def _compare(rows: DataFrame, families: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:

@@ -91,6 +91,17 @@ def test_near_copies_match_brute_force(spark, monkeypatch, block):
     assert left == set(least[g] for g in group.values() if least[g] < 10**9) | {None}
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    near = [f"{long} end{i}" for i in range(4)]
+    pairs = [(1, near[0]), (2, near[1]), (2, "an unrelated clean text"), (None, near[2]), (1, near[3]), (1, near[0]), (None, None), (None, "")]
+    left = near_dup.drop_near_duplicates(table(spark, pairs))
+    assert left.columns == ["doc_id", "text", "slot", "content", "node"]
+    got = [(r["doc_id"], r["text"] or "") for r in left.collect()]
+    assert len(got) == 3 and {(2, "an unrelated clean text"), (None, "")} < set(got)
+    assert sum(i == 1 and t in near for i, t in got) == 1
+
+
 def test_no_documents(spark):
     assert near_dup.near_duplicates(table(spark, [])).count() == 0
 
