@@ -3,10 +3,11 @@
 Terms are lower-case runs of letters and digits. The lexicon holds those found in a share of
 the different texts between ``RARE`` and ``COMMON``, a band of inverse document frequency; copies of
 a text count once. It has at most (distinct terms of a mean text) / ``RARE`` terms, however many
-documents there are. A text's
-distinct terms from the lexicon are sorted and hashed whole, then once for each of several random
-subsets of the lexicon. An edit changes only the hashes whose subset holds a changed term, so the
-share of equal hashes measures likeness.
+documents there are. One in ``OTHERS`` of all terms outside the band, chosen by hash, counts as part
+of the lexicon too: texts in a rare language, or of a family so large that its words are common, keep
+terms of their own, and so do their edited copies. A text's distinct terms from the lexicon are sorted
+and hashed whole, then once for each of several random subsets of the lexicon. An edit changes only
+the hashes whose subset holds a changed term, so the share of equal hashes measures likeness.
 
 Cases: a null text counts as empty; a text with no term of the lexicon is represented by all
 its terms, one with no term at all by itself; equal texts always have equal fingerprints;
@@ -15,12 +16,15 @@ repeated rows and a null ``doc_id`` are kept; an empty table gives no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.llm.tables import id_and_text
 
 RARE, COMMON = 0.01, 0.1
+OTHERS = 16
 # Each subset holds one in so many terms of the lexicon: small texts are told apart by large subsets, long ones by small.
 SUBSETS = [4] * 4 + [16] * 8 + [64] * 8 + [256] * 4
 
@@ -34,20 +38,27 @@ def terms(text: Column) -> Column:
 def lexicon(docs: DataFrame) -> DataFrame:
     """One row: ``lexicon``, the sorted hashes of all terms in the band."""
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"))
-    each = texts.select(F.explode(F.concat(terms(F.col("text")), F.array(F.lit(None).cast("long")))).alias("term"))
-    counts = each.groupBy("term").agg(F.count("*").alias("n"))  # the null term is in every text
-    number = counts.where("term IS NULL").select(F.col("n").alias("texts"))
+    counts = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    number = texts.agg(F.count("*").alias("texts"))
     band = (F.col("n") >= RARE * F.col("texts")) & (F.col("n") <= COMMON * F.col("texts"))
-    listed = counts.where("term IS NOT NULL").join(F.broadcast(number), F.lit(True)).where(band)
+    listed = counts.join(F.broadcast(number), F.lit(True)).where(band)
     return listed.agg(F.array_sort(F.collect_list("term")).alias("lexicon"))
 
 
 def _fingerprint(text: Column, known: Column) -> Column:
     """The hashes of a text: of all its lexicon terms, then of those in each subset (0 where it has none)."""
-    own = terms(text)
-    kept = F.array_sort(F.array_intersect(own, known))
-    kept = F.when(F.size(kept) > 0, kept).when(F.size(own) > 0, F.array_sort(own)).otherwise(F.array(F.xxhash64(text)))
-    return F.transform(F.array(kept), _hashes)[0]
+    def of_terms(own: Column) -> Column:
+        others = F.filter(own, lambda t: F.pmod(F.xxhash64(t, F.lit(-1)), F.lit(OTHERS)) == 0)
+        return _once(F.array_union(F.array_intersect(own, known), others), lambda kept: F.array_sort(
+            F.when(F.size(kept) > 0, kept).when(F.size(own) > 0, own).otherwise(F.array(F.xxhash64(text)))
+        ))
+
+    return _once(_once(terms(text), of_terms), _hashes)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed a single time, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _hashes(kept: Column) -> Column:

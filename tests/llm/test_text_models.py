@@ -108,3 +108,15 @@ def test_copies_do_not_change_the_lexicon(spark):
     copies = [(1000 + i, rows[0][1], None, None) for i in range(60)]
     alone, copied = (fingerprints.lexicon(table(spark, r)).first()["lexicon"] for r in (rows, rows + copies))
     assert alone == copied and alone
+
+
+def test_edited_copies_of_texts_outside_the_band_stay_alike(spark):
+    made = random.Random(6)
+    words, rare = [f"term{i}" for i in range(800)], [f"seldom{i}" for i in range(3000)]
+    rows = [(i, " ".join(made.choices(words, k=40)), None, None) for i in range(600)]
+    rows += [(1000 + i, " ".join(made.sample(rare, 300)), None, None) for i in range(20)]
+    edited = [(i + 1000, f"{t.rsplit(' ', 30)[0]} {rows[i - 1000][1][:80]}", None, None) for i, t, *_ in rows[600:]]
+    known = fingerprints.lexicon(table(spark, rows))
+    found = {r["doc_id"]: r["hashes"] for r in fingerprints.fingerprints(table(spark, rows[600:] + edited), known).collect()}
+    pairs = spark.createDataFrame([(found[1000 + i], found[2000 + i]) for i in range(20)], "a array<long>, b array<long>")
+    assert pairs.agg(F.avg(fingerprints.likeness(F.col("a"), F.col("b")))).first()[0] > 0.1
