@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicelens.llm import bpe, credentials, exact_dedup, fingerprints, language, near_dup, packing, pii, toxicity, training_order
+from servicelens.llm import bpe, credentials, exact_dedup, fingerprints, language, near_dup, packing, pii, quality, spelling, target_sampling, toxicity, training_order
 from servicelens.llm.tables import read_documents, stored
 from servicelens.llm.tokens import tokenizer_file
 from servicelens.session import run_dir
@@ -122,3 +122,23 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
         fingerprints.likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
     )
+
+
+def drawn_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark's passages."""
+    return target_sampling.resample(read_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus's words with their near words, after dealt typing errors."""
+    return spelling.spelling_variants(read_documents(spark, root))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of each document, learnt from the labels of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    stats = stored(quality.statistics(read_documents(spark, root)), "statistics")
+    model = quality.fit(stats, spark.read.parquet(f"{root}/labels.parquet").where(~held_out))
+    return quality.predict(stats, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
