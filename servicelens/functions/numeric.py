@@ -59,7 +59,7 @@ def minutes_to_hours(minutes) -> Column:
 
 def fsum(c) -> Column:
     """Order-independent sum of a fractional column (null when all inputs are null)."""
-    return F.sum(_col(c).cast("decimal(28,6)")).cast("double")
+    return F.sum(_col(c).cast("decimal(30,12)")).cast("double")
 
 
 def to_percent(c) -> Column:

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
 from servicelens.model import Model
-from servicelens.functions import display_name
-from servicelens.operators import audits, boards, digest, history, intake, planning
-from servicelens.operators.entries import ENRICHED_COLUMNS, clean_time_entries
+from servicelens.functions import display_name, norm_name, units
+from servicelens.operators import audits, boards, digest, history, intake, pages, period, planning
+from servicelens.operators.entries import ENRICHED_COLUMNS, clean_time_entries, label_effort, monthly_effort
 from servicelens.plans import pnl
 from servicelens.plans import workbook
 from servicelens.session import run_dir, shared_dir
-from servicelens.sources import store
+from servicelens.sources import entry_store, store
+from servicelens.sources.jsonapi import filter_extract
 from servicelens.sql import views
 
 
@@ -30,6 +31,11 @@ def _model(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Mode
     return Model(spark, root, settings)
 
 
+def _report(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Model:
+    """For reports that combine several marts: the effort behind them is stored, so the entries are read once."""
+    return Model(spark, root, settings, store_effort=True)
+
+
 # ---- sources and dimensions ---------------------------------------------------
 
 def enriched_entries(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -126,7 +132,7 @@ def people_monthly(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 
 def person_revenue(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Recognized revenue allocated to people, reconciled to company revenue per month."""
-    return _model(spark, root, settings).person_revenue.drop("cost")
+    return _report(spark, root, settings).person_revenue.drop("cost")
 
 
 def service_type_rates(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -295,12 +301,12 @@ def near_budget_alerts(spark: SparkSession, root: str, settings: Settings = DEFA
 
 def revenue_leaks(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Clients whose effective rate is below their cost per hour or the target effective rate."""
-    return _model(spark, root, settings).revenue_leaks
+    return _report(spark, root, settings).revenue_leaks
 
 
 def executive_digest(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Inputs of the executive recap as (section, rank, entity, metric, value)."""
-    m = _model(spark, root, settings)
+    m = _report(spark, root, settings)
     return digest.executive_digest(
         m.pnl_kpis, m.pnl_forecast, m.financial_monthly, m.people_monthly, m.service_period,
         m.overbudget_full, m.client_period, m.settings,
@@ -316,12 +322,12 @@ def scope_creep(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
 
 def person_period(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person over the period: utilisation, effective rate, margin and gaps to benchmarks."""
-    return _model(spark, root, settings).person_period
+    return _report(spark, root, settings).person_period
 
 
 def people_trend(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Monthly and period utilisation, headcount and rates for all people against plan targets."""
-    return _model(spark, root, settings).people_trend
+    return _report(spark, root, settings).people_trend
 
 
 def service_period(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -336,7 +342,7 @@ def client_period(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 
 def people_matrix(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Person-by-month utilisation grid with a pooled row per month."""
-    return _model(spark, root, settings).people_matrix
+    return _report(spark, root, settings).people_matrix
 
 
 def service_trend(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -381,12 +387,12 @@ def overspend_impact(spark: SparkSession, root: str, settings: Settings = DEFAUL
 
 def trajectory(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person: first-to-last move of monthly utilisation and effective rate, with a verdict."""
-    return _model(spark, root, settings).trajectory
+    return _report(spark, root, settings).trajectory
 
 
 def trajectory_density(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per person: weighted density of monthly utilisation and rate points on a 41 by 41 grid."""
-    return _model(spark, root, settings).trajectory_density
+    return _report(spark, root, settings).trajectory_density
 
 
 def margin_drivers(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -411,7 +417,7 @@ def revenue_pareto(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 
 def efficiency_frontier(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """People on the utilisation-efficiency envelope."""
-    return _model(spark, root, settings).efficiency_frontier
+    return _report(spark, root, settings).efficiency_frontier
 
 
 def filter_domains(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -476,7 +482,7 @@ def pnl_scenarios(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 
 
 def overlay_actuals(spark: SparkSession, root: str, edits: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """P&L actuals with saved corrections applied (``edits``: year, line, month_no, amount_text)."""
+    """P&L actuals with saved corrections applied (``edits``: see ``pnl.overlay_actuals``)."""
     return pnl.overlay_actuals(_model(spark, root, settings).tables.pnl_entries, edits)
 
 
@@ -532,12 +538,12 @@ def variance_service_mix(spark: SparkSession, root: str, settings: Settings = DE
 
 def variance_utilisation(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Revenue impact per planned person of actual against target utilisation."""
-    return _model(spark, root, settings).variance_utilisation
+    return _report(spark, root, settings).variance_utilisation
 
 
 def variance_bridge(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Plan revenue to implied actual through service-mix and utilisation impacts."""
-    return _model(spark, root, settings).variance_bridge
+    return _report(spark, root, settings).variance_bridge
 
 
 def margin_bridge(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -557,7 +563,7 @@ def bridge_by_person(spark: SparkSession, root: str, settings: Settings = DEFAUL
 
 def bridge_rate_by_person(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per month pair: people whose rate change moved revenue most."""
-    return _model(spark, root, settings).bridge_rate_by_person
+    return _report(spark, root, settings).bridge_rate_by_person
 
 
 def bridge_mix_shifts(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -644,7 +650,7 @@ def revenue_reconciliation(spark: SparkSession, root: str, settings: Settings =
 
 def status_board(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """People, clients and service types ranked on their key figures, with status lights and pages."""
-    m = _model(spark, root, settings)
+    m = _report(spark, root, settings)
     return boards.status_board(m.person_period, m.client_period, m.service_period, m.blended_targets, m.settings)
 
 
@@ -652,10 +658,81 @@ def team_period_report(
     spark: SparkSession, root: str, settings: Settings = DEFAULT, months: tuple[str, str] | None = None, teams: list[str] | None = None
 ) -> DataFrame:
     """Teams compared over every preset period and month, or over one range of months."""
-    m = _model(spark, root, settings)
+    m = _report(spark, root, settings)
     return boards.team_period_report(m.person_revenue, m.settings, months, teams)
 
 
+def multi_unit_people(
+    tables: dict[str, DataFrame], keys: list[str], settings: Settings = DEFAULT
+) -> DataFrame:
+    """``person_period`` for several business units at once, which share their tables.
+
+    ``tables`` holds all input tables by name. The columns ``keys`` tell the units apart, and
+    ids mean something only within a unit. Each unit has its own newest deals, targets and
+    benchmarks; rows without a key belong to none and are left out.
+    """
+    inside = {k: units.PREFIX + k for k in keys}
+    kept = {n: t.dropna(subset=keys).withColumnsRenamed(inside) for n, t in tables.items()}
+    spark = next(iter(tables.values())).sparkSession
+    rows = Model(spark, kept, settings, store_effort=True).person_period
+    return rows.withColumnsRenamed({inner: k for k, inner in inside.items()})
+
+
+def people_quadrants(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """People by workload and utilisation, and by revenue and margin, in named quadrants."""
+    m = _report(spark, root, settings)
+    return period.people_quadrants(m.person_period, m.blended_targets, m.settings)
+
+
+def metric_grids(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """All rates and margins of every person, team and service type, month by month."""
+    m = _report(spark, root, settings)
+    return period.metric_grids(m.person_revenue, m.service_type_monthly)
+
+
+def late_time_impact(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """How far time logged after a month's end moved its hours, utilisation and revenue, per team."""
+    m = _model(spark, root, settings)
+    t = m.tables
+    late = F.to_date("created_at") > F.last_day("entry_date")
+    sums = monthly_effort(t.time_entries.withColumn("late", F.coalesce(late, F.lit(False))), "late")
+    return period.late_time_impact(label_effort(sums, m.service_dim, t.people, t.teams, t.flat_costs))
+
+
+def audit_pages(spark: SparkSession, root: str, store_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Stores all audit lists in order (in ``store_dir`` or a fresh folder) and returns them with their pages.
+
+    ``operators.pages.read_page`` reads a single page from that folder.
+    """
+    m = _report(spark, root, settings)
+    target = store_dir or run_dir(spark, "audit_pages")
+    pages.store_pages(pages.ordered_lists({name: getattr(m, name) for name in pages.AUDIT_LISTS}), target)
+    return spark.read.parquet(target)
+
+
+def filtered_extract(
+    spark: SparkSession, root: str, out_dir: str | None = None, after: str = "2030-04-01", before: str = "2030-06-30",
+    settings: Settings = DEFAULT,
+) -> DataFrame:
+    """The time entries of the client with the most entries between two days, written as an extract.
+
+    Stores the entries for extracts first (``entry_store.store_entries``);
+    ``entry_store.extract`` takes other filters on the same store. The agency itself is no client.
+    """
+    t = _model(spark, root, settings).tables
+    store = run_dir(spark, "entry_store")
+    entry_store.store_entries(entry_store.with_project(t.time_entries, t.services, t.deals), store)
+    days = filter_extract(spark.read.parquet(store), after, before, date_col="entry_date")
+    clients = t.companies.where(~norm_name("name").eqNullSafe(F.lit(settings.own_company))).select("company_id")
+    busiest = days.join(clients, "company_id").groupBy("company_id").count().orderBy(F.desc("count"), "company_id").first()
+    company = busiest["company_id"] if busiest else -1
+    rows = entry_store.extract(spark, store, out_dir or run_dir(spark, "extract"), after=after, before=before, company_id=company)
+    return rows.select(
+        "entry_id", "person_id", "service_id", "project_id", "company_id", "entry_date", "time", "billable_time", "cost",
+        "work_cost", "overhead_cost", "note", "approved", "created_at",
+    )
+
+
 # ---- SQL views ------------------------------------------------------------------------------------
 
 def _views(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Model:

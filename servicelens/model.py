@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
+from servicelens.functions import units
 from servicelens.operators import allocation, audits, budgets, dims, entries, forecast, marts, period, variance
 from servicelens.plans import pnl
 from servicelens.plans import people as plan_people_ops
@@ -25,17 +26,23 @@ from servicelens.sources import ledgers
 from servicelens.session import run_dir
 from servicelens.sources.tables import Tables
 
+SHARED_STEPS = ("monthly_effort", "labelled_effort", "person_revenue", "budget_people")
+
 
 class Model:
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
+        root: str | dict[str, DataFrame],
         settings: Settings = DEFAULT,
         store_entries: bool = False,
         store_marts: bool | None = None,
+        store_effort: bool = False,
     ):
-        """``store_entries``: write the enriched entries once (to a fresh folder under the
+        """``root``: the folder of the input tables, or the tables by name.
+
+        ``store_effort``: write the monthly effort and what reports on people share once, for
+        reports that combine several marts; the entries are then read once. ``store_entries``: write the enriched entries once (to a fresh folder under the
         shared folder) on first use and read every mart from that table, instead of
         re-deriving them in each branch of each plan. ``store_marts`` (default: same as
         ``store_entries``) does the same for the monthly marts that many reports reuse."""
@@ -44,6 +51,7 @@ class Model:
         self.settings = settings
         self.store_entries = store_entries
         self.store_marts = store_entries if store_marts is None else store_marts
+        self.store_effort = store_effort
         self._te_override: DataFrame | None = None
 
     # ---- dimensions -------------------------------------------------------
@@ -99,8 +107,8 @@ class Model:
         return self._write_once("enriched_entries", te.sortWithinPartitions("month"))
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
-        """With stored marts on, write ``df`` once to a fresh folder and read it back."""
-        if not self.store_marts:
+        """With stored marts on, or for a shared step with stored effort, write ``df`` once and read it back."""
+        if not self.store_marts and not (self.store_effort and name in SHARED_STEPS):
             return df
         return self._write_once(name, df)
 
@@ -113,6 +121,18 @@ class Model:
     def te(self) -> DataFrame:
         return self.te_full
 
+    @cached_property
+    def effort(self) -> DataFrame:
+        """Labelled effort per person, service and month, from which the monthly marts add up.
+
+        With stored effort the sums are written first and then, with their labels, again: a
+        report then reads the entries once, however many marts it combines.
+        """
+        t = self.tables
+        sums = self._stored("monthly_effort", entries.monthly_effort(t.time_entries))
+        labelled = entries.label_effort(sums, self.service_dim, t.people, t.teams, t.flat_costs)
+        return self._stored("labelled_effort", units.pick(labelled, *entries.EFFORT_COLUMNS))
+
     @cached_property
     def enriched_entries(self) -> DataFrame:
         return self.te_full.select(*entries.ENRICHED_COLUMNS)
@@ -132,7 +152,7 @@ class Model:
     # ---- base marts -------------------------------------------------------
     @cached_property
     def financial_monthly(self) -> DataFrame:
-        return self._stored("financial_monthly", marts.financial_monthly(self.te, self.ledger_by_month))
+        return self._stored("financial_monthly", marts.financial_monthly(self.effort, self.ledger_by_month))
 
     @cached_property
     def financial_totals(self) -> DataFrame:
@@ -140,41 +160,41 @@ class Model:
 
     @cached_property
     def people_summary(self) -> DataFrame:
-        return marts.people_summary(self.te)
+        return marts.people_summary(self.effort)
 
     @cached_property
     def team_summary(self) -> DataFrame:
-        return marts.team_summary(self.te)
+        return marts.team_summary(self.effort)
 
     @cached_property
     def people_monthly(self) -> DataFrame:
-        return self._stored("people_monthly", marts.people_monthly(self.te))
+        return self._stored("people_monthly", marts.people_monthly(self.effort))
 
     @cached_property
     def service_type_rates(self) -> DataFrame:
-        return marts.service_type_rates(self.te)
+        return marts.service_type_rates(self.effort)
 
     @cached_property
     def service_type_monthly(self) -> DataFrame:
         return self._stored("service_type_monthly", marts.service_type_monthly(
-            self.te, self.ledger_by_service_type, self.ledger_by_budget, self.dominant_service_type
+            self.effort, self.ledger_by_service_type, self.ledger_by_budget, self.dominant_service_type
         ))
 
     @cached_property
     def client_report(self) -> DataFrame:
-        return marts.client_report(self.te, self.current_deals)
+        return marts.client_report(self.effort, self.current_deals)
 
     @cached_property
     def client_monthly(self) -> DataFrame:
-        return self._stored("client_monthly", marts.client_monthly(self.te, self.ledger_by_budget))
+        return self._stored("client_monthly", marts.client_monthly(self.effort, self.ledger_by_budget))
 
     @cached_property
     def deal_monthly(self) -> DataFrame:
-        return self._stored("deal_monthly", marts.deal_monthly(self.te))
+        return self._stored("deal_monthly", marts.deal_monthly(self.effort))
 
     @cached_property
     def person_service_monthly(self) -> DataFrame:
-        return self._stored("person_service_monthly", marts.person_service_monthly(self.te))
+        return self._stored("person_service_monthly", marts.person_service_monthly(self.effort))
 
     @cached_property
     def billability_entries(self) -> DataFrame:
@@ -203,7 +223,7 @@ class Model:
 
     @cached_property
     def budget_people(self) -> DataFrame:
-        return self._stored("budget_people", plan_people_ops.budget_people(self.plan_people_targets, self.te))
+        return self._stored("budget_people", plan_people_ops.budget_people(self.plan_people_targets, self.effort))
 
     @cached_property
     def blended_targets(self) -> DataFrame:
@@ -212,11 +232,11 @@ class Model:
     # ---- allocation -------------------------------------------------------
     @cached_property
     def deals_summary(self) -> DataFrame:
-        return allocation.deals_summary(self.te, self.ledger_by_budget)
+        return allocation.deals_summary(self.effort, self.ledger_by_budget)
 
     @cached_property
     def person_revenue(self) -> DataFrame:
-        alloc = allocation.allocate_person_revenue(self.te, self.ledger_by_budget)
+        alloc = allocation.allocate_person_revenue(self.effort, self.ledger_by_budget)
         return self._stored(
             "person_revenue", allocation.person_revenue(self.people_monthly, alloc, self.financial_monthly)
         )
@@ -422,7 +442,7 @@ class Model:
 
     @cached_property
     def billability_vs_target(self) -> DataFrame:
-        return period.billability_vs_target(self.billability_entries, self.te, self.budget_people)
+        return period.billability_vs_target(self.billability_entries, self.effort, self.budget_people)
 
     @cached_property
     def nonbillable_drilldown(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.functions import fsum, prefer, ratio, round_half_up
+from servicelens.functions import fsum, prefer, ratio, round_half_up, units
 from servicelens.operators.marts import effort
 
 
@@ -20,24 +20,25 @@ def deals_summary(te: DataFrame, ledger_budget: DataFrame) -> DataFrame:
     A deal without billable hours splits equally over its types.
     """
     rows = te.where(F.col("deal_name").isNotNull() & F.col("service_type").isNotNull())
-    g = rows.groupBy("deal_id", "service_type").agg(
+    g = units.group(rows, "deal_id", "service_type").agg(
         F.max("deal_name").alias("deal_name"),
         *effort(),
         F.sum("billable_minutes").alias("_bm"),
     )
-    per_deal = g.groupBy("deal_id").agg(
+    per_deal = units.group(g, "deal_id").agg(
         F.sum("_bm").alias("_deal_bm"), F.count("*").alias("_types")
     )
-    led = ledger_budget.groupBy(F.col("budget_id").alias("deal_id")).agg(
+    led = units.group(ledger_budget, F.col("budget_id").alias("deal_id")).agg(
         fsum("revenue").alias("_drev"), fsum("invoiced").alias("_dinv")
     )
-    g = g.join(per_deal, "deal_id", "inner").join(led, "deal_id", "left")
+    g = units.join(units.join(g, per_deal, "deal_id"), led, "deal_id", "left")
     share = F.when(F.col("_deal_bm") == 0, F.lit(1.0) / F.col("_types")).otherwise(
         F.col("_bm") / F.col("_deal_bm")
     )
     rev_share = round_half_up(F.coalesce("_drev", F.lit(0.0)) * share, 2)
     inv_share = round_half_up(F.coalesce("_dinv", F.lit(0.0)) * share, 2)
-    return g.select(
+    return units.pick(
+        g,
         "deal_id",
         "deal_name",
         "service_type",
@@ -60,35 +61,33 @@ def allocate_person_revenue(te: DataFrame, ledger_budget: DataFrame) -> DataFram
     rows = te.where(
         F.col("deal_id").isNotNull() & F.col("person_id").isNotNull() & F.col("month").isNotNull()
     )
-    pdm = rows.groupBy("deal_id", "month", "person_id").agg(F.sum("billable_minutes").alias("_bm"))
-    dm = pdm.groupBy("deal_id", "month").agg(F.sum("_bm").alias("_dbm"))
-    led = ledger_budget.select(F.col("budget_id").alias("deal_id"), "month", F.col("revenue").alias("_rev"))
-    alloc = (
-        pdm.join(dm.where(F.col("_dbm") != 0), ["deal_id", "month"], "inner")
-        .join(led, ["deal_id", "month"], "inner")
-        .withColumn("_a", F.col("_rev") * (F.col("_bm") / F.col("_dbm")))
-    )
-    return alloc.groupBy("person_id", "month").agg(fsum("_a").alias("allocated"))
+    pdm = units.group(rows, "deal_id", "month", "person_id").agg(F.sum("billable_minutes").alias("_bm"))
+    dm = units.group(pdm, "deal_id", "month").agg(F.sum("_bm").alias("_dbm"))
+    led = units.pick(ledger_budget, F.col("budget_id").alias("deal_id"), "month", F.col("revenue").alias("_rev"))
+    shares = units.join(pdm, dm.where(F.col("_dbm") != 0), ["deal_id", "month"])
+    alloc = units.join(shares, led, ["deal_id", "month"]).withColumn("_a", F.col("_rev") * (F.col("_bm") / F.col("_dbm")))
+    return units.group(alloc, "person_id", "month").agg(fsum("_a").alias("allocated"))
 
 
 def person_revenue(people_monthly: DataFrame, allocated: DataFrame, financial_monthly: DataFrame) -> DataFrame:
     """People-month revenue: allocated ledger revenue (else entry revenue), then the monthly gap
     to company revenue spread by share of hours when it exceeds 1 in absolute value."""
-    pm = people_monthly.join(allocated, ["person_id", "month"], "left").withColumn(
+    pm = units.join(people_monthly, allocated, ["person_id", "month"], "left").withColumn(
         "allocated", F.coalesce("allocated", F.lit(0.0))
     )
     pm = pm.withColumn("revenue_allocated", prefer("allocated", "entry_revenue"))
-    month_tot = pm.groupBy("month").agg(
+    month_tot = units.group(pm, "month").agg(
         fsum("revenue_allocated").alias("_alloc_total"), fsum("hours").alias("_month_hours")
     )
-    fm = financial_monthly.select("month", F.col("revenue").alias("_company_rev"))
-    pm = pm.join(month_tot, "month", "inner").join(fm, "month", "left")
+    fm = units.pick(financial_monthly, "month", F.col("revenue").alias("_company_rev"))
+    pm = units.join(units.join(pm, month_tot, "month"), fm, "month", "left")
     gap = F.coalesce("_company_rev", F.lit(0.0)) - F.col("_alloc_total")
     spread = (F.abs(gap) > 1) & (F.col("_month_hours") > 0)
     revenue = F.when(
         spread, F.col("revenue_allocated") + gap * F.col("hours") / F.col("_month_hours")
     ).otherwise(F.col("revenue_allocated"))
-    return pm.select(
+    return units.pick(
+        pm,
         "person_id",
         "team",
         "month",
@@ -104,19 +103,19 @@ def person_revenue(people_monthly: DataFrame, allocated: DataFrame, financial_mo
 
 def client_totals(client_report: DataFrame, ledger_budget: DataFrame, prepaid: DataFrame) -> DataFrame:
     """Client table: recognized (else deal) revenue, margin and rates, prepaid excess taken off revenue."""
-    rec = (
-        ledger_budget.where(F.col("client_id").isNotNull())
-        .groupBy("client_id")
-        .agg(fsum("revenue").alias("recognized"))
+    rec = units.group(ledger_budget.where(F.col("client_id").isNotNull()), "client_id").agg(
+        fsum("revenue").alias("recognized")
     )
-    pp = prepaid.select(
+    pp = units.pick(
+        prepaid,
         F.col("company_id").alias("client_id"),
         F.col("remaining").alias("_remaining"),
         F.lit(True).alias("_has_pp"),
     )
-    c = client_report.select(
-        "client_id", "client_name", "hours", "billable_hours", "cost", F.col("revenue").alias("_deal_rev")
-    ).join(rec, "client_id", "left").join(pp, "client_id", "left")
+    c = units.pick(
+        client_report, "client_id", "client_name", "hours", "billable_hours", "cost", F.col("revenue").alias("_deal_rev")
+    )
+    c = units.join(units.join(c, rec, "client_id", "left"), pp, "client_id", "left")
     revenue = prefer("recognized", "_deal_rev")
     gm = revenue - F.col("cost")
 
@@ -128,7 +127,8 @@ def client_totals(client_report: DataFrame, ledger_budget: DataFrame, prepaid: D
     adj_rev = F.greatest(revenue - excess, F.lit(0.0))
     adj_margin = adj_rev - F.col("cost")
     adj_pct = round_half_up(zero_ratio(adj_margin, adj_rev, 100.0), 1)
-    return c.select(
+    return units.pick(
+        c,
         "client_id",
         "client_name",
         "hours",

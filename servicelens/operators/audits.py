@@ -266,7 +266,7 @@ def service_flags(service_dim: DataFrame) -> DataFrame:
         & (cap_value > 0)
         & (F.col("revenue_cents") >= F.lit(0.9) * cap_value)
     )
-    cap_pct = round_half_up(F.col("revenue_cents") / cap_value * F.lit(100.0), 0)
+    cap_pct = round_half_up(F.col("revenue_cents") / cap_value * F.lit(100.0), 1)
     return service_dim.where(F.col("deal_id").isNotNull()).groupBy("deal_id").agg(
         F.count_if(F.col("is_live")).alias("live_services"),
         F.bool_or(ovs).alias("has_overspend"),
@@ -295,14 +295,14 @@ def pso_health(current: DataFrame, service_dim: DataFrame, deal_monthly: DataFra
     live = F.coalesce("live_services", F.lit(0))
     issues = F.array_compact(
         F.array(
-            F.when(bh == 0, F.lit("no_budget_set")),
+            F.when((bh == 0) & (wh > 0), F.lit("no_budget_set")),
             F.when(~F.coalesce("has_overspend", F.lit(False)), F.lit("missing_overspend")),
             F.when(live != 2, F.format_string("wrong_svc_count (%d)", live)),
             F.when(F.coalesce("overspend_billable", F.lit(False)), F.lit("overspend_billable")),
             F.when(burn > 100, F.lit("overbudget")),
             F.when(
                 F.col("_cap").isNotNull(),
-                F.format_string("cap_hit (%d%%)", F.col("_cap.pct").cast("bigint")),
+                F.format_string("cap_hit (%.1f%%)", F.col("_cap.pct")),
             ),
         )
     )

@@ -7,10 +7,10 @@ when the runtime size of a side is under ``spark.sql.autoBroadcastJoinThreshold`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.functions import contains_any, minutes_to_hours, norm_name, to_currency
+from servicelens.functions import contains_any, minutes_to_hours, norm_name, to_currency, units
 
 OWN_COMPANY = "our own agency"
 
@@ -19,12 +19,13 @@ def latest_snapshot(deals: DataFrame) -> DataFrame:
     """Rows of the newest snapshot date, one per deal: the lowest ``pos`` wins.
 
     The newest date is a scalar subquery, so on a store partitioned by snapshot
-    date only the newest partition is read.
+    date only the newest partition is read. Each business unit has a newest date of its own.
     """
-    rows = deals.where(F.col("snapshot_date") == deals.select(F.max("snapshot_date")).scalar())
+    newest = units.group(deals).agg(F.max("snapshot_date").alias("_newest"))
+    rows = units.beside(deals, newest).where("snapshot_date = _newest").drop("_newest")
     # Repeated rows within a snapshot may differ in nulls: keep the lowest pos,
     # and among equal pos the row that sorts first, so reruns pick the same row.
-    w = Window.partitionBy("deal_id").orderBy(
+    w = units.window(deals, "deal_id").orderBy(
         F.col("pos").asc(), F.col("revenue").asc_nulls_last(), F.col("name").asc_nulls_last()
     )
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
@@ -33,12 +34,13 @@ def latest_snapshot(deals: DataFrame) -> DataFrame:
 def current_deals(deals: DataFrame, companies: DataFrame) -> DataFrame:
     """Newest deal snapshot with money in currency, hours, and the budget predicates."""
     d = latest_snapshot(deals)
-    own = companies.select(
-        "company_id", (norm_name("name") == F.lit(OWN_COMPANY)).alias("_own")
+    own = units.pick(
+        companies, "company_id", (norm_name("name") == F.lit(OWN_COMPANY)).alias("_own")
     )
-    d = d.join(own, "company_id", "left")
+    d = units.join(d, own, "company_id", "left")
     name_low = F.lower(F.col("name"))
-    return d.select(
+    return units.pick(
+        d,
         "deal_id",
         "snapshot_date",
         "name",
@@ -68,20 +70,19 @@ def current_deals(deals: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def deal_client(current: DataFrame, companies: DataFrame) -> DataFrame:
-    comp = companies.select(
+    comp = units.pick(
+        companies,
         F.col("company_id").alias("_company_id"),
         F.col("name").alias("client_name"),
         F.lit(True).alias("_found"),
     )
-    return (
-        current.select("deal_id", F.col("name").alias("deal_name"), "company_id")
-        .join(comp, F.col("company_id") == F.col("_company_id"), "left")
-        .select(
-            "deal_id",
-            "deal_name",
-            F.when(F.col("_found"), F.col("company_id")).alias("client_id"),
-            "client_name",
-        )
+    deals = units.pick(current, "deal_id", F.col("name").alias("deal_name"), "company_id")
+    return units.pick(
+        units.join(deals, comp, F.col("company_id") == F.col("_company_id"), "left"),
+        "deal_id",
+        "deal_name",
+        F.when(F.col("_found"), F.col("company_id")).alias("client_id"),
+        "client_name",
     )
 
 
@@ -89,14 +90,12 @@ def service_dim(
     services: DataFrame, service_types: DataFrame, current: DataFrame, companies: DataFrame
 ) -> DataFrame:
     """One row per service: type name, current deal and client, billing codes and flags."""
-    types = service_types.select(
-        "service_type_id", F.col("name").alias("service_type")
-    )
+    types = units.pick(service_types, "service_type_id", F.col("name").alias("service_type"))
     deals = deal_client(current, companies).withColumnRenamed("deal_id", "_deal_id")
-    s = services.join(types, "service_type_id", "left").join(
-        deals, F.col("deal_id") == F.col("_deal_id"), "left"
-    )
-    return s.select(
+    s = units.join(services, types, "service_type_id", "left")
+    s = units.join(s, deals, F.col("deal_id") == F.col("_deal_id"), "left")
+    return units.pick(
+        s,
         "service_id",
         "pos",
         "name",
@@ -126,23 +125,17 @@ def dominant_service_type(services: DataFrame, service_types: DataFrame) -> Data
     services never lands whole in one task; the ranking window then sees only
     one row per type of a deal.
     """
-    types = service_types.where(F.col("name").isNotNull() & (F.col("name") != "")).select(
-        "service_type_id", F.col("name").alias("service_type")
+    named = service_types.where(F.col("name").isNotNull() & (F.col("name") != ""))
+    types = units.pick(named, "service_type_id", F.col("name").alias("service_type"))
+    rows = units.join(services.where(F.col("deal_id").isNotNull()), types, "service_type_id")
+    counts = units.group(rows, "deal_id", "service_type").agg(
+        F.count("*").alias("n_services"), F.min("pos").alias("first_pos")
     )
-    counts = (
-        services.where(F.col("deal_id").isNotNull())
-        .join(types, "service_type_id", "inner")
-        .groupBy("deal_id", "service_type")
-        .agg(F.count("*").alias("n_services"), F.min("pos").alias("first_pos"))
-    )
-    w = Window.partitionBy("deal_id").orderBy(
+    w = units.window(counts, "deal_id").orderBy(
         F.col("n_services").desc(), F.col("first_pos").asc(), F.col("service_type").asc()
     )
-    return (
-        counts.withColumn("_rn", F.row_number().over(w))
-        .where("_rn = 1")
-        .select("deal_id", "service_type", "n_services")
-    )
+    first = counts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    return units.pick(first, "deal_id", "service_type", "n_services")
 
 
 def clean_bookings(bookings: DataFrame, deals: DataFrame, companies: DataFrame) -> DataFrame:
@@ -150,21 +143,18 @@ def clean_bookings(bookings: DataFrame, deals: DataFrame, companies: DataFrame)
 
     A project maps to the lowest-pos deal of the newest snapshot that carries it.
     """
-    w = Window.partitionBy("project_id").orderBy(F.col("pos").asc(), F.col("deal_id").asc())
+    w = units.window(deals, "project_id").orderBy(F.col("pos").asc(), F.col("deal_id").asc())
     proj = (
         latest_snapshot(deals)
         .where(F.col("project_id").isNotNull())
         .withColumn("_rn", F.row_number().over(w))
         .where("_rn = 1")
-        .select("project_id", F.col("company_id").alias("_company_id"))
-    )
-    comp = companies.select(
-        F.col("company_id").alias("client_id"), F.col("name").alias("client_name")
-    )
-    b = bookings.join(proj, "project_id", "left").join(
-        comp, F.col("_company_id") == F.col("client_id"), "left"
     )
-    return b.select(
+    comp = units.pick(companies, F.col("company_id").alias("client_id"), F.col("name").alias("client_name"))
+    b = units.join(bookings, units.pick(proj, "project_id", F.col("company_id").alias("_company_id")), "project_id", "left")
+    b = units.join(b, comp, F.col("_company_id") == F.col("client_id"), "left")
+    return units.pick(
+        b,
         "booking_id",
         "person_id",
         "service_id",

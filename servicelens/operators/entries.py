@@ -3,6 +3,10 @@
 Order of the steps: clean minutes and money, attach the service dimension
 (deal, client, type, price), name the person and their team, price T&M work,
 then replace the cost of flat-paid people with their share of a monthly amount.
+
+All of this is linear in the time and money of entries that share a person, service and
+month. The monthly reports therefore start from ``monthly_effort``, which adds up such
+entries first and labels the far fewer sums in the same way.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.functions import display_name, has_text, month_key, to_currency
+from servicelens.functions import display_name, has_text, month_key, to_currency, units
 
 ENRICHED_COLUMNS = [
     "entry_id",
@@ -40,12 +44,35 @@ ENRICHED_COLUMNS = [
     "entry_revenue",
 ]
 
+EFFORT_COLUMNS = [
+    "person_id",
+    "person_name",
+    "team",
+    "service_id",
+    "deal_id",
+    "deal_name",
+    "client_id",
+    "client_name",
+    "service_type",
+    "billing_type_id",
+    "month",
+    "entries",
+    "minutes",
+    "billable_minutes",
+    "hours",
+    "billable_hours",
+    "cost",
+    "work_cost",
+    "entry_revenue",
+]
+
 
 def clean_time_entries(raw: DataFrame) -> DataFrame:
     """Minutes (null as 0), hours, billability, month, note flag and money in currency."""
     minutes = F.coalesce(F.col("time"), F.lit(0))
     billable = F.coalesce(F.col("billable_time"), F.lit(0))
-    return raw.select(
+    return units.pick(
+        raw,
         "entry_id",
         "person_id",
         "service_id",
@@ -68,13 +95,14 @@ def clean_time_entries(raw: DataFrame) -> DataFrame:
 
 def team_of_person(teams: DataFrame) -> DataFrame:
     """person_id → team: the greatest-pos team listing the person; a nameless team is 'Unknown'."""
-    members = teams.select(
+    members = units.pick(
+        teams,
         "pos",
         "team_id",
         F.coalesce(F.col("name"), F.lit("Unknown")).alias("team"),
         F.explode("members").alias("person_id"),
     ).where(F.col("person_id").isNotNull())
-    return members.groupBy("person_id").agg(
+    return units.group(members, "person_id").agg(
         F.max(F.struct("pos", "team_id", "team")).getField("team").alias("team")
     )
 
@@ -93,18 +121,16 @@ def flat_month_hours(clean: DataFrame, flat_costs: DataFrame) -> DataFrame:
     A grouped aggregate over just those people: it combines map-side, so a
     person with a very large share of entries never lands whole in one task.
     """
-    flat = flat_costs.where(F.col("monthly_cents").isNotNull()).select("person_id", "monthly_cents")
-    return (
-        clean.join(flat, "person_id", "left_semi")
-        .groupBy("person_id", "month")
-        .agg(F.sum("minutes").alias("_month_minutes"))
-        .join(flat, "person_id", "inner")
-        .select(
-            F.col("person_id").alias("_fp"),
-            F.col("month").alias("_fm"),
-            "monthly_cents",
-            (F.col("_month_minutes") / F.lit(60.0)).alias("_month_hours"),
-        )
+    flat = units.pick(flat_costs.where(F.col("monthly_cents").isNotNull()), "person_id", "monthly_cents")
+    sums = units.group(units.join(clean, flat, "person_id", "left_semi"), "person_id", "month").agg(
+        F.sum("minutes").alias("_month_minutes")
+    )
+    return units.pick(
+        units.join(sums, flat, "person_id"),
+        F.col("person_id").alias("_fp"),
+        F.col("month").alias("_fm"),
+        "monthly_cents",
+        (F.col("_month_minutes") / F.lit(60.0)).alias("_month_hours"),
     )
 
 
@@ -115,7 +141,8 @@ def flat_cost_override(entries: DataFrame, totals: DataFrame) -> DataFrame:
     (person, month) instead of using a window over the fact table. A month
     total of 0 counts as 1.
     """
-    joined = entries.join(
+    joined = units.join(
+        entries,
         totals,
         (F.col("person_id") == F.col("_fp")) & F.col("month").eqNullSafe(F.col("_fm")),
         "left",
@@ -143,9 +170,29 @@ def enrich_entries(
     Keeps ``note``, ``created_at`` and ``service_name`` beside the published
     columns for the review lists and audits that use them.
     """
-    e = clean_time_entries(raw)
+    e = label_effort(clean_time_entries(raw), service_dim, people, teams, flat_costs)
+    return units.pick(e, *ENRICHED_COLUMNS, "note", "created_at", "service_name")
+
+
+def monthly_effort(raw: DataFrame, *by: str) -> DataFrame:
+    """Entries, minutes and costs per person, service and month, and per value of the columns ``by``."""
+    return units.group(raw, "person_id", "service_id", month_key("entry_date").alias("month"), *by).agg(
+        F.count("*").alias("entries"),
+        F.sum(F.coalesce("time", F.lit(0))).alias("minutes"),
+        F.sum(F.coalesce("billable_time", F.lit(0))).alias("billable_minutes"),
+        to_currency(F.sum("cost")).alias("cost"),
+        to_currency(F.sum("work_cost")).alias("work_cost"),
+        F.max("created_at").alias("last_created_at"),
+    ).withColumns({"hours": F.col("minutes") / F.lit(60.0), "billable_hours": F.col("billable_minutes") / F.lit(60.0)})
+
+
+def label_effort(
+    e: DataFrame, service_dim: DataFrame, people: DataFrame, teams: DataFrame, flat_costs: DataFrame
+) -> DataFrame:
+    """Adds deal, client, type, person, team, revenue and flat costs to cleaned entries or to their monthly sums."""
     totals = flat_month_hours(e, flat_costs)
-    svc = service_dim.select(
+    svc = units.pick(
+        service_dim,
         F.col("service_id").alias("_sid"),
         "deal_id",
         "deal_name",
@@ -156,17 +203,19 @@ def enrich_entries(
         F.col("price_cents").alias("_price"),
         F.col("name").alias("service_name"),
     )
-    e = e.join(svc, F.col("service_id") == F.col("_sid"), "left")
-    names = people.select(
+    e = units.join(e, svc, F.col("service_id") == F.col("_sid"), "left")
+    names = units.pick(
+        people,
         F.col("person_id").alias("_pid"),
         display_name("first_name", "last_name").alias("person_name"),
     )
     # Names and teams meet first, so that the entries are joined by person only once.
     team = team_of_person(teams).withColumnRenamed("person_id", "_tid")
-    who = names.join(team, F.col("_pid") == F.col("_tid"), "full").select(
-        F.coalesce("_pid", "_tid").alias("_pid"), "person_name", "team"
+    who = units.pick(
+        units.join(names, team, F.col("_pid") == F.col("_tid"), "full"),
+        F.coalesce("_pid", "_tid").alias("_pid"), "person_name", "team",
     )
-    e = e.join(who, F.col("person_id") == F.col("_pid"), "left")
+    e = units.join(e, who, F.col("person_id") == F.col("_pid"), "left")
     e = e.withColumns(
         {
             "team": F.coalesce(F.col("team"), F.lit("Unassigned")),
@@ -174,5 +223,4 @@ def enrich_entries(
         }
     )
     e = e.withColumn("entry_revenue", entry_revenue("billing_type_id", "billable_minutes", "price_cents"))
-    e = flat_cost_override(e, totals)
-    return e.select(*ENRICHED_COLUMNS, "note", "created_at", "service_name")
+    return flat_cost_override(e, totals)

@@ -1,6 +1,7 @@
-"""Base marts over the enriched entries: monthly finance, people, teams, types, clients, deals.
+"""Base marts over the labelled effort: monthly finance, people, teams, types, clients, deals.
 
-Every mart is a grouped aggregate, so Spark combines map-side before the
+``te`` is the monthly effort per person and service, or the enriched entries themselves:
+the sums are the same. Every mart is a grouped aggregate, so Spark combines map-side before the
 shuffle and a hot key (one internal service, one busy person) costs one
 partial row per task instead of one giant group. Hours are summed in integer
 minutes and fractional money in fixed point, so results do not depend on
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
-from servicelens.functions import contains_any, fsum, prefer, ratio, ratio_or, round_half_up
+from servicelens.functions import contains_any, fsum, prefer, ratio, round_half_up, units
 
 
 def effort(include_revenue: bool = True) -> list[Column]:
@@ -39,11 +40,11 @@ def pct(n, d, on_zero=None) -> Column:
 
 def financial_monthly(te: DataFrame, ledger_month: DataFrame) -> DataFrame:
     """Per month with entries: H, B, C, ledger revenue and invoiced, margins and utilisation."""
-    m = te.where(F.col("month").isNotNull()).groupBy("month").agg(*effort(False))
-    led = ledger_month.select(
-        "month", F.col("revenue").alias("_rev"), F.col("invoiced").alias("_inv")
+    m = units.group(te.where(F.col("month").isNotNull()), "month").agg(*effort(False))
+    led = units.pick(
+        ledger_month, "month", F.col("revenue").alias("_rev"), F.col("invoiced").alias("_inv")
     )
-    m = m.join(led, "month", "left").withColumns(
+    m = units.join(m, led, "month", "left").withColumns(
         {
             "revenue": F.coalesce("_rev", F.lit(0.0)),
             "invoiced": F.coalesce("_inv", F.lit(0.0)),
@@ -51,7 +52,8 @@ def financial_monthly(te: DataFrame, ledger_month: DataFrame) -> DataFrame:
     )
     gm = F.col("revenue") - F.col("cost")
     im = F.col("invoiced") - F.col("cost")
-    return m.select(
+    return units.pick(
+        m,
         "month",
         "hours",
         "billable_hours",
@@ -73,7 +75,7 @@ def financial_totals(fm: DataFrame, current: DataFrame, settings: Settings = DEF
     def ysum(c):
         return F.coalesce(fsum(F.when(in_year, F.col(c))), F.lit(0.0))
 
-    t = fm.agg(
+    t = units.group(fm).agg(
         F.coalesce(fsum("revenue"), F.lit(0.0)).alias("all_revenue"),
         F.coalesce(fsum("cost"), F.lit(0.0)).alias("all_cost"),
         ysum("revenue").alias("year_revenue"),
@@ -81,13 +83,14 @@ def financial_totals(fm: DataFrame, current: DataFrame, settings: Settings = DEF
         ysum("hours").alias("year_hours"),
         ysum("billable_hours").alias("year_billable_hours"),
     )
-    budgets = current.where("is_client_budget")
-    n_budgets = budgets.select(F.count("*")).scalar()
-    n_delivered = budgets.select(F.count_if(F.col("delivered_on").isNotNull())).scalar()
+    budgets = units.group(current.where("is_client_budget")).agg(
+        F.count("*").alias("budgets"), F.count_if(F.col("delivered_on").isNotNull()).alias("budgets_delivered")
+    )
     am = F.col("all_revenue") - F.col("all_cost")
     ym = F.col("year_revenue") - F.col("year_cost")
-    t = t.withColumns({"budgets": n_budgets, "budgets_delivered": n_delivered})
-    return t.select(
+    t = units.beside(t, budgets).fillna(0, ["budgets", "budgets_delivered"])
+    return units.pick(
+        t,
         "all_revenue",
         "all_cost",
         am.alias("all_margin"),
@@ -106,10 +109,12 @@ def financial_totals(fm: DataFrame, current: DataFrame, settings: Settings = DEF
 
 def people_summary(te: DataFrame) -> DataFrame:
     """Per person and team: H, B, C, entries, util, cost per hour, non-billable hours."""
-    g = te.where(F.col("person_id").isNotNull()).groupBy("person_id", "team").agg(
-        F.max("person_name").alias("person_name"), *effort(False), F.count("*").alias("entries")
+    entries = F.sum("entries") if "entries" in te.columns else F.count("*")
+    g = units.group(te.where(F.col("person_id").isNotNull()), "person_id", "team").agg(
+        F.max("person_name").alias("person_name"), *effort(False), entries.alias("entries")
     )
-    return g.select(
+    return units.pick(
+        g,
         "person_id",
         "person_name",
         "team",
@@ -125,8 +130,9 @@ def people_summary(te: DataFrame) -> DataFrame:
 
 def team_summary(te: DataFrame) -> DataFrame:
     """Per team: exact distinct people, H, B, C, util and cost per hour."""
-    g = te.groupBy("team").agg(F.count_distinct("person_id").alias("people"), *effort(False))
-    return g.select(
+    g = units.group(te, "team").agg(F.count_distinct("person_id").alias("people"), *effort(False))
+    return units.pick(
+        g,
         "team",
         "people",
         "hours",
@@ -139,12 +145,10 @@ def team_summary(te: DataFrame) -> DataFrame:
 
 def people_monthly(te: DataFrame) -> DataFrame:
     """Per person, team and month: H, B, C, entry revenue and utilisation."""
-    g = (
-        te.where(F.col("person_id").isNotNull() & F.col("month").isNotNull())
-        .groupBy("person_id", "team", "month")
-        .agg(F.max("person_name").alias("person_name"), *effort())
-    )
-    return g.select(
+    rows = te.where(F.col("person_id").isNotNull() & F.col("month").isNotNull())
+    g = units.group(rows, "person_id", "team", "month").agg(F.max("person_name").alias("person_name"), *effort())
+    return units.pick(
+        g,
         "person_id",
         "person_name",
         "team",
@@ -159,10 +163,11 @@ def people_monthly(te: DataFrame) -> DataFrame:
 
 def service_type_rates(te: DataFrame) -> DataFrame:
     """Per named service type: H, B, C, revenue = E, cost and revenue rates, margin per hour."""
-    g = te.where(F.col("service_type").isNotNull()).groupBy("service_type").agg(*effort())
+    g = units.group(te.where(F.col("service_type").isNotNull()), "service_type").agg(*effort())
     acph = round_half_up(ratio("cost", "hours"), 2)
     arph = round_half_up(ratio("entry_revenue", "billable_hours"), 2)
-    return g.select(
+    return units.pick(
+        g,
         "service_type",
         "hours",
         "billable_hours",
@@ -185,27 +190,19 @@ def service_type_monthly(
     The ledger source is chosen per feed: the by-type feed when it has any row,
     else the by-budget feed mapped to each deal's dominant type.
     """
-    g = (
-        te.where(F.col("service_type").isNotNull() & F.col("month").isNotNull())
-        .groupBy("service_type", "month")
-        .agg(*effort())
-    )
-    by_type = ledger_type.select(
-        "service_type", "month", F.col("revenue").alias("_lt")
+    rows = te.where(F.col("service_type").isNotNull() & F.col("month").isNotNull())
+    g = units.group(rows, "service_type", "month").agg(*effort())
+    by_type = units.pick(ledger_type, "service_type", "month", F.col("revenue").alias("_lt"))
+    type_of_budget = units.pick(dominant, F.col("deal_id").alias("budget_id"), "service_type")
+    by_budget = units.group(units.join(ledger_budget, type_of_budget, "budget_id"), "service_type", "month").agg(
+        fsum("revenue").alias("_lb")
     )
-    by_budget = (
-        ledger_budget.join(
-            dominant.select(F.col("deal_id").alias("budget_id"), "service_type"), "budget_id", "inner"
-        )
-        .groupBy("service_type", "month")
-        .agg(fsum("revenue").alias("_lb"))
-    )
-    use_type_feed = ledger_type.select((F.count("*") > 0).alias("x")).scalar()
-    g = g.join(by_type, ["service_type", "month"], "left").join(
-        by_budget, ["service_type", "month"], "left"
-    )
-    ledger = F.when(use_type_feed, F.col("_lt")).otherwise(F.col("_lb"))
-    return g.select(
+    g = units.beside(g, units.group(ledger_type).agg((F.count("*") > 0).alias("_type_feed")))
+    g = units.join(g, by_type, ["service_type", "month"], "left")
+    g = units.join(g, by_budget, ["service_type", "month"], "left")
+    ledger = F.when(F.col("_type_feed"), F.col("_lt")).otherwise(F.col("_lb"))
+    return units.pick(
+        g,
         "service_type",
         "month",
         "hours",
@@ -226,31 +223,24 @@ def burning(worked, budgeted, cost, total) -> Column:
 
 def client_report(te: DataFrame, current: DataFrame) -> DataFrame:
     """Per client with time: effort, people, deal-basis revenue and cost, margins, burning budgets."""
-    eff = (
-        te.where(F.col("client_id").isNotNull())
-        .groupBy("client_id")
-        .agg(
-            F.max("client_name").alias("client_name"),
-            *effort(False),
-            F.count_distinct("person_id").alias("people"),
-        )
+    eff = units.group(te.where(F.col("client_id").isNotNull()), "client_id").agg(
+        F.max("client_name").alias("client_name"),
+        *effort(False),
+        F.count_distinct("person_id").alias("people"),
     )
-    budgets = (
-        current.where("is_client_budget")
-        .groupBy(F.col("company_id").alias("client_id"))
-        .agg(
-            fsum("revenue").alias("_rev"),
-            fsum("cost").alias("_dcost"),
-            F.count("*").alias("_deals"),
-            fsum("budgeted_hours").alias("_bh"),
-            fsum("worked_hours").alias("_wh"),
-            F.count_if(burning("worked_hours", "budgeted_hours", "cost", "budget_total")).alias("_burn"),
-        )
+    budgets = units.group(current.where("is_client_budget"), F.col("company_id").alias("client_id")).agg(
+        fsum("revenue").alias("_rev"),
+        fsum("cost").alias("_dcost"),
+        F.count("*").alias("_deals"),
+        fsum("budgeted_hours").alias("_bh"),
+        fsum("worked_hours").alias("_wh"),
+        F.count_if(burning("worked_hours", "budgeted_hours", "cost", "budget_total")).alias("_burn"),
     )
-    r = eff.join(budgets, "client_id", "left")
+    r = units.join(eff, budgets, "client_id", "left")
     rev = F.coalesce("_rev", F.lit(0.0))
     gm = rev - F.col("cost")
-    return r.select(
+    return units.pick(
+        r,
         "client_id",
         "client_name",
         "hours",
@@ -272,18 +262,14 @@ def client_report(te: DataFrame, current: DataFrame) -> DataFrame:
 
 def client_monthly(te: DataFrame, ledger_budget: DataFrame) -> DataFrame:
     """Per client and month: effort, entry revenue and revenue preferring the recognized ledger."""
-    g = (
-        te.where(F.col("client_id").isNotNull() & F.col("month").isNotNull())
-        .groupBy("client_id", "month")
-        .agg(F.max("client_name").alias("client_name"), *effort())
-    )
-    rec = (
-        ledger_budget.where(F.col("client_id").isNotNull())
-        .groupBy("client_id", "month")
-        .agg(fsum("revenue").alias("recognized"))
+    rows = te.where(F.col("client_id").isNotNull() & F.col("month").isNotNull())
+    g = units.group(rows, "client_id", "month").agg(F.max("client_name").alias("client_name"), *effort())
+    rec = units.group(ledger_budget.where(F.col("client_id").isNotNull()), "client_id", "month").agg(
+        fsum("revenue").alias("recognized")
     )
-    g = g.join(rec, ["client_id", "month"], "left")
-    return g.select(
+    g = units.join(g, rec, ["client_id", "month"], "left")
+    return units.pick(
+        g,
         "client_id",
         "client_name",
         "month",
@@ -299,14 +285,14 @@ def client_monthly(te: DataFrame, ledger_budget: DataFrame) -> DataFrame:
 def deal_monthly(te: DataFrame) -> DataFrame:
     """Hours per named deal and month, with the deal's first and last active month."""
     rows = te.where(F.col("deal_id").isNotNull() & F.col("month").isNotNull() & F.col("deal_name").isNotNull())
-    g = rows.groupBy("deal_id", "month").agg(
+    g = units.group(rows, "deal_id", "month").agg(
         F.max("deal_name").alias("deal_name"), (F.sum("minutes") / F.lit(60.0)).alias("hours")
     )
-    span = g.groupBy("deal_id").agg(
+    span = units.group(g, "deal_id").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month")
     )
-    return g.join(span, "deal_id", "inner").select(
-        "deal_id", "deal_name", "month", "hours", "first_month", "last_month"
+    return units.pick(
+        units.join(g, span, "deal_id"), "deal_id", "deal_name", "month", "hours", "first_month", "last_month"
     )
 
 
@@ -318,7 +304,7 @@ def person_service_monthly(te: DataFrame) -> DataFrame:
         & (F.col("service_type") != "")
         & F.col("month").isNotNull()
     )
-    g = rows.groupBy("person_id", "service_type", "month").agg(
+    g = units.group(rows, "person_id", "service_type", "month").agg(
         (F.sum("minutes") / F.lit(60.0)).alias("hours"),
         (F.sum("billable_minutes") / F.lit(60.0)).alias("billable_hours"),
     )
@@ -330,7 +316,8 @@ def person_service_monthly(te: DataFrame) -> DataFrame:
 def billability_entries(te: DataFrame) -> DataFrame:
     """Entries with hours but no billable time, labels filled for the review list."""
     rows = te.where((F.col("billable_minutes") == 0) & (F.col("hours") > 0))
-    return rows.select(
+    return units.pick(
+        rows,
         "entry_id",
         "person_id",
         "person_name",
@@ -356,10 +343,11 @@ def rate_card_actions(service_dim: DataFrame, target: float = 125.0) -> DataFram
         & (price > 0)
         & (price < target)
     ).withColumn("price", price)
-    g = rows.groupBy("price").agg(
+    g = units.group(rows, "price").agg(
         F.count("*").alias("services"), (F.sum("worked_minutes") / F.lit(60.0)).alias("_hours")
     )
-    return g.select(
+    return units.pick(
+        g,
         round_half_up("price", 0).alias("price"),
         "services",
         round_half_up("_hours", 0).alias("hours"),

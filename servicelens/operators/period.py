@@ -9,13 +9,15 @@ rows only.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
-from servicelens.functions import clamp, fsum, norm_name, ratio, round_half_up
-from servicelens.operators.ranking import top_k
-from servicelens.operators.ranking import ordered_scan
+from servicelens.functions import clamp, fsum, norm_name, ratio, round_half_up, units
+from servicelens.operators.ranking import ordered_scan, top_k, upper_medians
 
 
 # ---- slicing -----------------------------------------------------------------
@@ -53,10 +55,9 @@ def _sum(c: str) -> Column:
 
 def _target_of_person(budget_people: DataFrame, year: int) -> DataFrame:
     """person_id → billability target (fraction) of the greatest matching plan row of ``year``."""
-    return (
-        budget_people.where((F.col("year") == year) & F.col("person_id").isNotNull())
-        .groupBy("person_id")
-        .agg(F.max_by("billability_target", "row").alias("_target"), F.max_by("rate_target", "row").alias("_rate"))
+    rows = budget_people.where((F.col("year") == year) & F.col("person_id").isNotNull())
+    return units.group(rows, "person_id").agg(
+        F.max_by("billability_target", "row").alias("_target"), F.max_by("rate_target", "row").alias("_rate")
     )
 
 
@@ -72,15 +73,16 @@ def person_period(
 ) -> DataFrame:
     """Per person over the period: util, eff, margin, cost per billable hour and gaps to benchmarks."""
     rows = slice_period(person_revenue, settings.period_start, settings.period_end)
-    g = rows.groupBy("person_id").agg(
+    g = units.group(rows, "person_id").agg(
         _sum("hours"), _sum("billable_hours"), _sum("cost"), _sum("revenue")
     ).where(F.col("hours") > 0)
-    g = g.join(_target_of_person(budget_people, settings.plan_year), "person_id", "left")
+    g = units.join(g, _target_of_person(budget_people, settings.plan_year), "person_id", "left")
+    of_plan = units.group(blended.where(F.col("year") == settings.plan_year)).agg(F.max("target_util").alias("_blended"))
+    g = units.beside(g, of_plan)
     H, B, C, R = (F.col(c) for c in ("hours", "billable_hours", "cost", "revenue"))
-    target_util = F.coalesce(
-        F.col("_target") * F.lit(100.0), _blended(blended, settings.plan_year, "target_util")
-    )
-    g = g.select(
+    target_util = F.coalesce(F.col("_target") * F.lit(100.0), F.col("_blended"))
+    g = units.pick(
+        g,
         "person_id",
         "hours",
         "billable_hours",
@@ -93,14 +95,15 @@ def person_period(
         ratio(C, B).alias("cost_per_billable"),
         target_util.alias("target_util"),
     )
-    mean_eff = g.select(fsum("eff") / F.count("eff")).scalar()
-    tot = g.agg(fsum("revenue").alias("r"), fsum("cost").alias("c"))
-    pooled_gm = tot.select(ratio(F.col("r") - F.col("c"), F.col("r")) * F.lit(100.0)).scalar()
-    return g.select(
-        "*",
+    margin = fsum("revenue") - fsum("cost")
+    everyone = units.group(g).agg(
+        (fsum("eff") / F.count("eff")).alias("_eff"), (ratio(margin, fsum("revenue")) * F.lit(100.0)).alias("_gm_pct")
+    )
+    return units.beside(g, everyone).select(
+        *g.columns,
         (F.col("util") - F.col("target_util")).alias("util_gap"),
-        (F.col("eff") - mean_eff).alias("eff_gap"),
-        (F.col("gm_pct") - pooled_gm).alias("gm_gap"),
+        (F.col("eff") - F.col("_eff")).alias("eff_gap"),
+        (F.col("gm_pct") - F.col("_gm_pct")).alias("gm_gap"),
     )
 
 
@@ -502,35 +505,133 @@ def loss_making_clients(ct: DataFrame, settings: Settings = DEFAULT) -> DataFram
 
 
 def quadrants(cp: DataFrame, sp: DataFrame) -> DataFrame:
-    """Clients and service types in revenue × margin quadrants, cut at the upper median.
-
-    The upper median (element floor(n / 2) of the ascending order) equals the
-    discrete 50th percentile of the descending order.
-    """
-    pop = cp.select(
+    """Clients and service types in revenue × margin quadrants, cut at the upper median."""
+    pop = units.pick(
+        cp,
         F.lit("client").alias("population"),
         F.col("client_id").cast("string").alias("entity"),
         F.col("revenue").alias("x"),
         F.col("gm_pct").alias("y"),
     ).unionByName(
-        sp.where(F.col("revenue") > 0).select(
+        units.pick(
+            sp.where(F.col("revenue") > 0),
             F.lit("service_type").alias("population"),
             F.col("service_type").alias("entity"),
             F.col("revenue").alias("x"),
             F.col("gm_pct").alias("y"),
         )
     ).where(F.col("y").isNotNull())
-    cuts = pop.groupBy("population").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY x DESC)").alias("x_cut"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY y DESC)").alias("y_cut"),
+    by = [*units.keys(pop), "population"]
+    axes = pop.unpivot([*by, "entity"], ["x", "y"], "axis", "value")
+    cuts = upper_medians(axes, [*by, "axis"], "value").groupBy(*by).agg(
+        F.max(F.when(F.col("axis") == "x", F.col("value"))).alias("x_cut"),
+        F.max(F.when(F.col("axis") == "y", F.col("value"))).alias("y_cut"),
+    )
+    side = [F.when(F.col(a) >= F.col(f"{a}_cut"), "high").otherwise("low") for a in ("x", "y")]
+    return units.pick(
+        pop.join(cuts, by), "population", "entity", "x", "y", "x_cut", "y_cut", F.concat_ws("_", *side).alias("quadrant")
+    )
+
+
+# By view, then whether a person is high on the first and second axis.
+PEOPLE_QUADRANTS = {
+    "workload": ("workhorse", "spare_capacity", "efficient", "underused"),
+    "profitability": ("star", "revenue_leak", "niche", "weak"),
+}
+
+
+def people_quadrants(people: DataFrame, blended: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """People by hours and utilisation, and by revenue and margin.
+
+    The first axis is cut at its upper median, the second at the plan's target utilisation
+    and at the margin of all these people together.
+    """
+    rows = people.where((F.col("revenue") > 0) & F.col("gm_pct").isNotNull())
+    target = units.group(blended.where(F.col("year") == settings.plan_year)).agg(F.max("target_util").alias("_util_cut"))
+    margin = ratio(fsum("revenue") - fsum("cost"), fsum("revenue")) * F.lit(100.0)
+    rows = units.beside(units.beside(rows, target), units.group(rows).agg(margin.alias("_margin_cut")))
+    views = F.array(
+        F.struct(F.lit("workload").alias("view"), F.col("hours").alias("x"), F.col("util").alias("y"),
+                 F.coalesce("_util_cut", F.lit(settings.fallback_util)).alias("y_cut")),
+        F.struct(F.lit("profitability").alias("view"), F.col("revenue").alias("x"), F.col("gm_pct").alias("y"),
+                 F.col("_margin_cut").alias("y_cut")),
+    )
+    placed = units.pick(rows, "person_id", F.inline(views))
+    by = [*units.keys(placed), "view"]
+    placed = placed.join(upper_medians(placed, by, "x").withColumnRenamed("x", "x_cut"), by)
+    low = (F.col("x") < F.col("x_cut")).cast("int") * 2 + F.coalesce(F.col("y") < F.col("y_cut"), F.lit(True)).cast("int")
+    names = F.create_map(*(x for view, n in PEOPLE_QUADRANTS.items() for x in (F.lit(view), F.array(*map(F.lit, n)))))
+    return units.pick(placed, "view", "person_id", "x", "y", "x_cut", "y_cut", F.get(names[F.col("view")], low).alias("quadrant"))
+
+
+def metric_grids(person_revenue: DataFrame, stm: DataFrame) -> DataFrame:
+    """Month grids of every person, team and service type, and of each population as a whole.
+
+    Every entity has a row for each month in which its population has any; without effort
+    of its own that month, the figures are null.
+    """
+    def entity(population: str, name: Column) -> Column:
+        return F.struct(F.lit(population).alias("population"), name.cast("string").alias("entity"))
+
+    figures = ["month", "hours", "billable_hours", "cost", "revenue"]
+    people = [("person", "person_id"), ("team", "team")]
+    of_people = F.array(*(entity(p, c) for p, name in people for c in (F.col(name), F.lit(None))))
+    of_types = F.array(*(entity("service_type", c) for c in (F.col("service_type"), F.lit(None))))
+    rows = units.pick(person_revenue, F.inline(of_people), *figures).unionByName(units.pick(stm, F.inline(of_types), *figures))
+    by = [*units.keys(rows), "population"]
+    sums = rows.groupBy(*by, "entity", "month").agg(*map(_sum, figures[1:]))
+    # Months are few: a population's months form one short array.
+    months = sums.groupBy(*by).agg(F.collect_set("month").alias("_months"))
+    entities = sums.select(*by, "entity").distinct().join(F.broadcast(months), by)
+    grid = entities.select(*by, "entity", F.explode("_months").alias("month"))
+    own = sums.withColumnsRenamed({c: f"_{c}" for c in (*by, "entity", "month")})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*by, "entity", "month")]
+    g = grid.join(own, reduce(and_, same), "left")
+    H, B, C, R = (F.col(c) for c in ("hours", "billable_hours", "cost", "revenue"))
+    of_type = F.col("population") == "service_type"
+
+    def rate(value: Column, base: Column, least: float, otherwise=None) -> Column:
+        """For people and teams null without hours; for types null unless the base exceeds ``least``."""
+        return F.when(of_type, F.when(base > least, value)).when(H > 0, F.when(base > 0, value).otherwise(F.lit(otherwise)))
+
+    pct = F.when(R > 0, (R - C) / R * 100.0).when(C > 0, -100.0)
+    return g.select(
+        *by, "entity", "month", *figures[1:],
+        F.when(of_type | (H > 0), R - C).alias("margin"),
+        rate(ratio(B, H) * 100.0, H, 0).alias("util"),
+        rate(ratio(R, H), H, 1).alias("eff"),
+        rate(ratio(C, H), H, 1).alias("acph"),
+        rate(ratio(R, B), B, 1, 0.0).alias("arph"),
+        F.when(of_type, pct).when(H > 0, F.coalesce(pct, F.lit(0.0))).alias("margin_pct"),
     )
-    q = pop.join(cuts, "population", "inner")
-    xh = F.col("x") >= F.col("x_cut")
-    yh = F.col("y") >= F.col("y_cut")
-    quadrant = F.concat(
-        F.when(xh, F.lit("high")).otherwise(F.lit("low")), F.lit("_"), F.when(yh, F.lit("high")).otherwise(F.lit("low"))
+
+
+def late_time_impact(labelled: DataFrame) -> DataFrame:
+    """Each month's figures with and without the time that was logged after it ended, per team and over all teams.
+
+    ``labelled`` is the effort with a column ``late``.
+    """
+    on_time = ~F.col("late")
+    g = labelled.where(F.col("month").isNotNull()).withColumn("_team", F.explode(F.array(F.col("team"), F.lit(None))))
+
+    def hours(minutes: str, rows: Column = F.lit(True)) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col(minutes))), F.lit(0)) / F.lit(60.0)
+
+    def revenue(rows: Column = F.lit(True)) -> Column:
+        return F.coalesce(fsum(F.when(rows, F.col("entry_revenue"))), F.lit(0.0))
+
+    def util(rows: Column = F.lit(True)) -> Column:
+        worked = hours("minutes", rows)
+        return F.when(worked > 0, hours("billable_minutes", rows) / worked * 100.0)
+
+    return units.group(g, "month", F.col("_team").alias("team")).agg(
+        F.sum("entries").alias("entries"),
+        F.sum(F.when(F.col("late"), F.col("entries")).otherwise(0)).alias("late_entries"),
+        hours("minutes").alias("hours"), hours("minutes", on_time).alias("hours_at_close"),
+        util().alias("util"), util(on_time).alias("util_at_close"),
+        revenue().alias("entry_revenue"), revenue(on_time).alias("revenue_at_close"),
+        F.to_date(F.max("last_created_at")).alias("settled_on"),
     )
-    return q.select("population", "entity", "x", "y", "x_cut", "y_cut", quadrant.alias("quadrant"))
 
 
 # ---- billability --------------------------------------------------------------------

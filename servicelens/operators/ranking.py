@@ -82,19 +82,11 @@ def top_k(df: DataFrame, k: int, *order) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def ranked_page(df: DataFrame, order: list[Column], size: int, page: int = 1, by: list[str] | None = None) -> DataFrame:
-    """Page ``page`` (from 1) of ``size`` rows in ``order``, with a 1-based ``rank``.
+def upper_medians(rows: DataFrame, by: list[str], value: str) -> DataFrame:
+    """For each group the value at place floor(n / 2), from 0, of its values in ascending order.
 
-    Without ``by`` this is a global ordered slice; Spark plans the small case as
-    a top-k and the rows never pass through one task. With ``by`` the ranking
-    restarts per key, and Spark limits each key's rows before the shuffle.
-    ``order`` must end with a unique tie-breaker so pages do not overlap.
+    The rows are ranked in slices, so no task holds a whole group.
     """
-    lo, hi = (page - 1) * size, page * size
-    if by:
-        w = Window.partitionBy(*by).orderBy(*order)
-        ranked = df.withColumn("rank", F.row_number().over(w))
-        return ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi)).withColumn("rank", F.col("rank").cast("int"))
-    top = df.orderBy(*order).limit(hi)
-    ranked = ordered_scan(top, order, partitions=1)
-    return ranked.where(F.col("rank") > lo)
+    ranked = ordered_scan(rows.select(*by, value), [*map(F.asc, by), F.asc(value)])
+    groups = ranked.groupBy(*by).agg(F.min("rank").alias("_first"), F.count("*").alias("_n"))
+    return ranked.join(groups, by).where(F.col("rank") == F.col("_first") + F.floor(F.col("_n") / 2)).select(*by, value)

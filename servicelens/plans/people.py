@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
+from servicelens.functions import units
+from servicelens.operators.matching import occurrences
 
 
 def budget_people(plan_people: DataFrame, te: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
@@ -18,12 +20,9 @@ def budget_people(plan_people: DataFrame, te: DataFrame, aliases: DataFrame | No
     ``aliases`` (plan_name, person_name), when given, is consulted first: an
     alias naming a person with time matches as tier 0, and an alias whose
     person_name is null means the plan name is never matched.
-
-    Plan rows come from fixed staff-row ranges of the workbook layouts, so the
-    plan side is small by construction and is broadcast; the people side is
-    streamed once, and only matching pairs are emitted.
     """
-    plan = plan_people.where(~F.col("is_new_hire")).select(
+    plan = units.pick(
+        plan_people.where(~F.col("is_new_hire")),
         "year",
         "row",
         F.col("name").alias("plan_name"),
@@ -32,38 +31,27 @@ def budget_people(plan_people: DataFrame, te: DataFrame, aliases: DataFrame | No
         "billability_target",
         "rate_target",
     )
-    cands = (
-        te.where(F.col("person_id").isNotNull() & F.col("person_name").isNotNull())
-        .select("person_id", "person_name")
-        .distinct()
-        .withColumn("_low", F.lower("person_name"))
-    )
-    tier = (
-        F.when(F.col("person_name") == F.col("plan_name"), F.lit(1))
-        .when(F.col("_low").startswith(F.col("_first")), F.lit(2))
-        .when(F.col("_low").contains(F.col("_plow")) | F.col("_plow").contains(F.col("_low")), F.lit(3))
-    )
-    cond = (
-        (F.col("person_name") == F.col("plan_name"))
-        | F.col("_low").startswith(F.col("_first"))
-        | F.col("_low").contains(F.col("_plow"))
-        | F.col("_plow").contains(F.col("_low"))
-    )
-    pairs = F.broadcast(plan.select("year", "row", "plan_name", "_plow", "_first")).join(cands, cond, "inner")
-    pairs = pairs.select("year", "row", "plan_name", tier.alias("tier"), "person_name", "person_id")
+    known = te.where(F.col("person_id").isNotNull() & F.col("person_name").isNotNull())
+    people = units.pick(known, "person_id", "person_name").distinct().withColumn("_low", F.lower("person_name"))
+
+    def pairs(found: DataFrame, tier: int) -> DataFrame:
+        return units.pick(found, "year", "row", F.lit(tier).alias("tier"), "person_name", "person_id")
+
+    names = units.pick(plan, "year", "row", "plan_name", "_plow", "_first")
+    found = pairs(units.join(names, people, F.col("plan_name") == F.col("person_name")), 1)
+    found = found.unionByName(pairs(occurrences(people, "_low", names, "_first").where("at = 0"), 2))
+    found = found.unionByName(pairs(occurrences(people, "_low", names, "_plow"), 3))
+    found = found.unionByName(pairs(occurrences(names, "_plow", people, "_low"), 3))
     if aliases is not None:
-        alias = aliases.select(F.col("plan_name").alias("_alias_plan"), F.col("person_name").alias("_alias_person"))
-        blocked = plan.join(alias.where(F.col("_alias_person").isNull()),
-                            F.col("plan_name") == F.col("_alias_plan"), "left_semi").select("year", "row")
-        named = plan.join(alias.where(F.col("_alias_person").isNotNull()), F.col("plan_name") == F.col("_alias_plan"))
-        tier0 = named.join(cands, F.col("_alias_person") == F.col("person_name"), "inner").select(
-            "year", "row", "plan_name", F.lit(0).alias("tier"), "person_name", "person_id"
-        )
-        pairs = pairs.unionByName(tier0).join(blocked, ["year", "row"], "left_anti")
-    best = pairs.groupBy("year", "row").agg(
-        F.min(F.struct(F.col("tier"), F.col("person_name"), F.col("person_id"))).alias("_b")
-    )
-    return plan.join(best, ["year", "row"], "left").select(
+        alias = units.pick(aliases, F.col("plan_name").alias("_alias_plan"), F.col("person_name").alias("_alias_person"))
+        same = F.col("plan_name") == F.col("_alias_plan")
+        blocked = units.join(names, alias.where(F.col("_alias_person").isNull()), same)
+        named = units.join(names, alias.where(F.col("_alias_person").isNotNull()), same)
+        found = found.unionByName(pairs(units.join(named, people, F.col("_alias_person") == F.col("person_name")), 0))
+        found = units.join(found, blocked, ["year", "row"], "left_anti")
+    best = units.group(found, "year", "row").agg(F.min(F.struct("tier", "person_name", "person_id")).alias("_b"))
+    return units.pick(
+        units.join(plan, best, ["year", "row"], "left"),
         "year",
         "row",
         "plan_name",
@@ -81,16 +69,17 @@ def blended_targets(budget_people_df: DataFrame, plan_people: DataFrame, setting
     matched = budget_people_df.where(
         F.col("person_id").isNotNull() & F.col("billability_target").isNotNull()
     ).withColumn("_w", F.coalesce("rate_target", F.lit(fallback_rate)))
-    util = matched.groupBy("year").agg(
+    util = units.group(matched, "year").agg(
         (F.try_divide(F.sum(F.col("_w") * F.col("billability_target")), F.sum("_w")) * F.lit(100.0)).alias(
             "_util"
         )
     )
-    years = plan_people.groupBy("year").agg(F.max("budget_target_rate").alias("_rate"))
-    out = years.join(util, "year", "left")
+    years = units.group(plan_people, "year").agg(F.max("budget_target_rate").alias("_rate"))
+    out = units.join(years, util, "year", "left")
     target_util = F.coalesce("_util", F.lit(settings.fallback_util))
     target_rate = F.coalesce("_rate", F.lit(fallback_rate))
-    return out.select(
+    return units.pick(
+        out,
         F.col("year").cast("int").alias("year"),
         target_util.alias("target_util"),
         target_rate.alias("target_rate"),

@@ -249,20 +249,21 @@ def pnl_scenarios(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 def overlay_actuals(pnl: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply saved corrections to actual P&L cells.
 
-    ``edits`` holds (year, line, month_no, amount_text) as typed by a user; the
-    text is cleaned to digits, dot and minus, non-percentage amounts are rounded
-    to units, and empty edits are ignored. A non-null edit replaces the base
-    cell, and edits on lines the base lacks add those lines.
+    ``edits`` is the log of changes (year, line, month_no, amount_text, edited_at), as typed
+    by users; the text is cleaned to digits, dot and minus, non-percentage amounts are
+    rounded to units, and empty edits are ignored. Of several edits of a cell the latest
+    counts (of those made at once the largest). It replaces the base cell, and edits on
+    lines the base lacks add those lines.
     """
     base = clean_pnl(pnl).where(F.col("scenario") == "actual").select(
         "year", "line", "month_no", F.col("amount").alias("_base")
     )
     cleaned = edits.select(
-        "year", "line", "month_no", parse_amount(F.col("amount_text")).alias("_raw")
+        "year", "line", "month_no", "edited_at", parse_amount(F.col("amount_text")).alias("_raw")
     ).where(F.col("_raw").isNotNull())
     cleaned = cleaned.withColumn(
         "_edit", F.when(F.col("line").endswith("_pct"), F.col("_raw")).otherwise(round_half_up("_raw", 0))
-    ).groupBy("year", "line", "month_no").agg(F.max("_edit").alias("_edit"))
+    ).groupBy("year", "line", "month_no").agg(F.max_by("_edit", F.struct("edited_at", "_edit")).alias("_edit"))
     j = base.join(cleaned, ["year", "line", "month_no"], "full_outer")
     return j.select(
         F.lit("actual").alias("scenario"),

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from servicelens.config import DEFAULT, Settings
-from servicelens.functions import has_text, norm_name, round_half_up, to_percent
+from servicelens.functions import has_text, norm_name, round_half_up, to_percent, units
+from servicelens.operators.matching import occurrences
 
 log = logging.getLogger(__name__)
 
@@ -130,9 +131,9 @@ def latest_plan_cells(cells: DataFrame) -> DataFrame:
     named = cells.withColumn(
         "year", F.regexp_extract("file", r"^plan_(\d{4})", 1).try_cast("int")
     ).where(F.col("year").isNotNull())
-    latest = named.groupBy("year").agg(F.max("file").alias("file"))
-    return named.join(latest, ["year", "file"], "left_semi").dropDuplicates(
-        ["file", "sheet", "row", "col"]
+    latest = units.group(named, "year").agg(F.max("file").alias("file"))
+    return units.join(named, latest, ["year", "file"], "left_semi").dropDuplicates(
+        [*units.keys(named), "file", "sheet", "row", "col"]
     )
 
 
@@ -142,16 +143,16 @@ def _sheet_cells(cells: DataFrame, prefix: str) -> DataFrame:
 
 
 def _month_spine(years: DataFrame) -> DataFrame:
-    return years.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_no"))
+    return units.pick(years, "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_no"))
 
 
 def plan_budget_monthly(cells: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Twelve rows per plan year: revenue, people cost, total cost, margin and margin %."""
     spark = cells.sparkSession
     spec = F.broadcast(finance_spec(spark, settings))
-    fin = _sheet_cells(cells, "PLAN").select("year", "row", "col", "number")
-    vals = spec.join(fin, ["year", "row", "col"], "left")
-    agg = vals.groupBy("year", "month_no").agg(
+    fin = units.pick(_sheet_cells(cells, "PLAN"), "year", "row", "col", "number")
+    vals = fin.join(spec, ["year", "row", "col"])
+    agg = units.group(vals, "year", "month_no").agg(
         F.max(F.when(F.col("item") == "revenue", F.col("number"))).alias("revenue"),
         F.sum(F.when(F.col("item") == "people_cost", F.coalesce(F.col("number"), F.lit(0.0)))).alias(
             "_people_cost"
@@ -160,9 +161,10 @@ def plan_budget_monthly(cells: DataFrame, settings: Settings = DEFAULT) -> DataF
         F.max(F.when(F.col("item") == "margin", F.col("number"))).alias("margin"),
         F.max(F.when(F.col("item") == "margin_pct", F.col("number"))).alias("_margin_pct"),
     )
-    years = fin.select("year").distinct()
-    out = _month_spine(years).join(agg, ["year", "month_no"], "left")
-    return out.select(
+    years = units.pick(fin, "year").distinct()
+    out = units.join(_month_spine(years), agg, ["year", "month_no"], "left")
+    return units.pick(
+        out,
         F.col("year").cast("int").alias("year"),
         F.format_string("%04d-%02d", F.col("year"), F.col("month_no")).alias("month"),
         "revenue",
@@ -198,8 +200,8 @@ def warn_plan_labels(cells: DataFrame, settings: Settings = DEFAULT) -> int:
 def _staff_values(cells: DataFrame, settings: Settings) -> DataFrame:
     spark = cells.sparkSession
     spec = F.broadcast(staff_spec(spark, settings))
-    staff = _sheet_cells(cells, "Staff").select("year", "row", "col", "text", "number")
-    return spec.join(staff, ["year", "row", "col"], "inner")
+    staff = units.pick(_sheet_cells(cells, "Staff"), "year", "row", "col", "text", "number")
+    return staff.join(spec, ["year", "row", "col"])
 
 
 def plan_people_targets(cells: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -212,7 +214,7 @@ def plan_people_targets(cells: DataFrame, settings: Settings = DEFAULT) -> DataF
         lay_rows, "year int, first_hire_row int, zero_rate_becomes double, budget_target_rate double"
     )
     v = _staff_values(cells, settings).where(F.col("item").isin("name", "billability", "rate"))
-    g = v.groupBy("year", "row").agg(
+    g = units.group(v, "year", "row").agg(
         F.max(F.when(F.col("item") == "name", F.col("text"))).alias("_name"),
         F.max(F.when(F.col("item") == "billability", F.col("number"))).alias("billability_target"),
         F.max(F.when(F.col("item") == "rate", F.col("number"))).alias("_rate"),
@@ -221,7 +223,8 @@ def plan_people_targets(cells: DataFrame, settings: Settings = DEFAULT) -> DataF
     rate = F.when(
         (F.col("_rate") == 0) & F.col("zero_rate_becomes").isNotNull(), F.col("zero_rate_becomes")
     ).otherwise(F.col("_rate"))
-    return g.select(
+    return units.pick(
+        g,
         F.col("year").cast("int").alias("year"),
         F.col("row").cast("int").alias("row"),
         F.trim(F.regexp_replace("_name", r"^\s+|\s+$", "")).alias("name"),
@@ -235,7 +238,7 @@ def plan_people_targets(cells: DataFrame, settings: Settings = DEFAULT) -> DataF
 def new_hire_monthly(cells: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Σ planned new hires' revenue and cost per plan year and month (missing cells 0)."""
     v = _staff_values(cells, settings).where(F.col("item").isin("hire_revenue", "hire_cost"))
-    return v.groupBy("year", "month_no").agg(
+    return units.group(v, "year", "month_no").agg(
         F.sum(F.when(F.col("item") == "hire_revenue", F.coalesce("number", F.lit(0.0)))).alias("hire_revenue"),
         F.sum(F.when(F.col("item") == "hire_cost", F.coalesce("number", F.lit(0.0)))).alias("hire_cost"),
     )
@@ -244,19 +247,22 @@ def new_hire_monthly(cells: DataFrame, settings: Settings = DEFAULT) -> DataFram
 def plan_scenarios(cells: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Each plan month twice: as read, and with planned new hires added (margin recomputed)."""
     bm = plan_budget_monthly(cells, settings)
-    cur = bm.select(
+    cur = units.pick(
+        bm,
         F.lit("budget_current").alias("scenario"), "month", "revenue", "people_cost", "margin", "margin_pct"
     )
-    hires = new_hire_monthly(cells, settings).select(
+    hires = units.pick(
+        new_hire_monthly(cells, settings),
         F.format_string("%04d-%02d", F.col("year"), F.col("month_no")).alias("month"),
         "hire_revenue",
         "hire_cost",
     )
-    w = bm.join(hires, "month", "left")
+    w = units.join(bm, hires, "month", "left")
     rev = F.col("revenue") + F.coalesce("hire_revenue", F.lit(0.0))
     cost = F.col("people_cost") + F.coalesce("hire_cost", F.lit(0.0))
     margin = rev - cost
-    with_hires = w.select(
+    with_hires = units.pick(
+        w,
         F.lit("budget_with_new_hires").alias("scenario"),
         "month",
         rev.alias("revenue"),
@@ -272,20 +278,19 @@ def plan_scenarios(cells: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 def prepaid_headers(cells: DataFrame, workbook: str = "prepaid_balances.xlsx", sheet: str = "2030") -> DataFrame:
     """(col, header, remaining) of the prepaid sheet: row-2 headers and their 'Remaining' cell."""
     s = cells.where((F.col("file") == workbook) & (F.col("sheet") == sheet)).dropDuplicates(
-        ["file", "sheet", "row", "col"]
+        [*units.keys(cells), "file", "sheet", "row", "col"]
     )
     headers = s.where(
         (F.col("row") == 2)
         & (F.col("col") >= 3)
         & has_text("text")
         & ~F.trim("text").rlike(r"^\d{4}$")
-    ).select("col", F.col("text").alias("header"))
-    remaining_row = (
-        s.where((F.col("col") == 2) & F.col("row").between(3, 6) & (F.trim("text") == "Remaining"))
-        .agg(F.min("row").alias("row"))
     )
-    balance = s.join(remaining_row, "row", "left_semi").select("col", F.col("number").alias("_bal"))
-    return headers.join(balance, "col", "left").select(
+    remaining = s.where((F.col("col") == 2) & F.col("row").between(3, 6) & (F.trim("text") == "Remaining"))
+    balance = units.join(s, units.group(remaining).agg(F.min("row").alias("row")), "row", "left_semi")
+    balance = units.pick(balance, "col", F.col("number").alias("_bal"))
+    return units.pick(
+        units.join(units.pick(headers, "col", F.col("text").alias("header")), balance, "col", "left"),
         "col", "header", F.coalesce("_bal", F.lit(0.0)).alias("remaining")
     )
 
@@ -293,35 +298,12 @@ def prepaid_headers(cells: DataFrame, workbook: str = "prepaid_balances.xlsx", s
 def match_headers_to_companies(headers: DataFrame, companies: DataFrame) -> DataFrame:
     """Header → company whose trimmed lower-cased name is inside the lower-cased header.
 
-    The longest name wins, then the smallest id. Instead of testing every
-    company against every header, each header is expanded into its substrings
-    (a header is a short label, so at most len² / 2 of them) and equi-joined to
-    the normalised company names, which keeps the company side a plain shuffle
-    or broadcast join however many companies there are.
+    The longest name wins, then the smallest id. The names are looked up at each place
+    of a header, so neither a long header nor many companies make it slow.
     """
-    low = F.lower(F.col("header"))
-    n = F.length(low)
-    subs = headers.select(
-        "col",
-        "header",
-        "remaining",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                    lambda i: F.transform(
-                        F.sequence(F.lit(1), F.greatest(n - i + 1, F.lit(1))),
-                        lambda ln: F.substring(low, i, ln),
-                    ),
-                )
-            )
-        ).alias("_sub"),
-    ).dropDuplicates(["col", "_sub"])
-    comp = companies.select(
-        "company_id", F.col("name").alias("company_name"), norm_name("name").alias("_norm")
-    ).where(F.col("_norm").isNotNull() & (F.col("_norm") != ""))
-    pairs = subs.join(comp, subs["_sub"] == comp["_norm"], "inner")
-    best = pairs.groupBy("col").agg(
+    texts = units.pick(headers, "col", F.lower("header").alias("_low"))
+    comp = units.pick(companies, "company_id", F.col("name").alias("company_name"), norm_name("name").alias("_norm"))
+    best = units.group(occurrences(texts, "_low", comp, "_norm"), "col").agg(
         F.min(
             F.struct(
                 (-F.length("_norm")).alias("_neg_len"),
@@ -330,7 +312,8 @@ def match_headers_to_companies(headers: DataFrame, companies: DataFrame) -> Data
             )
         ).alias("_best")
     )
-    return headers.join(best, "col", "left").select(
+    return units.pick(
+        units.join(headers, best, "col", "left"),
         "col",
         "header",
         "remaining",
@@ -342,10 +325,8 @@ def match_headers_to_companies(headers: DataFrame, companies: DataFrame) -> Data
 def prepaid_balances(cells: DataFrame, companies: DataFrame) -> DataFrame:
     """Remaining prepaid balance per client company (headers matching no company dropped)."""
     m = match_headers_to_companies(prepaid_headers(cells), companies)
-    return (
-        m.where(F.col("company_id").isNotNull())
-        .groupBy("company_id")
-        .agg(F.max("company_name").alias("company_name"), F.sum("remaining").alias("remaining"))
+    return units.group(m.where(F.col("company_id").isNotNull()), "company_id").agg(
+        F.max("company_name").alias("company_name"), F.sum("remaining").alias("remaining")
     )
 
 

@@ -16,8 +16,8 @@ def _r(expr: str, d: int) -> str:
 
 
 def _fsum(expr: str) -> str:
-    """Order-independent sum of a fractional expression (millionths in an integer)."""
-    return f"(sum(floor(({expr}) * 1000000.0 + 0.5)::BIGINT)::DOUBLE / 1000000.0)"
+    """Order-independent sum of a fractional expression."""
+    return f"(sum(({expr})::DECIMAL(30, 12))::DOUBLE)"
 
 
 def _hours(col: str = "minutes") -> str:
@@ -931,7 +931,7 @@ sv AS (SELECT cur_deal_id AS deal_id, pos, deleted_at IS NULL AS live, billing_t
               coalesce(contains(lower(name), 'overspend') OR contains(lower(name), 'overspent'), false) AS ovs,
               coalesce(budget_cap_enabled, false) AND quantity * coalesce(price, 0) > 0
                   AND coalesce(revenue, 0) >= 0.9 * (quantity * coalesce(price, 0)) AS capped,
-              {_r('coalesce(revenue, 0) / (quantity * coalesce(price, 0)) * 100.0', 0)} AS pct
+              {_r('coalesce(revenue, 0) / (quantity * coalesce(price, 0)) * 100.0', 1)} AS pct
        FROM svc WHERE cur_deal_id IS NOT NULL),
 f AS (SELECT deal_id, count(*) FILTER (WHERE live) AS live_n, bool_or(ovs) AS has_ovs,
              bool_or(ovs AND NOT coalesce(billing_type_id = 3, false)) AS ovs_billable,
@@ -945,12 +945,12 @@ b AS (SELECT cd.deal_id, cd.name AS deal_name, cd.closed_date, coalesce(cd.budge
 c AS (SELECT *, CASE WHEN bh = 0 AND wh > 0 THEN 999.9 WHEN bh = 0 THEN 0.0 ELSE {_r('wh / bh * 100.0', 1)} END AS burn
       FROM b),
 i AS (SELECT *, list_filter([
-          CASE WHEN bh = 0 THEN 'no_budget_set' END,
+          CASE WHEN bh = 0 AND wh > 0 THEN 'no_budget_set' END,
           CASE WHEN NOT has_ovs THEN 'missing_overspend' END,
           CASE WHEN live_n <> 2 THEN 'wrong_svc_count (' || live_n::VARCHAR || ')' END,
           CASE WHEN ovs_billable THEN 'overspend_billable' END,
           CASE WHEN burn > 100 THEN 'overbudget' END,
-          CASE WHEN has_cap THEN 'cap_hit (' || cap_pct::BIGINT::VARCHAR || '%)' END], lambda x: x IS NOT NULL) AS l
+          CASE WHEN has_cap THEN 'cap_hit (' || printf('%.1f', cap_pct) || '%)' END], lambda x: x IS NOT NULL) AS l
       FROM c)
 SELECT i.deal_id, deal_name, burn, array_to_string(l, ', ') AS issues, len(l)::INTEGER AS issue_count,
        CASE WHEN list_contains(l, 'overspend_billable') THEN 'critical' WHEN len(l) > 0 THEN 'warning' ELSE 'ok' END
@@ -1591,6 +1591,90 @@ SELECT team, sum(total_hours) AS hours, sum(billable_hours) AS billable_hours,
        round(sum(billable_hours) / nullif(sum(total_hours), 0) * 100, 1) AS util_pct
 FROM v WHERE month >= '2030-01' GROUP BY team ORDER BY hours DESC, team LIMIT 100"""
 
+PEOPLE_QUADRANTS_SQL = f"""
+WITH p AS (SELECT * FROM ({PERSON_PERIOD_SQL}) WHERE revenue > 0 AND gm_pct IS NOT NULL),
+v AS (SELECT 'workload' AS "view", person_id, hours AS x, util AS y,
+             coalesce((SELECT max(target_util) FROM ({BLENDED_TARGETS_SQL}) WHERE year = 2030), 57.0) AS y_cut FROM p
+      UNION ALL
+      SELECT 'profitability', person_id, revenue, gm_pct, (SELECT (sum(revenue) - sum(cost)) / sum(revenue) * 100 FROM p) FROM p),
+r AS (SELECT *, row_number() OVER (PARTITION BY "view" ORDER BY x) - 1 AS place, count(*) OVER (PARTITION BY "view") AS n FROM v),
+c AS (SELECT "view", x AS x_cut FROM r WHERE place = n // 2)
+SELECT "view", person_id, x, y, x_cut, y_cut,
+       CASE "view" WHEN 'workload' THEN
+            CASE WHEN x >= x_cut AND y >= y_cut THEN 'workhorse' WHEN x >= x_cut THEN 'spare_capacity'
+                 WHEN y >= y_cut THEN 'efficient' ELSE 'underused' END
+       ELSE CASE WHEN x >= x_cut AND y >= y_cut THEN 'star' WHEN x >= x_cut THEN 'revenue_leak'
+                 WHEN y >= y_cut THEN 'niche' ELSE 'weak' END END AS quadrant
+FROM v JOIN c USING ("view")"""
+
+METRIC_GRIDS_SQL = f"""
+WITH pr AS (SELECT r.*, m.cost FROM ({PERSON_REVENUE_SQL}) r JOIN ({PEOPLE_MONTHLY_SQL}) m USING (person_id, team, month)),
+rows AS (
+    SELECT 'person' AS population, person_id::VARCHAR AS entity, month, hours AS h, billable_hours AS b, cost AS c, revenue AS r FROM pr
+    UNION ALL SELECT 'person', NULL, month, hours, billable_hours, cost, revenue FROM pr
+    UNION ALL SELECT 'team', team, month, hours, billable_hours, cost, revenue FROM pr
+    UNION ALL SELECT 'team', NULL, month, hours, billable_hours, cost, revenue FROM pr
+    UNION ALL SELECT 'service_type', service_type, month, hours, billable_hours, cost, revenue FROM ({SERVICE_TYPE_MONTHLY_SQL})
+    UNION ALL SELECT 'service_type', NULL, month, hours, billable_hours, cost, revenue FROM ({SERVICE_TYPE_MONTHLY_SQL})),
+g AS (SELECT population, entity, month, {_fsum('h')} AS h, {_fsum('b')} AS b, coalesce({_fsum('c')}, 0) AS c, {_fsum('r')} AS r
+      FROM rows GROUP BY ALL),
+grid AS (SELECT e.population, e.entity, m.month FROM (SELECT DISTINCT population, entity FROM g) e
+         JOIN (SELECT DISTINCT population, month FROM g) m USING (population)),
+f AS (SELECT grid.*, h, b, c, r, grid.population = 'service_type' AS t FROM grid LEFT JOIN g
+      ON g.population = grid.population AND g.month = grid.month AND g.entity IS NOT DISTINCT FROM grid.entity)
+SELECT population, entity, month, h AS hours, b AS billable_hours, c AS cost, r AS revenue,
+       CASE WHEN t OR h > 0 THEN r - c END AS margin,
+       CASE WHEN h > 0 THEN b / h * 100 END AS util,
+       CASE WHEN h > CASE WHEN t THEN 1 ELSE 0 END THEN r / h END AS eff,
+       CASE WHEN h > CASE WHEN t THEN 1 ELSE 0 END THEN c / h END AS acph,
+       CASE WHEN t AND b > 1 OR NOT t AND h > 0 AND b > 0 THEN r / b WHEN NOT t AND h > 0 THEN 0 END AS arph,
+       CASE WHEN NOT t AND NOT coalesce(h > 0, false) THEN NULL WHEN r > 0 THEN (r - c) / r * 100
+            WHEN c > 0 THEN -100 WHEN NOT t THEN 0 END AS margin_pct
+FROM f"""
+
+LATE_TIME_IMPACT_SQL = f"""{WITH_TE},
+e AS (SELECT strftime(t.entry_date, '%Y-%m') AS month, coalesce(team_of.team, 'Unassigned') AS team, t.created_at,
+             t.created_at::DATE > last_day(t.entry_date) AS late, coalesce(t.time, 0) AS m, coalesce(t.billable_time, 0) AS b,
+             CASE WHEN s.billing_type_id = 2 THEN coalesce(t.billable_time, 0) * coalesce(s.price, 0) / 6000.0 ELSE 0 END AS r
+      FROM time_entries t LEFT JOIN services s USING (service_id) LEFT JOIN team_of USING (person_id) WHERE t.entry_date IS NOT NULL)
+SELECT month, team, count(*) AS entries, count(*) FILTER (WHERE late) AS late_entries, {_hours('m')} AS hours,
+       coalesce(sum(m) FILTER (WHERE NOT late), 0) / 60.0 AS hours_at_close,
+       CASE WHEN sum(m) > 0 THEN sum(b) / sum(m) * 100 END AS util,
+       CASE WHEN sum(m) FILTER (WHERE NOT late) > 0
+            THEN sum(b) FILTER (WHERE NOT late) / sum(m) FILTER (WHERE NOT late) * 100 END AS util_at_close,
+       sum(r) AS entry_revenue, coalesce(sum(r) FILTER (WHERE NOT late), 0) AS revenue_at_close, max(created_at)::DATE AS settled_on
+FROM e GROUP BY GROUPING SETS ((month, team), (month))"""
+
+_AUDIT_LISTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS list, {item} AS item_id, deal_id, deal_name, {first} AS a, {second} AS b, {by_name} AS c FROM ({sql})"
+    for name, sql, item, first, second, by_name in (
+        ("budget_audit", BUDGET_AUDIT_SQL, "deal_id", "worked_hours", "NULL", "NULL"),
+        ("missing_service_type", MISSING_SERVICE_TYPE_SQL, "deal_id", "hours", "NULL", "NULL"),
+        ("pso_health", PSO_HEALTH_SQL, "deal_id", "issue_count", "burn", "NULL"),
+        ("missing_overspend", MISSING_OVERSPEND_SQL, "deal_id", "live_services", "NULL", "NULL"),
+        ("closed_with_activity", CLOSED_WITH_ACTIVITY_SQL, "deal_id", "hours", "NULL", "NULL"),
+        ("stale_budgets", STALE_BUDGETS_SQL, "deal_id", "burn", "days_inactive", "NULL"),
+        ("wrong_unit_services", WRONG_UNIT_SERVICES_SQL, "service_id", "NULL", "NULL", "deal_name"),
+        ("wrong_billing_services", WRONG_BILLING_SERVICES_SQL, "service_id", "NULL", "NULL", "deal_name"),
+    )
+)
+
+AUDIT_PAGES_SQL = f"""
+WITH l AS ({_AUDIT_LISTS}),
+p AS (SELECT *, row_number() OVER (PARTITION BY list ORDER BY a DESC NULLS LAST, b DESC NULLS LAST, c NULLS LAST, item_id) AS position,
+             count(*) OVER (PARTITION BY list) AS n FROM l)
+SELECT list, item_id, deal_id, deal_name, position, (position + 9) // 10 AS page, (n + 9) // 10 AS pages FROM p"""
+
+FILTERED_EXTRACT_SQL = f"""
+WITH {CURRENT_DEALS_CTE},
+e AS (SELECT t.*, c.project_id, c.company_id FROM time_entries t LEFT JOIN services s USING (service_id)
+      LEFT JOIN cur c ON c.deal_id = s.deal_id WHERE entry_date BETWEEN '2030-04-01' AND '2030-06-30'),
+top AS (SELECT company_id FROM e JOIN companies c USING (company_id) WHERE coalesce(lower(trim(c.name)), '') <> 'our own agency'
+        GROUP BY company_id ORDER BY count(*) DESC, company_id LIMIT 1)
+SELECT entry_id, person_id, service_id, project_id, company_id, entry_date, time, billable_time, cost, work_cost, overhead_cost,
+       note, approved, created_at
+FROM e WHERE company_id = (SELECT company_id FROM top)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "enriched_entries": ENRICHED_ENTRIES_SQL,
     "current_deals": CURRENT_DEALS_SQL,
@@ -1696,4 +1780,9 @@ REFERENCE_SQL: dict[str, str] = {
     "variance_bridge": VARIANCE_BRIDGE_SQL,
     "pnl_kpis": PNL_KPIS_SQL,
     "adhoc_sql": ADHOC_SQL_SQL,
+    "people_quadrants": PEOPLE_QUADRANTS_SQL,
+    "metric_grids": METRIC_GRIDS_SQL,
+    "late_time_impact": LATE_TIME_IMPACT_SQL,
+    "audit_pages": AUDIT_PAGES_SQL,
+    "filtered_extract": FILTERED_EXTRACT_SQL,
 }

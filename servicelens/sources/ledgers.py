@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.functions import parse_period
+from servicelens.functions import parse_period, units
 
 
 def _amount(c: str):
@@ -20,21 +20,11 @@ def _amount(c: str):
 def ledger_by_month(reports: DataFrame) -> DataFrame:
     """Revenue, invoiced, cost and profit per calendar month (periods without /M dropped)."""
     rows = reports.where((F.col("report") == "by_month") & F.col("date_period").contains("/M"))
-    return (
-        rows.groupBy(parse_period("date_period").alias("month"))
-        .agg(
-            F.sum(_amount("total_recognized_revenue")).alias("_rev"),
-            F.sum(_amount("total_invoiced")).alias("_inv"),
-            F.sum(_amount("total_cost")).alias("_cost"),
-            F.sum(_amount("total_recognized_profit")).alias("_profit"),
-        )
-        .select(
-            "month",
-            (F.col("_rev") / F.lit(100.0)).alias("revenue"),
-            (F.col("_inv") / F.lit(100.0)).alias("invoiced"),
-            (F.col("_cost") / F.lit(100.0)).alias("cost"),
-            (F.col("_profit") / F.lit(100.0)).alias("profit"),
-        )
+    return units.group(rows, parse_period("date_period").alias("month")).agg(
+        (F.sum(_amount("total_recognized_revenue")) / F.lit(100.0)).alias("revenue"),
+        (F.sum(_amount("total_invoiced")) / F.lit(100.0)).alias("invoiced"),
+        (F.sum(_amount("total_cost")) / F.lit(100.0)).alias("cost"),
+        (F.sum(_amount("total_recognized_profit")) / F.lit(100.0)).alias("profit"),
     )
 
 
@@ -46,14 +36,15 @@ def budget_id_of(record_id) -> F.Column:
 
 def ledger_by_budget_raw(reports: DataFrame) -> DataFrame:
     """Recognized revenue and invoiced per budget id and month, unlabelled."""
-    rows = reports.where(F.col("report") == "by_budget").select(
+    rows = units.pick(
+        reports.where(F.col("report") == "by_budget"),
         budget_id_of(F.col("record_id")).alias("budget_id"),
         parse_period("date_period").alias("month"),
         "total_recognized_revenue",
         "total_invoiced",
     )
     rows = rows.where(F.col("budget_id").isNotNull() & F.col("month").isNotNull())
-    return rows.groupBy("budget_id", "month").agg(
+    return units.group(rows, "budget_id", "month").agg(
         (F.sum(_amount("total_recognized_revenue")) / F.lit(100.0)).alias("revenue"),
         (F.sum(_amount("total_invoiced")) / F.lit(100.0)).alias("invoiced"),
     )
@@ -65,10 +56,9 @@ def ledger_by_budget(reports: DataFrame, deal_client: DataFrame) -> DataFrame:
     ``deal_client`` holds deal_id, deal_name, client_id (null when the company
     is unknown) and client_name for the newest deal snapshot.
     """
-    labels = deal_client.select(
-        F.col("deal_id").alias("budget_id"), "deal_name", "client_id", "client_name"
-    )
-    return ledger_by_budget_raw(reports).join(labels, "budget_id", "left").select(
+    labels = units.pick(deal_client, F.col("deal_id").alias("budget_id"), "deal_name", "client_id", "client_name")
+    return units.pick(
+        units.join(ledger_by_budget_raw(reports), labels, "budget_id", "left"),
         "budget_id", "month", "revenue", "invoiced", "deal_name", "client_id", "client_name"
     )
 
@@ -81,16 +71,14 @@ def ledger_by_service_type(reports: DataFrame, service_types: DataFrame) -> Data
     rows = reports.where(
         (F.col("report") == "by_service_type") & F.col("date_period").contains("/M")
     )
-    types = service_types.select(
-        F.col("service_type_id").alias("_tid"), F.col("name").alias("_tname")
-    )
-    rows = rows.join(types, F.col("service_type_id") == F.col("_tid"), "left")
+    types = units.pick(service_types, F.col("service_type_id").alias("_tid"), F.col("name").alias("_tname"))
+    rows = units.join(rows, types, F.col("service_type_id") == F.col("_tid"), "left")
     label = (
         F.when(F.col("service_type_id").isNull(), F.lit("(no type)"))
         .when(F.col("_tname").isNull(), F.concat(F.lit("id:"), F.col("service_type_id").cast("string")))
         .otherwise(F.col("_tname"))
     )
-    return rows.groupBy(label.alias("service_type"), parse_period("date_period").alias("month")).agg(
+    return units.group(rows, label.alias("service_type"), parse_period("date_period").alias("month")).agg(
         (F.sum(_amount("total_recognized_revenue")) / F.lit(100.0)).alias("revenue"),
         (F.sum(_amount("total_cost")) / F.lit(100.0)).alias("cost"),
     )

@@ -56,16 +56,19 @@ SCHEMAS = {
 
 
 class Tables:
-    """Lazy handles on the input tables of one business unit."""
+    """Lazy handles on the input tables: those of a folder, or the given ones."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | dict[str, DataFrame]):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.given = root if isinstance(root, dict) else {}
+        self.root = "" if isinstance(root, dict) else root.rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if self.given:
+            return self.given[name]
         reader = self.spark.read
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
