@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from servicelens.llm.tables import id_and_text
+from servicelens.llm.tokens import SPACED_WORD
 
 # How byte-level vocabularies split a text before merging.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -139,22 +140,24 @@ class BytePairCodec:
         """The ids of a text without special tokens; words met before come from the memo.
 
         If every run of white space is one space or one line feed, a piece begins at each, and
-        splitting there first leaves only new words for the pattern.
+        splitting there first leaves only new words for the pattern. Other texts are split whole:
+        their parts, which hold other white space or none but that, never enter the memo.
         """
-        if len(text.split()) == text.count(" ") + text.count("\n") + 1:
-            first, *parts = text.replace("\n", " \n").split(" ")
-            memo = self.memo
-            try:
-                return self._pieces(first) + b"".join(map(memo.__getitem__, parts))
-            except KeyError:
-                pass
-            if len(memo) > MEMO_WORDS:
-                memo.clear()
-            for p in set(parts):
-                if p not in memo:
-                    memo[p] = self._pieces(p if p[:1] == "\n" else f" {p}")
+        first, *parts = text.replace("\n", " \n").split(" ")
+        memo = self.memo
+        try:
             return self._pieces(first) + b"".join(map(memo.__getitem__, parts))
-        return self._pieces(text)
+        except KeyError:
+            pass
+        new = [p for p in set(parts) if p not in memo]
+        if not all(map(SPACED_WORD.fullmatch, new)):
+            return self._pieces(text)
+        if len(memo) > MEMO_WORDS:
+            memo.clear()
+            new = set(parts)
+        for p in new:
+            memo[p] = self._pieces(p if p[:1] == "\n" else f" {p}")
+        return self._pieces(first) + b"".join(map(memo.__getitem__, parts))
 
     def _pieces(self, text: str) -> bytes:
         return np.array([i for p in SPLIT.findall(text) for i in self.encode_piece(p.encode())], "<u4").tobytes()

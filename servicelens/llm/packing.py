@@ -13,6 +13,7 @@ an empty table gives no rows; columns besides ``doc_id`` and ``text`` are ignore
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from servicelens.llm.tables import id_and_text
 from servicelens.llm.tokens import word_encoder
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+PIECES = "doc_id long, start long, length long, doc_tokens long"
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
@@ -30,15 +31,16 @@ def binary_lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * whole + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4096) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4096, with_ids: bool = True) -> DataFrame:
     """One row for each piece: document, place in it, length, ids, and the sequence that it fills.
 
     ``tokenizer`` is the text of a vocabulary file, ``longest`` a power of two.
-    ``ids`` holds little-endian unsigned 32-bit integers. The step needs no shuffle.
+    ``ids`` holds little-endian unsigned 32-bit integers; without ``with_ids`` there is only
+    their checksum, ``ids_crc32``, for plans and comparisons. The step needs no shuffle.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
-    end = end_id.to_bytes(4, "little")
+    end, content = end_id.to_bytes(4, "little"), "ids" if with_ids else "ids_crc32"
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
@@ -51,16 +53,16 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4096) -> D
                     total, start = len(tokens) // 4, 0
                     for length in binary_lengths(total, longest):
                         piece = tokens[4 * start : 4 * (start + length)]
-                        for column, value in zip(out, (doc_id, start, length, total, piece)):
+                        for column, value in zip(out, (doc_id, start, length, total, piece if with_ids else crc32(piece))):
                             column.append(value)
                         start += length
-                types = [pa.int64()] * 4 + [pa.binary()]
+                types = [pa.int64()] * 4 + [pa.binary() if with_ids else pa.int64()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, type=t) for c, t in zip(out, types)],
-                    names=["doc_id", "start", "length", "doc_tokens", "ids"],
+                    names=["doc_id", "start", "length", "doc_tokens", content],
                 )
 
-    return id_and_text(docs).mapInArrow(pieces, PIECES).select(
+    return id_and_text(docs).mapInArrow(pieces, f"{PIECES}, {content} {'binary' if with_ids else 'long'}").select(
         "*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
 

@@ -27,10 +27,8 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Unpadded training sequences of power-of-two length, with a checksum of their ids."""
-    packed = packing.pack(read_documents(spark, root), tokenizer_file(WORD_VOCABULARY), end_id=2)
-    return packed.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    packed = packing.pack(read_documents(spark, root), tokenizer_file(WORD_VOCABULARY), end_id=2, with_ids=False)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def training_shards(spark: SparkSession, root: str) -> DataFrame:

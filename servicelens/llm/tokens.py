@@ -15,13 +15,17 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 400_000
+# Words are remembered in two halves: when one is full, the older is given up.
+MEMO_WORDS = 200_000
+# What may follow a space that belongs to its word, itself standing for a line feed where it begins with one.
+SPACED_WORD = re.compile(r"\n?\S+")
 _MARK = "<|endoftext|>"
 
 
@@ -47,16 +51,17 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.spaced = (json.loads(spec).get("pre_tokenizer") or {}).get("type") == "ByteLevel"
         self.mark = self.tokenizer.token_to_id(_MARK)
+        self.stops = {stop: self._whole(stop) for stop in ".,"}
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         if _MARK[:2] in text:
             return self._whole(text)
         if self.spaced:
-            if len(text.split()) != text.count(" ") + text.count("\n") + 1:
-                return self._whole(text)
-            # The first part has no space before it, which a leading line feed in the key stands for.
             first, *parts = text.replace("\n", " \n").split(" ")
+            if not all(map(SPACED_WORD.fullmatch, parts)):
+                return self._whole(text)
             return self._whole(first) + self._parts(parts)
         if "Σ" not in text and "İ" not in text:  # the two letters whose lower case needs the tokenizer's own rule
             text = text.lower()
@@ -72,16 +77,34 @@ class WordEncoder:
         except KeyError:
             pass
         if len(memo) > MEMO_WORDS:
-            memo.clear()
-        new = [p for p in dict.fromkeys(parts) if p not in memo]
-        # One call for all new words, with a mark between them that no word contains.
+            self.older, self.memo = memo, {}
+            memo = self.memo
+        missing = [p for p in set(parts) if p not in memo]
+        memo.update({p: self.older[p] for p in missing if p in self.older})
+        new, stopped = set(), []
+        for p in missing:
+            if p not in memo:
+                # A full stop or comma after letters is a token of its own, so the letters may be known.
+                if not self.spaced and p[-1:] in self.stops and p[:-1].isalpha():
+                    stopped.append(p)
+                    p = p[:-1]
+                if p in self.older:
+                    memo[p] = self.older[p]
+                elif p not in memo:
+                    new.add(p)
+        if new:
+            self._learn(list(new))
+        memo.update({p: memo[p[:-1]] + self.stops[p[-1:]] for p in stopped})
+        return b"".join(map(memo.__getitem__, parts))
+
+    def _learn(self, new: list[str]) -> None:
+        """Adds words to the memo, in one call with a mark between them that no word contains."""
         joined = _MARK.join([p if not self.spaced or p[:1] == "\n" else f" {p}" for p in new])
         ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
         content, begin = ids.tobytes(), 0
         for p, end in zip(new, [*(4 * np.flatnonzero(ids == self.mark)).tolist(), len(content)]):
-            memo[p] = content[begin:end]
+            self.memo[p] = content[begin:end]
             begin = end + 4
-        return b"".join(map(memo.__getitem__, parts))
 
 
 # How the text is split before merging; rank files do not say it themselves.

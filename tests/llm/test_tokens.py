@@ -1,6 +1,7 @@
 """Token ids, packing and the training order: exact round trips on texts made up for the tests."""
 
 import os
+import random
 import tempfile
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from servicelens.llm import bpe, packing, training_order
+from servicelens.llm import bpe, packing, tokens, training_order
 from servicelens.llm.tokens import rank_encoder, tokenizer_file, word_encoder
 
 TEXTS = [
@@ -97,3 +98,33 @@ def test_shards_hold_every_document_and_resume_anywhere(spark):
     assert later.agg(F.min("slot"), F.count("*")).first() == (37, len(sequences) - 37)
     empty = training_order.write_in_training_order(rows(spark, []), f"{root}/none", ranks, 50256)
     assert empty.count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_random_white_space_gives_the_tokenizers_ids(name):
+    spec = tokenizer_file(name)
+    plain, made = Tokenizer.from_str(spec), random.Random(5)
+    encoders = [word_encoder(spec).encode] + [bpe.codec(spec).encode] * (name == "byte_bpe_50k.json")
+    letters = [*"aabx1é,.'", "Σ", *" " * 4, *"\n\n\t\r\v\f\x1c\x85\xa0\u2028\u3000\u200b"]
+    for _ in range(20_000):
+        text = "".join(made.choices(letters, k=made.choice([3, 6, 12])))
+        want = plain.encode(text, add_special_tokens=False).ids
+        for encode in encoders:
+            assert np.frombuffer(encode(text), "<u4").tolist() == want, text
+
+
+def test_words_stay_right_when_the_memo_turns_over(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMO_WORDS", 3)
+    spec = tokenizer_file("word_bpe_49k.json")
+    plain, encoder, made = Tokenizer.from_str(spec), tokens.WordEncoder(spec), random.Random(6)
+    for _ in range(300):
+        text = " ".join(made.choices(["cat", "cat.", "cat,", "dog", "dog.", "x1.", ".", "..", "a.b.", "tree,"], k=5))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_checksums_in_place_of_ids(spark):
+    spec = tokenizer_file("word_bpe_49k.json")
+    docs = rows(spark, [*TEXTS, None]).union(rows(spark, ["the cat"]).withColumn("doc_id", F.lit(None).cast("long")))
+    where = ["doc_id", "start", "length", "doc_tokens"]
+    full = packing.pack(docs, spec, end_id=2).select(*where, F.crc32("ids"))
+    assert sorted(map(str, full.collect())) == sorted(str(r).replace("ids_crc32", "crc32(ids)") for r in packing.pack(docs, spec, end_id=2, with_ids=False).select(*where, "ids_crc32").collect())
