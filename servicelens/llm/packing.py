@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servicelens.llm.byte_words import blocks
 from servicelens.llm.tables import id_and_text
 from servicelens.llm.tokens import word_encoder
 
@@ -45,11 +46,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4096, with
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            for low in range(0, len(ids), 500):
+            for block in blocks(batch):
                 out: list[list] = [[], [], [], [], []]
-                for doc_id, text in zip(ids[low : low + 500], texts[low : low + 500]):
-                    tokens = encoder.encode(text.as_py()) + end
+                for doc_id, tokens in zip(block.column(0).to_pylist(), encoder.encode_all(block.column(1).to_pylist())):
+                    tokens += end
                     total, start = len(tokens) // 4, 0
                     for length in binary_lengths(total, longest):
                         piece = tokens[4 * start : 4 * (start + length)]

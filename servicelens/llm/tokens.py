@@ -19,14 +19,20 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
+from servicelens.llm.byte_words import split_words
+
 # Words are remembered in two halves: when one is full, the older is given up.
 MEMO_WORDS = 200_000
 # What may follow a space that belongs to its word, itself standing for a line feed where it begins with one.
 SPACED_WORD = re.compile(r"\n?\S+")
 _MARK = "<|endoftext|>"
+# Words end at spaces and line feeds; every other byte stands for itself.
+NOT_SPACE = np.arange(256, dtype=np.uint8)
+NOT_SPACE[[10, 32]] = 0
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -67,6 +73,25 @@ class WordEncoder:
             text = text.lower()
         return self._parts(text.replace("\n", " ").split(" "))
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """``encode`` for many texts at once: each different word is looked up once for all of them."""
+        odd = (_MARK[:2], "\0", "Σ", "İ")
+        plain = [] if self.spaced else [i for i, t in enumerate(texts) if not any(x in t for x in odd)]
+        if not plain:
+            return list(map(self.encode, texts))
+        lower = pa.array([texts[i].lower().encode() for i in plain], pa.binary())
+        words, distinct, bounds = split_words(lower, NOT_SPACE)
+        content = distinct.cast(pa.large_string()).to_pylist()
+        ids = self._parts(content)
+        sizes = np.fromiter(map(len, map(self.memo.__getitem__, content)), np.int64, len(content)) // 4
+        starts, n = np.cumsum(sizes) - sizes, sizes[words]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        places = np.repeat(starts[words] - ends[:-1], n) + np.arange(ends[-1])
+        tokens = np.frombuffer(ids, "<u4")[places].tobytes()
+        cuts = (4 * ends[bounds]).tolist()
+        found = {i: tokens[a:b] for i, a, b in zip(plain, cuts, cuts[1:])}
+        return [found[i] if i in found else self.encode(t) for i, t in enumerate(texts)]
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
@@ -98,11 +123,13 @@ class WordEncoder:
         return b"".join(map(memo.__getitem__, parts))
 
     def _learn(self, new: list[str]) -> None:
-        """Adds words to the memo, in one call with a mark between them that no word contains."""
-        joined = _MARK.join([p if not self.spaced or p[:1] == "\n" else f" {p}" for p in new])
-        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        """Adds words to the memo, in one call with a mark after each that no word contains."""
+        spaced = [p if not self.spaced or p[:1] == "\n" else f" {p}" for p in new]
+        # The tokenizer is fastest with some dozens of words at a time.
+        joined = [_MARK.join([*spaced[i : i + 40], ""]) for i in range(0, len(new), 40)]
+        ids = np.array([i for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False) for i in e.ids], "<u4")
         content, begin = ids.tobytes(), 0
-        for p, end in zip(new, [*(4 * np.flatnonzero(ids == self.mark)).tolist(), len(content)]):
+        for p, end in zip(new, (4 * np.flatnonzero(ids == self.mark)).tolist()):
             self.memo[p] = content[begin:end]
             begin = end + 4
 

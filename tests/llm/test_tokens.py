@@ -35,6 +35,7 @@ def test_memo_gives_the_tokenizers_ids(name):
     plain, encoder = Tokenizer.from_str(spec), word_encoder(spec)
     for text in TEXTS + [" ".join(TEXTS)]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert encoder.encode_all(TEXTS * 3) == [encoder.encode(t) for t in TEXTS * 3]
 
 
 def test_backtracking_gives_the_merges_tokens_and_decodes_them(spark):
@@ -104,7 +105,9 @@ def test_shards_hold_every_document_and_resume_anywhere(spark):
 def test_random_white_space_gives_the_tokenizers_ids(name):
     spec = tokenizer_file(name)
     plain, made = Tokenizer.from_str(spec), random.Random(5)
-    encoders = [word_encoder(spec).encode] + [bpe.codec(spec).encode] * (name == "byte_bpe_50k.json")
+    encoders = [word_encoder(spec).encode, lambda t: word_encoder(spec).encode_all([t])[0]]
+    if name == "byte_bpe_50k.json":
+        encoders.append(bpe.codec(spec).encode)
     letters = [*"aabx1é,.'", "Σ", *" " * 4, *"\n\n\t\r\v\f\x1c\x85\xa0\u2028\u3000\u200b"]
     for _ in range(20_000):
         text = "".join(made.choices(letters, k=made.choice([3, 6, 12])))
