@@ -38,15 +38,15 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     )
 
 
-def blocks(batch: pa.RecordBatch, column: int = 1) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about ``BLOCK_BYTES`` of text each; a longer text has a slice to itself."""
+def blocks(batch: pa.RecordBatch, size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``size`` (``BLOCK_BYTES``) bytes of text in the second column; a longer text has one to itself."""
     if batch.num_rows == 0:
         return
-    ends = flat(batch.column(column))[1][1:]
+    ends = flat(batch.column(1))[1][1:]
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+        end = max(start + 1, int(np.searchsorted(ends, before + (size or BLOCK_BYTES), "right")))
         yield batch.slice(start, end - start)
         start = end
 

@@ -46,7 +46,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4096, with
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for block in blocks(batch):
+            for block in blocks(batch, 12_000_000):
                 out: list[list] = [[], [], [], [], []]
                 for doc_id, tokens in zip(block.column(0).to_pylist(), encoder.encode_all(block.column(1).to_pylist())):
                     tokens += end
