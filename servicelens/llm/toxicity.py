@@ -12,7 +12,7 @@ taken by a hash of their ids; every word of every text is scored.
 
 Cases: a null or empty text gets the score of a text without any known toxic word;
 repeated rows get equal scores; a null ``doc_id`` stays null; an empty table gives no
-rows. Without labels of both kinds there is nothing to learn: ``fit`` raises an error.
+rows. Without labels of both kinds there is nothing to learn: every text gets 0 and stays.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ class ToxicityModel:
         return {"ordinary": self.ordinary, "toxic": self.toxic, "weights": self.weights}
 
     def score(self, text: str) -> float:
+        if self.weights is None:
+            return 0.0
         return float(1 / (1 + np.exp(-self.features(text) @ self.weights)))
 
     def features(self, text: str) -> np.ndarray:
@@ -117,7 +119,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     texts, toxic = [r["text"] for r in rows], np.array([r["toxic"] for r in rows], np.int64)
     if len(set(toxic.tolist())) < 2:
-        raise ValueError("toxic and ordinary labels are both needed")
+        return ToxicityModel("", "")
     fold = np.arange(len(texts)) % 4
     features = np.zeros((len(texts), LEVELS))
     for k in range(4):
