@@ -30,7 +30,8 @@ from servicelens.llm.tokens import SPACED_WORD
 
 # How byte-level vocabularies split a text before merging.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-MEMO_WORDS = 400_000
+# Words are remembered in two halves: when one is full, the older is given up.
+MEMO_WORDS = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -73,6 +74,8 @@ class BytePairCodec:
         self.joined = np.frombuffer(b"".join(self.bytes), np.uint8)
         self.pairs: dict[tuple[int, int], bool] = {}
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.stops = {stop: self._pieces(stop) for stop in ".,"}
 
     def _stands(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether no merge across the border of two tokens comes first while each is being put together.
@@ -153,11 +156,21 @@ class BytePairCodec:
         if not all(map(SPACED_WORD.fullmatch, new)):
             return self._pieces(text)
         if len(memo) > MEMO_WORDS:
-            memo.clear()
+            self.older, self.memo = memo, {}
             new = set(parts)
         for p in new:
-            memo[p] = self._pieces(p if p[:1] == "\n" else f" {p}")
-        return self._pieces(first) + b"".join(map(memo.__getitem__, parts))
+            self._word(p)
+        return self._pieces(first) + b"".join(map(self.memo.__getitem__, parts))
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word after a space, or after the line feed that it begins with; enters it in the memo."""
+        ids = self.memo.get(word) or self.older.get(word)
+        if ids is None and word[-1] in self.stops and word[:-1].isalpha():
+            ids = self._word(word[:-1]) + self.stops[word[-1]]  # a stop after letters is a piece of its own
+        elif ids is None:
+            ids = self._pieces(word if word[0] == "\n" else f" {word}")
+        self.memo[word] = ids
+        return ids
 
     def _pieces(self, text: str) -> bytes:
         return np.array([i for p in SPLIT.findall(text) for i in self.encode_piece(p.encode())], "<u4").tobytes()
