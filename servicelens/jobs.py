@@ -811,24 +811,24 @@ SECTION_EXPORTS = {
                                                         "util"], True, False),
     "export_people": ("people_monthly", ["month", "person_name", "team", "hours", "billable_hours", "util", "cost",
                                          "entry_revenue"], True, True),
-    "export_scorecard": ("person_scorecard", ["person_id", "team", "month", "entries_nonzero", "with_note", "note_pct",
-                                              "hours", "billable_hours", "util"], False, False),
-    "export_budget_audit": ("budget_audit", ["deal_id", "deal_name", "issue", "worked_hours",
-                                             "budgeted_hours"], False, False),
-    "export_pso_health": ("pso_health", ["deal_id", "deal_name", "burn", "issues", "issue_count",
-                                         "severity"], False, False),
+    "export_scorecard": ("person_scorecard", ["person_name", "team", "month", "entries_nonzero", "with_note",
+                                              "missing_notes", "note_pct", "hours", "billable_hours", "util"], False, False),
+    "export_budget_audit": ("budget_audit", ["deal_id", "deal_name", "company_name", "issue", "worked_hours",
+                                             "budgeted_hours", "budget_total", "revenue", "cost"], False, False),
+    "export_pso_health": ("pso_health", ["deal_id", "deal_name", "company_name", "worked_hours", "budgeted_hours", "burn",
+                                         "revenue", "cost", "issues", "issue_count", "severity"], False, False),
     "export_services": ("service_type_rates", ["service_type", "hours", "billable_hours", "cost", "revenue", "acph",
                                                "arph", "margin_per_hour"], False, False),
     "export_service_monthly": ("service_type_monthly", ["service_type", "month", "hours", "billable_hours", "cost",
                                                         "revenue"], False, False),
     "export_clients": ("client_totals", ["client_name", "hours", "revenue", "cost", "gross_margin", "gm_pct",
-                                         "is_prepaid", "adj_revenue", "adj_gm_pct"], False, False),
+                                         "billable_hours", "acph", "arph", "is_prepaid", "adj_revenue", "adj_gm_pct"], False, False),
     "export_deals": ("deals_summary", ["deal_name", "service_type", "hours", "billable_hours", "cost",
                                        "revenue"], False, False),
     "export_budgets": ("overbudget", ["deal_name", "budgeted_hours", "worked_hours", "hours_burn", "cost_burn", "flag",
                                       "overspend_hours", "service_type"], False, False),
-    "export_lifecycle": ("lifecycle_issues", ["issue_type", "deal_id", "deal_name", "hours", "days_inactive", "burn",
-                                              "severity", "issue"], False, False),
+    "export_lifecycle": ("lifecycle_issues", ["issue_type", "deal_id", "deal_name", "company_name", "worked_hours",
+                                              "budgeted_hours", "hours", "days_inactive", "burn", "severity", "issue"], False, False),
     "export_hygiene": ("hygiene_person", ["person_name", "team", "entries", "missing_notes", "note_pct", "zero_hours",
                                           "unapproved"], False, False),
     "export_billability": ("billability_entries", ["entry_date", "month", "person_name", "team", "hours", "deal_name",
@@ -836,6 +836,20 @@ SECTION_EXPORTS = {
 }
 
 
+def _with_details(m: Model, df: DataFrame) -> DataFrame:
+    """Adds what a review list lacks of its person's name, its missing notes and its deal's company and figures."""
+    t = m.tables
+    if "person_id" in df.columns and "person_name" not in df.columns:
+        df = df.join(t.people.select("person_id", display_name("first_name", "last_name").alias("person_name")), "person_id", "left")
+    if "with_note" in df.columns:
+        df = df.withColumn("missing_notes", F.col("entries_nonzero") - F.col("with_note"))
+    if "deal_id" in df.columns:
+        deals = m.current_deals.join(t.companies.select("company_id", F.col("name").alias("company_name")), "company_id", "left")
+        figures = ("company_name", "worked_hours", "budgeted_hours", "budget_total", "revenue", "cost")
+        df = df.join(deals.select("deal_id", *(c for c in figures if c not in df.columns)), "deal_id", "left")
+    return df
+
+
 def export_section(m: Model, section: str, start: str | None = None, end: str | None = None,
                    teams: list[str] | None = None) -> DataFrame:
     """One dashboard section export: its fixed columns, filtered by month range and teams where it applies.
@@ -848,7 +862,7 @@ def export_section(m: Model, section: str, start: str | None = None, end: str |
         df = df.where(F.col("month").between(start, end))
     if by_team and teams is not None:
         df = df.where(F.col("team").isin(list(teams))) if teams else df.where(F.lit(False))
-    return df.select(*cols)
+    return _with_details(m, df).select(*cols)
 
 
 def report_csv_exports(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -875,7 +889,7 @@ DASHBOARD_MARTS = (
 )
 
 
-def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Daily refresh: build the enriched entries once, then store every dashboard dataset from it.
 
     A model of its own rebuilds the enriched entries and the monthly marts that
@@ -883,7 +897,7 @@ def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None
     the enriched entries included, is then written, several at a time, to a
     folder of its own run (``out_dir`` or a fresh folder under the shared folder).
     """
-    m = Model(spark, root, store_entries=True)
+    m = Model(spark, root, settings, store_entries=True)
     target = out_dir or run_dir(spark, "dashboard")
     marts = {"enriched_entries": m.enriched_entries}
     marts.update({name: getattr(m, name) for name in DASHBOARD_MARTS})

@@ -5,15 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-# For writing and reading alike: quotes are doubled, and white space around a value belongs to it.
-CSV_OPTIONS = {
-    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-    "emptyValue": '""', "nullValue": None,
-}
+# Quotes are doubled, and white space around a value belongs to it. An empty text is written as two quotes.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = _CSV | {"emptyValue": '""'}
+CSV_READ_OPTIONS = _CSV | {"emptyValue": "", "nullValue": "\0", "multiLine": True}
 
 
 def write_snapshot(df: DataFrame, store: str, endpoint: str, snapshot_date=None) -> None:
@@ -65,23 +64,21 @@ def _write_all(writes: dict[str, callable], parallel: int) -> None:
 def write_csv_reports(reports: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> DataFrame:
     """Write each report as headed CSV under ``out_dir/<name>`` and list what was written.
 
-    Read with ``CSV_OPTIONS`` and ``multiLine``, values keep their spaces, commas, quotes and
-    line breaks; an empty text is written as ``""`` and a null as nothing.
+    Read with ``CSV_READ_OPTIONS``, values keep their spaces, commas, quotes and line breaks,
+    and an empty text differs from a null. Rows are counted as they are written.
     """
+    counts = {name: Observation() for name in reports}
     writes = {
-        name: (lambda df=df, path=f"{out_dir}/{name}": df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path))
+        name: (
+            lambda df=df.observe(counts[name], F.count("*").alias("rows")), path=f"{out_dir}/{name}":
+            df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+        )
         for name, df in reports.items()
     }
     _write_all(writes, parallel)
-    listing = None
-    for name, df in reports.items():
-        path = f"{out_dir}/{name}"
-        back = df.sparkSession.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
-        counted = back.agg(F.count("*").alias("rows")).select(
-            F.lit(name).alias("report"), F.lit(path).alias("path"), F.lit(len(df.columns)).alias("columns"), "rows"
-        )
-        listing = counted if listing is None else listing.unionByName(counted)
-    return listing
+    listing = [(name, f"{out_dir}/{name}", len(df.columns), counts[name].get.get("rows", 0)) for name, df in reports.items()]
+    spark = next(iter(reports.values())).sparkSession
+    return spark.createDataFrame(listing, "report string, path string, columns int, rows long")
 
 
 def publish_marts(marts: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> DataFrame:
