@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from servicelens.config import DEFAULT, Settings
 from servicelens.model import Model
 from servicelens.functions import display_name, norm_name, units
-from servicelens.operators import audits, boards, digest, history, intake, pages, period, planning
+from servicelens.operators import audits, boards, digest, history, intake, pages, period, planning, refresh
 from servicelens.operators.entries import ENRICHED_COLUMNS, clean_time_entries, label_effort, monthly_effort
 from servicelens.plans import pnl
 from servicelens.plans import workbook
@@ -662,6 +662,22 @@ def team_period_report(
     return boards.team_period_report(m.person_revenue, m.settings, months, teams)
 
 
+def refresh_people(
+    spark: SparkSession, root: str, arrivals: DataFrame, batch: str, store_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Brings the monthly figures of people in ``store_dir`` up to date with newly arrived time entries.
+
+    ``arrivals`` are rows of ``time_entries``, ``batch`` a name of their own; the other tables come from
+    ``root``. Only months with arrivals are worked out again. Returns every figure and what changed.
+    """
+    m = _model(spark, root, settings)
+    t = m.tables
+    return refresh.add_arrivals(
+        arrivals, batch, store_dir, run_dir(spark, "refresh"),
+        lambda sums: label_effort(sums, m.service_dim, t.people, t.teams, t.flat_costs),
+    )
+
+
 def multi_unit_people(
     tables: dict[str, DataFrame], keys: list[str], settings: Settings = DEFAULT
 ) -> DataFrame:

@@ -123,3 +123,22 @@ def test_upper_medians(spark):
     rows = [(g, float(made.randrange(9))) for g, n in (("a", 1), ("b", 2), ("c", 501)) for _ in range(n)]
     got = {r["g"]: r["v"] for r in upper_medians(spark.createDataFrame(rows, "g string, v double"), ["g"], "v").collect()}
     assert got == {g: sorted(v for k, v in rows if k == g)[n // 2] for g, n in (("a", 1), ("b", 2), ("c", 501))}
+
+
+def test_arrivals_in_any_batches_give_the_figures_of_the_whole_table(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    whole = Tables(spark, root).time_entries
+    days = F.to_date("created_at")
+    batches = [whole.where(days <= "2030-03-31"), whole.where((days > "2030-03-31") & (days <= "2030-08-31")), whole.where(days > "2030-08-31")]
+    folder, want = tempfile.mkdtemp(prefix="refresh-"), Model(spark, root).people_monthly.toPandas()
+    for i, part in enumerate(batches):
+        changes = jobs.refresh_people(spark, root, part, f"b{i}", f"{folder}/three")
+    again = jobs.refresh_people(spark, root, batches[2], "b2", f"{folder}/three")
+    for got in (changes, again, spark.read.schema(changes.schema).parquet(f"{folder}/three/people")):
+        assert_same_rows(got.select(*want.columns).toPandas(), want)
+    rows = changes.toPandas()
+    late = batches[2].where("person_id IS NOT NULL AND entry_date IS NOT NULL")
+    assert rows["entries_added"].sum() == late.count()
+    assert set(rows["status"]) == {"new", "changed", "unchanged"}
+    assert (rows.loc[rows["status"] == "unchanged", "hours"] == rows.loc[rows["status"] == "unchanged", "hours_before"]).all()
+    assert set(again.where("entries_added > 0").toPandas()["status"]) == {"changed"}
