@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from servicelens.config import DEFAULT, Settings
 from servicelens.model import Model
 from servicelens.functions import display_name, norm_name, units
-from servicelens.operators import audits, boards, digest, history, intake, pages, period, planning, refresh
+from servicelens.operators import audits, boards, digest, history, intake, pages, period, planning, recognition, refresh
 from servicelens.operators.entries import ENRICHED_COLUMNS, clean_time_entries, label_effort, monthly_effort
 from servicelens.plans import pnl
 from servicelens.plans import workbook
@@ -662,6 +662,15 @@ def team_period_report(
     return boards.team_period_report(m.person_revenue, m.settings, months, teams)
 
 
+def recognized_revenue(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Revenue earned per budget and month by approved work and the services' prices, beside the ledger's."""
+    m = _model(spark, root, settings)
+    checked = run_dir(spark, "entry_intake")
+    entry_intake(spark, root, checked, settings=settings)
+    work = spark.read.parquet(f"{checked}/accepted").where("approved")
+    return recognition.recognized_revenue(work, m.service_dim, m.current_deals, m.ledger_by_budget)
+
+
 def refresh_people(
     spark: SparkSession, root: str, arrivals: DataFrame, batch: str, store_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:

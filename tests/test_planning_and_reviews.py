@@ -175,3 +175,30 @@ def test_density_matches_the_formula(spark):
     peak = max(want.values())
     got = {k: r["density"] for k, r in by_key(period.trajectory_density(df), "ix", "iy").items()}
     assert got == pytest.approx({k: d for k, d in want.items() if d > 0.05 * peak})
+
+
+def test_revenue_is_recognized_by_work_caps_and_delivery(spark):
+    unapproved = entry(9, D(2030, 1, 9), 7, 11, 6000, 6000, None, None)
+    root = write_tables(
+        spark,
+        people=[(7, "Ann", "One")],
+        deals=[deal(1, "mix", 10, budgeted_min=6000, delivered=D(2030, 4, 10)), deal(2, "idle", 10)],
+        services=[
+            service(11, 1, 1, "capped", 2, 10_000, cap=True, quantity=3.0), service(12, 1, 1, "fixed", 1, 100_000),
+            service(13, 1, 1, "deleted", 2, 10_000, deleted=T(2030, 5, 1)), service(21, 2, 1, "fixed", 1, 5_000), service(31, None, 1, "loose", 2, 100),
+        ],
+        time_entries=[
+            entry(1, D(2030, 1, 5), 7, 11, 120, 120, None, None), entry(1, D(2030, 1, 5), 7, 11, 120, 120, None, None),
+            entry(2, D(2030, 1, 6), 7, 13, 60, 60, None, None), entry(3, D(2030, 2, 5), 7, 11, 120, 120, None, None),
+            entry(4, D(2030, 2, 6), 7, 12, 600, 0, None, None), entry(5, D(2030, 2, 6), 7, 31, 600, 600, None, None),
+            entry(6, D(2030, 3, 6), 7, 21, 600, 0, None, None), (*unapproved[:10], False, unapproved[11]),
+        ],
+        revenue_reports=[("x-budget-1", "by_budget", "2030/M02", None, 12_300, 0, 0, 0, T(2030, 3, 1))],
+    )
+    got = by_key(jobs.recognized_revenue(spark, root), "deal_id", "month")
+    assert {k: tuple(None if v is None else round(v, 6) for v in r[3:]) for k, r in got.items()} == {
+        (1, "2030-01"): (200, 30, 230, 230, None),
+        (1, "2030-02"): (100, 120, 220, 450, 123),
+        (1, "2030-04"): (0, 850, 850, 1300, None),
+        (2, "2030-03"): (0, 0, 0, 0, None),
+    }
