@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.llm.tables import stored
+from servicelens.llm.tables import overlap_test, stored
 
 KINDS = ("assign", "access", "hex", "opaque")
 # A string that more owners than this hold is an example that people copy.
@@ -43,8 +43,9 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     if "AKIA" in text:
         out += [(1, *m.span(), m[0]) for m in _ACCESS.finditer(text)]
     out += [(2, *m.span(), m[0]) for m in _HEX.finditer(text)]
+    known = overlap_test((a, b) for _, a, b, _ in out)
     for m in _OPAQUE.finditer(text):
-        if all(p.search(m[0]) for p in _MIXED) and not any(a < m.end() and m.start() < b for _, a, b, _ in out):
+        if all(p.search(m[0]) for p in _MIXED) and not known(*m.span()):
             out.append((3, *m.span(), m[0]))
     return sorted(out, key=lambda c: (c[1], c[0]))
 
@@ -65,6 +66,8 @@ def find(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
     usage = each.groupBy(F.col("c.mark").alias("mark")).agg(
         F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners")
     )
+    # Stored, so that both sides of the join are shuffled anew and Spark can split a widely copied secret.
+    usage = stored(usage, "secret-usage")
     live = F.col("owners") <= FEW_OWNERS
     span = F.struct(
         F.col("c.start").alias("start"), F.col("c.kind").alias("place"), F.element_at(F.array(*map(F.lit, KINDS)), F.col("c.kind") + 1).alias("kind"),

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.llm.tables import id_and_text
+from servicelens.llm.tables import id_and_text, overlap_test
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 3000
@@ -171,11 +171,12 @@ class SkipChainField:
         out = [[(KINDS[k], a, b, True) for k, a, b in spans] for spans in found]
         graph = _Graph(texts)
         if graph.tokens:
+            known = [overlap_test((a, b) for _, a, b in spans) for spans in found]
             p = self.marginals(graph)
             label = p.argmax(axis=1)
             for i in np.flatnonzero((label > 0) & (p.max(axis=1) >= SURE)):
                 k, start, end = graph.tokens[i]
-                if not any(a < end and start < b for _, a, b in found[k]):
+                if not known[k](start, end):
                     out[k].append((KINDS[label[i] - 1], start, end, False))
         return out
 

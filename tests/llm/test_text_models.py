@@ -1,10 +1,12 @@
 """Language, toxicity, personal data, secrets and fingerprints. All texts, labels and credentials are made up for the tests."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
 from servicelens.llm import credentials, fingerprints, language, pii, toxicity
+from servicelens.llm.tables import overlap_test
 
 WORDS = {"en": "the and house water green little running never".split(), "de": "der und haus wasser grün klein laufen niemals".split()}
 SCHEMA = "doc_id long, text string, lang string, source string, spans int, score int"  # the last two clash with results
@@ -120,3 +122,24 @@ def test_edited_copies_of_texts_outside_the_band_stay_alike(spark):
     found = {r["doc_id"]: r["hashes"] for r in fingerprints.fingerprints(table(spark, rows[600:] + edited), known).collect()}
     pairs = spark.createDataFrame([(found[1000 + i], found[2000 + i]) for i in range(20)], "a array<long>, b array<long>")
     assert pairs.agg(F.avg(fingerprints.likeness(F.col("a"), F.col("b")))).first()[0] > 0.1
+
+
+def test_overlaps_match_a_plain_search():
+    made = random.Random(7)
+    for _ in range(300):
+        spans = [(a, a + made.randrange(1, 9)) for a in made.choices(range(60), k=made.choice([0, 1, 8]))]
+        test = overlap_test(spans)
+        for start in range(0, 70, 3):
+            end = start + made.randrange(1, 9)
+            assert test(start, end) == any(a < end and start < b for a, b in spans)
+
+
+def test_texts_with_very_many_candidates_take_little_time():
+    made = random.Random(8)
+    opaque = " ".join(f"Zk3v9Qp7{''.join(made.choices('abcXYZ0189', k=14))}" for _ in range(20_000))
+    phones = " ".join(f"+1 743 555 {i:05}" for i in range(8_000))
+    field = pii.train([phones[:2000]])
+    started = time.process_time()
+    assert len(credentials.candidates(opaque)) > 19_000
+    assert sum(s[3] for s in field.spans([phones])[0]) == 8_000
+    assert time.process_time() - started < 10
