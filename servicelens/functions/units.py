@@ -25,6 +25,14 @@ def group(df: DataFrame, *by: Column | str) -> GroupedData:
     return df.groupBy(*keys(df), *by)
 
 
+def rollup(df: DataFrame, *by: str) -> GroupedData:
+    """Groups by the given columns and by fewer and fewer of them, down to the whole of each unit."""
+    within = keys(df)
+    if not within:
+        return df.rollup(*by)
+    return df.groupingSets([[*within, *by[:i]] for i in range(len(by), -1, -1)], *within, *by)
+
+
 def pick(df: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns, and the partition keys."""
     return df.select(*keys(df), *columns)

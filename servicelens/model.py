@@ -135,7 +135,7 @@ class Model:
 
     @cached_property
     def enriched_entries(self) -> DataFrame:
-        return self.te_full.select(*entries.ENRICHED_COLUMNS)
+        return units.pick(self.te_full, *entries.ENRICHED_COLUMNS)
 
     def materialize_entries(self, path: str) -> DataFrame:
         """Write the enriched entries once to ``path`` and read them back for all later marts.
@@ -256,7 +256,7 @@ class Model:
 
     @cached_property
     def overbudget(self) -> DataFrame:
-        return self.overbudget_full.select(*budgets.OVERBUDGET_COLUMNS)
+        return units.pick(self.overbudget_full, *budgets.OVERBUDGET_COLUMNS)
 
     @cached_property
     def flag_distribution(self) -> DataFrame:

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicelens.functions import contains_any, fsum, ratio, round_half_up
+from servicelens.functions import contains_any, fsum, ratio, round_half_up, units
 from servicelens.operators.ranking import top_k
 
 log = logging.getLogger(__name__)
@@ -87,7 +87,7 @@ def report_validation(spark: SparkSession, findings: DataFrame) -> DataFrame:
 def entry_hygiene(te: DataFrame) -> DataFrame:
     """One row: entries, and count and % with no note, zero hours, no approval, no type."""
     n = F.count("*")
-    g = te.agg(
+    g = units.group(te).agg(
         n.alias("entries"),
         F.count_if(~F.col("has_note")).alias("no_note"),
         F.count_if(F.col("hours") == 0).alias("zero_hours"),
@@ -95,7 +95,8 @@ def entry_hygiene(te: DataFrame) -> DataFrame:
         F.count_if(F.col("service_type").isNull()).alias("no_type"),
     )
     e = F.col("entries")
-    return g.select(
+    return units.pick(
+        g,
         "entries",
         "no_note",
         _pct1(F.col("no_note"), e).alias("no_note_pct"),
@@ -111,13 +112,14 @@ def entry_hygiene(te: DataFrame) -> DataFrame:
 def hygiene_monthly(te: DataFrame) -> DataFrame:
     """Per month: note compliance over all entries and over entries with hours."""
     nz = F.col("hours") > 0
-    g = te.where(F.col("month").isNotNull()).groupBy("month").agg(
+    g = units.group(te.where(F.col("month").isNotNull()), "month").agg(
         F.count("*").alias("entries"),
         F.count_if(F.col("has_note")).alias("with_note"),
         F.count_if(nz).alias("entries_nonzero"),
         F.count_if(nz & F.col("has_note")).alias("with_note_nonzero"),
     )
-    return g.select(
+    return units.pick(
+        g,
         "month",
         "entries",
         "with_note",
@@ -130,14 +132,15 @@ def hygiene_monthly(te: DataFrame) -> DataFrame:
 
 def hygiene_person(te: DataFrame) -> DataFrame:
     """Per person and team: entries, missing notes, note %, zero-hour and unapproved entries."""
-    g = te.where(F.col("person_id").isNotNull()).groupBy("person_id", "team").agg(
+    g = units.group(te.where(F.col("person_id").isNotNull()), "person_id", "team").agg(
         F.max("person_name").alias("person_name"),
         F.count("*").alias("entries"),
         F.count_if(~F.col("has_note")).alias("missing_notes"),
         F.count_if(F.col("hours") == 0).alias("zero_hours"),
         F.count_if(~F.coalesce(F.col("approved"), F.lit(False))).alias("unapproved"),
     )
-    return g.select(
+    return units.pick(
+        g,
         "person_id",
         "person_name",
         "team",
@@ -153,8 +156,7 @@ def person_scorecard(te: DataFrame) -> DataFrame:
     """Per person, team and month: note compliance on entries with hours, H, B, util, mean note %."""
     nz = F.col("hours") > 0
     g = (
-        te.where(F.col("person_id").isNotNull() & F.col("month").isNotNull())
-        .groupBy("person_id", "team", "month")
+        units.group(te.where(F.col("person_id").isNotNull() & F.col("month").isNotNull()), "person_id", "team", "month")
         .agg(
             F.count_if(nz).alias("entries_nonzero"),
             F.count_if(nz & F.col("has_note")).alias("with_note"),
@@ -168,8 +170,9 @@ def person_scorecard(te: DataFrame) -> DataFrame:
             }
         )
     )
-    mean = g.groupBy("person_id").agg((fsum("note_pct") / F.count("*")).alias("mean_note_pct"))
-    return g.join(mean, "person_id", "inner").select(
+    mean = units.group(g, "person_id").agg((fsum("note_pct") / F.count("*")).alias("mean_note_pct"))
+    return units.pick(
+        units.join(g, mean, "person_id"),
         "person_id",
         "team",
         "month",
@@ -193,7 +196,8 @@ def overspend_entries(te: DataFrame, k: int = 10) -> DataFrame:
         (F.sum("minutes") / F.lit(60.0)).alias("hours"),
         F.coalesce(fsum("work_cost"), F.lit(0.0)).alias("cost"),
     ]
-    total = rows.agg(*measures).select(
+    total = units.pick(
+        units.group(rows).agg(*measures),
         F.lit("total").alias("scope"),
         F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("bigint").alias("deal_id"),
@@ -202,11 +206,12 @@ def overspend_entries(te: DataFrame, k: int = 10) -> DataFrame:
         "hours",
         "cost",
     )
-    per_deal = rows.where(F.col("deal_id").isNotNull()).groupBy("deal_id").agg(
+    per_deal = units.group(rows.where(F.col("deal_id").isNotNull()), "deal_id").agg(
         F.max("deal_name").alias("deal_name"), *measures
     )
     order = [F.col("hours").desc(), F.col("deal_id").asc()]
-    top = top_k(per_deal, k, *order).select(
+    top = units.pick(
+        top_k(per_deal, k, *order),
         F.lit("deal").alias("scope"),
         F.col("rank").cast("int"),
         "deal_id",
@@ -221,7 +226,7 @@ def overspend_entries(te: DataFrame, k: int = 10) -> DataFrame:
 def missing_service_type(te: DataFrame) -> DataFrame:
     """Per deal: entries on services with no type, and their hours (r1)."""
     rows = te.where(F.col("service_type").isNull() & F.col("deal_id").isNotNull())
-    return rows.groupBy("deal_id").agg(
+    return units.group(rows, "deal_id").agg(
         F.max("deal_name").alias("deal_name"),
         F.count("*").alias("entries"),
         round_half_up(F.sum("minutes") / F.lit(60.0), 1).alias("hours"),
@@ -243,18 +248,15 @@ def budget_audit(current: DataFrame) -> DataFrame:
         F.when((bh == 0) & (bt == 0) & ~F.col("is_retainer"), F.lit("no_budget"))
         .when((bh > 0) & (bh <= 2) & (wh > 10), F.lit("placeholder"))
     )
-    return (
-        _open_client_budgets(current)
-        .select(
-            "deal_id",
-            F.col("name").alias("deal_name"),
-            "company_id",
-            issue.alias("issue"),
-            bh.alias("budgeted_hours"),
-            wh.alias("worked_hours"),
-        )
-        .where(F.col("issue").isNotNull())
-    )
+    return units.pick(
+        _open_client_budgets(current),
+        "deal_id",
+        F.col("name").alias("deal_name"),
+        "company_id",
+        issue.alias("issue"),
+        bh.alias("budgeted_hours"),
+        wh.alias("worked_hours"),
+    ).where(F.col("issue").isNotNull())
 
 
 def service_flags(service_dim: DataFrame) -> DataFrame:
@@ -267,7 +269,7 @@ def service_flags(service_dim: DataFrame) -> DataFrame:
         & (F.col("revenue_cents") >= F.lit(0.9) * cap_value)
     )
     cap_pct = round_half_up(F.col("revenue_cents") / cap_value * F.lit(100.0), 1)
-    return service_dim.where(F.col("deal_id").isNotNull()).groupBy("deal_id").agg(
+    return units.group(service_dim.where(F.col("deal_id").isNotNull()), "deal_id").agg(
         F.count_if(F.col("is_live")).alias("live_services"),
         F.bool_or(ovs).alias("has_overspend"),
         F.bool_or(ovs & (F.col("billing_type_id") == 3)).alias("has_nonbillable_overspend"),
@@ -283,8 +285,9 @@ def pso_health(current: DataFrame, service_dim: DataFrame, deal_monthly: DataFra
     """PSO budgets: burn, ordered issue list, severity, close date and active span."""
     pso = current.where(F.col("is_client_budget") & F.col("is_pso"))
     flags = service_flags(service_dim)
-    span = deal_monthly.select("deal_id", "first_month", "last_month").dropDuplicates(["deal_id"])
-    d = pso.join(flags, "deal_id", "left").join(span, "deal_id", "left")
+    span = units.pick(deal_monthly, "deal_id", "first_month", "last_month")
+    span = span.dropDuplicates([*units.keys(span), "deal_id"])
+    d = units.join(units.join(pso, flags, "deal_id", "left"), span, "deal_id", "left")
     bh = F.coalesce("budgeted_hours", F.lit(0.0))
     wh = F.coalesce("worked_hours", F.lit(0.0))
     burn = (
@@ -313,7 +316,8 @@ def pso_health(current: DataFrame, service_dim: DataFrame, deal_monthly: DataFra
         .when(n > 0, F.lit("warning"))
         .otherwise(F.lit("ok"))
     )
-    return d.select(
+    return units.pick(
+        d,
         "deal_id",
         F.col("name").alias("deal_name"),
         "burn",
@@ -333,8 +337,9 @@ def missing_overspend(current: DataFrame, service_dim: DataFrame) -> DataFrame:
     flags = service_flags(service_dim).where(
         F.col("has_billable_tm") & ~F.col("has_nonbillable_overspend")
     )
-    d = deals.join(flags, "deal_id", "inner")
-    return d.select(
+    d = units.join(deals, flags, "deal_id", "inner")
+    return units.pick(
+        d,
         "deal_id",
         F.col("name").alias("deal_name"),
         "company_id",
@@ -345,15 +350,16 @@ def missing_overspend(current: DataFrame, service_dim: DataFrame) -> DataFrame:
 
 def closed_with_activity(current: DataFrame, te: DataFrame) -> DataFrame:
     """Client budgets with entries dated after their closing day."""
-    closed = current.where(F.col("is_client_budget") & F.col("closed_date").isNotNull()).select(
+    closed = units.pick(
+        current.where(F.col("is_client_budget") & F.col("closed_date").isNotNull()),
         "deal_id", F.col("name").alias("_deal_name"), "closed_date"
     )
     # Summed per deal and day first, so that a busy deal joins as a few rows.
-    daily = te.groupBy("deal_id", "entry_date").agg(
+    daily = units.group(te, "deal_id", "entry_date").agg(
         F.sum("minutes").alias("minutes"), F.count("*").alias("entries"), fsum("entry_revenue").alias("entry_revenue")
     )
-    rows = daily.join(closed, "deal_id", "inner").where(F.col("entry_date") > F.col("closed_date"))
-    return rows.groupBy("deal_id").agg(
+    rows = units.join(daily, closed, "deal_id", "inner").where(F.col("entry_date") > F.col("closed_date"))
+    return units.group(rows, "deal_id").agg(
         F.max("_deal_name").alias("deal_name"),
         F.max("closed_date").alias("closed_date"),
         round_half_up(F.sum("minutes") / F.lit(60.0), 1).alias("hours"),
@@ -381,7 +387,8 @@ def stale_budgets(current: DataFrame) -> DataFrame:
         .when((F.col("burn") > 70) | (days > 90), F.lit("warning"))
         .otherwise(F.lit("info"))
     )
-    return rows.select(
+    return units.pick(
+        rows,
         "deal_id",
         F.col("name").alias("deal_name"),
         "company_id",
@@ -393,8 +400,8 @@ def stale_budgets(current: DataFrame) -> DataFrame:
 
 
 def _live_services_of_open_budgets(current: DataFrame, service_dim: DataFrame) -> DataFrame:
-    open_ids = _open_client_budgets(current).select("deal_id")
-    return service_dim.where(F.col("is_live")).join(open_ids, "deal_id", "left_semi")
+    open_ids = units.pick(_open_client_budgets(current), "deal_id")
+    return units.join(service_dim.where(F.col("is_live")), open_ids, "deal_id", "left_semi")
 
 
 def wrong_unit_services(current: DataFrame, service_dim: DataFrame) -> DataFrame:
@@ -402,7 +409,7 @@ def wrong_unit_services(current: DataFrame, service_dim: DataFrame) -> DataFrame
     s = _live_services_of_open_budgets(current, service_dim).where(
         (F.col("billing_type_id") == 2) & (F.col("unit_id") == 2)
     )
-    return s.select("service_id", F.col("name").alias("service_name"), "deal_id", "deal_name", "price_cents")
+    return units.pick(s, "service_id", F.col("name").alias("service_name"), "deal_id", "deal_name", "price_cents")
 
 
 def wrong_billing_services(current: DataFrame, service_dim: DataFrame) -> DataFrame:
@@ -415,20 +422,23 @@ def wrong_billing_services(current: DataFrame, service_dim: DataFrame) -> DataFr
         .when(F.col("billing_type_id") == 2, F.lit("T&M"))
         .otherwise(F.lit("unknown"))
     )
-    return s.select("service_id", F.col("name").alias("service_name"), "deal_id", "deal_name", billing.alias("billing"))
+    return units.pick(s, "service_id", F.col("name").alias("service_name"), "deal_id", "deal_name", billing.alias("billing"))
 
 
 def lifecycle_issues(closed: DataFrame, stale: DataFrame, missing: DataFrame) -> DataFrame:
     """Tagged union of closed-with-activity, stale and missing-overspend rows."""
-    a = closed.select(
+    a = units.pick(
+        closed,
         F.lit("closed_with_activity").alias("issue_type"), "deal_id", "deal_name", "hours", "entries", "last_date"
     )
-    b = stale.select(F.lit("stale").alias("issue_type"), "deal_id", "deal_name", "days_inactive", "burn", "severity")
-    c = missing.select(
+    b = units.pick(stale, F.lit("stale").alias("issue_type"), "deal_id", "deal_name", "days_inactive", "burn", "severity")
+    c = units.pick(
+        missing,
         F.lit("missing_overspend").alias("issue_type"), "deal_id", "deal_name", "issue", "live_services"
     )
     u = a.unionByName(b, allowMissingColumns=True).unionByName(c, allowMissingColumns=True)
-    return u.select(
+    return units.pick(
+        u,
         "issue_type",
         "deal_id",
         "deal_name",
@@ -445,13 +455,12 @@ def lifecycle_issues(closed: DataFrame, stale: DataFrame, missing: DataFrame) ->
 
 def pso_economics(pso: DataFrame, current: DataFrame) -> DataFrame:
     """PSO programme: active and closed counts with overruns, revenue over cost, free hours, lost revenue."""
-    d = pso.select("deal_id", "issues").join(
-        current.select("deal_id", "is_open", "revenue", "cost", "worked_hours", "budgeted_hours"), "deal_id", "inner"
-    )
+    budgets = units.pick(current, "deal_id", "is_open", "revenue", "cost", "worked_hours", "budgeted_hours")
+    d = units.join(units.pick(pso, "deal_id", "issues"), budgets, "deal_id")
     over = F.coalesce(F.col("issues").contains("overbudget"), F.lit(False))
     wh = F.coalesce("worked_hours", F.lit(0.0))
     bh = F.coalesce("budgeted_hours", F.lit(0.0))
-    g = d.agg(
+    g = units.group(d).agg(
         F.count_if(F.col("is_open")).alias("active"),
         F.count_if(F.col("is_open") & over).alias("active_over"),
         F.count_if(~F.col("is_open")).alias("closed"),
@@ -461,7 +470,8 @@ def pso_economics(pso: DataFrame, current: DataFrame) -> DataFrame:
         F.coalesce(fsum(F.when(over, F.greatest(wh - bh, F.lit(0.0)))), F.lit(0.0)).alias("free_hours"),
         F.coalesce(fsum(wh), F.lit(0.0)).alias("_worked"),
     )
-    return g.select(
+    return units.pick(
+        g,
         "active",
         "active_over",
         "closed",
@@ -483,20 +493,21 @@ def data_health_summary(
     ob: DataFrame,
 ) -> DataFrame:
     """One row of headline data-quality figures; each audit is read once, for one subquery of several counts."""
-
-    def counts(df: DataFrame, **conditions) -> F.Column:
-        return df.select(F.struct(*[F.count_if(c).alias(name) for name, c in conditions.items()])).scalar()
+    out = units.pick(hygiene, "entries", "no_note_pct", "zero_hours", "unapproved", "no_type")
 
     every, severity, flag = F.lit(True), F.col("severity"), F.col("flag")
-    parts = {
-        "_budgets": counts(budget_issues, no_budget=F.col("issue") == "no_budget", placeholder=F.col("issue") == "placeholder"),
-        "_pso": counts(pso, pso_total=every, pso_critical=severity == "critical", pso_warning=severity == "warning"),
-        "_missing": counts(missing, missing_overspend=every),
-        "_closed": counts(closed, closed_with_activity=every),
-        "_stale": counts(stale, stale_total=every, stale_critical=severity == "critical"),
-        "_flags": counts(
-            ob, red=flag == "RED", real_red=(flag == "RED") & (F.col("budgeted_hours") > 2), amber=flag == "AMBER", green=flag == "GREEN"
-        ),
-    }
-    figures = hygiene.select("entries", "no_note_pct", "zero_hours", "unapproved", "no_type")
-    return figures.withColumns(parts).select(*figures.columns, *[f"{name}.*" for name in parts])
+    parts = [
+        (budget_issues, {"no_budget": F.col("issue") == "no_budget", "placeholder": F.col("issue") == "placeholder"}),
+        (pso, {"pso_total": every, "pso_critical": severity == "critical", "pso_warning": severity == "warning"}),
+        (missing, {"missing_overspend": every}),
+        (closed, {"closed_with_activity": every}),
+        (stale, {"stale_total": every, "stale_critical": severity == "critical"}),
+        (ob, {"red": flag == "RED", "real_red": (flag == "RED") & (F.col("budgeted_hours") > 2),
+              "amber": flag == "AMBER", "green": flag == "GREEN"}),
+    ]
+    for df, conditions in parts:
+        counts = F.struct(*[F.count_if(c).alias(name) for name, c in conditions.items()])
+        out = units.beside(out, units.group(df).agg(counts.alias("_counts")))
+        # A business unit without rows in an audit has no counts there.
+        out = out.withColumns({name: F.coalesce(f"_counts.{name}", F.lit(0)) for name in conditions}).drop("_counts")
+    return out

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
-from servicelens.functions import fsum, ratio, round_half_up
+from servicelens.functions import fsum, ratio, round_half_up, units
 from servicelens.operators.ranking import top_k
 
 FLAGS = ("GREEN", "AMBER", "RED")
@@ -45,9 +45,9 @@ def overbudget(current: DataFrame, dominant: DataFrame, prepaid: DataFrame, sett
     b = current.where(
         F.col("is_client_budget") & ((F.col("budgeted_hours") > 0) | (F.col("budget_total") > 0))
     )
-    dom = dominant.select("deal_id", F.col("service_type").alias("_dom"))
-    pp = prepaid.select(F.col("company_id"), F.lit(True).alias("_pp")).dropDuplicates(["company_id"])
-    b = b.join(dom, "deal_id", "left").join(pp, "company_id", "left")
+    dom = units.pick(dominant, "deal_id", F.col("service_type").alias("_dom"))
+    pp = units.pick(prepaid, F.col("company_id"), F.lit(True).alias("_pp")).distinct()
+    b = units.join(units.join(b, dom, "deal_id", "left"), pp, "company_id", "left")
     hb = ratio("worked_hours", "budgeted_hours") * F.lit(100.0)
     cb = ratio("cost", "budget_total") * F.lit(100.0)
 
@@ -59,7 +59,8 @@ def overbudget(current: DataFrame, dominant: DataFrame, prepaid: DataFrame, sett
         .when(over(hb, settings.amber_burn) | over(cb, settings.amber_burn), F.lit("AMBER"))
         .otherwise(F.lit("GREEN"))
     )
-    return b.select(
+    return units.pick(
+        b,
         "deal_id",
         F.col("name").alias("deal_name"),
         "company_id",
@@ -84,14 +85,14 @@ def overbudget(current: DataFrame, dominant: DataFrame, prepaid: DataFrame, sett
 
 def flag_distribution(ob: DataFrame) -> DataFrame:
     """Exactly one row per flag with its budget count (0 when none)."""
-    counts = ob.agg(*[F.count_if(F.col("flag") == f).alias(f) for f in FLAGS])
-    return counts.unpivot([], list(FLAGS), "flag", "budgets")
+    counts = units.group(ob).agg(*[F.count_if(F.col("flag") == f).alias(f) for f in FLAGS])
+    return counts.unpivot(units.keys(ob), list(FLAGS), "flag", "budgets")
 
 
 def service_type_overbudget(ob: DataFrame) -> DataFrame:
     """Per dominant type, excluding prepaid clients and budgets of 2 hours or less."""
     rows = ob.where(~F.col("is_contingent") & (F.col("budgeted_hours") > 2))
-    g = rows.groupBy("service_type").agg(
+    g = units.group(rows, "service_type").agg(
         F.count("*").alias("deals"),
         F.count_if(F.col("flag") == "RED").alias("red"),
         F.count_if(F.col("flag") == "AMBER").alias("amber"),
@@ -100,7 +101,8 @@ def service_type_overbudget(ob: DataFrame) -> DataFrame:
         (fsum("hours_burn") / F.count("hours_burn")).alias("mean_hours_burn"),
         F.coalesce(fsum("revenue"), F.lit(0.0)).alias("revenue"),
     )
-    return g.select(
+    return units.pick(
+        g,
         "service_type",
         "deals",
         "red",
@@ -117,7 +119,8 @@ def service_type_overbudget(ob: DataFrame) -> DataFrame:
 def worst_overruns(ob: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` RED budgets with the highest hours burn (nulls last)."""
     top = top_k(ob.where(F.col("flag") == "RED"), k, F.col("hours_burn_raw").desc_nulls_last(), F.col("deal_id").asc())
-    return top.select(
+    return units.pick(
+        top,
         F.col("rank").cast("int"), "deal_id", "deal_name", "hours_burn", "cost_burn", "overspend_hours", "overspend_cost"
     )
 
@@ -132,21 +135,22 @@ def near_budget_alerts(ob: DataFrame, k: int = 15) -> DataFrame:
         & (F.col("hours_burn_raw") >= 85)
         & (F.col("hours_burn_raw") < 95)
     )
-    rest = F.greatest(rows.select(F.count("*")).scalar() - F.lit(k), F.lit(0)).cast("bigint")
-    top = top_k(rows, k, F.col("hours_burn_raw").desc(), F.col("deal_id").asc())
-    return top.select(
+    rest = units.group(rows).agg(F.greatest(F.count("*") - k, F.lit(0)).cast("bigint").alias("rest"))
+    top = units.beside(top_k(rows, k, F.col("hours_burn_raw").desc(), F.col("deal_id").asc()), rest)
+    return units.pick(
+        top,
         F.col("rank").cast("int"),
         "deal_id",
         "deal_name",
         "hours_burn",
         "budgeted_hours",
         "worked_hours",
-        rest.alias("rest"),
+        "rest",
     )
 
 
 def scope_creep(ob: DataFrame, deal_monthly: DataFrame, start: str, end: str) -> DataFrame:
     """Budgets over 2 hours with worked hours that were active in the period; burn stays all-time."""
-    active = deal_monthly.where(F.col("month").between(start, end)).select("deal_id")
-    rows = ob.where((F.col("budgeted_hours") > 2) & (F.col("worked_hours") > 0)).join(active, "deal_id", "left_semi")
-    return rows.select("deal_id", "deal_name", "budgeted_hours", "worked_hours", "hours_burn", "flag")
+    active = units.pick(deal_monthly.where(F.col("month").between(start, end)), "deal_id")
+    rows = units.join(ob.where((F.col("budgeted_hours") > 2) & (F.col("worked_hours") > 0)), active, "deal_id", "left_semi")
+    return units.pick(rows, "deal_id", "deal_name", "budgeted_hours", "worked_hours", "hours_burn", "flag")

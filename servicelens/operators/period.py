@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
@@ -61,8 +61,9 @@ def _target_of_person(budget_people: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _blended(blended: DataFrame, year: int, col: str) -> Column:
-    return blended.where(F.col("year") == year).select(F.max(col)).scalar()
+def _blended(blended: DataFrame, year: int, col: str) -> DataFrame:
+    """The greatest blended target of ``year``, as ``_blended``, for each business unit."""
+    return units.group(blended.where(F.col("year") == year)).agg(F.max(col).alias("_blended"))
 
 
 def person_period(
@@ -77,8 +78,7 @@ def person_period(
         _sum("hours"), _sum("billable_hours"), _sum("cost"), _sum("revenue")
     ).where(F.col("hours") > 0)
     g = units.join(g, _target_of_person(budget_people, settings.plan_year), "person_id", "left")
-    of_plan = units.group(blended.where(F.col("year") == settings.plan_year)).agg(F.max("target_util").alias("_blended"))
-    g = units.beside(g, of_plan)
+    g = units.beside(g, _blended(blended, settings.plan_year, "target_util"))
     H, B, C, R = (F.col(c) for c in ("hours", "billable_hours", "cost", "revenue"))
     target_util = F.coalesce(F.col("_target") * F.lit(100.0), F.col("_blended"))
     g = units.pick(
@@ -115,21 +115,21 @@ def people_trend(
 ) -> DataFrame:
     """Per month and for the whole period: headcount, hours, revenue, util, eff, arph vs targets."""
     rows = slice_period(person_revenue, settings.period_start, settings.period_end)
-    g = rows.rollup("month").agg(
+    g = units.rollup(rows, "month").agg(
         F.count_distinct(F.when(F.col("hours") > 0, F.col("person_id"))).alias("headcount"),
         _sum("hours"),
         _sum("billable_hours"),
         _sum("revenue"),
         F.grouping("month").alias("_total"),
     )
-    year = settings.plan_year
-    month_target = _blended(blended, year, "target_util")
-    period_target = plan_people.where(F.col("year") == year).select(
-        F.avg("billability_target") * F.lit(100.0)
-    ).scalar()
+    planned = units.group(plan_people.where(F.col("year") == settings.plan_year)).agg(
+        (F.avg("billability_target") * F.lit(100.0)).alias("_planned")
+    )
+    g = units.beside(units.beside(g, _blended(blended, settings.plan_year, "target_util")), planned)
     H, B, R = F.col("hours"), F.col("billable_hours"), F.col("revenue")
     is_total = F.col("_total") == 1
-    return g.select(
+    return units.pick(
+        g,
         F.when(is_total, F.lit("PERIOD")).otherwise(F.col("month")).alias("month"),
         "headcount",
         "hours",
@@ -138,39 +138,41 @@ def people_trend(
         (ratio(B, H) * F.lit(100.0)).alias("util"),
         ratio(R, H).alias("eff"),
         ratio(R, B).alias("arph"),
-        F.when(is_total, period_target).otherwise(month_target).alias("target_util"),
+        F.when(is_total, F.col("_planned")).otherwise(F.col("_blended")).alias("target_util"),
     )
 
 
 def people_matrix(person_revenue: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Person × month utilisation cells, a pooled row per month, and each person's mean cell."""
     rows = slice_period(person_revenue, settings.period_start, settings.period_end)
-    g = rows.rollup("month", "person_id").agg(
+    g = units.rollup(rows, "month", "person_id").agg(
         _sum("hours"), _sum("billable_hours"), F.grouping_id().alias("_gid")
     ).where(F.col("month").isNotNull() & F.col("_gid").isin(0, 1))
     value = F.when(F.col("hours") > 0, F.col("billable_hours") / F.col("hours") * F.lit(100.0))
-    g = g.select(
+    g = units.pick(
+        g,
         F.when(F.col("_gid") == 0, F.lit("person")).otherwise(F.lit("pooled")).alias("entity"),
         F.when(F.col("_gid") == 0, F.col("person_id")).alias("person_id"),
         "month",
         "hours",
         value.alias("value"),
     )
-    means = g.where(F.col("entity") == "person").groupBy("person_id").agg(
+    means = units.group(g.where(F.col("entity") == "person"), "person_id").agg(
         (fsum("value") / F.count("value")).alias("mean_value")
     )
-    return g.join(means, "person_id", "left").select("entity", "person_id", "month", "hours", "value", "mean_value")
+    return units.pick(units.join(g, means, "person_id", "left"), "entity", "person_id", "month", "hours", "value", "mean_value")
 
 
 def trajectory_points(person_revenue: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Busy months (hours > 5) of people with period hours > 10 and at least two such months."""
     rows = slice_period(person_revenue, settings.period_start, settings.period_end)
-    pm = rows.groupBy("person_id", "month").agg(_sum("hours"), _sum("billable_hours"), _sum("revenue"))
-    per = pm.groupBy("person_id").agg(
+    pm = units.group(rows, "person_id", "month").agg(_sum("hours"), _sum("billable_hours"), _sum("revenue"))
+    per = units.group(pm, "person_id").agg(
         fsum("hours").alias("_period_hours"), F.count_if(F.col("hours") > 5).alias("points")
     ).where((F.col("_period_hours") > 10) & (F.col("points") >= 2))
-    pts = pm.where(F.col("hours") > 5).join(per.select("person_id", "points"), "person_id", "inner")
-    return pts.select(
+    pts = units.join(pm.where(F.col("hours") > 5), units.pick(per, "person_id", "points"), "person_id")
+    return units.pick(
+        pts,
         "person_id",
         "month",
         "hours",
@@ -182,7 +184,7 @@ def trajectory_points(person_revenue: DataFrame, settings: Settings = DEFAULT) -
 
 def trajectory(points: DataFrame) -> DataFrame:
     """First-to-last move of util and eff per person, with a verdict."""
-    g = points.groupBy("person_id").agg(
+    g = units.group(points, "person_id").agg(
         F.count("*").alias("points"),
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
@@ -196,7 +198,7 @@ def trajectory(points: DataFrame) -> DataFrame:
         .when((du < 0) & (de < 0), F.lit("declining"))
         .otherwise(F.lit("mixed"))
     )
-    return g.select("person_id", "points", "first_month", "last_month", du.alias("util_change"),
+    return units.pick(g, "person_id", "points", "first_month", "last_month", du.alias("util_change"),
                     de.alias("eff_change"), verdict.alias("verdict"))
 
 
@@ -207,7 +209,7 @@ def trajectory_density(points: DataFrame, grid: int = 41, keep_above: float = 0.
     into one small array per person; the density of a cell is an array fold, with
     no join between grid and points.
     """
-    per = points.groupBy("person_id").agg(
+    per = units.group(points, "person_id").agg(
         F.array_sort(F.collect_list(F.struct("month", "util", "eff", "hours"))).alias("pts"),
         F.min("util").alias("_umin"),
         F.max("util").alias("_umax"),
@@ -257,23 +259,25 @@ def trajectory_density(points: DataFrame, grid: int = 41, keep_above: float = 0.
 
     # A person's grid is one array of fixed length; only the cells that stay become rows.
     per = per.withColumn("_grid", F.transform(F.sequence(F.lit(0), F.lit(grid * grid - 1)), density))
-    cells = per.withColumn("_peak", F.array_max("_grid")).select(
+    cells = units.pick(
+        per.withColumn("_peak", F.array_max("_grid")),
         "person_id", "_ulo", "_uhi", "_elo", "_ehi", "_peak", F.posexplode("_grid").alias("_cell", "density")
     )
     ix, iy, util, eff = place(F.col("_cell"))
-    return cells.where(F.col("density") > F.lit(keep_above) * F.col("_peak")).select(
+    return units.pick(
+        cells.where(F.col("density") > F.lit(keep_above) * F.col("_peak")),
         "person_id", ix.alias("ix"), iy.alias("iy"), util.alias("util"), eff.alias("eff"), "density"
     )
 
 
 def efficiency_frontier(person_period_df: DataFrame) -> DataFrame:
     """People whose eff reaches a new running maximum when scanning util upward."""
-    rows = person_period_df.where(F.col("util").isNotNull() & F.col("eff").isNotNull()).select(
-        "person_id", "util", "eff"
+    rows = units.pick(
+        person_period_df.where(F.col("util").isNotNull() & F.col("eff").isNotNull()), "person_id", "util", "eff"
     )
     scanned = ordered_scan(rows, [F.col("util").asc(), F.col("person_id").asc()], max_col="eff")
-    return scanned.where(F.col("prior_max").isNull() | (F.col("eff") >= F.col("prior_max"))).select(
-        "person_id", "util", "eff"
+    return units.pick(
+        scanned.where(F.col("prior_max").isNull() | (F.col("eff") >= F.col("prior_max"))), "person_id", "util", "eff"
     )
 
 
@@ -282,18 +286,22 @@ def efficiency_frontier(person_period_df: DataFrame) -> DataFrame:
 def service_period(stm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per non-internal type with more than 10 hours in the period: rates, margin and pooled benchmarks."""
     rows = slice_period(stm, settings.period_start, settings.period_end).where(~is_internal_type())
-    g = rows.groupBy("service_type").agg(
+    g = units.group(rows, "service_type").agg(
         _sum("hours"), _sum("billable_hours"), _sum("cost"), _sum("revenue")
     ).where(F.col("hours") > 10)
     H, B, C, R = (F.col(c) for c in ("hours", "billable_hours", "cost", "revenue"))
-    tot = g.agg(
+    tot = units.group(g).agg(
         fsum("hours").alias("h"), fsum("billable_hours").alias("b"), fsum("cost").alias("c"), fsum("revenue").alias("r")
     )
-    bench_acph = tot.select(ratio("c", "h")).scalar()
-    bench_arph = tot.select(ratio("r", "b")).scalar()
-    bench_eff = tot.select(ratio("r", "h")).scalar()
-    bench_gm = tot.select(gm_pct_loss_form(F.col("r"), F.col("c"))).scalar()
-    return g.select(
+    g = units.beside(g, units.pick(
+        tot,
+        ratio("c", "h").alias("bench_acph"),
+        ratio("r", "b").alias("bench_arph"),
+        ratio("r", "h").alias("bench_eff"),
+        gm_pct_loss_form(F.col("r"), F.col("c")).alias("bench_gm_pct"),
+    ))
+    return units.pick(
+        g,
         "service_type",
         "hours",
         "billable_hours",
@@ -307,21 +315,22 @@ def service_period(stm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         gm_pct_loss_form(R, C).alias("gm_pct"),
         ratio(R, C).alias("r_over_c"),
         (ratio(R, H) - ratio(C, H)).alias("pricing_power"),
-        bench_acph.alias("bench_acph"),
-        bench_arph.alias("bench_arph"),
-        bench_eff.alias("bench_eff"),
-        bench_gm.alias("bench_gm_pct"),
+        "bench_acph",
+        "bench_arph",
+        "bench_eff",
+        "bench_gm_pct",
     )
 
 
 def service_trend(stm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Type × month effective rate (null unless hours > 1) plus a pooled 'ALL' series."""
     rows = slice_period(stm, settings.period_start, settings.period_end)
-    g = rows.rollup("month", "service_type").agg(
+    g = units.rollup(rows, "month", "service_type").agg(
         _sum("hours"), _sum("revenue"), F.grouping_id().alias("_gid")
     ).where(F.col("month").isNotNull() & F.col("_gid").isin(0, 1))
     eff = F.when(F.col("hours") > 1, F.col("revenue") / F.col("hours"))
-    return g.select(
+    return units.pick(
+        g,
         F.when(F.col("_gid") == 0, F.col("service_type")).otherwise(F.lit("ALL")).alias("service_type"),
         "month",
         eff.alias("eff"),
@@ -332,41 +341,40 @@ def service_matrix(stm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Type × month revenue with a TOTAL row; each type cell min-max scaled within its month,
     TOTAL cells scaled across months."""
     rows = slice_period(stm, settings.period_start, settings.period_end)
-    types = rows.groupBy("service_type", "month").agg(fsum("revenue").alias("value"))
-    by_month = Window.partitionBy("month")
+    types = units.group(rows, "service_type", "month").agg(fsum("revenue").alias("value"))
+    by_month = units.window(rows, "month")
     types = types.withColumns(
         {
             "_lo": F.greatest(F.lit(0.0), F.min("value").over(by_month)),
             "_hi": F.max("value").over(by_month),
         }
     )
-    total = types.groupBy("month").agg(fsum("value").alias("value")).withColumn(
+    total = units.group(types, "month").agg(fsum("value").alias("value")).withColumn(
         "service_type", F.lit("TOTAL")
     )
-    lo_hi = total.agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    t_lo = lo_hi.select(F.greatest(F.lit(0.0), F.col("lo"))).scalar()
-    t_hi = lo_hi.select(F.col("hi")).scalar()
-    total = total.withColumns({"_lo": t_lo, "_hi": t_hi})
+    total = units.beside(total, units.group(total).agg(
+        F.greatest(F.lit(0.0), F.min("value")).alias("_lo"), F.max("value").alias("_hi")
+    ))
 
     def scaled():
         return F.when(F.col("_hi") == F.col("_lo"), F.lit(0.5)).otherwise(
             (F.col("value") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
         )
 
-    u = types.select("service_type", "month", "value", scaled().alias("scaled")).unionByName(
-        total.select("service_type", "month", "value", scaled().alias("scaled"))
+    u = units.pick(types, "service_type", "month", "value", scaled().alias("scaled")).unionByName(
+        units.pick(total, "service_type", "month", "value", scaled().alias("scaled"))
     )
-    tt = u.groupBy("service_type").agg(fsum("value").alias("type_total"))
-    return u.join(tt, "service_type", "inner")
+    tt = units.group(u, "service_type").agg(fsum("value").alias("type_total"))
+    return units.join(u, tt, "service_type")
 
 
 def overspend_impact(
     ob: DataFrame, deal_monthly: DataFrame, service_period_df: DataFrame, settings: Settings = DEFAULT
 ) -> DataFrame:
     """Per type with at least two active overrun-prone budgets: overspend priced at the type's eff."""
-    active = deal_monthly.where(F.col("month").between(settings.period_start, settings.period_end)).select("deal_id")
-    rows = ob.where(~F.col("is_contingent") & (F.col("budgeted_hours") > 2)).join(active, "deal_id", "left_semi")
-    g = rows.groupBy("service_type").agg(
+    active = units.pick(deal_monthly.where(F.col("month").between(settings.period_start, settings.period_end)), "deal_id")
+    rows = units.join(ob.where(~F.col("is_contingent") & (F.col("budgeted_hours") > 2)), active, "deal_id", "left_semi")
+    g = units.group(rows, "service_type").agg(
         F.count("*").alias("deals"),
         F.count_if(F.col("flag") == "RED").alias("red"),
         F.count_if(F.col("flag") == "AMBER").alias("amber"),
@@ -375,9 +383,10 @@ def overspend_impact(
         fsum("budgeted_hours").alias("_bh"),
         fsum("worked_hours").alias("_wh"),
     ).where(F.col("deals") >= 2)
-    eff = service_period_df.select("service_type", F.col("eff").alias("_eff"))
-    g = g.join(eff, "service_type", "left")
-    return g.select(
+    eff = units.pick(service_period_df, "service_type", F.col("eff").alias("_eff"))
+    g = units.join(g, eff, "service_type", "left")
+    return units.pick(
+        g,
         "service_type",
         "deals",
         "red",
@@ -395,7 +404,7 @@ def client_period(client_monthly: DataFrame, settings: Settings = DEFAULT) -> Da
     rows = slice_period(client_monthly, settings.period_start, settings.period_end).where(
         ~is_house_client("client_name", settings.house_accounts)
     )
-    g = rows.groupBy("client_id").agg(
+    g = units.group(rows, "client_id").agg(
         F.max("client_name").alias("client_name"),
         _sum("hours"),
         _sum("billable_hours"),
@@ -404,7 +413,8 @@ def client_period(client_monthly: DataFrame, settings: Settings = DEFAULT) -> Da
     )
     H, B, C, R = (F.col(c) for c in ("hours", "billable_hours", "cost", "revenue"))
     gm_pct = gm_pct_loss_form(R, C)
-    return g.select(
+    return units.pick(
+        g,
         "client_id",
         "client_name",
         "hours",
@@ -426,18 +436,19 @@ def client_period(client_monthly: DataFrame, settings: Settings = DEFAULT) -> Da
 def time_sinks(cp: DataFrame) -> DataFrame:
     """Clients whose effective rate is below the pooled ΣR / ΣH of clients with hours."""
     rows = cp.where(F.col("hours") > 0)
-    pooled = rows.agg(ratio(fsum("revenue"), fsum("hours")).alias("p")).select("p").scalar()
-    return rows.select("client_id", "client_name", "hours", "eff", pooled.alias("pooled_eff")).where(
+    rows = units.beside(rows, units.group(rows).agg(ratio(fsum("revenue"), fsum("hours")).alias("pooled_eff")))
+    return units.pick(rows, "client_id", "client_name", "hours", "eff", "pooled_eff").where(
         F.col("eff") < F.col("pooled_eff")
     )
 
 
 def client_deal_health(cp: DataFrame, ob: DataFrame) -> DataFrame:
     """Share of a client's budgets flagged AMBER or RED, beside its period revenue."""
-    per = ob.groupBy(F.col("company_id").alias("client_id")).agg(
+    per = units.group(ob, F.col("company_id").alias("client_id")).agg(
         F.count("*").alias("deals"), F.count_if(F.col("flag").isin("AMBER", "RED")).alias("at_risk")
     )
-    return cp.join(per, "client_id", "inner").select(
+    return units.pick(
+        units.join(cp, per, "client_id"),
         "client_id",
         "deals",
         "at_risk",
@@ -448,29 +459,30 @@ def client_deal_health(cp: DataFrame, ob: DataFrame) -> DataFrame:
 
 def revenue_pareto(cp: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Clients by period revenue with cumulative share and the rank reaching ``threshold``."""
-    rows = cp.select("client_id", "revenue")
+    rows = units.pick(cp, "client_id", "revenue")
     scanned = ordered_scan(rows, [F.col("revenue").desc(), F.col("client_id").asc()], sum_col="revenue")
-    total = rows.select(fsum("revenue")).scalar()
-    n = rows.select(F.count("*")).scalar()
-    positive = total > 0
+    scanned = units.beside(scanned, units.group(rows).agg(fsum("revenue").alias("_total"), F.count("*").alias("_n")))
+    positive = F.col("_total") > 0
     scanned = scanned.withColumn(
-        "cum_share", F.when(positive, F.col("running_sum") / total)
+        "cum_share", F.when(positive, F.col("running_sum") / F.col("_total"))
     )
-    first = scanned.where(F.col("cum_share") >= threshold).select(F.min("rank")).scalar()
-    return scanned.select(
+    reached = units.group(scanned.where(F.col("cum_share") >= threshold)).agg(F.min("rank").alias("_first"))
+    scanned = units.beside(scanned, reached)
+    return units.pick(
+        scanned,
         "rank",
         "client_id",
         "revenue",
         "cum_share",
-        F.when(positive, first).cast("int").alias("pareto_rank"),
-        F.when(positive, round_half_up(first / n * F.lit(100.0), 0)).alias("pareto_pct"),
+        F.when(positive, F.col("_first")).cast("int").alias("pareto_rank"),
+        F.when(positive, round_half_up(F.col("_first") / F.col("_n") * F.lit(100.0), 0)).alias("pareto_pct"),
     )
 
 
 def revenue_leaks(cp: DataFrame, blended: DataFrame, settings: Settings = DEFAULT, below_target_top: int = 10) -> DataFrame:
     """Clients over 15 hours that lose money per hour, or earn under the target effective rate."""
-    target = _blended(blended, settings.plan_year, "target_eff")
-    rows = cp.where(F.col("hours") > 15).withColumn("target_eff", target)
+    target = _blended(blended, settings.plan_year, "target_eff").withColumnRenamed("_blended", "target_eff")
+    rows = units.beside(cp.where(F.col("hours") > 15), target)
     losing_cond = (F.col("revenue") > 0) & (F.col("eff") < F.col("acph"))
     losing = rows.where(F.coalesce(losing_cond, F.lit(False)))
     below = rows.where(
@@ -480,7 +492,7 @@ def revenue_leaks(cp: DataFrame, blended: DataFrame, settings: Settings = DEFAUL
     losing = ordered_scan(losing, order).withColumn("category", F.lit("losing"))
     below = top_k(below, below_target_top, *order).withColumn("category", F.lit("below_target"))
     cols = ["category", F.col("rank").cast("int").alias("rank"), "client_id", "eff", "acph", "target_eff"]
-    return losing.select(*cols).unionByName(below.select(*cols))
+    return units.pick(losing, *cols).unionByName(units.pick(below, *cols))
 
 
 def loss_making_clients(ct: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -492,7 +504,8 @@ def loss_making_clients(ct: DataFrame, settings: Settings = DEFAULT) -> DataFram
         & ((F.col("gross_margin") < 0) | loss_form)
     )
     ranked = ordered_scan(rows, [F.col("gross_margin").asc(), F.col("client_id").asc()])
-    return ranked.select(
+    return units.pick(
+        ranked,
         "rank",
         "client_id",
         "client_name",
@@ -638,25 +651,25 @@ def late_time_impact(labelled: DataFrame) -> DataFrame:
 
 def billability_vs_target(be: DataFrame, te: DataFrame, budget_people: DataFrame) -> DataFrame:
     """Per person with non-billable entries: hours and share, billable %, gap to latest target."""
-    nb = be.where(F.col("person_id").isNotNull()).groupBy("person_id").agg(
+    nb = units.group(be.where(F.col("person_id").isNotNull()), "person_id").agg(
         F.max("person_name").alias("person_name"),
         F.coalesce(fsum("hours"), F.lit(0.0)).alias("nonbillable_hours"),
         F.count("*").alias("entries"),
     )
-    tot = te.where(F.col("person_id").isNotNull()).join(nb.select("person_id"), "person_id", "left_semi").groupBy(
-        "person_id"
-    ).agg(
+    of_these = units.join(te.where(F.col("person_id").isNotNull()), units.pick(nb, "person_id"), "person_id", "left_semi")
+    tot = units.group(of_these, "person_id").agg(
         (F.sum("minutes") / F.lit(60.0)).alias("_h"), (F.sum("billable_minutes") / F.lit(60.0)).alias("_b")
     )
     matched = budget_people.where(F.col("person_id").isNotNull())
-    target = matched.groupBy("person_id").agg(
+    target = units.group(matched, "person_id").agg(
         F.max_by("billability_target", F.struct("year", "row")).alias("_t")
     )
-    g = nb.join(tot, "person_id", "left").join(target, "person_id", "left")
+    g = units.join(units.join(nb, tot, "person_id", "left"), target, "person_id", "left")
     share = ratio("nonbillable_hours", "_h") * F.lit(100.0)
     billable_pct = ratio("_b", "_h") * F.lit(100.0)
     tgt = F.col("_t") * F.lit(100.0)
-    return g.select(
+    return units.pick(
+        g,
         "person_id",
         "person_name",
         "nonbillable_hours",
@@ -671,18 +684,19 @@ def billability_vs_target(be: DataFrame, te: DataFrame, budget_people: DataFrame
 def nonbillable_drilldown(be: DataFrame) -> DataFrame:
     """Non-billable hours by person, then client and type, then deal, with shares of the person's total."""
     rows = be.where(F.col("person_id").isNotNull())
-    g = rows.rollup("person_id", "client_name", "service_type", "deal_name").agg(
+    g = units.rollup(rows, "person_id", "client_name", "service_type", "deal_name").agg(
         F.coalesce(fsum("hours"), F.lit(0.0)).alias("hours"),
         F.count("*").alias("entries"),
         F.grouping_id().alias("_gid"),
     )
     # grouping ids: 7 = person, 1 = person/client/type, 0 = person/client/type/deal
     g = g.where(F.col("person_id").isNotNull() & F.col("_gid").isin(0, 1, 7))
-    totals = g.where(F.col("_gid") == 7).select("person_id", F.col("hours").alias("_ph"))
+    totals = units.pick(g.where(F.col("_gid") == 7), "person_id", F.col("hours").alias("_ph"))
     level = F.when(F.col("_gid") == 7, F.lit("person")).when(F.col("_gid") == 1, F.lit("client_type")).otherwise(
         F.lit("deal")
     )
-    return g.join(totals, "person_id", "inner").select(
+    return units.pick(
+        units.join(g, totals, "person_id"),
         level.alias("level"),
         "person_id",
         "client_name",
@@ -702,15 +716,16 @@ def _finance_drivers(fm: DataFrame, settings: Settings) -> DataFrame:
 
 def margin_drivers(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Month-over-previous-row change of util, arph, cost and revenue, marked better or worse."""
-    rows = _finance_drivers(fm, settings).select(
+    rows = units.pick(
+        _finance_drivers(fm, settings),
         "month",
         F.col("util").alias("util"),
         ratio("revenue", "billable_hours").alias("arph"),
         F.col("cost").alias("cost"),
         F.col("revenue").alias("revenue"),
     )
-    long = rows.unpivot("month", ["util", "arph", "cost", "revenue"], "driver", "value")
-    w = Window.partitionBy("driver").orderBy("month")
+    long = rows.unpivot([*units.keys(fm), "month"], ["util", "arph", "cost", "revenue"], "driver", "value")
+    w = units.window(long, "driver").orderBy("month")
     long = long.withColumns(
         {"prev_value": F.lag("value").over(w), "_rn": F.row_number().over(w)}
     ).where(F.col("_rn") > 1)
@@ -719,42 +734,45 @@ def margin_drivers(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     verdict = F.when(change.isNull() | (F.abs(change) < 0.05), F.lit(None)).when(better, F.lit("better")).otherwise(
         F.lit("worse")
     )
-    return long.select("month", "driver", "value", "prev_value", change.alias("change"), verdict.alias("verdict"))
+    return units.pick(long, "month", "driver", "value", "prev_value", change.alias("change"), verdict.alias("verdict"))
 
 
 def driver_scores(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Each month's driver against the period mean: a 0-1 score and the deviation."""
     rows = _finance_drivers(fm, settings)
-    enough = rows.select(F.count("*") >= 2).scalar()
-    vals = rows.where(enough).select(
+    enough = units.beside(rows, units.group(rows).agg((F.count("*") >= 2).alias("_enough"))).where("_enough")
+    vals = units.pick(
+        enough,
         "month",
         F.col("util").alias("util"),
         (F.col("hours") - F.col("billable_hours")).alias("nonbillable_hours"),
         ratio("revenue", "billable_hours").alias("arph"),
         ratio("cost", "hours").alias("acph"),
-    ).unpivot("month", ["util", "nonbillable_hours", "arph", "acph"], "driver", "value").where(
+    ).unpivot([*units.keys(fm), "month"], ["util", "nonbillable_hours", "arph", "acph"], "driver", "value").where(
         F.col("value").isNotNull()
     )
-    stats = vals.groupBy("driver").agg((fsum("value") / F.count("*")).alias("_mean"))
-    vals = vals.join(stats, "driver", "inner")
-    sd = vals.groupBy("driver").agg(F.sqrt(fsum(F.pow(F.col("value") - F.col("_mean"), 2)) / F.count("*")).alias("_sd"))
-    vals = vals.join(sd, "driver", "inner")
+    stats = units.group(vals, "driver").agg((fsum("value") / F.count("*")).alias("_mean"))
+    vals = units.join(vals, stats, "driver", "inner")
+    sd = units.group(vals, "driver").agg(F.sqrt(fsum(F.pow(F.col("value") - F.col("_mean"), 2)) / F.count("*")).alias("_sd"))
+    vals = units.join(vals, sd, "driver", "inner")
     s = F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd"))
     raw = clamp(((F.col("value") - F.col("_mean")) / (F.lit(1.5) * s) + 1) / 2, 0.0, 1.0)
     score = F.when(F.col("driver").isin("nonbillable_hours", "acph"), F.lit(1.0) - raw).otherwise(raw)
-    return vals.select("month", "driver", "value", score.alias("score"), (F.col("value") - F.col("_mean")).alias("delta"))
+    return units.pick(vals, "month", "driver", "value", score.alias("score"), (F.col("value") - F.col("_mean")).alias("delta"))
 
 
 def top_contributors(stm: DataFrame, client_monthly: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per month, the type and the client with the highest revenue and their share of positive revenue."""
-    s = slice_period(stm, settings.period_start, settings.period_end).select(
+    s = units.pick(
+        slice_period(stm, settings.period_start, settings.period_end),
         F.lit("service_type").alias("kind"), "month", F.col("service_type").alias("name"), "revenue"
     )
-    c = slice_period(client_monthly, settings.period_start, settings.period_end).select(
+    c = units.pick(
+        slice_period(client_monthly, settings.period_start, settings.period_end),
         F.lit("client").alias("kind"), "month", F.col("client_id").cast("string").alias("name"), "revenue"
     )
     u = s.unionByName(c)
-    g = u.groupBy("month", "kind").agg(
+    g = units.group(u, "month", "kind").agg(
         F.min(F.struct((-F.col("revenue")).alias("neg"), F.col("name").alias("name"))).alias("_top"),
         fsum(F.when(F.col("revenue") > 0, F.col("revenue"))).alias("_pos"),
     )
@@ -762,4 +780,4 @@ def top_contributors(stm: DataFrame, client_monthly: DataFrame, settings: Settin
     share = F.when(F.coalesce(F.col("_pos"), F.lit(0.0)) == 0, F.lit(None)).otherwise(
         round_half_up(rev / F.col("_pos") * F.lit(100.0), 0)
     )
-    return g.select("month", "kind", F.col("_top.name").alias("name"), rev.alias("revenue"), share.alias("share"))
+    return units.pick(g, "month", "kind", F.col("_top.name").alias("name"), rev.alias("revenue"), share.alias("share"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from servicelens.functions import units
 from servicelens.session import run_dir
 
 
@@ -31,17 +32,19 @@ def ordered_scan(
     """Adds ``rank`` (1-based, in ``order``), and optionally ``running_sum`` of ``sum_col``
     (inclusive) and ``prior_max`` of ``max_col`` (over strictly earlier rows).
 
-    ``order`` must end with a unique tie-breaker so the ranking is total.
+    ``order`` must end with a unique tie-breaker so the ranking is total. Business units are
+    ranked apart; each fills a few neighbouring slices.
     """
+    within = units.keys(df)
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Slices are cut at sampled keys, which differ from run to run: store them, so that
     # the rows and the offsets come from the same slices.
-    sliced = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    sliced = df.repartitionByRange(n, *within, *order).withColumn("_pid", F.spark_partition_id())
     path = run_dir(spark, "ranking")
     sliced.write.parquet(path)
     r = spark.read.schema(sliced.schema).parquet(path)
-    w = Window.partitionBy("_pid").orderBy(*order)
+    w = units.window(r, "_pid").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     r = r.withColumn("_lrank", F.row_number().over(w))
     stats_cols = [F.count("*").alias("_n")]
@@ -52,15 +55,15 @@ def ordered_scan(
         before = w.rowsBetween(Window.unboundedPreceding, -1)
         r = r.withColumn("_lmax", F.max(max_col).over(before))
         stats_cols.append(F.max(max_col).alias("_m"))
-    stats = r.groupBy("_pid").agg(*stats_cols)
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    off_cols = [F.col("_pid"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off_n")]
+    stats = units.group(r, "_pid").agg(*stats_cols)
+    earlier = units.window(r).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    off_cols = [*within, F.col("_pid"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off_n")]
     if sum_col:
         off_cols.append(F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off_s"))
     if max_col:
         off_cols.append(F.max("_m").over(earlier).alias("_off_m"))
     offsets = stats.select(*off_cols)
-    r = r.join(F.broadcast(offsets), "_pid", "inner")
+    r = r.join(F.broadcast(offsets), [*within, "_pid"], "inner")
     r = r.withColumn("rank", (F.col("_off_n") + F.col("_lrank")).cast("int"))
     drop = ["_pid", "_lrank", "_off_n"]
     if sum_col:
@@ -77,7 +80,10 @@ def top_k(df: DataFrame, k: int, *order) -> DataFrame:
 
     Spark plans ``orderBy().limit(k)`` as a per-partition top-k merged once, so
     only ``k`` rows per task move; the rank is then numbered over those ``k`` rows.
+    With several business units, each has its own ``k`` rows.
     """
+    if units.keys(df):
+        return df.withColumn("rank", F.row_number().over(units.window(df).orderBy(*order))).where(F.col("rank") <= k)
     top = df.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 

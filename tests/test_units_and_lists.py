@@ -52,6 +52,53 @@ def test_base_marts_keep_units_apart(spark, data_dir):
             assert_same_rows(got[got["in_org"] == org].drop(columns="in_org"), getattr(Model(spark, tables), mart).toPandas())
 
 
+REPORTS = {
+    "audits": [
+        "entry_hygiene", "hygiene_monthly", "hygiene_person", "person_scorecard", "overspend_entries", "missing_service_type",
+        "budget_audit", "pso_health", "missing_overspend", "closed_with_activity", "stale_budgets", "wrong_unit_services",
+        "wrong_billing_services", "lifecycle_issues", "pso_economics", "data_health_summary",
+    ],
+    "budgets": [
+        "overbudget", "flag_distribution", "service_type_overbudget", "worst_overruns", "near_budget_alerts", "scope_creep",
+        "overspend_impact", "client_deal_health",
+    ],
+    "people": [
+        "people_trend", "people_matrix", "trajectory", "efficiency_frontier", "billability_vs_target", "nonbillable_drilldown",
+    ],
+    "services_and_clients": [
+        "service_period", "service_trend", "service_matrix", "client_period", "time_sinks", "revenue_pareto", "revenue_leaks",
+        "loss_making_clients", "quadrants", "top_contributors",
+    ],
+    "months": [
+        "margin_drivers", "driver_scores", "financial_vs_plan_monthly", "plan_vs_actual", "variance_service_mix",
+        "variance_utilisation", "variance_bridge", "margin_bridge", "bridge_by_service", "bridge_by_person",
+        "bridge_rate_by_person", "bridge_mix_shifts",
+    ],
+}
+
+
+@pytest.fixture(scope="module")
+def unit_models(spark, data_dir):
+    """A model of two units in shared tables, and each unit's own model. One unit has half of the entries and ledgers."""
+    whole = {n: Tables(spark, f"{data_dir}/sf0.001").read(n) for n in NAMES}
+    part = whole | {
+        "time_entries": whole["time_entries"].where("entry_id % 2 = 0"),
+        "revenue_reports": whole["revenue_reports"].where("crc32(record_id) % 2 = 0"),
+        "deals": whole["deals"].where("deal_id % 3 > 0"),
+    }
+    both = {n: whole[n].withColumn("in_org", F.lit("a")).unionByName(part[n].withColumn("in_org", F.lit("b"))) for n in NAMES}
+    return [Model(spark, t, store_entries=True) for t in (both, whole, part)]
+
+
+@pytest.mark.parametrize("area", REPORTS)
+def test_reports_keep_units_apart(unit_models, area):
+    both, *separate = unit_models
+    for name in REPORTS[area]:
+        got = getattr(both, name).toPandas()
+        for org, model in zip("ab", separate):
+            assert_same_rows(got[got["in_org"] == org].drop(columns="in_org"), getattr(model, name).toPandas())
+
+
 @pytest.mark.parametrize("job", ["person_period", "team_period_report"])
 def test_reports_read_the_entries_once(spark, data_dir, job):
     left = getattr(jobs, job)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
