@@ -687,19 +687,21 @@ def refresh_people(
     )
 
 
-def multi_unit_people(
-    tables: dict[str, DataFrame], keys: list[str], settings: Settings = DEFAULT
+def multi_unit_report(
+    tables: dict[str, DataFrame], keys: list[str], report: str = "person_period", settings: Settings = DEFAULT
 ) -> DataFrame:
-    """``person_period`` for several business units at once, which share their tables.
+    """A report for several business units at once, which share their tables.
 
-    ``tables`` holds all input tables by name. The columns ``keys`` tell the units apart, and
+    ``report`` names a report of :class:`~servicelens.model.Model`; its rows get the columns
+    ``keys`` in front. ``tables`` holds all input tables by name. The columns ``keys`` tell the units apart, and
     ids mean something only within a unit. Each unit has its own newest deals, targets and
-    benchmarks; rows without a key belong to none and are left out.
+    benchmarks; rows without a key belong to none and are left out. Where a report has one
+    row of totals, a unit without anything to add up has no row.
     """
     inside = {k: units.PREFIX + k for k in keys}
     kept = {n: t.dropna(subset=keys).withColumnsRenamed(inside) for n, t in tables.items()}
     spark = next(iter(tables.values())).sparkSession
-    rows = Model(spark, kept, settings, store_effort=True).person_period
+    rows = getattr(Model(spark, kept, settings, store_effort=True), report)
     return rows.withColumnsRenamed({inner: k for k, inner in inside.items()})
 
 

@@ -7,11 +7,11 @@ the ordered windows here run over a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
-from servicelens.functions import fsum, month_no, month_year, ratio, round_half_up
+from servicelens.functions import fsum, month_no, month_year, ratio, round_half_up, units
 
 
 def _year_sum(df: DataFrame, year: int, upto_month: int, col: str) -> Column:
@@ -22,7 +22,7 @@ def _year_sum(df: DataFrame, year: int, upto_month: int, col: str) -> Column:
 def yoy_to_date(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Cost and hours of the current year to date against the same months of the prior year."""
     y, m = settings.current_year, settings.as_of.month
-    g = fm.agg(
+    g = units.group(fm).agg(
         _year_sum(fm, y, m, "cost").alias("cost_ytd"),
         _year_sum(fm, y, m, "hours").alias("hours_ytd"),
         _year_sum(fm, y - 1, m, "cost").alias("prior_cost_ytd"),
@@ -45,7 +45,7 @@ def yoy_monthly(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     rows = fm.where(month_year("month").isin(y, y - 1)).withColumns(
         {"_y": month_year("month"), "month_no": month_no("month")}
     )
-    return rows.groupBy("month_no").agg(
+    return units.group(rows, "month_no").agg(
         F.max(F.when(F.col("_y") == y, F.col("revenue"))).alias("revenue_cur"),
         F.max(F.when(F.col("_y") == y, F.col("cost"))).alias("cost_cur"),
         F.max(F.when(F.col("_y") == y - 1, F.col("revenue"))).alias("revenue_prev"),
@@ -53,49 +53,47 @@ def yoy_monthly(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def _micro_sum(c: Column, w: Window) -> Column:
+def _micro_sum(c: Column, w: WindowSpec) -> Column:
     """Order-independent windowed sum (fixed point), null when all inputs are null."""
     return F.sum(c.cast("decimal(38,6)")).over(w).cast("double")
 
 
-# The monthly mart holds one row per month, so "whole table" windows below
+# The monthly mart holds one row per month, so windows over a unit's whole table
 # move a few dozen rows into one task; they replace chains of scalar subqueries.
-def _all() -> Window:
-    return Window.partitionBy()
-
 
 def _with_run_rate_stats(fm: DataFrame, settings: Settings) -> DataFrame:
     """Monthly rows with rn (1 = latest complete row) and the run-rate statistics on every row."""
-    complete = F.col("month") < settings.current_month
-    by_recency = Window.partitionBy(complete).orderBy(F.col("month").desc())
-    f = fm.withColumns({"_complete": complete, "_rn": F.row_number().over(by_recency)})
+    f = fm.withColumn("_complete", F.col("month") < settings.current_month)
+    by_recency = units.window(f, "_complete").orderBy(F.col("month").desc())
+    f = f.withColumn("_rn", F.row_number().over(by_recency))
+    whole = units.window(fm)
     in_l = F.col("_complete") & (F.col("_rn") <= 3)
     in_p = F.col("_complete") & F.col("_rn").between(4, 6)
     f = f.withColumns(
         {
-            "_n": F.sum(F.col("_complete").cast("int")).over(_all()),
-            "mean_value": _micro_sum(F.when(in_l, F.col("revenue")), _all()) / 3,
-            "mean_cost": _micro_sum(F.when(in_l, F.col("cost")), _all()) / 3,
-            "_lh": _micro_sum(F.when(in_l, F.col("hours")), _all()),
-            "_lb": _micro_sum(F.when(in_l, F.col("billable_hours")), _all()),
-            "_lr": _micro_sum(F.when(in_l, F.col("revenue")), _all()),
-            "_lc": _micro_sum(F.when(in_l, F.col("cost")), _all()),
-            "_pn": F.sum(in_p.cast("int")).over(_all()),
-            "_pmean": _micro_sum(F.when(in_p, F.col("revenue")), _all()) / 3,
-            "_last_month": F.max(F.when(F.col("_complete"), F.col("month"))).over(_all()),
+            "_n": F.sum(F.col("_complete").cast("int")).over(whole),
+            "mean_value": _micro_sum(F.when(in_l, F.col("revenue")), whole) / 3,
+            "mean_cost": _micro_sum(F.when(in_l, F.col("cost")), whole) / 3,
+            "_lh": _micro_sum(F.when(in_l, F.col("hours")), whole),
+            "_lb": _micro_sum(F.when(in_l, F.col("billable_hours")), whole),
+            "_lr": _micro_sum(F.when(in_l, F.col("revenue")), whole),
+            "_lc": _micro_sum(F.when(in_l, F.col("cost")), whole),
+            "_pn": F.sum(in_p.cast("int")).over(whole),
+            "_pmean": _micro_sum(F.when(in_p, F.col("revenue")), whole) / 3,
+            "_last_month": F.max(F.when(F.col("_complete"), F.col("month"))).over(whole),
         }
     )
     f = f.withColumns(
         {
-            "sd_value": F.sqrt(_micro_sum(F.when(in_l, F.pow(F.col("revenue") - F.col("mean_value"), 2)), _all()) / 3),
+            "sd_value": F.sqrt(_micro_sum(F.when(in_l, F.pow(F.col("revenue") - F.col("mean_value"), 2)), whole) / 3),
             "_year": month_year("_last_month"),
         }
     )
     ytd = F.col("_complete") & (month_year("month") == F.col("_year"))
     return f.withColumns(
         {
-            "_ytd": F.coalesce(_micro_sum(F.when(ytd, F.col("revenue")), _all()), F.lit(0.0)),
-            "_ytd_cost": F.coalesce(_micro_sum(F.when(ytd, F.col("cost")), _all()), F.lit(0.0)),
+            "_ytd": F.coalesce(_micro_sum(F.when(ytd, F.col("revenue")), whole), F.lit(0.0)),
+            "_ytd_cost": F.coalesce(_micro_sum(F.when(ytd, F.col("cost")), whole), F.lit(0.0)),
         }
     )
 
@@ -108,26 +106,30 @@ def seasonal_forecast(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     in_ref = (month_year("month") == y - 1) & month_no("month").between(7, 12)
     f = _with_run_rate_stats(fm, settings).withColumns(
         {
-            "_ref_mean": _micro_sum(F.when(in_ref, F.col("cost")), _all())
-            / F.sum(in_ref.cast("int")).over(_all()),
+            "_ref_mean": _micro_sum(F.when(in_ref, F.col("cost")), units.window(fm))
+            / F.sum(in_ref.cast("int")).over(units.window(fm)),
         }
     )
     f = f.where(F.col("_n") >= 3)
-    actual = f.where(month_year("month") == y).select(
+    actual = units.pick(
+        f.where(month_year("month") == y),
         "month", F.lit(False).alias("is_forecast"), "cost", "revenue", F.lit(None).cast("double").alias("factor")
     )
-    factors = f.where(in_ref).select(
+    factors = units.pick(
+        f.where(in_ref),
         month_no("month").alias("_m"),
         F.when(F.col("_ref_mean") > 0, F.col("cost") / F.col("_ref_mean")).alias("_f"),
     )
     one = f.where(F.col("_complete") & (F.col("_rn") == 1))
-    fc = one.select(
+    fc = units.pick(
+        one,
         F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_m"),
         (F.col("mean_cost")).alias("_bc"),
         (F.col("mean_value")).alias("_br"),
     ).where(F.col("_m") > cur_no)
-    fc = fc.join(factors, "_m", "left").withColumn("factor", F.coalesce("_f", F.lit(1.0)))
-    fc = fc.select(
+    fc = units.join(fc, factors, "_m", "left").withColumn("factor", F.coalesce("_f", F.lit(1.0)))
+    fc = units.pick(
+        fc,
         F.format_string("%04d-%02d", F.lit(y), F.col("_m")).alias("month"),
         F.lit(True).alias("is_forecast"),
         (F.col("_bc") * F.col("factor")).alias("cost"),
@@ -135,7 +137,7 @@ def seasonal_forecast(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         "factor",
     )
     out = actual.unionByName(fc)
-    return out.withColumn("year_end_cost", _micro_sum(F.col("cost"), _all()))
+    return out.withColumn("year_end_cost", _micro_sum(F.col("cost"), units.window(fm)))
 
 
 def run_rate_forecast(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -149,7 +151,8 @@ def run_rate_forecast(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
     row = row.withColumns({"months_left": k, "trend_pct": trend_pct})
     k = F.col("months_left")
-    return row.select(
+    return units.pick(
+        row,
         F.col("_year").cast("int").alias("year"),
         k.cast("int").alias("months_left"),
         "mean_value",
@@ -172,34 +175,36 @@ def run_rate_forecast(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 def forecast_path(fm: DataFrame, rr: DataFrame, plan_bm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Twelve months of actual-then-forecast revenue with cumulative value, plan and year-end gap."""
-    months = rr.select(
+    months = units.pick(
+        rr,
         F.col("year").alias("_y"),
         F.col("mean_value").alias("_mean"),
         F.explode(F.sequence(F.lit(1), F.lit(12))).alias("m"),
     )
-    comp = fm.where(F.col("month") < settings.current_month).select(
-        month_year("month").alias("_y"), month_no("month").alias("m"), F.col("revenue").alias("_actual")
+    comp = units.pick(
+        fm.where(F.col("month") < settings.current_month), month_year("month").alias("_y"), month_no("month").alias("m"), F.col("revenue").alias("_actual")
     )
-    plan = plan_bm.select(month_year("month").alias("_y"), month_no("month").alias("m"), F.col("revenue").alias("plan"))
-    rows = months.join(comp, ["_y", "m"], "left").join(plan, ["_y", "m"], "left")
-    last_no = F.max(F.when(F.col("_actual").isNotNull(), F.col("m"))).over(_all())
+    plan = units.pick(plan_bm, month_year("month").alias("_y"), month_no("month").alias("m"), F.col("revenue").alias("plan"))
+    rows = units.join(units.join(months, comp, ["_y", "m"], "left"), plan, ["_y", "m"], "left")
+    last_no = F.max(F.when(F.col("_actual").isNotNull(), F.col("m"))).over(units.window(rows))
     rows = rows.withColumn("_last", F.coalesce(last_no, F.lit(0)))
     is_fc = F.col("_actual").isNull() & (F.col("m") > F.col("_last"))
     value = F.when(F.col("_actual").isNotNull(), F.col("_actual")).when(is_fc, F.col("_mean")).otherwise(F.lit(0.0))
     rows = rows.withColumns({"is_forecast": is_fc, "value": value})
-    upto = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = units.window(rows).orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns(
         {
             "cum_value": _micro_sum(F.col("value"), upto),
             "cum_plan": _micro_sum(F.col("plan"), upto),
-            "_plan_total": _micro_sum(F.col("plan"), _all()),
-            "_year_end": _micro_sum(F.col("value"), _all()),
+            "_plan_total": _micro_sum(F.col("plan"), units.window(rows)),
+            "_year_end": _micro_sum(F.col("value"), units.window(rows)),
         }
     )
     gap = F.when(F.coalesce(F.col("_plan_total"), F.lit(0.0)) == 0, F.lit(None)).otherwise(
         (F.col("_year_end") - F.col("_plan_total")) / F.col("_plan_total") * F.lit(100.0)
     )
-    return rows.select(
+    return units.pick(
+        rows,
         F.format_string("%04d-%02d", F.col("_y"), F.col("m")).alias("month"),
         "is_forecast",
         "value",
@@ -230,7 +235,8 @@ def scenario_grid(settings: Settings = DEFAULT) -> Column:
 def driver_scenarios(rr: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Year-end revenue, cost and margin under hours × util × rate scenarios."""
     k = F.col("months_left")
-    base = rr.select(
+    base = units.pick(
+        rr,
         k,
         (F.col("year_end") - k * F.col("mean_value")).alias("_ytd_rev"),
         (F.col("year_end_cost") - k * F.col("mean_cost")).alias("_ytd_cost"),
@@ -240,7 +246,8 @@ def driver_scenarios(rr: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     monthly = F.col("s.s_hours") * F.col("s.s_util") / F.lit(100.0) * F.col("s.s_rate")
     rev = F.col("_ytd_rev") + k * monthly
     cost = F.col("_ytd_cost") + k * F.col("mean_cost")
-    return base.select(
+    return units.pick(
+        base,
         F.col("s.scenario_id").alias("scenario_id"),
         monthly.alias("monthly_revenue"),
         rev.alias("year_end_revenue"),
@@ -254,13 +261,14 @@ def driver_scenarios(rr: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 def scenario_defaults(fm: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Pooled util, arph and mean monthly hours over complete months since the plan start (r0)."""
     rows = fm.where((F.col("month") >= settings.plan_start) & (F.col("month") < settings.current_month))
-    g = rows.agg(
+    g = units.group(rows).agg(
         F.coalesce(fsum("hours"), F.lit(0.0)).alias("_h"),
         F.coalesce(fsum("billable_hours"), F.lit(0.0)).alias("_b"),
         F.coalesce(fsum("revenue"), F.lit(0.0)).alias("_r"),
         F.count("*").alias("_n"),
     )
-    return g.select(
+    return units.pick(
+        g,
         round_half_up(F.when(F.col("_h") == 0, F.lit(settings.fallback_util)).otherwise(
             F.col("_b") / F.col("_h") * F.lit(100.0)), 0).alias("util"),
         round_half_up(F.when(F.col("_b") == 0, F.lit(settings.target_rate)).otherwise(

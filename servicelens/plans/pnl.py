@@ -7,11 +7,11 @@ and groups by line, so several business units or years run side by side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.config import DEFAULT, Settings
-from servicelens.functions import parse_amount, ratio, round_half_up
+from servicelens.functions import parse_amount, ratio, round_half_up, units
 from servicelens.operators.forecast import scenario_grid
 
 KPI_LINES = ("turnover", "service_rev", "commission", "gross_profit", "reported_ebitda", "delivery_margin")
@@ -20,18 +20,17 @@ DELIVERY_PARTS = ("service_rev", "people_cost", "direct_costs")
 
 def clean_pnl(pnl: DataFrame) -> DataFrame:
     """One amount per (scenario, year, line, month): repeated cells are copies."""
-    return pnl.groupBy("scenario", "year", "line", "month_no").agg(F.max("amount").alias("amount"))
+    return units.group(pnl, "scenario", "year", "line", "month_no").agg(F.max("amount").alias("amount"))
 
 
-def closed_months(pnl: DataFrame, year: int) -> Column:
-    """Scalar: leading months from January with a non-null actual turnover."""
-    spark = pnl.sparkSession
+def closed_months(pnl: DataFrame, year: int) -> DataFrame:
+    """``n_closed`` of each unit: leading months from January with a non-null actual turnover."""
     closed = pnl.where(
         (F.col("scenario") == "actual") & (F.col("year") == year) & (F.col("line") == "turnover")
         & F.col("amount").isNotNull()
-    ).select("month_no")
-    gaps = spark.range(1, 14).select(F.col("id").cast("int").alias("month_no")).join(closed, "month_no", "left_anti")
-    return (gaps.select(F.min("month_no")).scalar() - F.lit(1)).cast("int")
+    )
+    open_months = F.array_except(F.sequence(F.lit(1), F.lit(13)), F.collect_set(F.col("month_no").cast("int")))
+    return units.group(closed).agg((F.array_min(open_months) - 1).alias("n_closed"))
 
 
 def pnl_forecast(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -39,25 +38,30 @@ def pnl_forecast(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     budget × the line's actual-to-budget ratio over the closed months."""
     year = settings.current_year
     p = clean_pnl(pnl).where(F.col("year") == year)
-    n = closed_months(p, year)
-    wide = p.groupBy("line", "month_no").agg(
+    n = F.coalesce("n_closed", F.lit(0))
+    wide = units.group(p, "line", "month_no").agg(
         F.max(F.when(F.col("scenario") == "actual", F.col("amount"))).alias("_a"),
         F.max(F.when(F.col("scenario") == "budget", F.col("amount"))).alias("_b"),
     )
     both = (F.col("month_no") <= n) & F.col("_a").isNotNull() & F.col("_b").isNotNull()
-    scale = wide.groupBy("line").agg(
+    wide = units.beside(wide, closed_months(p, year))
+    sums = units.group(wide, "line").agg(
         F.sum(F.when(both, F.col("_a"))).alias("_sa"), F.sum(F.when(both, F.col("_b"))).alias("_sb")
-    ).select(
+    )
+    scale = units.pick(
+        sums,
         "line",
         F.when(F.col("_sb").isNull() | (F.col("_sb") == 0), F.lit(1.0)).otherwise(F.col("_sa") / F.col("_sb")).alias(
             "scale"
         ),
     )
-    spine = scale.select("line", "scale", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_no"))
-    j = spine.join(wide, ["line", "month_no"], "left")
+    spine = units.pick(scale, "line", "scale", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_no"))
+    j = units.join(spine, wide.drop("n_closed"), ["line", "month_no"], "left")
+    j = units.beside(j, closed_months(p, year))
     keep = (F.col("month_no") <= n) & F.col("_a").isNotNull()
     amount = F.when(keep, F.col("_a")).otherwise(F.coalesce(F.col("_b") * F.col("scale"), F.lit(0.0)))
-    return j.select(
+    return units.pick(
+        j,
         "line",
         F.col("month_no").cast("int").alias("month_no"),
         amount.alias("amount"),
@@ -81,13 +85,13 @@ def pnl_statement(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     amount is favourable, costs included.
     """
     year = settings.current_year
-    fc = pnl_forecast(pnl, settings).select("line", "month_no", F.col("amount").alias("_fc"), "n_closed")
-    budget = clean_pnl(pnl).where((F.col("year") == year) & (F.col("scenario") == "budget")).select(
-        "line", "month_no", F.col("amount").alias("_bud")
+    fc = units.pick(pnl_forecast(pnl, settings), "line", "month_no", F.col("amount").alias("_fc"), "n_closed")
+    budget = units.pick(
+        clean_pnl(pnl).where((F.col("year") == year) & (F.col("scenario") == "budget")), "line", "month_no", F.col("amount").alias("_bud")
     )
-    wide = fc.join(budget, ["line", "month_no"], "left")
+    wide = units.join(fc, budget, ["line", "month_no"], "left")
     part = F.col("line").isin(*DELIVERY_PARTS)
-    dm = wide.groupBy("month_no").agg(
+    dm = units.group(wide, "month_no").agg(
         F.max("n_closed").alias("n_closed"),
         F.sum(F.when(part, F.coalesce("_fc", F.lit(0.0)))).alias("_dm_fc"),
         F.sum(F.when(part, F.coalesce("_bud", F.lit(0.0)))).alias("_dm_bud"),
@@ -96,7 +100,8 @@ def pnl_statement(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         F.max(F.when(F.col("line") == "service_rev", F.col("_bud"))).alias("_sr_bud"),
     )
     dm_bud = F.when(F.col("_dm_nb") > 0, F.col("_dm_bud"))
-    extra = dm.select(
+    extra = units.pick(
+        dm,
         "month_no",
         "n_closed",
         F.explode(
@@ -109,7 +114,8 @@ def pnl_statement(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
                 ),
             )
         ).alias("x"),
-    ).select("x.line", "month_no", "x._fc", "n_closed", "x._bud")
+    )
+    extra = units.pick(extra, "x.line", "month_no", "x._fc", "n_closed", "x._bud")
     long = wide.unionByName(extra)
     is_pct = F.col("line").endswith("_pct")
     ytd = F.col("month_no") <= F.col("n_closed")
@@ -118,7 +124,7 @@ def pnl_statement(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         v = F.col(c) if cond is None else F.when(cond, F.col(c))
         return F.when(is_pct, F.avg(v)).otherwise(F.sum(v))
 
-    g = long.groupBy("line").agg(
+    g = units.group(long, "line").agg(
         total("_fc", ytd).alias("ytd_actual"),
         total("_bud", ytd).alias("ytd_budget"),
         total("_fc").alias("fy_forecast"),
@@ -141,7 +147,8 @@ def pnl_statement(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     g = g.withColumns(
         {"ytd_variance": variance("ytd_actual", "ytd_budget"), "fy_variance": variance("fy_forecast", "fy_budget")}
     )
-    return g.select(
+    return units.pick(
+        g,
         "line",
         "ytd_actual",
         "ytd_budget",
@@ -162,7 +169,7 @@ def pnl_kpis(statement: DataFrame) -> DataFrame:
     """
     lines = ("turnover", "service_rev", "other_rev", "commission", "gross_profit", "reported_ebitda", "delivery_margin")
     cols = ("ytd_actual", "ytd_budget", "fy_forecast", "fy_budget")
-    one = statement.agg(
+    one = units.group(statement).agg(
         *[F.max(F.when(F.col("line") == ln, F.col(c))).alias(f"{ln}__{c}") for ln in lines for c in cols],
         F.max(F.when(F.col("line") == "commission", F.col("ytd_budget").isNotNull())).alias("_has_commission"),
     )
@@ -208,7 +215,7 @@ def pnl_kpis(statement: DataFrame) -> DataFrame:
                 gap.cast("double").alias("margin_gap_points"),
             )
         )
-    return one.select(F.explode(F.array(*rows)).alias("k")).select("k.*")
+    return units.pick(one, F.inline(F.array(*rows)))
 
 
 def pnl_scenarios(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -216,14 +223,15 @@ def pnl_scenarios(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     year = settings.current_year
     fc = pnl_forecast(pnl, settings)
     lines = ("service_rev", "turnover", "reported_ebitda", "other_rev", "people_cost", "total_opex")
-    m = fc.groupBy("month_no").agg(
+    m = units.group(fc, "month_no").agg(
         F.max("n_closed").alias("n_closed"),
         *[F.max(F.when(F.col("line") == ln, F.col("amount"))).alias(ln) for ln in lines],
     )
-    budget = clean_pnl(pnl).where(
+    planned = clean_pnl(pnl).where(
         (F.col("year") == year) & (F.col("scenario") == "budget") & (F.col("line") == "reported_ebitda")
-    ).groupBy("month_no").agg(F.max("amount").alias("_bud_ebitda"))
-    m = m.join(budget, "month_no", "left")
+    )
+    budget = units.group(planned, "month_no").agg(F.max("amount").alias("_bud_ebitda"))
+    m = units.join(m, budget, "month_no", "left")
     s = m.select("*", F.explode(scenario_grid(settings)).alias("s"))
     closed = F.col("month_no") <= F.col("n_closed")
     sr = F.when(closed, F.col("service_rev")).otherwise(
@@ -233,7 +241,8 @@ def pnl_scenarios(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     ebitda = F.when(closed, F.col("reported_ebitda")).otherwise(
         turnover + F.coalesce("people_cost", F.lit(0.0)) + F.coalesce("total_opex", F.lit(0.0))
     )
-    out = s.select(
+    out = units.pick(
+        s,
         F.col("s.scenario_id").alias("scenario_id"),
         F.col("month_no").cast("int"),
         sr.alias("service_rev"),
@@ -241,9 +250,9 @@ def pnl_scenarios(pnl: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         ebitda.alias("ebitda"),
         "_bud_ebitda",
     )
-    per = Window.partitionBy("scenario_id")
+    per = units.window(out, "scenario_id")
     gap = F.sum("ebitda").over(per) - F.coalesce(F.sum("_bud_ebitda").over(per), F.lit(0.0))
-    return out.select("scenario_id", "month_no", "service_rev", "turnover", "ebitda", gap.alias("fy_ebitda_gap"))
+    return units.pick(out, "scenario_id", "month_no", "service_rev", "turnover", "ebitda", gap.alias("fy_ebitda_gap"))
 
 
 def overlay_actuals(pnl: DataFrame, edits: DataFrame) -> DataFrame:
@@ -255,17 +264,21 @@ def overlay_actuals(pnl: DataFrame, edits: DataFrame) -> DataFrame:
     counts (of those made at once the largest). It replaces the base cell, and edits on
     lines the base lacks add those lines.
     """
-    base = clean_pnl(pnl).where(F.col("scenario") == "actual").select(
+    base = units.pick(
+        clean_pnl(pnl).where(F.col("scenario") == "actual"),
         "year", "line", "month_no", F.col("amount").alias("_base")
     )
-    cleaned = edits.select(
+    cleaned = units.pick(
+        edits,
         "year", "line", "month_no", "edited_at", parse_amount(F.col("amount_text")).alias("_raw")
     ).where(F.col("_raw").isNotNull())
     cleaned = cleaned.withColumn(
         "_edit", F.when(F.col("line").endswith("_pct"), F.col("_raw")).otherwise(round_half_up("_raw", 0))
-    ).groupBy("year", "line", "month_no").agg(F.max_by("_edit", F.struct("edited_at", "_edit")).alias("_edit"))
-    j = base.join(cleaned, ["year", "line", "month_no"], "full_outer")
-    return j.select(
+    )
+    cleaned = units.group(cleaned, "year", "line", "month_no").agg(F.max_by("_edit", F.struct("edited_at", "_edit")).alias("_edit"))
+    j = units.join(base, cleaned, ["year", "line", "month_no"], "full_outer")
+    return units.pick(
+        j,
         F.lit("actual").alias("scenario"),
         F.col("year").cast("int"),
         "line",

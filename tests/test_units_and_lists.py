@@ -35,7 +35,7 @@ def test_units_get_the_rows_of_separate_runs(spark, data_dir):
             rows = tables[n].withColumns({"org": F.lit(org), "region": F.lit(region)})
             together[n] = together[n].unionByName(rows) if n in together else rows
         together[n] = together[n].unionByName(whole[n].withColumns({"org": F.lit(None).cast("string"), "region": F.lit(1)}))
-    got = jobs.multi_unit_people(together, ["org", "region"]).toPandas()
+    got = jobs.multi_unit_report(together, ["org", "region"]).toPandas()
     assert len(got) and set(zip(got["org"], got["region"])) == set(separate)
     for (org, region), tables in separate.items():
         own = got[(got["org"] == org) & (got["region"] == region)].drop(columns=["org", "region"])
@@ -63,7 +63,7 @@ REPORTS = {
         "overspend_impact", "client_deal_health",
     ],
     "people": [
-        "people_trend", "people_matrix", "trajectory", "efficiency_frontier", "billability_vs_target", "nonbillable_drilldown",
+        "people_trend", "people_matrix", "trajectory", "trajectory_density", "efficiency_frontier", "billability_vs_target", "nonbillable_drilldown",
     ],
     "services_and_clients": [
         "service_period", "service_trend", "service_matrix", "client_period", "time_sinks", "revenue_pareto", "revenue_leaks",
@@ -74,19 +74,24 @@ REPORTS = {
         "variance_utilisation", "variance_bridge", "margin_bridge", "bridge_by_service", "bridge_by_person",
         "bridge_rate_by_person", "bridge_mix_shifts",
     ],
+    "forecasts": [
+        "yoy_to_date", "yoy_monthly", "seasonal_forecast", "run_rate_forecast", "forecast_path", "driver_scenarios",
+        "scenario_defaults", "pnl_forecast", "pnl_statement", "pnl_kpis", "pnl_scenarios",
+    ],
 }
 
 
 @pytest.fixture(scope="module")
 def unit_models(spark, data_dir):
     """A model of two units in shared tables, and each unit's own model. One unit has half of the entries and ledgers."""
-    whole = {n: Tables(spark, f"{data_dir}/sf0.001").read(n) for n in NAMES}
+    whole = {n: Tables(spark, f"{data_dir}/sf0.001").read(n) for n in (*NAMES, "pnl_entries")}
     part = whole | {
         "time_entries": whole["time_entries"].where("entry_id % 2 = 0"),
         "revenue_reports": whole["revenue_reports"].where("crc32(record_id) % 2 = 0"),
         "deals": whole["deals"].where("deal_id % 3 > 0"),
+        "pnl_entries": whole["pnl_entries"].where("scenario <> 'actual' OR month_no < 4"),
     }
-    both = {n: whole[n].withColumn("in_org", F.lit("a")).unionByName(part[n].withColumn("in_org", F.lit("b"))) for n in NAMES}
+    both = {n: whole[n].withColumn("in_org", F.lit("a")).unionByName(part[n].withColumn("in_org", F.lit("b"))) for n in whole}
     return [Model(spark, t, store_entries=True) for t in (both, whole, part)]
 
 
