@@ -45,6 +45,34 @@ STAGES = [
 ]
 
 
+def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
+    """What each cleaning stage does to the documents of each source, to find sources that need attention.
+
+    One row for each stage and source with documents left: how many came in, were dropped,
+    were changed and stay. A document is changed if it stays with another text. Documents
+    without a source are counted under null. Packing neither drops nor changes any and is left out.
+    """
+    docs, report = read_documents(spark, root), None
+    for place, (name, stage) in enumerate(STAGES[:-1], 1):
+        left = stored(stage(spark, docs, root), f"cleaning-{name}")
+        both = _marked(docs, 1, 0).unionByName(_marked(left, 0, 1))
+        texts = both.groupBy("source", "doc_id", "text").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        counts = texts.groupBy("source").agg(
+            F.sum("before").alias("documents"),
+            (F.sum("before") - F.sum("after")).alias("dropped"),
+            F.sum(F.greatest(F.col("after") - F.col("before"), F.lit(0))).alias("changed"),
+            F.sum("after").alias("kept"),
+        )
+        rows = counts.select(F.lit(place).alias("position"), F.lit(name).alias("stage"), "*")
+        docs, report = left, rows if report is None else report.unionByName(rows)
+    return report
+
+
+def _marked(docs: DataFrame, before: int, after: int) -> DataFrame:
+    text = F.md5(F.coalesce("text", F.lit(""))).alias("text")
+    return docs.select("source", "doc_id", text, F.lit(before).alias("before"), F.lit(after).alias("after"))
+
+
 def run(spark: SparkSession, root: str) -> DataFrame:
     """The packed sequences of all documents that stay."""
     docs = read_documents(spark, root)
