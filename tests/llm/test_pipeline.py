@@ -51,6 +51,23 @@ def test_each_stage_drops_or_changes_what_it_should(spark):
     assert tokens.keys() == left["personal_data"].keys() and all(tokens.values())
 
 
+def test_cleaning_report_accounts_for_every_document(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = [long, long, f"{long} end", "call +1 (743) 555-3824 now", "one clean text", None]  # made up for the test
+    root = folder(spark, texts)
+    docs = spark.read.parquet(f"{root}/documents.parquet").withColumn("source", F.when(F.col("doc_id") < 3, "a"))
+    folder_of_two = tempfile.mkdtemp(prefix="corpus-")
+    docs.write.parquet(f"{folder_of_two}/documents.parquet")
+    spark.read.parquet(f"{root}/labels.parquet").write.parquet(f"{folder_of_two}/labels.parquet")
+    got = {(r["stage"], r["source"]): tuple(r)[3:] for r in corpus_pipeline.cleaning_report(spark, folder_of_two).collect()}
+    assert got == {  # documents, dropped, changed, kept
+        ("toxicity", "a"): (3, 0, 0, 3), ("toxicity", None): (3, 0, 0, 3),
+        ("exact_copies", "a"): (3, 1, 0, 2), ("exact_copies", None): (3, 0, 0, 3),
+        ("near_copies", "a"): (2, 1, 0, 1), ("near_copies", None): (3, 0, 0, 3),
+        ("personal_data", "a"): (1, 0, 0, 1), ("personal_data", None): (3, 0, 1, 3),
+    }
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1, 0)]])
 def test_empty_tables_and_missing_labels(spark, labels):
     for texts in ([], ["one text", None]):
