@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from servicelens.operators.dims import latest_snapshot
 from servicelens.sources.jsonapi import filter_extract
 
+ROWS_PER_FILE = 500_000
 IDS = ("person_id", "project_id", "company_id")
 
 
@@ -19,12 +20,16 @@ def with_project(entries: DataFrame, services: DataFrame, deals: DataFrame) -> D
     """Adds ``project_id`` and ``company_id`` of the deal that the entry's service belongs to; null without one."""
     deal = latest_snapshot(deals).select("deal_id", "project_id", "company_id")
     owner = services.select("service_id", "deal_id").join(deal, "deal_id").drop("deal_id")
-    return entries.join(owner, "service_id", "left")
+    return entries.join(owner.hint("shuffle_hash"), "service_id", "left")
 
 
-def store_entries(entries: DataFrame, store: str) -> None:
-    """Writes entries (see ``with_project``) to the new folder ``store``."""
-    writer = entries.repartitionByRange("entry_date").sortWithinPartitions("entry_date", "company_id").write
+def store_entries(entries: DataFrame, store: str, rows: int | None = None) -> None:
+    """Writes entries (see ``with_project``) to the new folder ``store``; ``rows`` is their number, if known.
+
+    A task sorts about ``ROWS_PER_FILE`` entries however many there are, and a busy day is split.
+    """
+    files = max(1, -(-(entries.count() if rows is None else rows) // ROWS_PER_FILE))
+    writer = entries.repartitionByRange(files, "entry_date", "company_id", "entry_id").sortWithinPartitions("entry_date", "company_id").write
     for c in IDS:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(store)

@@ -131,6 +131,17 @@ def test_single_pages_of_stored_lists(spark, data_dir):
     assert pages.read_page(spark, store, name, 10_000).count() == 0
 
 
+def test_a_busy_day_is_stored_in_several_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(entry_store, "ROWS_PER_FILE", 100)
+    ids = F.col("id")
+    entries = spark.range(1000).select(
+        ids.alias("entry_id"), F.lit("2030-01-02").cast("date").alias("entry_date"), *[(ids % 3).alias(c) for c in entry_store.IDS]
+    )
+    entry_store.store_entries(entries, f"{tmp_path}/store")
+    sizes = spark.read.parquet(f"{tmp_path}/store").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in sizes) == 1000 and max(r["count"] for r in sizes) < 300
+
+
 def test_extracts_by_any_filters(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.001")
     labelled = entry_store.with_project(t.time_entries, t.services, t.deals)
