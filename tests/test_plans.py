@@ -36,3 +36,13 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _executed(m.ledger_by_month)
     assert "ReadSchema: struct<report:string,date_period:string,total_recognized_revenue:bigint" in plan
     assert "record_id" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_enriched_entries_are_stored_without_a_sort(spark, data_dir, monkeypatch):
+    written = {}
+    monkeypatch.setattr(Model, "_write_once", lambda self, name, df: written.setdefault(name, df))
+    m = Model(spark, f"{data_dir}/sf0.001", store_entries=True)
+    assert m.te_full.count() == m.tables.time_entries.count()
+    plan = written["enriched_entries"]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort [month" not in plan
+    assert m.effort is m.te_full
