@@ -3,6 +3,7 @@
 import pytest
 
 from servicelens.model import Model
+from servicelens.operators import audits, marts
 from servicelens.sources import jsonapi
 
 
@@ -46,3 +47,23 @@ def test_enriched_entries_are_stored_without_a_sort(spark, data_dir, monkeypatch
     plan = written["enriched_entries"]._jdf.queryExecution().optimizedPlan().toString()
     assert "Sort [month" not in plan
     assert m.effort is m.te_full
+
+
+def _first_step(df, name: str) -> str:
+    """The aggregate that reads the entries themselves: the lowest in the plan that has the column."""
+    return [line for line in _executed(df).splitlines() if "Aggregate(" in line and name in line][-1]
+
+
+@pytest.fixture(scope="module")
+def named_entries(spark):
+    """Two entries of one person and client, whose names are spelled in two ways (invented)."""
+    return spark.sql("""
+        SELECT 1L person_id, person_name, 'Ops' team, '2030-01' month, 7L client_id, person_name client_name,
+               60L minutes, 30L billable_minutes, 1.0D hours, 2.5D work_cost, 4.0D entry_revenue, true has_note, true approved
+        FROM VALUES ('Ann'), ('Anna') AS t(person_name)""")
+
+
+def test_hygiene_per_person_does_not_sort_the_entries(named_entries):
+    found = audits.hygiene_person(named_entries)
+    assert "HashAggregate" in _first_step(found, "person_name")
+    assert [tuple(r) for r in found.collect()] == [(1, "Anna", "Ops", 2, 0, 100.0, 0, 0)]
