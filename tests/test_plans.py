@@ -67,3 +67,9 @@ def test_hygiene_per_person_does_not_sort_the_entries(named_entries):
     found = audits.hygiene_person(named_entries)
     assert "HashAggregate" in _first_step(found, "person_name")
     assert [tuple(r) for r in found.collect()] == [(1, "Anna", "Ops", 2, 0, 100.0, 0, 0)]
+
+
+def test_people_per_month_do_not_sort_the_entries(named_entries):
+    found = marts.people_monthly(named_entries)
+    assert "HashAggregate" in _first_step(found, "person_name")
+    assert [tuple(r) for r in found.collect()] == [(1, "Anna", "Ops", "2030-01", 2.0, 1.0, 5.0, 8.0, 50.0)]
