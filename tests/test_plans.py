@@ -82,3 +82,9 @@ def test_clients_and_deals_do_not_sort_the_entries(spark, named_entries):
     assert [tuple(r) for r in found.collect()] == [(7, "Anna", "2030-01", 2.0, 1.0, 5.0, 8.0, None, 8.0)]
     deals = named_entries.withColumnsRenamed({"client_id": "deal_id", "client_name": "deal_name"})
     assert "HashAggregate" in _first_step(marts.deal_monthly(deals), "deal_name")
+
+
+def test_people_do_not_sort_the_entries(named_entries):
+    found = marts.people_summary(named_entries)
+    assert "HashAggregate" in _first_step(found, "person_name")
+    assert [tuple(r) for r in found.collect()] == [(1, "Anna", "Ops", 2.0, 1.0, 5.0, 2, 50.0, 2.5, 1.0)]
