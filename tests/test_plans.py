@@ -1,10 +1,14 @@
 """Physical-plan checks: filters reach the scan, no Cartesian products, no Python evaluation."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from servicelens.model import Model
-from servicelens.operators import audits, marts
+from servicelens.operators import audits, intake, marts
 from servicelens.sources import jsonapi
+from servicelens.sources.tables import SCHEMAS
 
 
 def _executed(df) -> str:
@@ -88,3 +92,11 @@ def test_people_do_not_sort_the_entries(named_entries):
     found = marts.people_summary(named_entries)
     assert "HashAggregate" in _first_step(found, "person_name")
     assert [tuple(r) for r in found.collect()] == [(1, "Anna", "Ops", 2.0, 1.0, 5.0, 2, 50.0, 2.5, 1.0)]
+
+
+def test_intake_shuffles_whole_entries_once(spark):
+    entries = spark.createDataFrame([], SCHEMAS["time_entries"])
+    nobody = spark.createDataFrame([], "person_id bigint")
+    nothing = spark.createDataFrame([], "service_id bigint")
+    judged = intake.judge_versions(entries, F.broadcast(nobody), F.broadcast(nothing), dt.date(2029, 1, 1), dt.date(2030, 1, 1), 1_000_000)
+    assert _executed(judged).count("Exchange hashpartitioning") == 1
