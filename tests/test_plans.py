@@ -100,3 +100,12 @@ def test_intake_shuffles_whole_entries_once(spark):
     nothing = spark.createDataFrame([], "service_id bigint")
     judged = intake.judge_versions(entries, F.broadcast(nobody), F.broadcast(nothing), dt.date(2029, 1, 1), dt.date(2030, 1, 1), 1_000_000)
     assert _executed(judged).count("Exchange hashpartitioning") == 1
+
+
+def test_first_of_repeated_resources_is_found_without_sorting_them_all(spark):
+    page = '{"data":[],"included":[{"id":"7","type":"people","attributes":{"name":"%s"}}],"meta":{"page":%d}}'
+    rows = [("a", page % ("Late", 10)), ("a", page % ("First", 2)), ("b", page % ("Other file", 1)), ("a", page % ("Late", 11))]
+    docs = spark.createDataFrame(rows, "file_path string, value string").select("file_path", F.parse_json("value").alias("doc"))
+    _, included, _ = jsonapi.merge_pages(docs)
+    assert "HashAggregate" in _first_step(included, "file_path")
+    assert [r[0] for r in included.select(jsonapi.display_name(F.col("resource"))).collect()] == ["First"]
