@@ -109,3 +109,10 @@ def test_first_of_repeated_resources_is_found_without_sorting_them_all(spark):
     _, included, _ = jsonapi.merge_pages(docs)
     assert "HashAggregate" in _first_step(included, "file_path")
     assert [r[0] for r in included.select(jsonapi.display_name(F.col("resource"))).collect()] == ["First"]
+
+
+def test_late_work_is_found_without_joining_or_sorting_the_entries(spark, data_dir):
+    m = Model(spark, f"{data_dir}/sf0.001", store_entries=True)
+    plan = _executed(m.closed_with_activity)
+    assert "Join" not in plan and "Sort" not in plan
+    assert "Window" not in _executed(m.lifecycle_issues)  # the newest deals are looked up once, not in each report
