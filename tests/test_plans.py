@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from servicelens import jobs
 from servicelens.model import Model
 from servicelens.operators import audits, intake, marts
 from servicelens.sources import jsonapi
@@ -116,3 +117,13 @@ def test_late_work_is_found_without_joining_or_sorting_the_entries(spark, data_d
     plan = _executed(m.closed_with_activity)
     assert "Join" not in plan and "Sort" not in plan
     assert "Window" not in _executed(m.lifecycle_issues)  # the newest deals are looked up once, not in each report
+
+
+def test_people_reports_store_sums_per_person_and_month_alone(spark, data_dir, monkeypatch):
+    written, write = {}, Model._write_once
+    monkeypatch.setattr(Model, "_write_once", lambda self, name, df: written.setdefault(name, write(self, name, df)))
+    root = f"{data_dir}/sf0.001"
+    assert jobs.person_period(spark, root).count() > 0
+    assert all("service_id" not in df.columns for df in written.values())
+    months = Model(spark, root).te_full.select("person_id", "month").distinct().count()
+    assert written["people_effort"].count() == months
