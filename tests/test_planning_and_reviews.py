@@ -90,6 +90,37 @@ def test_intake_keeps_good_entries_once_and_sets_others_aside(spark):
     assert sorted(r["entry_id"] for r in spark.read.parquet(f"{out}/set_aside").collect()) == [2, 2, 3, 4]
 
 
+def test_intake_of_repeats_with_nulls_reads_each_list_by_itself(spark, caplog):
+    bare = entry(None, D(2030, 1, 5), 7, 11, 60, 60, None, None)
+    later = (*entry(5, D(2030, 1, 5), 7, 11, 60, 60, 100, "x")[:-1], None)
+    root = write_tables(
+        spark, people=[(7, "Ann", "One"), (7, "Ann", "One")], services=[service(11, 1, 1, "a", 2, 0)],
+        time_entries=[
+            bare, bare, later, entry(5, D(2030, 1, 5), 7, 11, 60, 60, 100, "x"), later, entry(6, D(2030, 1, 5), 7, 11, 60, 60, 100, ""),
+            entry(6, D(2030, 1, 5), 7, 11, 60, 60, 100, None), entry(8, D(2030, 1, 5), None, 11, 60, 60, 100, "x"),
+        ],
+    )
+    out = tempfile.mkdtemp(prefix="intake-") + "/run"
+    got = by_key(jobs.entry_intake(spark, root, out), "entry_id")
+    assert {k[0]: tuple(r[1:]) for k, r in got.items()} == {
+        None: (2, 1, "", True), 5: (3, 2, "conflicting_versions", False), 6: (2, 2, "conflicting_versions", False),
+        8: (1, 1, "unknown_person", False),
+    }
+    assert [m for m in caplog.messages if "set aside" in m] == [
+        "time entries set aside: conflicting_versions has 2", "time entries set aside: unknown_person has 1",
+    ]
+    aside = spark.read.parquet(f"{out}/set_aside")
+    assert aside.columns == [*spark.read.parquet(f"{root}/time_entries.parquet").columns, "fetched_rows", "problems"]
+    assert sorted((r["entry_id"], r["fetched_rows"]) for r in aside.collect()) == [(5, 1), (5, 2), (6, 1), (6, 1), (8, 1)]
+    assert [r["entry_id"] for r in spark.read.parquet(f"{out}/versions/accepted=true").collect()] == [None]
+
+
+def test_intake_of_no_entries(spark):
+    out = tempfile.mkdtemp(prefix="intake-") + "/run"
+    assert jobs.entry_intake(spark, write_tables(spark), out).collect() == []
+    assert spark.read.parquet(f"{out}/accepted").count() == spark.read.parquet(f"{out}/set_aside").count() == 0
+
+
 def ledger(budget, period, revenue, invoiced):
     return (f"x-budget-{budget}", "by_budget", period, None, revenue, invoiced, None, None, T(2030, 9, 30))
 

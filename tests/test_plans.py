@@ -101,6 +101,7 @@ def test_intake_shuffles_whole_entries_once(spark):
     nothing = spark.createDataFrame([], "service_id bigint")
     judged = intake.judge_versions(entries, F.broadcast(nobody), F.broadcast(nothing), dt.date(2029, 1, 1), dt.date(2030, 1, 1), 1_000_000)
     assert _executed(judged).count("Exchange hashpartitioning") == 1
+    assert _executed(judged).count("Sort [") == 1 and "Aggregate" not in _executed(judged)
 
 
 def test_first_of_repeated_resources_is_found_without_sorting_them_all(spark):
