entry_intake: find unknown people and services in one read

Symptom: before judging the entries, entry_intake read them three times: for the people they name, for the services they name, and to count them.
Evidence: with 3.6 million entries, 25,458,206 rows were read in all, 10.9 million of them in these three reads.
Fix: one read lists the people and services with their numbers of entries, and the unknown ids and the count come from that small list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 718 -> 695 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 235 MB; at 6 GB of input CPU 2803 -> 2848 s, shuffle 12.57 -> 12.57 GB, spill 0.00 -> 0.00 GB, read 21.40 -> 14.78 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 644 -> 612 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.37 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 352 -> 235 MB.

@@ -616,12 +616,17 @@ def entry_intake(
     """
     t = _model(spark, root, settings).tables
     target = out_dir or run_dir(spark, "entry_intake")
+    lookups = {"person_id": t.people, "service_id": t.services}
+    used = intake.used_ids(t.time_entries, *lookups)
+    used.write.parquet(f"{target}/used")
+    used = spark.read.schema(used.schema).parquet(f"{target}/used")
     unknown = []
-    for known, column in ((t.people, "person_id"), (t.services, "service_id")):  # stored, so that a few ids are known to be few
-        ids = intake.unknown_ids(t.time_entries, known, column)
+    for column, known in lookups.items():  # stored, so that a few ids are known to be few
+        ids = intake.unknown_ids(used, known, column)
         ids.write.parquet(f"{target}/unknown/{column}")
         unknown.append(spark.read.schema(ids.schema).parquet(f"{target}/unknown/{column}"))
-    judged = intake.judge_versions(t.time_entries, *unknown, first_day, settings.as_of, t.time_entries.count())
+    rows = (used.agg(F.sum("entries")).first()[0] or 0) // len(lookups)
+    judged = intake.judge_versions(t.time_entries, *unknown, first_day, settings.as_of, rows)
     judged = judged.withColumn("accepted", F.col("problems") == "")
     judged.write.partitionBy("accepted").parquet(f"{target}/versions")  # apart, so that each list below reads its own rows
     versions = spark.read.schema(judged.schema).parquet(f"{target}/versions")
