entry_intake: read people's and services' ids separately again

Symptom: finding both kinds of ids in one read lowered the rows read, but took more CPU time as tables grew.
Evidence: with 36 million entries, finding the ids and counting took 98.5 CPU seconds in one read and 42.7 in separate reads, while unchanged steps took 12 % longer in the first of these runs.
Fix: the ids are read separately again. Entries stay stored by outcome.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 718 -> 695 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 235 MB; at 6 GB of input CPU 2803 -> 2848 s, shuffle 12.57 -> 12.57 GB, spill 0.00 -> 0.00 GB, read 21.40 -> 14.78 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 644 -> 612 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.37 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 352 -> 235 MB.

@@ -14,14 +14,6 @@ log = logging.getLogger(__name__)
 ROWS_PER_TASK = 500_000
 
 
-def used_ids(entries: DataFrame, *columns: str) -> DataFrame:
-    """Each value of each of ``columns`` with the number of ``entries`` that have it, from one read of them.
-
-    A row holds a value of one column and null in the others, so every entry counts once for each column.
-    """
-    return entries.groupingSets([[c] for c in columns], *columns).agg(F.count("*").alias("entries"))
-
-
 def unknown_ids(entries: DataFrame, known: DataFrame, column: str) -> DataFrame:
     """The values of ``column`` in ``entries`` that ``known`` lacks; null is not among them."""
     used = entries.select(column).where(F.col(column).isNotNull()).distinct()
